@@ -30,7 +30,7 @@ ENDS_RUN = f"prev_status = 'running' AND {CAN_END_RUN}"
 def transitions(history: DataFrame, *also: str) -> DataFrame:
     """Pair each event with the one before it, and flag steps outside the normal cycle.
 
-    Copies of a row count once. ``also`` names further columns to keep.
+    Copies of a row count once. ``also`` names further columns to keep of both events.
     """
     paired = with_previous(
         history.select("seq", *MACHINE_KEY, "status", "type", "event_time", *also),
@@ -39,6 +39,7 @@ def transitions(history: DataFrame, *also: str) -> DataFrame:
         prev_time="event_time",
         prev_status="status",
         prev_type="type",
+        **{f"prev_{name}": name for name in also},
     )
     is_normal = " OR ".join(
         f"(prev_status = '{before}' AND status = '{after}')" for before, after in NORMAL_STEPS

@@ -80,11 +80,12 @@ def parse_time(text: str) -> Column:
     """
     local = f"try_cast(left({text}, 19) AS TIMESTAMP_NTZ)"
     offset = f"make_dt_interval(0, int(substr({text}, -5, 2)), int(right({text}, 2)))"
+    # An offset must not push the moment out of the years 1 to 9999.
     return F.expr(
         rf"""CASE WHEN {text} RLIKE r'\A{_TIME_PATTERN}\z' THEN
                  CASE substr({text}, -6, 1)
-                     WHEN '+' THEN {local} - {offset}
-                     WHEN '-' THEN {local} + {offset}
+                     WHEN '+' THEN IF(year({local} - {offset}) < 1, NULL, {local} - {offset})
+                     WHEN '-' THEN IF(year({local} + {offset}) > 9999, NULL, {local} + {offset})
                      ELSE {local}
                  END
              END"""

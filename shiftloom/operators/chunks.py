@@ -42,6 +42,9 @@ class Chunks:
         if row_count > chunk_rows:
             # The cuts become constants of the plan, so a retried task sees the very same ones.
             sampled = self._sample_cuts(chunk_rows)
+            # Arrow rejects a null struct that has required fields.
+            relaxed = sampled.schema.toNullable()["_cuts"].dataType
+            sampled = sampled.withColumn("_cuts", F.col("_cuts").cast(relaxed))
             cuts = sampled.toArrow()
             self._cuts = rows.sparkSession.createDataFrame(cuts, sampled.schema)
             self._most_cuts = max(map(len, cuts["_cuts"]), default=0)

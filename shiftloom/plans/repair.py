@@ -10,6 +10,7 @@ from shiftloom.analytics.published_plans import PLAN_KEY, planned_orders
 from shiftloom.analytics.state import MACHINE_KEY, ORDER_KEY, SITE_KEY, PlantHistory, open_orders
 from shiftloom.functions.times import add_minutes, elapsed_minutes
 from shiftloom.operators.combine import lookup, stack
+from shiftloom.operators.ordered import with_running_sum
 from shiftloom.plans.backlog import rank_by_urgency
 from shiftloom.plans.capacity import with_open_ended_slots
 from shiftloom.plans.durations import RunTimes, timed_machines
@@ -34,26 +35,22 @@ def repair_plans(
     scope = materialize(_orders_in_scope(plant, schedules, machines))
 
     # Escalated orders keep their slots reserved until they are known to have a better one.
-    minutes_left = -elapsed_minutes("prev_end_at", "now")
-    busy = (
-        scope.where("holds_slot")
-        .groupBy("site_id", F.expr("prev_machine_id AS machine_id"))
-        .agg(F.max(minutes_left).alias("busy_minutes"))
+    busy = scope.groupBy("site_id", F.expr("prev_machine_id AS machine_id")).agg(
+        F.expr("max(held_until) AS busy_minutes")
     )
     machines = machines.join(busy, MACHINE_KEY, "left").withColumn(
         "free_at", F.expr("greatest(busy_minutes, 0)")
     )
-    offers = _place(scope.where("cause IS NOT NULL"), machines)
+    moves = _accept(_offer_slots(scope.where("cause IS NOT NULL"), machines))
 
-    action = """CASE WHEN holds_slot AND (offered_end_at < prev_end_at) IS NOT TRUE THEN 'pinned'
-                     WHEN offered_end_at IS NULL THEN 'unplaced'
-                     ELSE 'replanned' END"""
+    action = """CASE WHEN end_minutes IS NOT NULL THEN 'replanned'
+                     WHEN held_until IS NOT NULL THEN 'pinned'
+                     ELSE 'unplaced' END"""
     late = elapsed_minutes("greatest(due_at, now)", "planned_end_at")
     return (
-        scope.join(offers, ORDER_KEY, "left")
-        .withColumn("offered_end_at", add_minutes("now", "end_minutes"))
-        .withColumn("action", F.expr(action))
-        .withColumn("planned_end_at", F.expr("IF(action = 'pinned', prev_end_at, offered_end_at)"))
+        scope.join(moves, ORDER_KEY, "left")
+        .withColumns({"action": F.expr(action), "new_end_at": add_minutes("now", "end_minutes")})
+        .withColumn("planned_end_at", F.expr("IF(action = 'pinned', prev_end_at, new_end_at)"))
         .select(
             *ORDER_KEY,
             "action",
@@ -88,28 +85,40 @@ def _orders_in_scope(plant: PlantHistory, schedules: DataFrame, machines: DataFr
         .groupBy(ORDER_KEY)
         .agg(*(F.expr(f"max({name}) AS {name}") for name in facts))
     )
-    return touched_or_booked.join(open_orders(plant), ORDER_KEY).selectExpr(
-        "*",
-        "is_stranded IS FALSE AS holds_slot",
-        """CASE WHEN is_stranded THEN 'machine_breakdown'
-                WHEN is_escalated THEN 'rush_order' END AS cause""",
+    cause = """CASE WHEN is_stranded THEN 'machine_breakdown'
+                    WHEN is_escalated THEN 'rush_order' END AS cause"""
+    minutes_left = -elapsed_minutes("IF(NOT is_stranded, prev_end_at, NULL)", "now")
+    return touched_or_booked.join(open_orders(plant), ORDER_KEY).select(
+        "*", F.expr(cause), minutes_left.alias("held_until")
     )
 
 
-def _place(touched: DataFrame, machines: DataFrame) -> DataFrame:
+def _offer_slots(touched: DataFrame, machines: DataFrame) -> DataFrame:
     """Offer the touched orders the earliest free slots, in the best lineup per batch of ranks."""
     # The work-order feed lags behind escalations, so it is not asked whether they are rush.
     orders = touched.selectExpr(
-        *ORDER_KEY, "IF(is_escalated, 'rush', priority) AS priority", "due_at", "now"
+        *ORDER_KEY, "IF(is_escalated, 'rush', priority) AS priority", "due_at", "now", "held_until"
     )
-    order = f"struct(order_rank, order_id, {ORDER_WEIGHT} AS weight, due_minutes)"
+    order = f"struct(order_rank, order_id, {ORDER_WEIGHT} AS weight, due_minutes, held_until)"
+    slot = "struct(end_minutes, machine_id, start_minutes)"
     problems = (
         with_open_ended_slots(rank_by_urgency(orders), machines)
         .where("machine_id IS NOT NULL")
         .groupBy("site_id", F.expr(f"(order_rank - 1) div {ORDER_CAP} AS batch"))
         .agg(
             F.expr(f"sort_array(collect_list({order})) AS orders"),
-            F.expr("sort_array(collect_list(struct(end_minutes, machine_id))) AS slots"),
+            F.expr(f"sort_array(collect_list({slot})) AS slots"),
         )
     )
-    return assignments(with_best_lineup(problems)).select(*ORDER_KEY, "machine_id", "end_minutes")
+    return assignments(with_best_lineup(problems))
+
+
+def _accept(offers: DataFrame) -> DataFrame:
+    """Drop the offers that do not beat a held slot, and move later jobs up to close the gaps."""
+    judged = materialize(offers.withColumn("is_declined", F.expr("end_minutes >= held_until")))
+    gap = "IF(is_declined, end_minutes - start_minutes, 0)"
+    return (
+        with_running_sum(judged, MACHINE_KEY, ["end_minutes"], freed=gap)
+        .where("is_declined IS NOT TRUE")
+        .selectExpr(*ORDER_KEY, "machine_id", "end_minutes - freed AS end_minutes")
+    )

@@ -38,9 +38,13 @@ class Kafka:
         )
         return to_messages(records, self.default_site_id)
 
-    def relay(self, messages: DataFrame, feed: Feed, checkpoint: Folder) -> StreamingQuery:
+    def relay(
+        self, messages: DataFrame, feed: Feed, checkpoint: Folder, every: str | None = None
+    ) -> StreamingQuery:
         """Send a stream of messages to the feed's topic, at least once each."""
-        return to_records(messages).writeStream.start(
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = to_records(messages).writeStream.trigger(**trigger)
+        return writer.start(
             format="kafka",
             topic=self.topics.get(feed.name, feed.name),
             checkpointLocation=checkpoint.path,

@@ -17,6 +17,9 @@ class Histories(Protocol):
     def history(self, feed: Feed) -> DataFrame:
         """The events of ``feed`` that are stored right now."""
 
+    def history_stream(self, feed: Feed) -> DataFrame:
+        """The events of ``feed`` as a stream that also picks up those stored later."""
+
 
 class MessageSource(Protocol):
     """Anything that delivers the raw messages of a feed as a stream."""

@@ -61,6 +61,10 @@ class HistoryStore:
         recent_days = rows.where(f"event_date >= DATE '{cutoff.date()}'")
         return recent_days.where(F.col(feed.time) >= timestamp_literal(cutoff))
 
+    def history_stream(self, feed: Feed) -> DataFrame:
+        """The events of ``feed`` as a stream, in the order in which they were stored."""
+        return self.table(feed).stream()
+
     def append(self, feed: Feed, events: DataFrame, load: str) -> None:
         """Add events to their days, unless a load of that name was added before."""
         self.table(feed).append(by_day(events.select(feed.history_columns), feed), load)

@@ -58,9 +58,10 @@ class AppendTable:
         return folder.spark.read.schema(self.schema).parquet(*paths).drop("load")
 
     def stream(self) -> DataFrame:
-        """The rows of an unpartitioned table as a stream, load by load."""
+        """The rows as a stream, load by load and without the partition columns."""
         reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet(self.load_folder("*").path)
+        rows = reader.parquet(self.load_folder("*").path, recursiveFileLookup=True)
+        return rows.drop(*self.partition_by)
 
 
 @dataclass(frozen=True)

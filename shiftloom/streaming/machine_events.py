@@ -16,7 +16,7 @@ from shiftloom.operators.selection import latest
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import MACHINE
 from shiftloom.sources.messages import accepted
-from shiftloom.sources.tables import MessageSource, Tables
+from shiftloom.sources.tables import Histories, MessageSource
 from shiftloom.storage.folders import Folder, materialize
 from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
 from shiftloom.storage.maintenance import event_identity
@@ -68,7 +68,7 @@ class BreakdownWindows:
             lambda rows: rows.groupBy(key).agg(F.expr("max(count) AS count")),
         )
 
-    def start(self, source: Tables, every: str | None = None) -> StreamingQuery:
+    def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow machine history. Counting per machine stands in for a distinct count."""
         events = source.history_stream(MACHINE).where(IS_BREAKDOWN)
         counts = (
@@ -110,7 +110,7 @@ class LiveRuns:
             lambda rows: latest(rows, ["seq"], rows.drop("seq").columns, ["batch_id"]),
         )
 
-    def start(self, source: Tables, every: str | None = None) -> StreamingQuery:
+    def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow machine history."""
         events = source.history_stream(MACHINE).selectExpr(
             *MACHINE_KEY, "date(event_time) AS event_date", "event_time", "seq", "status", "type"
@@ -131,45 +131,32 @@ class LiveRuns:
                 partial(self._events.append, batch, numbered("batch", batch_id)),
             ],
         )
-        # Every event that could end a run gets a verdict; one that no longer does undoes its run.
-        steps = transitions(materialize(self._surroundings(touched)), "is_affected")
-        verdicts = as_runs(
-            steps.where(f"is_affected AND {CAN_END_RUN}").selectExpr(
-                "*", f"({ENDS_RUN}) IS TRUE AS is_run", f"{batch_id}L AS batch_id"
-            ),
-            "is_run",
-            "batch_id",
+        # Only an event at or right after news can have a new predecessor. Each that could end a
+        # run gets a verdict, and a negative one undoes the run that it used to end.
+        steps = transitions(materialize(self._surroundings(touched)), "is_news")
+        verdicts = steps.where(f"(is_news OR prev_is_news) AND {CAN_END_RUN}").selectExpr(
+            "*", f"({ENDS_RUN}) IS TRUE AS is_run", f"{batch_id}L AS batch_id"
         )
-        self._runs.merge(verdicts, batch_id)
+        self._runs.merge(as_runs(verdicts, "is_run", "batch_id"), batch_id)
 
     def _surroundings(self, touched: DataFrame) -> DataFrame:
-        """The events whose predecessor a batch may have changed, flagged, and those predecessors."""
+        """The events of the touched machine-days, and the ends of the days next to them."""
         # A constant bound lets the scan skip old loads by their Parquet statistics.
         first_day = touched.selectExpr("min(event_date)").first()[0]
         recent = self._events.read().where(F.col("event_date") >= F.lit(first_day))
         days = touched.selectExpr(*_MACHINE_DAY, "first.event_time AS news_from")
         within = lookup(recent, days, _MACHINE_DAY, "inner").selectExpr(
-            *recent.columns, "event_time >= news_from AS is_affected"
+            *recent.columns, "event_time >= news_from AS is_news"
         )
 
-        by_day = "PARTITION BY site_id, machine_id ORDER BY event_date"
+        by_day = "OVER (PARTITION BY site_id, machine_id ORDER BY event_date)"
+        news_next_door = F.expr(f"coalesce(lag(news_from) {by_day}, lead(news_from) {by_day})")
         known_days = self._day_ends.read(only=touched.select(MACHINE_KEY).distinct())
         neighbours = (
             lookup(known_days, days, _MACHINE_DAY)
-            .selectExpr(
-                "*",
-                f"lag(news_from) OVER ({by_day}) IS NOT NULL AS follows_news",
-                f"lead(news_from) OVER ({by_day}) IS NOT NULL AS precedes_news",
-            )
-            .where("news_from IS NULL")
-            .selectExpr(
-                *_MACHINE_DAY,
-                """stack(2, true, IF(follows_news, first, NULL),
-                            false, IF(precedes_news AND NOT (follows_news AND first = last), last, NULL))
-                   AS (is_affected, event)""",
-            )
-            .where("event IS NOT NULL")
-            .select(*_MACHINE_DAY, "event.*", "is_affected")
+            .withColumn("news_next_door", news_next_door)
+            .where("news_from IS NULL AND news_next_door IS NOT NULL")
+            .selectExpr(*_MACHINE_DAY, "inline(array(first, last))", "false AS is_news")
         )
         return stack([within, neighbours])
 

@@ -19,7 +19,7 @@ from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.selection import latest
 from shiftloom.sources.feeds import MATERIAL, SCHEDULE, WORKORDER
 from shiftloom.sources.messages import accepted
-from shiftloom.sources.tables import MessageSource, Tables
+from shiftloom.sources.tables import Histories, MessageSource
 from shiftloom.storage.folders import Folder, materialize
 from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
 from shiftloom.streaming.runtime import read_feeds, start_query, start_stateful_query
@@ -42,7 +42,7 @@ class LiveOrderCounts:
             folder / "counts", "site_id BIGINT, status STRING, cnt BIGINT, rush_cnt BIGINT", _net
         )
 
-    def start(self, source: Tables, every: str | None = None) -> StreamingQuery:
+    def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow work-order history."""
         report = "struct(event_time, seq, status, bigint(priority = 'rush') AS rush) AS report"
         reports = source.history_stream(WORKORDER).selectExpr(*ORDER_KEY, report)
@@ -100,7 +100,7 @@ class EscalationConfirmations:
             ),
         )
 
-    def start(self, source: Tables, every: str | None = None) -> StreamingQuery:
+    def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow material and work-order history. Only the escalations keep their ``seq``."""
         escalations = source.history_stream(MATERIAL).where(IS_ESCALATION)
         reports = source.history_stream(WORKORDER).where("priority = 'rush'").drop("seq")

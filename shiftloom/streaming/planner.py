@@ -125,6 +125,10 @@ class DisruptionPlanner:
         process = partial(self._process, flush=flush)
         return start_query(messages.drop("payload"), process, self._folder / "position", every)
 
+    def drain(self, source: MessageSource, position: Position = "earliest") -> None:
+        """While the planner is stopped, catch up and answer all that is pending."""
+        self.start(source, position=position, flush=True).awaitTermination()
+
     def _process(self, batch: DataFrame, batch_id: int, flush: bool) -> None:
         merges = [partial(state.merge, batch, batch_id) for state in self._states]
         advance = partial(self._cooldown.advance, batch, batch_id, flush)
