@@ -15,7 +15,8 @@ from shiftloom.operators.selection import latest, top_k
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import MACHINE, SCHEDULE, WORKORDER
 from shiftloom.sources.tables import Histories
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import intermediate_scope, materialize
 from shiftloom.storage.layouts import Versions
 
 RECENT_UPDATES = 25
@@ -84,6 +85,7 @@ class Dashboard:
 
     folder: Folder
 
+    @intermediate_scope()
     def refresh(self, histories: Histories) -> None:
         """Recompute the reports from the history tables."""
         spark, schedules = self.folder.spark, histories.history(SCHEDULE)

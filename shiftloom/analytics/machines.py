@@ -16,7 +16,7 @@ from shiftloom.functions.times import elapsed_minutes, minute_boundaries, second
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import collapse_stretches, with_previous, with_running_sum
 from shiftloom.operators.selection import EVENT_ORDER
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 SHIFT_MINUTES = 480
 
@@ -109,28 +109,39 @@ def status_periods(history: DataFrame, *details: str) -> DataFrame:
     )
 
 
-def repairs(history: DataFrame, *details: str) -> DataFrame:
-    """The ``down`` periods that have ended, with their length in ``seconds``."""
-    ended = status_periods(history, *details).where("status = 'down' AND valid_to IS NOT NULL")
-    return ended.withColumn("seconds", seconds_between("valid_from", "valid_to"))
-
-
 def reliability(history: DataFrame) -> DataFrame:
-    """Each machine's mean running time between breakdowns and its mean time to repair."""
-    measures = stack(
-        [
-            history.select(MACHINE_KEY),
-            completed_runs(history).select(*MACHINE_KEY, "duration_minutes", "ended_in_breakdown"),
-            repairs(history).select(*MACHINE_KEY, "seconds"),
-        ]
+    """Each machine's mean running time between breakdowns and its mean time to repair.
+
+    A repair is a ``down`` period that has ended, so an outage that still lasts is left out.
+    """
+    goes_down = "status = 'down' AND NOT prev_status <=> 'down'"
+    comes_back = "prev_status = 'down' AND status != 'down'"
+    steps = transitions(history).select(
+        "*",
+        minute_boundaries("prev_time", "event_time").alias("minutes"),
+        seconds_between("prev_time", "event_time").alias("seconds"),
     )
-    return measures.groupBy(MACHINE_KEY).agg(
-        F.expr("count(duration_minutes) AS runs"),
-        F.expr("coalesce(sum(duration_minutes), 0) AS run_minutes"),
-        F.expr("coalesce(sum(ended_in_breakdown), 0) AS breakdowns"),
-        F.expr("try_divide(sum(duration_minutes), sum(ended_in_breakdown)) AS mtbf_minutes"),
-        F.expr("count(seconds) AS repairs"),
-        F.expr("avg(seconds) / 60 AS mttr_minutes"),
+    totals = steps.groupBy(MACHINE_KEY).agg(
+        F.expr(f"count_if({ENDS_RUN}) AS runs"),
+        F.expr(f"sum(IF({ENDS_RUN}, minutes, 0)) AS run_minutes"),
+        F.expr(f"count_if({ENDS_RUN} AND status = 'down') AS breakdowns"),
+        F.expr(f"count_if({goes_down}) AS outages"),
+        F.expr(f"count_if({comes_back}) AS repairs"),
+        F.expr("sum(IF(prev_status = 'down', seconds, 0)) AS down_seconds"),
+        F.expr(f"max(IF({goes_down}, event_time, NULL)) AS last_outage_at"),
+        F.expr("max(event_time) AS last_event_at"),
+    )
+    repair_seconds = "down_seconds - IF(outages > repairs, since_last_outage, 0)"
+    return totals.withColumn(
+        "since_last_outage", seconds_between("last_outage_at", "last_event_at")
+    ).selectExpr(
+        *MACHINE_KEY,
+        "runs",
+        "run_minutes",
+        "breakdowns",
+        "try_divide(run_minutes, breakdowns) AS mtbf_minutes",
+        "repairs",
+        f"try_divide({repair_seconds}, repairs) / 60 AS mttr_minutes",
     )
 
 
@@ -141,7 +152,9 @@ def repair_estimate_accuracy(history: DataFrame) -> DataFrame:
     """
     usable = "expected_repair_min > 0 AND expected_repair_min < double('Infinity')"
     histogram = materialize(
-        repairs(history, "reason", "expected_repair_min")
+        status_periods(history, "reason", "expected_repair_min")
+        .where("status = 'down' AND valid_to IS NOT NULL")
+        .withColumn("seconds", seconds_between("valid_from", "valid_to"))
         .groupBy("reason", "seconds")
         .agg(
             F.expr("count(*) AS cases"),
@@ -206,7 +219,7 @@ def status_changes(history: DataFrame) -> DataFrame:
     """What each event adds to its site's ``machines_known`` and ``machines_down``."""
     return transitions(history).selectExpr(
         *MACHINE_KEY,
-        "event_time",
+        *EVENT_ORDER,
         "int(prev_status IS NULL) AS machines_known",
         "int(status = 'down') - int(prev_status <=> 'down') AS machines_down",
     )

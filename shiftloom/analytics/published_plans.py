@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.disruptions import IS_BREAKDOWN
-from shiftloom.analytics.machines import status_changes
+from shiftloom.analytics.machines import completed_runs, run_stats_by_type, status_changes
 from shiftloom.analytics.orders import backlog_changes
 from shiftloom.analytics.state import (
     MACHINE_KEY,
@@ -21,7 +21,7 @@ from shiftloom.operators.ordered import with_previous, with_running_sum
 from shiftloom.operators.selection import latest
 from shiftloom.operators.temporal import asof_join
 from shiftloom.rules import HORIZON_MINUTES, ORDER_WEIGHT
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize, materialize_all
 
 PLAN_KEY = ["site_id", "solved_at"]
 
@@ -44,34 +44,32 @@ def validate(
     The rules are one machine per order, ends within the horizon, ends on one machine at least its
     ``job_minutes`` (taken from ``machines``) apart, and no machine that was down at the time.
     """
-    assignments = materialize(
-        schedules.select(*PLAN_KEY, "order_id", "machine_id", "end_minutes").distinct()
+    assignments, outages = materialize_all(
+        schedules.select(*PLAN_KEY, "order_id", "machine_id", "end_minutes").distinct(),
+        status_changes(machine_history).where("machines_down != 0").drop("machines_known"),
     )
-    by_order = assignments.groupBy(*PLAN_KEY, "order_id").agg(
-        F.expr("count(*) AS assignments"),
-        F.expr("bigint(count(*) > 1) AS repeated_orders"),
-        F.expr(f"count_if(end_minutes NOT BETWEEN 1 AND {horizon_minutes}) AS outside_horizon"),
+    by_order = (
+        asof_join(assignments, outages, MACHINE_KEY, "solved_at", "event_time")
+        .groupBy(*PLAN_KEY, "order_id")
+        .agg(
+            F.expr("count(*) AS assignments"),
+            F.expr("bigint(count(*) > 1) AS repeated_orders"),
+            F.expr(f"count_if(end_minutes NOT BETWEEN 1 AND {horizon_minutes}) AS outside_horizon"),
+            F.expr("count_if(machines_down > 0) AS on_down_machine"),
+        )
     )
 
     # One row per distinct minute bounds the window; jobs that end together always overlap.
     ends = assignments.groupBy(*PLAN_KEY, "machine_id", "end_minutes").count()
     in_turn = "PARTITION BY site_id, solved_at, machine_id ORDER BY end_minutes"
-    gaps = ends.withColumn("gap", F.expr(f"bigint(end_minutes) - lag(end_minutes) OVER ({in_turn})"))
-    overlaps = lookup(
-        gaps, machines.select(*MACHINE_KEY, "job_minutes"), MACHINE_KEY, "inner"
-    ).selectExpr(*PLAN_KEY, "count - IF(gap < job_minutes, 0, 1) AS overlapping")
-
-    bookings = materialize(assignments.groupBy(*PLAN_KEY, "machine_id").count())
-    statuses = machine_history.selectExpr(
-        *MACHINE_KEY, "event_time", "seq", f"{IS_BREAKDOWN} AS is_down"
-    )
-    on_down = asof_join(bookings, statuses, MACHINE_KEY, "solved_at", "event_time").selectExpr(
-        *PLAN_KEY, "IF(is_down, count, 0) AS on_down_machine"
+    gaps = ends.selectExpr("*", f"bigint(end_minutes) - lag(end_minutes) OVER ({in_turn}) AS gap")
+    overlaps = lookup(gaps, machines, MACHINE_KEY, "inner").selectExpr(
+        *PLAN_KEY, "count - IF(gap < job_minutes, 0, 1) AS overlapping"
     )
 
     faults = ["repeated_orders", "outside_horizon", "overlapping", "on_down_machine"]
     return (
-        stack([by_order, overlaps, on_down])
+        stack([by_order, overlaps])
         .groupBy(PLAN_KEY)
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["assignments", *faults]))
         .withColumn("is_valid", F.expr(f"{' + '.join(faults)} = 0"))
@@ -148,8 +146,10 @@ def churn(schedules: DataFrame) -> DataFrame:
 
 def response_times(disruptions: DataFrame, schedules: DataFrame) -> DataFrame:
     """How long each disruption waited for its site's next plan; null if none followed."""
-    probes = materialize(disruptions.select("triggered_by", "seq", "site_id", "event_time"))
-    plans = materialize(schedules.selectExpr("site_id", "solved_at AS next_solved_at").distinct())
+    probes, plans = materialize_all(
+        disruptions.select("triggered_by", "seq", "site_id", "event_time"),
+        schedules.selectExpr("site_id", "solved_at AS next_solved_at").distinct(),
+    )
     answered = asof_join(probes, plans, SITE_KEY, "event_time", "next_solved_at", "at_or_after")
     wait = seconds_between("event_time", "next_solved_at").alias("wait_seconds")
     return answered.select(*probes.columns, "next_solved_at", wait)
@@ -157,12 +157,19 @@ def response_times(disruptions: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def orders_hit_by_breakdowns(machine_history: DataFrame, schedules: DataFrame) -> DataFrame:
     """For each breakdown, the orders that the plan then in force still had on that machine."""
-    breakdowns = machine_history.where(IS_BREAKDOWN).select("seq", *MACHINE_KEY, "event_time")
-    plans = materialize(schedules.select(PLAN_KEY).distinct())
+    breakdowns, plans, orders = materialize_all(
+        machine_history.where(IS_BREAKDOWN).select("seq", *MACHINE_KEY, "event_time"),
+        schedules.select(PLAN_KEY).distinct(),
+        planned_orders(schedules),
+    )
     in_force = asof_join(breakdowns, plans, SITE_KEY, "event_time", "solved_at", "before")
+    # Going through the machine's distinct end minutes, a breakdown only meets orders that it hits.
+    booking = [*PLAN_KEY, "machine_id"]
+    ends = orders.groupBy(booking).agg(F.expr("collect_set(planned_end_at) AS ends"))
     return (
-        in_force.join(planned_orders(schedules), [*PLAN_KEY, "machine_id"])
-        .where("planned_end_at > event_time")
+        lookup(in_force, ends, booking, "inner")
+        .selectExpr("*", "explode(filter(ends, end -> end > event_time)) AS planned_end_at")
+        .join(orders, [*booking, "planned_end_at"])
         .select("seq", "order_id", *MACHINE_KEY, "event_time", "solved_at", "planned_end_at")
     )
 
@@ -186,3 +193,54 @@ def current_assignments(
         "machine_status",
         F.expr("solved_at IS NULL OR machine_status <=> 'down' AS needs_plan"),
     )
+
+
+def last_plans(schedules: DataFrame) -> DataFrame:
+    """The key of each site's newest plan."""
+    return schedules.groupBy("site_id").agg(F.expr("max(solved_at) AS solved_at"))
+
+
+def adherence(schedules: DataFrame, workorders: DataFrame) -> DataFrame:
+    """Per site and day of completion, how well orders kept the end last planned for them.
+
+    An order is measured against the last plan that named it before its first completion. Its slip
+    is the minutes by which it finished later than that, negative if it was early.
+    """
+    completions, promises = materialize_all(
+        workorders.where("status = 'complete'")
+        .groupBy(ORDER_KEY)
+        .agg(F.expr("min(event_time) AS completed_at")),
+        planned_orders(schedules).select(*ORDER_KEY, "solved_at", "planned_end_at"),
+    )
+    return (
+        asof_join(completions, promises, ORDER_KEY, "completed_at", "solved_at", "before")
+        .withColumn("slip", seconds_between("planned_end_at", "completed_at"))
+        .groupBy("site_id", F.expr("date(completed_at) AS event_date"))
+        .agg(
+            F.expr("count(*) AS completed_orders"),
+            F.expr("count(slip) AS planned_orders"),
+            F.expr("count_if(slip <= 0) AS on_plan_orders"),
+            F.expr("avg(slip) / 60 AS mean_slip_minutes"),
+        )
+    )
+
+
+def breakdown_exposure(schedules: DataFrame, machine_history: DataFrame) -> DataFrame:
+    """For each machine in its site's last plan, how many orders a breakdown can be expected to hit.
+
+    Every job ends in a breakdown with the past rate of the machine's type, and a breakdown hits
+    that job and all behind it. The figures are null where the type has no run to learn from.
+    """
+    in_force = lookup(schedules, last_plans(schedules), PLAN_KEY, "left_semi")
+    queues = planned_orders(in_force).groupBy(MACHINE_KEY).agg(F.expr("count(*) AS jobs"))
+    rates = run_stats_by_type(completed_runs(machine_history)).where("type IS NOT NULL")
+    typed = queues.join(current_machines(machine_history), MACHINE_KEY, "left")
+    # The k-th job is spared with chance (1 - rate) ^ k, and these chances form a geometric series.
+    spared = "IF(breakdown_rate = 0, jobs, breakdown_chance * (1 / breakdown_rate - 1))"
+    return lookup(typed, rates, ["type"]).selectExpr(
+        *MACHINE_KEY,
+        "type",
+        "jobs",
+        "1 - pow(1 - breakdown_rate, jobs) AS breakdown_chance",
+        f"jobs - {spared} AS expected_orders_hit",
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.operators.combine import lookup, stack
+from shiftloom.operators.selection import latest_of_each
 from shiftloom.sources.feeds import MACHINE, MATERIAL, OPERATOR, PLANT_FEEDS, WORKORDER, Feed
 from shiftloom.sources.tables import Histories
 
@@ -55,6 +56,8 @@ class EntityState:
     """The facts that an event of each feed reports, as SQL; null where it says nothing."""
     view: tuple[str, ...]
     """The select items that show the facts as plain columns."""
+    recurring: tuple[str, ...] = ()
+    """All event columns that the facts read, if an entity keeps repeating a few values of them."""
 
     @property
     def fact_names(self) -> list[str]:
@@ -63,12 +66,12 @@ class EntityState:
 
     def from_history(self, *histories: DataFrame) -> DataFrame:
         """The state that the history tables of the entity's feeds give."""
-        return self.combine(
-            stack(
-                self._reported(feed, history.withColumn("is_message", F.lit(False)))
-                for feed, history in zip(self.facts, histories, strict=True)
-            )
-        )
+        reported = []
+        for feed, events in zip(self.facts, histories, strict=True):
+            if self.recurring:
+                events = latest_of_each(events, [*self.keys, *self.recurring])
+            reported.append(self._reported(feed, events.selectExpr("*", "false AS is_message")))
+        return self.combine(stack(reported))
 
     def from_messages(self, messages: DataFrame) -> DataFrame:
         """The facts and ``received_at`` of each good message among decoded ones of any feeds."""
@@ -105,6 +108,7 @@ MACHINES = EntityState(
         }
     },
     view=("report.status", "typing.type", "report.event_time"),
+    recurring=("status", "type"),
 )
 
 ORDERS = EntityState(

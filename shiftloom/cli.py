@@ -26,7 +26,8 @@ from shiftloom.sources.feeds import FEEDS, MACHINE, SCHEDULE, WORKORDER
 from shiftloom.sources.kafka import Kafka
 from shiftloom.sources.tables import Histories, MessageSource, Tables
 from shiftloom.storage import maintenance
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 from shiftloom.streaming import machine_events, order_events, triggers
 from shiftloom.streaming.current_state import CurrentState
 from shiftloom.streaming.ingest import ingest, start_ingest

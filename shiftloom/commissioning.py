@@ -17,8 +17,9 @@ from shiftloom.rules import DEFAULT_LIMITS, Limits
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import PLANT_FEEDS, SCHEDULE
 from shiftloom.sources.tables import MessageSource
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import HistoryStore
+from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import numbered
 from shiftloom.streaming.ingest import ingest, start_ingest
 

@@ -83,7 +83,7 @@ def parse_time(text: str) -> Column:
     # An offset must not push the moment out of the years 1 to 9999.
     return F.expr(
         rf"""CASE WHEN {text} RLIKE r'\A{_TIME_PATTERN}\z' THEN
-                 CASE substr({text}, -6, 1)
+                 CASE IF(endswith({text}, '+00:00'), 'Z', substr({text}, -6, 1))
                      WHEN '+' THEN IF(year({local} - {offset}) < 1, NULL, {local} - {offset})
                      WHEN '-' THEN IF(year({local} + {offset}) > 9999, NULL, {local} + {offset})
                      ELSE {local}

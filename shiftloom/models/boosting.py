@@ -16,6 +16,8 @@ from shiftloom.models.features import FEATURE_NAME, Features
 from shiftloom.models.splits import SEED
 from shiftloom.storage.folders import Folder
 
+Learner = type[GBTRegressor] | type[GBTClassifier]
+
 TREES = 50
 DEPTH = 3
 LEARNING_RATE = 0.3
@@ -31,9 +33,7 @@ class TypeModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(
-        cls, learner: type[GBTRegressor | GBTClassifier], examples: DataFrame, features: Features
-    ) -> TypeModel:
+    def fit(cls, learner: Learner, examples: DataFrame, features: Features) -> TypeModel:
         """Fit to ``examples`` of ``type``, ``label`` and ``weight``.
 
         Runs of one type look alike to the trees. So they are aggregated into weighted examples

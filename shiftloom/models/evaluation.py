@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftloom.analytics.state import MACHINE_KEY
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_running_sum
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 # What a run's breakdown score is learned from, and the columns that say which runs are alike.
 PREDICTORS = {"type": ["type"], "machine": MACHINE_KEY}

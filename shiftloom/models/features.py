@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shiftloom.operators.combine import lookup
 from shiftloom.operators.ordered import with_rank
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 
 FEATURE_NAME = "concat('type_', type)"
 

@@ -17,7 +17,7 @@ from shiftloom.models.registry import SITE_CYCLE_TIME, ModelRegistry
 from shiftloom.models.splits import random_split
 from shiftloom.models.training import MIN_RUNS
 from shiftloom.operators.combine import lookup
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ class SiteModels:
         return cls(totals if site_id is None else totals.where(F.col("site_id") == site_id))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the minutes that a row's site predicts for its type; a new type gets the site's mean."""
+        """Add the minutes that a row's site predicts for its type, or else the site's mean."""
         by_type = self.totals.selectExpr("site_id", "type", "minutes / runs AS _type_mean")
         by_site = self.totals.groupBy("site_id").agg(
             F.expr("sum(minutes) / sum(runs) AS _site_mean")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from shiftloom.operators.combine import lookup
 from shiftloom.operators.ordered import with_rank
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 SEED = 42
 RUNS_PER_TEST_RUN = 5
 
 _LOT = f"xxhash64(seq, {SEED})"
-_BUCKET_BITS = 10
+_LOTS_PER_BUCKET = 2**64 // 1024
 
 
 def random_split(runs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def stratified_split(runs: DataFrame) -> DataFrame:
     shuffled. They are scanned three times and should be a stored table.
     """
     label = "ended_in_breakdown"
-    drawn = runs.selectExpr("*", f"{_LOT} AS lot", f"shiftright(lot, {64 - _BUCKET_BITS}) AS bucket")
+    drawn = runs.selectExpr("*", f"{_LOT} AS lot", f"lot div {_LOTS_PER_BUCKET} AS bucket")
     boundaries = (
         drawn.groupBy(label, "bucket")
         .count()

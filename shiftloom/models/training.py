@@ -1,7 +1,7 @@
 """Training, evaluating, logging and saving the models.
 
-Each job takes completed runs, which it scans several times, so they should be a stored table. It
-returns them with ``is_test``, the prediction and the test metric.
+Each job takes completed runs and returns them with ``is_test``, the prediction and the test
+metric. It reduces the runs to a histogram in one pass, and fits and evaluates on that.
 """
 
 from __future__ import annotations
@@ -10,16 +10,17 @@ import logging
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.state import SITE_KEY
-from shiftloom.models.boosting import DEPTH, LEARNING_RATE, TREES, TypeModel, Untrained
+from shiftloom.models.boosting import DEPTH, LEARNING_RATE, TREES, Learner, TypeModel, Untrained
 from shiftloom.models.evaluation import roc_auc
 from shiftloom.models.features import Features
 from shiftloom.models.registry import BREAKDOWN_RISK, CYCLE_TIME, ModelRegistry
 from shiftloom.models.splits import random_split, stratified_split
 from shiftloom.operators.combine import stack
+from shiftloom.storage.intermediate import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,36 +50,35 @@ def data_guards(machine_history: DataFrame, runs: DataFrame) -> DataFrame:
 def train_cycle_time(runs: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Train the model of a run's minutes; add ``predicted_minutes`` and ``test_mae_minutes``."""
     split = random_split(runs)
-    counts = _count(split)
+    histogram, counts = _tally(split, "duration_minutes")
     # Under squared error, a type's runs pull on the trees just like their mean with their weight.
     examples = (
-        split.where("NOT is_test")
+        histogram.where("NOT is_test")
         .groupBy("type")
-        .agg(F.expr("avg(duration_minutes) AS label"), F.expr("count(*) AS weight"))
+        .agg(_mean("duration_minutes").alias("label"), F.expr("sum(runs) AS weight"))
     )
-    model = _fit(GBTRegressor, examples, runs, counts)
-    scored = model.predict(split, "predicted_minutes")
-    error = "avg(abs(predicted_minutes - duration_minutes))"
-    mae = scored.where("is_test").selectExpr(error).first()[0]
+    model = _fit(GBTRegressor, examples, histogram, counts)
+    held_out = model.predict(histogram.where("is_test"), "predicted")
+    mae = held_out.select(_mean("abs(predicted - duration_minutes)")).first()[0]
     warning = f"only {counts.runs} runs to learn from" if counts.runs < MIN_RUNS else None
     _register(registry, CYCLE_TIME, model, counts, warning, test_mae_minutes=mae)
+    scored = model.predict(split, "predicted_minutes")
     return scored.withColumn("test_mae_minutes", F.lit(mae).cast("double"))
 
 
 def train_breakdown_risk(runs: DataFrame, registry: ModelRegistry) -> DataFrame:
-    """Train the model of a run's chance to end in a breakdown; add ``risk`` and ``test_auc``."""
+    """Train the model of a run's chance to end in a breakdown; add ``risk`` and ``test_auc``.
+
+    The stratified split scans ``runs`` several times, so they should be a stored table.
+    """
     split = stratified_split(runs)
-    counts = _count(split)
-    examples = (
-        split.where("NOT is_test")
-        .groupBy("type", F.expr("ended_in_breakdown AS label"))
-        .agg(F.expr("count(*) AS weight"))
+    histogram, counts = _tally(split)
+    examples = histogram.where("NOT is_test").selectExpr(
+        "type", "ended_in_breakdown AS label", "runs AS weight"
     )
-    model = _fit(GBTClassifier, examples, runs, counts)
-    held_out = (
-        split.where("is_test")
-        .groupBy("type", F.expr("'model' AS predictor"))
-        .agg(F.expr("count(*) AS runs"), F.expr("sum(ended_in_breakdown) AS breakdowns"))
+    model = _fit(GBTClassifier, examples, histogram, counts)
+    held_out = histogram.where("is_test").selectExpr(
+        "'model' AS predictor", "type", "runs", "runs * ended_in_breakdown AS breakdowns"
     )
     auc = roc_auc(model.predict(held_out, "score"), ["model"]).first().auc
     is_thin = counts.breakdown_count < MIN_BREAKDOWNS
@@ -87,20 +87,28 @@ def train_breakdown_risk(runs: DataFrame, registry: ModelRegistry) -> DataFrame:
     return model.predict(split, "risk").withColumn("test_auc", F.lit(auc).cast("double"))
 
 
-def _count(split: DataFrame) -> Row:
-    return split.selectExpr(
-        "count(*) AS runs",
-        "count_if(NOT is_test) AS training_rows",
-        "count_if(ended_in_breakdown = 1) AS breakdown_count",
-    ).first()
+def _tally(split: DataFrame, *also_by: str) -> tuple[DataFrame, Row]:
+    """The stored number of ``runs`` per type, side of the split and outcome, and the totals."""
+    alike = ["type", "is_test", "ended_in_breakdown", *also_by]
+    histogram = materialize(split.groupBy(alike).agg(F.expr("count(*) AS runs")))
+    totals = histogram.selectExpr(
+        "sum(runs) AS runs",
+        "sum(IF(is_test, 0, runs)) AS training_rows",
+        "sum(runs * ended_in_breakdown) AS breakdown_count",
+    )
+    return histogram, totals.fillna(0).first()
+
+
+def _mean(value: str) -> Column:
+    return F.expr(f"sum(runs * {value}) / sum(runs)")
 
 
 def _fit(
-    learner: type[GBTRegressor | GBTClassifier], examples: DataFrame, runs: DataFrame, counts: Row
+    learner: Learner, examples: DataFrame, histogram: DataFrame, counts: Row
 ) -> TypeModel | Untrained:
     if counts.training_rows == 0:
         return Untrained()
-    return TypeModel.fit(learner, examples, Features.of(runs))
+    return TypeModel.fit(learner, examples, Features.of(histogram))
 
 
 def _register(

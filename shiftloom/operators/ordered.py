@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftloom.operators.chunks import CHUNK, Chunks
 from shiftloom.operators.combine import lookup
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _MERGE_CARRIED = {"sum": "{own} + coalesce({carried}, 0)", "max": "greatest({own}, {carried})"}

@@ -1,6 +1,6 @@
 """Picking the latest row, or the first few rows, of each group.
 
-Both reduce every input partition before the shuffle, so a hot group never travels whole.
+All reduce every input partition before the shuffle, so a hot group never travels whole.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftloom.functions.times import epoch_seconds
+
 EVENT_ORDER = ("event_time", "seq")
 
 _SALTS = 256
@@ -26,6 +28,25 @@ def latest(
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
+def latest_of_each(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct combination of ``columns`` with the ``event_time`` and ``seq`` of its last row.
+
+    Both are packed into one number, which lets Spark aggregate by hashing where :func:`latest` has
+    to sort. Running this first pays when a long history has few distinct combinations.
+    """
+    base = "CAST(_seconds AS DECIMAL(13, 0)) * 1E20BD"
+    return (
+        events.withColumn("_seconds", epoch_seconds("event_time"))
+        .groupBy(*columns)
+        .agg(
+            F.expr("max(event_time) AS event_time"),
+            F.expr("max(_seconds) AS _seconds"),
+            F.expr(f"max({base} + seq) AS _position"),
+        )
+        .selectExpr(*columns, "event_time", f"bigint(_position - {base}) AS seq")
+    )
+
+
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_rank, with_running_max, with_running_sum
 from shiftloom.plans.capacity import slot_grid, with_open_ended_slots
 from shiftloom.rules import HORIZON_MINUTES
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 _URGENCY_CLASS = ["site_id", "can_wait"]
 
@@ -26,8 +26,8 @@ def rank_by_urgency(orders: DataFrame) -> DataFrame:
 
 def full_backlog(orders: DataFrame, machines: DataFrame) -> DataFrame:
     """When each open order would finish if the machines worked through all of them by urgency."""
-    placed = with_open_ended_slots(rank_by_urgency(orders), machines.withColumn("free_at", F.lit(0)))
-    return placed.selectExpr(
+    idle_machines = machines.withColumn("free_at", F.lit(0))
+    return with_open_ended_slots(rank_by_urgency(orders), idle_machines).selectExpr(
         *ORDER_KEY,
         "order_rank",
         "due_minutes",

@@ -10,7 +10,7 @@ from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_rank
 from shiftloom.plans.problems import OUTCOME
 from shiftloom.rules import HORIZON_MINUTES
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 _EARLIEST_FIRST = ["end_minutes", "machine_id"]
 _SLOTS_PER_BLOCK = 10_000

@@ -12,7 +12,7 @@ from shiftloom.analytics.machines import completed_runs
 from shiftloom.analytics.state import current_machines
 from shiftloom.operators.combine import lookup
 from shiftloom.rules import CHANGEOVER_MINUTES, OTHER_CHANGEOVER_MINUTES
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 _LARGEST_INT = 2**31 - 1
 
@@ -33,14 +33,17 @@ class MeanRunTimes:
     @classmethod
     def of(cls, machine_history: DataFrame) -> MeanRunTimes:
         """Measure the completed runs once."""
-        totals = completed_runs(machine_history).groupBy("type").agg(
-            F.expr("count(*) AS runs"), F.expr("sum(duration_minutes) AS minutes")
+        totals = (
+            completed_runs(machine_history)
+            .groupBy("type")
+            .agg(F.expr("count(*) AS runs"), F.expr("sum(duration_minutes) AS minutes"))
         )
         return cls(materialize(totals))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of each row's type. An unknown type gets the mean of all runs, or 0."""
-        means = self.totals.where("type IS NOT NULL").selectExpr("type", f"minutes / runs AS {name}")
+        typed = self.totals.where("type IS NOT NULL")
+        means = typed.selectExpr("type", f"minutes / runs AS {name}")
         overall = self.totals.selectExpr("coalesce(sum(minutes) / sum(runs), 0)").scalar()
         return lookup(rows, means, ["type"]).withColumn(name, F.coalesce(name, overall))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.state import SITE_KEY, PlantHistory, open_orders, site_now
@@ -65,35 +65,33 @@ def build_problems(
     ``orders`` are open orders and ``machines`` have job minutes; both carry the subjects' ``keys``.
     Where the outcome is ``scheduled`` there are as many slots as orders.
     """
-    order = F.struct("order_rank", "order_id", "weight", "due_minutes", "has_real_due_date")
-    machine = F.expr("struct(status = 'down' AS is_down, job_minutes, machine_id)")
-    selected = select_orders(orders, limits, keys).groupBy(*keys).agg(_sorted(order, "orders"))
-    fastest = top_k(machines, keys, FASTEST_FIRST, limits.order_cap)
-    # Each faster machine finishes its k-th job first, so the j-th fastest runs at most n / j jobs.
-    jobs = f"least({limits.horizon_minutes} div m.job_minutes, size(orders) div (j + 1))"
-    offers = f"""transform(available, (m, j) ->
-        transform(array_repeat(0, int({jobs})), (unused, k) -> named_struct(
-            'end_minutes', (k + 1) * m.job_minutes,
-            'machine_id', m.machine_id,
-            'start_minutes', k * m.job_minutes)))"""
-    return (
-        subjects.join(selected, list(keys), "left")
-        .join(fastest.groupBy(*keys).agg(_sorted(machine, "machines")), list(keys), "left")
-        .selectExpr(
-            *subjects.columns,
-            "coalesce(orders, array()) AS orders",
-            "coalesce(machines, array()) AS machines",
+    order = "struct(order_rank, order_id, weight, due_minutes, has_real_due_date)"
+    selected = (
+        select_orders(orders, limits, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sort_array(collect_list({order})) AS orders"),
+            F.expr("int(count(*)) AS orders_selected"),
+            F.expr("int(count_if(has_real_due_date)) AS real_due_orders"),
         )
-        .withColumn("available", F.expr("filter(machines, m -> NOT m.is_down AND m.job_minutes > 0)"))
-        .withColumn("slots", F.expr(f"slice(sort_array(flatten({offers})), 1, size(orders))"))
-        .selectExpr(
-            "*",
-            "size(orders) AS orders_selected",
-            "size(filter(orders, o -> o.has_real_due_date)) AS real_due_orders",
-            "size(machines) AS machines_known",
-            "size(filter(machines, m -> NOT m.is_down)) AS machines_available",
-            "size(slots) AS slot_count",
+    )
+    # Machines that are down rank last, so counts of 0 on the short list hold for the whole site.
+    usable = "status != 'down' AND job_minutes IS NOT NULL"
+    machine = f"IF({usable}, struct(job_minutes, machine_id), NULL)"
+    fastest = (
+        top_k(machines, keys, FASTEST_FIRST, limits.order_cap)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sort_array(collect_list({machine})) AS machines"),
+            F.expr("count(*) AS machines_known"),
+            F.expr("count_if(status != 'down') AS machines_available"),
         )
+    )
+    return (
+        subjects.join(selected, list(keys), "left")
+        .join(fastest, list(keys), "left")
+        .fillna(0, ["orders_selected", "real_due_orders", "machines_known"])
+        .selectExpr("*", f"{_earliest_slots(limits)} AS slots", "size(slots) AS slot_count")
         .selectExpr(
             *subjects.columns, OUTCOME, "orders_selected", "real_due_orders", "orders", "slots"
         )
@@ -128,5 +126,13 @@ def assignments(plans: DataFrame) -> DataFrame:
     )
 
 
-def _sorted(element: Column, name: str) -> Column:
-    return F.sort_array(F.collect_list(element)).alias(name)
+def _earliest_slots(limits: Limits) -> str:
+    """SQL for as many of the earliest slots of the sorted ``machines`` as there are orders."""
+    # Each faster machine finishes its k-th job first, so the j-th fastest runs at most n / j jobs.
+    jobs = f"int(least({limits.horizon_minutes} div m.job_minutes, orders_selected div (j + 1)))"
+    offers = f"""transform(machines, (m, j) ->
+        transform(array_repeat(m.job_minutes, {jobs}), (minutes, k) -> named_struct(
+            'end_minutes', (k + 1) * minutes,
+            'machine_id', m.machine_id,
+            'start_minutes', k * minutes)))"""
+    return f"slice(sort_array(flatten({offers})), 1, orders_selected)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.disruptions import IS_ESCALATION
-from shiftloom.analytics.published_plans import PLAN_KEY, planned_orders
+from shiftloom.analytics.published_plans import PLAN_KEY, last_plans, planned_orders
 from shiftloom.analytics.state import MACHINE_KEY, ORDER_KEY, SITE_KEY, PlantHistory, open_orders
 from shiftloom.functions.times import add_minutes, elapsed_minutes
 from shiftloom.operators.combine import lookup, stack
@@ -17,7 +17,7 @@ from shiftloom.plans.durations import RunTimes, timed_machines
 from shiftloom.plans.problems import assignments
 from shiftloom.plans.solver import with_best_lineup
 from shiftloom.rules import ORDER_CAP, ORDER_WEIGHT
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 
 def repair_plans(
@@ -66,8 +66,8 @@ def repair_plans(
 
 def _orders_in_scope(plant: PlantHistory, schedules: DataFrame, machines: DataFrame) -> DataFrame:
     """The open orders that are in their site's last plan or were escalated since."""
-    last_plans = materialize(schedules.groupBy("site_id").agg(F.expr("max(solved_at) AS solved_at")))
-    planned = planned_orders(lookup(schedules, last_plans, PLAN_KEY, "left_semi"))
+    in_force = materialize(last_plans(schedules))
+    planned = planned_orders(lookup(schedules, in_force, PLAN_KEY, "left_semi"))
     booked = lookup(planned, machines, MACHINE_KEY).selectExpr(
         *ORDER_KEY,
         "machine_id AS prev_machine_id",
@@ -75,7 +75,7 @@ def _orders_in_scope(plant: PlantHistory, schedules: DataFrame, machines: DataFr
         "status <=> 'down' AS is_stranded",
     )
     escalated = (
-        lookup(plant.materials.where(IS_ESCALATION), last_plans, SITE_KEY)
+        lookup(plant.materials.where(IS_ESCALATION), in_force, SITE_KEY)
         .where("solved_at IS NULL OR event_time > solved_at")
         .selectExpr(*ORDER_KEY, "true AS is_escalated")
     )

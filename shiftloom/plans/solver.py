@@ -3,16 +3,24 @@
 Among orders of equal weight it never pays to finish a later-due one first. With two weights, a
 best lineup is thus a merge of the rush orders and the other orders, each in due order, and the
 best merge is a shortest path: after ``k`` slots, all that matters is how many of them went to rush
-orders. That takes n * n steps for n orders and runs as one array expression per problem.
+orders. That takes n * n steps for n orders, and all problems of an Arrow batch take them together.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.plans.problems import tardiness
+from shiftloom.plans.problems import cost_of
 from shiftloom.rules import RUSH_WEIGHT
+from shiftloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Limits the memory of the search when the order cap is large.
+_STEPS_AT_ONCE = 1 << 24
 
 
 def with_best_lineup(problems: DataFrame) -> DataFrame:
@@ -21,31 +29,57 @@ def with_best_lineup(problems: DataFrame) -> DataFrame:
     ``orders`` must list the rush orders first, and both kinds by due minutes. Both results are
     null unless there are orders and as many slots.
     """
-
-    def extend(path: str, index: str) -> str:
-        cost = f"{path}.cost + orders[{index}].weight * {tardiness(f'orders[{index}]', 'slot')}"
-        return f"named_struct('cost', {cost}, 'picks', concat({path}.picks, array({index})))"
-
-    # paths[r] is the cheapest way to fill the slots so far with r rush orders, null if there is
-    # none. With this slot, size(paths) slots are filled.
-    by_rush_order = extend("paths[r - 1]", "r - 1")
-    by_other_order = extend("paths[r]", "_rush + size(paths) - r - 1")
-    best_path = f"""aggregate(
-        slots,
-        CAST(array(struct(0, array())) AS ARRAY<STRUCT<cost BIGINT, picks ARRAY<INT>>>),
-        (paths, slot) -> transform(sequence(0, size(paths)), r ->
-            IF(r <= _rush AND size(paths) - r <= size(orders) - _rush,
-               least(IF(r > 0, {by_rush_order}, NULL), IF(r < size(paths), {by_other_order}, NULL)),
-               NULL)),
-        paths -> paths[_rush])"""
-    solvable = "size(orders) > 0 AND size(slots) = size(orders)"
-    return (
-        problems.withColumn("_rush", F.expr(f"size(filter(orders, o -> o.weight = {RUSH_WEIGHT}))"))
-        # A generator keeps later filters from repeating the search.
-        .selectExpr(*problems.columns, f"inline(array(IF({solvable}, {best_path}, NULL)))")
-        .selectExpr(
-            *problems.columns,
-            "transform(picks, pick -> orders[pick]) AS lineup",
-            "cost AS weighted_tardiness",
-        )
+    solve = F.arrow_udf(_solve, "ARRAY<INT>")
+    places = F.expr(
+        """IF(size(orders) > 0 AND size(slots) = size(orders),
+              zip_with(orders, slots, (o, s) -> named_struct(
+                  'weight', o.weight, 'due', o.due_minutes, 'end', s.end_minutes)),
+              NULL)"""
     )
+    return problems.withColumn("_picks", solve(places)).selectExpr(
+        *problems.columns,
+        "transform(_picks, pick -> orders[pick]) AS lineup",
+        f"{cost_of('lineup')} AS weighted_tardiness",
+    )
+
+
+def _solve(problems: pa.Array) -> pa.Array:
+    """For each problem and slot, the index of the order that takes it."""
+    sizes = problems.value_lengths().fill_null(0).to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    columns = [field.to_numpy() for field in problems.flatten().flatten()]
+    picks = np.empty(offsets[-1], np.int32)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        places = offsets[:-1][sizes == size, None] + np.arange(size)
+        for part in np.array_split(places, 1 + places.size * size // _STEPS_AT_ONCE):
+            picks[part] = _best_merges(*(column[part] for column in columns))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), picks, mask=problems.is_null())
+
+
+def _best_merges(weights: np.ndarray, dues: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Solve problems of one size, given as one row each."""
+    count, size = ends.shape
+    problem = np.arange(count)[:, None]
+    rush_orders = (weights == RUSH_WEIGHT).sum(axis=1, keepdims=True)
+
+    def price(order: np.ndarray, limit: np.ndarray | int, slot: int) -> np.ndarray:
+        index = order.clip(0, size - 1)
+        lateness = np.maximum(ends[:, [slot]] - dues[problem, index], 0.0)
+        return np.where(order < limit, weights[problem, index] * lateness, np.inf)
+
+    # best[p, r] is the least cost of filling the slots so far with r rush orders among them.
+    placed = np.arange(size + 1)
+    best = np.tile(np.where(placed == 0, 0, np.inf), (count, 1))
+    went_to_rush = []
+    for slot in range(size):
+        by_other = best + price(rush_orders + slot - placed, size, slot)
+        by_rush = np.roll(best + price(placed, rush_orders, slot), 1, axis=1)
+        went_to_rush.append(by_rush < by_other)
+        best = np.minimum(by_rush, by_other)
+
+    picks, rush_left = np.empty((count, size), np.int32), rush_orders
+    for slot in reversed(range(size)):
+        is_rush = went_to_rush[slot][problem, rush_left]
+        picks[:, [slot]] = np.where(is_rush, rush_left - 1, rush_orders + slot - rush_left)
+        rush_left = rush_left - is_rush
+    return picks

@@ -26,7 +26,7 @@ from shiftloom.plans.durations import RunTimes, with_job_minutes
 from shiftloom.plans.problems import FASTEST_FIRST, build_problems
 from shiftloom.rules import Limits
 from shiftloom.session import run_concurrently
-from shiftloom.storage.folders import materialize
+from shiftloom.storage.intermediate import materialize
 
 FIRING_KEY = ["site_id", "fired_at"]
 
@@ -67,7 +67,7 @@ def problems_at_firings(
         firings.sparkSession,
         [lambda: by_step(MACHINES, machine_facts), lambda: by_step(ORDERS, order_facts)],
     )
-    points_now = materialize(_with_now(points, machine_steps, order_steps))
+    points_now = _with_now(points, machine_steps, order_steps)
 
     machine_spans = with_job_minutes(_spans(MACHINES, machine_steps), run_times)
     machines = top_k_at_steps(

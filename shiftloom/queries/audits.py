@@ -59,5 +59,15 @@ def current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_plans.current_assignments(*histories)
 
 
+def plan_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well completed orders kept the end last planned for them, per site and day."""
+    return published_plans.adherence(*_histories(spark, data_dir, SCHEDULE, WORKORDER))
+
+
+def plan_breakdown_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders of each site's last plan are at risk from a breakdown, per machine."""
+    return published_plans.breakdown_exposure(*_histories(spark, data_dir, SCHEDULE, MACHINE))
+
+
 def _histories(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
     return [Tables(spark, data_dir).history(feed) for feed in feeds]

@@ -24,7 +24,7 @@ def sql_definitions() -> dict[str, str]:
         return [*(step for other in used for step in needed_by(other)), name]
 
     def standalone(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(needed_by(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        steps = [f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(needed_by(name))]
+        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
     return {name: standalone(name) for name in texts if not name.startswith("_")}

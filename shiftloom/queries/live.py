@@ -1,7 +1,7 @@
 """The streaming jobs run over stored tables.
 
-Where arrival order plays a part, the tables are replayed in that order and in several batches,
-and the job resumes from its checkpoint for each. The other jobs stream the files where they are.
+Message tables are streamed from where they are. History tables are replayed in the order of
+arrival and in several batches, for each of which the job resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftloom.analytics.state import MACHINES, OPERATORS, ORDERS, EntityState
 from shiftloom.plans.durations import MeanRunTimes
-from shiftloom.sources.feeds import MACHINE, MATERIAL, PLANT_FEEDS, SCHEDULE, WORKORDER, Feed
+from shiftloom.sources.feeds import MACHINE, MATERIAL, WORKORDER, Feed
 from shiftloom.sources.tables import Tables
 from shiftloom.storage.folders import job_folder
 from shiftloom.streaming.current_state import CurrentState
@@ -92,9 +92,7 @@ def stream_escalation_confirmations(spark: SparkSession, data_dir: str) -> DataF
 def stream_cooldown_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live disruptions collapsed into at most one trigger per site every 15 seconds."""
     job = Cooldown(job_folder(spark, "cooldown"))
-    replay = _replay_messages(spark, data_dir, *DISRUPTION_FEEDS)
-    for is_last in replay.deliveries():
-        job.start(replay.source, flush=is_last).awaitTermination()
+    job.start(Tables(spark, data_dir), flush=True).awaitTermination()
     return job.read()
 
 
@@ -103,9 +101,7 @@ def reschedule_on_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     run_times = MeanRunTimes.of(tables.history(MACHINE))
     planner = DisruptionPlanner(job_folder(spark, "planner"), tables, run_times)
-    replay = _replay_messages(spark, data_dir, *PLANT_FEEDS)
-    for is_last in replay.deliveries():
-        planner.start(replay.source, flush=is_last).awaitTermination()
+    planner.drain(tables)
     return planner.replans.outcomes.read().drop("disruptions")
 
 
@@ -117,7 +113,7 @@ def reschedule_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     run_times = MeanRunTimes.of(tables.history(MACHINE))
     planner = WallClockPlanner(job_folder(spark, "live-planner"), tables, run_times)
-    replay = _replay_messages(spark, data_dir, *DISRUPTION_FEEDS)
+    replay = Replay.of_messages(tables, DISRUPTION_FEEDS, job_folder(spark, "replay"), batches=2)
     planner.start(replay.source).awaitTermination()
     replay.play(planner.start)
     planner.drain(replay.source)
@@ -134,8 +130,3 @@ def _current_state(spark: SparkSession, data_dir: str, entity: EntityState) -> D
 def _replay_histories(spark: SparkSession, data_dir: str, *feeds: Feed) -> Replay:
     tables = Tables(spark, data_dir)
     return Replay.of_histories(tables, feeds, job_folder(spark, "replay"), batches=3)
-
-
-def _replay_messages(spark: SparkSession, data_dir: str, *feeds: Feed) -> Replay:
-    tables = Tables(spark, data_dir)
-    return Replay.of_messages(tables, feeds, job_folder(spark, "replay"), batches=2)

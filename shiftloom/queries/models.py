@@ -15,7 +15,8 @@ from shiftloom.plans.durations import with_job_minutes
 from shiftloom.queries.machines import machine_runs
 from shiftloom.sources.feeds import MACHINE
 from shiftloom.sources.tables import Tables
-from shiftloom.storage.folders import Folder, job_folder, materialize
+from shiftloom.storage.folders import Folder, job_folder
+from shiftloom.storage.intermediate import materialize
 
 
 def run_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- The state of every order at the end of each of its site's days.
 WITH calendar AS (
     SELECT site_id,
-           unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE
+           unnest(generate_series(min(event_time)::DATE, max(event_time), INTERVAL 1 DAY))::DATE
                AS event_date
     FROM workorder_history
     GROUP BY site_id

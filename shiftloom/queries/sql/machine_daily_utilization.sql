@@ -1,15 +1,16 @@
 -- Status spans cut at midnight and summed per machine and day.
 WITH spans AS (
     SELECT site_id, machine_id, status, event_time AS since,
-           coalesce(lead(event_time) OVER (PARTITION BY site_id, machine_id ORDER BY event_time, seq),
+           coalesce(lead(event_time) OVER in_order,
                     max(event_time) OVER (PARTITION BY site_id)) AS until
     FROM machine_history
+    WINDOW in_order AS (PARTITION BY site_id, machine_id ORDER BY event_time, seq)
 ), days AS (
     SELECT *, unnest(generate_series(date_trunc('day', since), until, INTERVAL 1 DAY)) AS midnight
     FROM spans
 ), held AS (
-    SELECT *, date_diff('second', greatest(since, midnight), least(until, midnight + INTERVAL 1 DAY))
-                  AS length
+    SELECT *, date_diff('second', greatest(since, midnight),
+                        least(until, midnight + INTERVAL 1 DAY)) AS length
     FROM days
 )
 SELECT site_id, machine_id, midnight::DATE AS event_date,

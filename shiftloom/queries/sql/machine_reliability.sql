@@ -6,12 +6,14 @@ WITH worked AS (
     FROM machine_runs
     GROUP BY ALL
 ), repaired AS (
-    SELECT site_id, machine_id, count(*) AS n, avg(date_diff('second', valid_from, valid_to)) AS mean
+    SELECT site_id, machine_id, count(*) AS n,
+           avg(date_diff('second', valid_from, valid_to)) AS mean
     FROM machine_status_periods
     WHERE status = 'down' AND valid_to IS NOT NULL
     GROUP BY ALL
 )
-SELECT site_id, machine_id, coalesce(worked.n, 0) AS runs, coalesce(total, 0)::BIGINT AS run_minutes,
+SELECT site_id, machine_id, coalesce(worked.n, 0) AS runs,
+       coalesce(total, 0)::BIGINT AS run_minutes,
        coalesce(failures, 0)::BIGINT AS breakdowns, total / nullif(failures, 0) AS mtbf_minutes,
        coalesce(repaired.n, 0) AS repairs, mean / 60 AS mttr_minutes
 FROM machine_list

@@ -16,6 +16,7 @@ from shiftloom.storage.folders import Folder
 SITE_HEADER = "site_id"
 
 _PARTITION_BITS = 16
+_BATCH_MESSAGES_PER_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,17 @@ class Kafka:
     default_site_id: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def message_stream(self, feed: Feed, skip_backlog: Folder | None = None) -> DataFrame:
+    def message_stream(
+        self, feed: Feed, skip_backlog: Folder | None = None, in_order: bool = False
+    ) -> DataFrame:
         """The messages of the feed's topic; the job's checkpoint remembers the offsets."""
+        batch_size = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        limit = {} if in_order else {"maxOffsetsPerTrigger": batch_size}
         records = self.spark.readStream.format("kafka").load(
             subscribe=self.topics.get(feed.name, feed.name),
             startingOffsets="earliest" if skip_backlog is None else "latest",
             includeHeaders=True,
-            **self._connection,
+            **(limit | self._connection),
         )
         return to_messages(records, self.default_site_id)
 

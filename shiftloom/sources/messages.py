@@ -19,6 +19,7 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
     The error is the first that applies of ``empty``, ``bad_frame``, ``unknown_schema``,
     ``bad_body``, ``missing_field`` and ``bad_time``. A readable message keeps its fields even if
     it is rejected; all fields of an unreadable one are null. Avro feeds also get ``schema_id``.
+    Only rejected messages keep their ``payload``.
     """
     read = _read_avro if feed.avro_versions else _read_json
     rows, fields, body_error = read(messages, feed)
@@ -33,8 +34,9 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
         ),
     )
     # Later filters cannot be pushed through a generator, so each message is decoded only once.
-    event = F.struct(*fields, error_kind.alias("error_kind"))
-    return rows.select(F.lit(feed.name).alias("feed"), *messages.columns, F.inline(F.array(event)))
+    event = F.inline(F.array(F.struct(*fields, error_kind.alias("error_kind"))))
+    decoded = rows.select(F.lit(feed.name).alias("feed"), *messages.columns, event)
+    return decoded.withColumn("payload", F.expr("IF(error_kind IS NULL, NULL, payload)"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftloom.sources.feeds import MESSAGE_SCHEMA, Feed
 from shiftloom.storage.folders import Folder
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 class Histories(Protocol):
     """Anything that holds the history table of every feed."""
@@ -24,11 +26,16 @@ class Histories(Protocol):
 class MessageSource(Protocol):
     """Anything that delivers the raw messages of a feed as a stream."""
 
-    def message_stream(self, feed: Feed, skip_backlog: Folder | None = None) -> DataFrame:
+    def message_stream(
+        self, feed: Feed, skip_backlog: Folder | None = None, in_order: bool = False
+    ) -> DataFrame:
         """The messages of ``feed`` from the first one on.
 
         With ``skip_backlog``, those that were there when the job first started are left out. The
         source may use that folder to remember where this was.
+
+        A backlog normally comes in batches that suit the cluster's size. With ``in_order``, each
+        batch takes all that has arrived, so that no feed or partition runs ahead of another.
         """
 
 
@@ -54,9 +61,11 @@ class Tables:
         """The events of ``feed`` as a stream that also picks up files added later."""
         return self._stream(history_table(feed), feed.history_schema)
 
-    def message_stream(self, feed: Feed, skip_backlog: Folder | None = None) -> DataFrame:
+    def message_stream(
+        self, feed: Feed, skip_backlog: Folder | None = None, in_order: bool = False
+    ) -> DataFrame:
         """The messages of ``feed`` as a stream; see :class:`MessageSource`."""
-        stream = self._stream(message_table(feed), MESSAGE_SCHEMA)
+        stream = self._stream(message_table(feed), MESSAGE_SCHEMA, in_order)
         if skip_backlog is None:
             return stream
         newest = self.messages(feed).selectExpr("max(msg_id) AS msg_id")
@@ -68,8 +77,11 @@ class Tables:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
-    def _stream(self, table: str, schema: str) -> DataFrame:
+    def _stream(self, table: str, schema: str, in_order: bool = False) -> DataFrame:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if not in_order:
+            batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A file stream refuses a path that names a single file, but takes a pattern matching it.
         return reader.parquet(f"{self.path}/{{{table}}}")
 

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+from shiftloom.session import is_local
 
 _written_by_this_process: set[str] = set()
 
@@ -45,15 +47,27 @@ class Folder:
         entries = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries or ())
 
+    def write_new(self, prefix: str, write: Callable[[Folder], object]) -> Folder:
+        """Have ``write`` fill a subfolder with a fresh name, and return that."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        _written_by_this_process.add(child.path)
+        try:
+            write(child)
+        except Exception:
+            child.remove()
+            raise
+        return child
+
     def write_once(self, write: Callable[[Folder], object]) -> None:
         """Have ``write`` fill a draft that then becomes this folder, unless it exists already."""
         if not self.exists():
-            self._draft(write).move_to(self)
+            self._parent.write_new("_draft", write).move_to(self)
 
     def rewrite(self, write: Callable[[Folder], object]) -> None:
         """Swap a folder of this process for what ``write`` makes, which may read the old one."""
         self._require_own()
-        draft, previous = self._draft(write), self._hidden_sibling()
+        draft = self._parent.write_new("_draft", write)
+        previous = Folder(self.spark, f"{draft.path}-previous")
         self.move_to(previous)
         draft.move_to(self)
         previous.remove()
@@ -78,6 +92,11 @@ class Folder:
         self._file_system.delete(self._hadoop_path, True)
         _written_by_this_process.discard(self.path)
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this process wrote deleted when the application ends."""
+        self._require_own()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def write_note(self, note: dict[str, Any]) -> None:
         """Keep a few values beside the folder's data, in a file that Spark's readers skip."""
         stream = self._file_system.create((self / "_note.json")._hadoop_path, False)
@@ -94,18 +113,9 @@ class Folder:
         finally:
             stream.close()
 
-    def _draft(self, write: Callable[[Folder], object]) -> Folder:
-        draft = self._hidden_sibling()
-        _written_by_this_process.add(draft.path)
-        try:
-            write(draft)
-        except Exception:
-            draft.remove()
-            raise
-        return draft
-
-    def _hidden_sibling(self) -> Folder:
-        return Folder(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
+    @property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, posixpath.dirname(self.path))
 
     def _require_own(self) -> None:
         if not self.is_own:
@@ -128,7 +138,7 @@ def shared_root(spark: SparkSession) -> Folder:
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Folder(spark, path)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return Folder(spark, _local_root())
 
@@ -138,19 +148,6 @@ def job_folder(spark: SparkSession, job: str) -> Folder:
     return shared_root(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table on shared storage, and read them from there.
-
-    Unlike a cache, the table survives lost executors. Later steps also read only the columns
-    they need, and Spark chooses joins by its real size. It is deleted when the application ends.
-    """
-    spark = rows.sparkSession
-    folder = job_folder(spark, "intermediate")
-    rows.write.parquet(folder.path)
-    folder._file_system.deleteOnExit(folder._hadoop_path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
-
-
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="shiftloom-")

@@ -16,8 +16,9 @@ from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import FEEDS, PLANT_FEEDS, Feed
 from shiftloom.sources.messages import accepted, decode, rejected
 from shiftloom.sources.tables import Histories
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import HistoryStore, by_day
+from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import numbered
 
 log = logging.getLogger(__name__)

@@ -15,7 +15,7 @@ from shiftloom.sources.tables import Histories, MessageSource
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import quarantine_in
 from shiftloom.storage.layouts import KeyedTable, numbered
-from shiftloom.streaming.runtime import read_feeds, start_query
+from shiftloom.streaming.runtime import cached, read_feeds, start_query
 
 
 class CurrentState:
@@ -31,6 +31,7 @@ class CurrentState:
     def start(self, source: MessageSource, every: str | None = None) -> StreamingQuery:
         """Follow the entity's feeds, setting bad messages aside."""
 
+        @cached
         def process(batch: DataFrame, batch_id: int) -> None:
             load = numbered(self._entity.name, batch_id)
             writes = [
@@ -48,7 +49,7 @@ class CurrentState:
         self.table.merge(self._entity.combine(self._entity.from_messages(messages)), batch_id)
 
     def facts_during(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The state that a batch found, and the facts of its messages with their ``received_at``."""
+        """The state that a batch found, and its messages' facts with their ``received_at``."""
         before = self.table.read(before_batch=batch_id)
         return stack([before, self._entity.from_messages(messages)])
 

@@ -15,7 +15,7 @@ from shiftloom.sources.messages import accepted, decode, rejected
 from shiftloom.sources.tables import MessageSource
 from shiftloom.storage.history import HistoryStore
 from shiftloom.storage.layouts import numbered
-from shiftloom.streaming.runtime import await_all, start_query
+from shiftloom.streaming.runtime import await_all, cached, start_query
 
 
 def start_ingest(
@@ -32,6 +32,7 @@ def start_ingest(
     """
     reader = reader or feed.name
 
+    @cached
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         load = numbered(reader, batch_id)
         events = accepted(batch).withColumnRenamed("msg_id", "seq")

@@ -17,7 +17,8 @@ from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import MACHINE
 from shiftloom.sources.messages import accepted
 from shiftloom.sources.tables import Histories, MessageSource
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
 from shiftloom.storage.maintenance import event_identity
 from shiftloom.streaming.runtime import (
@@ -162,4 +163,5 @@ class LiveRuns:
 
 
 def _outermost(ends: DataFrame) -> DataFrame:
-    return ends.groupBy(_MACHINE_DAY).agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+    days = ends.groupBy(_MACHINE_DAY)
+    return days.agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))

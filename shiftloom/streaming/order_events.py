@@ -20,7 +20,8 @@ from shiftloom.operators.selection import latest
 from shiftloom.sources.feeds import MATERIAL, SCHEDULE, WORKORDER
 from shiftloom.sources.messages import accepted
 from shiftloom.sources.tables import Histories, MessageSource
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
 from shiftloom.streaming.runtime import read_feeds, start_query, start_stateful_query
 

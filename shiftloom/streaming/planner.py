@@ -32,10 +32,11 @@ from shiftloom.rules import DEFAULT_LIMITS, Limits
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import PLANT_FEEDS
 from shiftloom.sources.tables import Histories, MessageSource
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import AppendTable, numbered
 from shiftloom.streaming.current_state import CurrentState
-from shiftloom.streaming.runtime import Position, read_feeds, start_query, with_heartbeat
+from shiftloom.streaming.runtime import Position, cached, read_feeds, start_query
 from shiftloom.streaming.triggers import DISRUPTION_FEEDS, Cooldown
 
 log = logging.getLogger(__name__)
@@ -121,23 +122,28 @@ class DisruptionPlanner:
         flush: bool = False,
     ) -> StreamingQuery:
         """Follow the feeds. ``flush`` says that the input has ended, so nothing stays pending."""
-        messages = with_heartbeat(read_feeds(source, PLANT_FEEDS, self._folder, position))
-        process = partial(self._process, flush=flush)
-        return start_query(messages.drop("payload"), process, self._folder / "position", every)
+        messages = read_feeds(source, PLANT_FEEDS, self._folder, position, as_clock=True)
+        process = cached(partial(self._process, flush=flush))
+        return start_query(messages, process, self._folder / "position", every)
 
     def drain(self, source: MessageSource, position: Position = "earliest") -> None:
         """While the planner is stopped, catch up and answer all that is pending."""
         self.start(source, position=position, flush=True).awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int, flush: bool) -> None:
-        merges = [partial(state.merge, batch, batch_id) for state in self._states]
-        advance = partial(self._cooldown.advance, batch, batch_id, flush)
-        actions = [advance] if batch.isEmpty() else [advance, *merges]
-        triggers = run_concurrently(batch.sparkSession, actions)[0]
-        if triggers is not None:
-            facts = [state.facts_during(batch, batch_id) for state in self._states]
-            pose = partial(self._pose, triggers, *facts)
-            self.replans.answer(triggers, pose, numbered("batch", batch_id))
+        def replan() -> None:
+            triggers = self._cooldown.advance(batch, batch_id, flush)
+            if triggers is not None:
+                facts = [state.facts_during(batch, batch_id) for state in self._states]
+                pose = partial(self._pose, triggers, *facts)
+                self.replans.answer(triggers, pose, numbered("batch", batch_id))
+
+        def remember() -> None:
+            if not batch.isEmpty():
+                for state in self._states:
+                    state.merge(batch, batch_id)
+
+        run_concurrently(batch.sparkSession, [replan, remember])
 
 
 class WallClockPlanner:
@@ -168,9 +174,9 @@ class WallClockPlanner:
         self, source: MessageSource, every: str | None = None, position: Position = "latest"
     ) -> StreamingQuery:
         """Follow the machine and material feeds."""
-        messages = read_feeds(source, DISRUPTION_FEEDS, self._folder, position)
+        messages = read_feeds(source, DISRUPTION_FEEDS, self._folder, position, as_clock=True)
         demands = as_demands(live_disruptions(messages), "received_at", "msg_id").drop("wanted_at")
-        return start_query(with_heartbeat(demands), self._process, self._folder / "position", every)
+        return start_query(demands, cached(self._process), self._folder / "position", every)
 
     def drain(self, source: MessageSource, position: Position = "latest") -> None:
         """While the planner is stopped, wait out the cooldowns and answer all that is pending."""

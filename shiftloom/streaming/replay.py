@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -61,16 +61,11 @@ class Replay:
         histories = {history_table(feed): tables.history(feed) for feed in feeds}
         return cls(folder, histories, F.col("seq"), batches)
 
-    def deliveries(self) -> Iterator[bool]:
-        """Deliver the next slice at each step, and tell whether it was the last."""
+    def play(self, start: Callable[[Tables], StreamingQuery]) -> None:
+        """Deliver one slice after another, and have ``start`` resume a job that catches up."""
         for number in range(self._batches):
             for name in self._names:
                 staged = self._staged / name / f"slice={number}"
                 if staged.exists():
                     staged.move_to(self._inbox / name / f"slice={number}")
-            yield number == self._batches - 1
-
-    def play(self, start: Callable[[Tables], StreamingQuery]) -> None:
-        """After each slice, have ``start`` resume a job on the source and let it catch up."""
-        for _ in self.deliveries():
             start(self.source).awaitTermination()

@@ -10,49 +10,49 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftloom.operators.combine import stack
+from shiftloom.session import is_local
 from shiftloom.sources.feeds import Feed
 from shiftloom.sources.messages import decode
 from shiftloom.sources.tables import MessageSource
 from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import intermediate_scope
 
 Position = Literal["earliest", "latest"]
 BatchHandler = Callable[[DataFrame, int], object]
 
-# State is kept without a watermark, so that nothing is ever too late. It belongs on disk.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SALTS = 256
 
 
 def read_feeds(
-    source: MessageSource, feeds: Iterable[Feed], folder: Folder, position: Position = "earliest"
+    source: MessageSource,
+    feeds: Iterable[Feed],
+    folder: Folder,
+    position: Position = "earliest",
+    as_clock: bool = False,
 ) -> DataFrame:
     """One stream of the decoded messages of several feeds, for the job that owns ``folder``.
 
     ``position`` only matters at the job's first start. After that it goes on where it stopped.
+    A job that keeps time by the stream asks for it ``as_clock``: batches then follow the order of
+    arrival, and every trigger runs one, an empty one if no message has come.
     """
     if position not in ("earliest", "latest"):
         raise ValueError(f"the start position must be 'earliest' or 'latest', not {position!r}")
     skip_backlog = folder / "first_start" if position == "latest" else None
-    return stack(decode(source.message_stream(feed, skip_backlog), feed) for feed in feeds)
-
-
-def with_heartbeat(stream: DataFrame) -> DataFrame:
-    """Make every trigger run a micro-batch, an empty one if no message has come."""
-    ticks = stream.sparkSession.readStream.load(
-        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
-    )
-    return stack([stream, ticks.where("value < 0").select()])
+    streams = [decode(source.message_stream(feed, skip_backlog, as_clock), feed) for feed in feeds]
+    if as_clock:
+        ticks = folder.spark.readStream.load(
+            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+        )
+        # A tick only has to start a batch; none gets through.
+        streams.append(ticks.where("value < 0").select())
+    return stack(streams)
 
 
 def first_deliveries(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -64,10 +64,8 @@ def first_deliveries(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
 
 
-def start_query(
-    stream: DataFrame, process: BatchHandler, checkpoint: Folder, every: str | None = None
-) -> StreamingQuery:
-    """Call ``process(batch, batch_id)`` for each micro-batch, which is computed only once."""
+def cached(process: BatchHandler) -> BatchHandler:
+    """Compute each batch only once for a handler that reads it several times."""
 
     def process_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -76,8 +74,15 @@ def start_query(
         finally:
             batch.unpersist()
 
+    return process_cached
+
+
+def start_query(
+    stream: DataFrame, process: BatchHandler, checkpoint: Folder, every: str | None = None
+) -> StreamingQuery:
+    """Call ``process(batch, batch_id)`` for each micro-batch."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process_cached).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(intermediate_scope()(process)).trigger(**trigger)
     return writer.start(outputMode="update", checkpointLocation=checkpoint.path)
 
 
@@ -93,11 +98,12 @@ def start_stateful_query(
 
     # A query copies the session's settings as it starts. Those that the user chose stay.
     conf = stream.sparkSession.conf
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if not conf.get(name, None)}
+    settings = _state_settings(stream.sparkSession)
+    defaults = {name: value for name, value in settings.items() if not conf.get(name, None)}
     for name, value in defaults.items():
         conf.set(name, value)
     try:
-        return start_query(stream, process_in_full, checkpoint, every)
+        return start_query(stream, cached(process_in_full), checkpoint, every)
     finally:
         for name in defaults:
             conf.unset(name)
@@ -105,10 +111,22 @@ def start_stateful_query(
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for all queries to end. If one fails, or on an interrupt, stop the others."""
-    running = list(queries)
+    running: list[StreamingQuery] = []
     try:
+        running.extend(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in running:
             query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # State is kept without a watermark, so that nothing is ever too late. It belongs on disk.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # The number of state partitions is fixed at the first start; a cluster may still grow.
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+    }

@@ -24,7 +24,7 @@ from shiftloom.sources.feeds import MACHINE, MATERIAL
 from shiftloom.sources.tables import MessageSource
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.layouts import AppendTable, numbered
-from shiftloom.streaming.runtime import Position, read_feeds, start_query, with_heartbeat
+from shiftloom.streaming.runtime import Position, cached, read_feeds, start_query
 
 DISRUPTION_FEEDS = (MACHINE, MATERIAL)
 
@@ -82,9 +82,9 @@ class Cooldown:
         flush: bool = False,
     ) -> StreamingQuery:
         """Follow the machine and material feeds. ``flush`` says that the input has ended."""
-        messages = with_heartbeat(read_feeds(source, DISRUPTION_FEEDS, self._folder, position))
-        advance = partial(self.advance, flush=flush)
-        return start_query(messages.drop("payload"), advance, self._folder / "position", every)
+        messages = read_feeds(source, DISRUPTION_FEEDS, self._folder, position, as_clock=True)
+        advance = cached(partial(self.advance, flush=flush))
+        return start_query(messages, advance, self._folder / "position", every)
 
     def read(self, load: str | None = None) -> DataFrame:
         """The triggers released so far, or by one batch."""

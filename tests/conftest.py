@@ -16,7 +16,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
         default="made-up",
-        help="comma-separated input for the query tests: made-up, empty, or a folder such as sf0.01",
+        help="inputs of the query tests, with commas: made-up, empty, or a folder like sf0.01",
     )
 
 

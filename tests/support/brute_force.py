@@ -17,7 +17,11 @@ MINUTE = timedelta(minutes=1)
 
 def in_order(events):
     """History rows and decoded messages, oldest first."""
-    return sorted(events, key=lambda e: (e["event_time"], "msg_id" in e, e.get("msg_id", 0), e.get("seq")))
+
+    def position(event):
+        return event["event_time"], "msg_id" in event, event.get("msg_id", event.get("seq"))
+
+    return sorted(events, key=position)
 
 
 def last_value(events, name):
@@ -32,7 +36,7 @@ def mean_run_minutes(machine_history):
             if first["status"] == "running" and second["status"] in ("idle", "down"):
                 start, end = (e["event_time"].replace(second=0) for e in (first, second))
                 runs.append({"type": first["type"], "minutes": (end - start) // MINUTE})
-    means = {name: fmean(run["minutes"] for run in rows) for name, rows in group(runs, "type").items()}
+    means = {name: fmean(r["minutes"] for r in own) for name, own in group(runs, "type").items()}
     means[None] = fmean(run["minutes"] for run in runs) if runs else 0
     return lambda machine_type: means.get(machine_type, means[None])
 
@@ -53,7 +57,8 @@ class Site:
         for machine_id, events in by_machine.items():
             if last_value(events, "status") != "down":
                 kind = last_value(events, "type")
-                job_minutes[machine_id] = max(1, round(run_minutes(kind) + CHANGEOVER.get(kind, 15)))
+                minutes = run_minutes(kind) + CHANGEOVER.get(kind, 15)
+                job_minutes[machine_id] = max(1, round(minutes))
         by_order = group(materials, "order_id")
         orders = [
             {
@@ -81,8 +86,11 @@ class Site:
         ]
 
     def slots(self, horizon=600):
-        machines = self.job_minutes.items()
-        return sorted((end, m) for m, length in machines for end in range(length, horizon + 1, length))
+        return sorted(
+            (end, machine_id)
+            for machine_id, length in self.job_minutes.items()
+            for end in range(length, horizon + 1, length)
+        )
 
     def outcome(self, cap=30, horizon=600):
         if not self.orders or not self.machines_known:

@@ -34,7 +34,8 @@ def test_commissioning_goes_from_raw_messages_to_stored_plans(spark, dataset, fo
     types = spark.createDataFrame(zip({None, *group(events[0], "type")}), "type STRING")
     minutes = dict(home.models.load(CYCLE_TIME).predict(types, "minutes").collect())
     sites = brute_force.sites_of(events, minutes.get)
-    assert {r["site_id"]: r["outcome"] for r in outcomes} == {k: s.outcome() for k, s in sites.items()}
+    expected = {site_id: site.outcome() for site_id, site in sites.items()}
+    assert {row["site_id"]: row["outcome"] for row in outcomes} == expected
 
     orders = rows_of(home.plans.orders())
     for site_id, plan in group(orders, "site_id").items():
@@ -61,7 +62,8 @@ def test_jobs_share_one_store(odd_plant, run):
     assert max(map(len, plans.values())) == 2
     assert {row["model"] for row in run("train", "site-cycle-time")} == {"site_cycle_time"}
     assert_same_rows(run("expire"), defined("expire_history"))
-    assert_same_rows(run("query", "reference_now", "--tables", odd_plant.path), defined("reference_now"))
+    staffing = run("query", "shift_staffing", "--tables", odd_plant.path)
+    assert_same_rows(staffing, defined("shift_staffing"))
 
 
 def test_ingesting_again_or_after_a_reset_never_doubles_rows(odd_plant, run):
@@ -84,4 +86,4 @@ def test_a_breakdown_becomes_a_plan_in_schedule_history(inputs, folder, run):
     assert (update.trigger_detail, update.solved_at) == ("M-1", at(9))
 
     machines = run("follow-feeds", "machines", *sources)
-    assert {row["machine_id"]: row["status"] for row in machines} == {"spare": "idle", "M-1": "down"}
+    assert {m["machine_id"]: m["status"] for m in machines} == {"spare": "idle", "M-1": "down"}

@@ -139,7 +139,7 @@ def test_a_late_event_on_a_day_of_its_own_adds_changes_or_undoes_a_run(inputs, f
     job = LiveRuns(folder)
 
     def runs_after(*reports):
-        rows = [event(day, at(days=day), machine_id="M-1", status=status) for day, status in reports]
+        rows = [event(n, at(days=n), machine_id="M-1", status=status) for n, status in reports]
         inputs.add_history(MACHINE, rows)
         job.start(inputs.tables).awaitTermination()
         return sorted(((run.started_at - at()).days, run.seq) for run in job.read().collect())

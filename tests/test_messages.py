@@ -30,8 +30,8 @@ def machine_json(**changes):
 def test_decoding_agrees_with_a_plain_decoder(feed, dataset):
     actual = rows_of(decode(dataset.tables.messages(feed), feed))
     columns = ["msg_id", "error_kind", *feed.columns]
-    expected = [{c: row.get(c) for c in columns} for row in wire.decode(feed, dataset.messages(feed))]
-    assert_same_rows(pick(actual, *columns), expected)
+    expected = [dict.fromkeys(columns) | row for row in wire.decode(feed, dataset.messages(feed))]
+    assert_same_rows(pick(actual, *columns), pick(expected, *columns))
 
 
 def test_times_are_read_strictly_and_stored_as_utc_seconds(spark):

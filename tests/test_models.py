@@ -14,7 +14,8 @@ from shiftloom.models.splits import stratified_split
 from shiftloom.models.training import train_breakdown_risk, train_cycle_time
 from shiftloom.queries import models
 from shiftloom.sources.feeds import MACHINE
-from shiftloom.storage.folders import Folder, materialize
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 from tests.support.brute_force import CHANGEOVER
 from tests.support.datasets import assert_same_rows, group, pick, rows_of
 
@@ -154,7 +155,9 @@ def test_stratified_split_is_exact_random_and_independent_of_layout(spark, break
 
 def test_too_little_data_warns_but_still_trains(spark, folder, caplog):
     registry = ModelRegistry(folder)
-    untyped = spark.range(3).selectExpr("id AS seq", "string(NULL) AS type", "0 AS ended_in_breakdown")
+    untyped = spark.range(3).selectExpr(
+        "id AS seq", "string(NULL) AS type", "0 AS ended_in_breakdown"
+    )
     with caplog.at_level(logging.WARNING):
         rows = rows_of(train_breakdown_risk(untyped, registry))
     assert "only 0 breakdowns" in caplog.text

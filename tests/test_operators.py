@@ -163,7 +163,8 @@ def test_throttle_matches_an_event_by_event_replay(spark, configure):
     for key in range(6):
         time, firing = at(), None
         for _ in range(300):
-            time += timedelta(seconds=dice.choice([0, 1e-6, 7, dice.expovariate(1 / (1 + 3 * key))]))
+            gaps = [0, 1e-6, 7, dice.expovariate(1 / (1 + 3 * key))]
+            time += timedelta(seconds=dice.choice(gaps))
             if firing is None or time > firing:
                 firing = max(firing + timedelta(seconds=7), time) if firing else time
             expected.append({"key": key, "time": time, "fired_at": firing})

@@ -18,11 +18,14 @@ def disruptions_of(dataset):
     return brute_force.disruptions(dataset.messages(MACHINE), dataset.messages(MATERIAL))
 
 
-def break_down(inputs, *seconds, site_id=1):
-    inputs.add_messages(
-        MACHINE,
-        [wire.message(MACHINE, s, at(s), site_id, machine_id=f"M-{s}", status="down") for s in seconds],
-    )
+def break_down(inputs, *seconds):
+    rows = [wire.message(MACHINE, s, at(s), machine_id=f"M-{s}", status="down") for s in seconds]
+    inputs.add_messages(MACHINE, rows)
+
+
+def queue_order(inputs, number):
+    report = event(number, at(), order_id=f"O-{number}", status="queued", priority="normal")
+    inputs.add_history(WORKORDER, [report])
 
 
 def firings(job):
@@ -32,7 +35,7 @@ def firings(job):
 @pytest.fixture
 def small_plant(inputs):
     inputs.add_history(MACHINE, [event(1, at(), machine_id="spare", status="idle")])
-    inputs.add_history(WORKORDER, [event(1, at(), order_id="O-1", status="queued", priority="")])
+    queue_order(inputs, 1)
     return inputs
 
 
@@ -130,7 +133,7 @@ def test_a_failed_plan_is_recorded_and_the_planner_goes_on(small_plant, folder):
         break_down(small_plant, second)
         planner.drain(small_plant.tables)
     outcomes = planner.replans.outcomes.read().orderBy("fired_at").collect()
-    assert [(row.outcome, row.orders_published) for row in outcomes] == [("failed", 0), ("scheduled", 1)]
+    assert [(o.outcome, o.orders_published) for o in outcomes] == [("failed", 0), ("scheduled", 1)]
 
 
 def test_the_wall_clock_planner_cools_down_from_the_end_of_a_solve(small_plant, folder):
@@ -143,7 +146,7 @@ def test_the_wall_clock_planner_cools_down_from_the_end_of_a_solve(small_plant,
     break_down(small_plant, 2)
     planner.start(source).awaitTermination()
     forget_last_commit(folder)
-    small_plant.add_history(WORKORDER, [event(2, at(), order_id="O-2", status="queued", priority="")])
+    queue_order(small_plant, 2)
     break_down(small_plant, 3, 4)
     planner.start(source).awaitTermination()
     planner.drain(source)
@@ -160,9 +163,10 @@ def test_the_wall_clock_planner_cools_down_from_the_end_of_a_solve(small_plant,
 
 def test_the_wall_clock_planner_answers_every_disruption_from_loaded_history(dataset):
     rows, sites = dataset.run(live.reschedule_on_wall_clock), brute_force.stored_sites(dataset)
-    covered = {key: sum(r["disruptions"] for r in own) for key, own in group(rows, "site_id").items()}
-    assert covered == {key: len(own) for key, own in group(disruptions_of(dataset), "site_id").items()}
+    disruptions = group(disruptions_of(dataset), "site_id")
+    assert set(group(rows, "site_id")) == set(disruptions)
     for site_id, own in group(rows, "site_id").items():
+        assert sum(row["disruptions"] for row in own) == len(disruptions[site_id])
         times = sorted(row["fired_at"] for row in own)
         assert all(b - a >= timedelta(seconds=15) for a, b in zip(times, times[1:]))
         site = sites.get(site_id)

@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from datetime import timedelta
 
 import pytest
 
@@ -54,7 +53,8 @@ def test_the_solver_beats_or_ties_every_permutation(spark):
         orders = [(dice.choice([1, 3]), dice.randrange(0, 120, 10)) for _ in range(size)]
         slots = sorted((dice.randrange(10, 150, 10),) for _ in range(size))
         problems.append((sorted(orders, key=lambda order: (-order[0], order[1])), slots))
-    schema = "orders ARRAY<STRUCT<weight INT, due_minutes INT>>, slots ARRAY<STRUCT<end_minutes INT>>"
+    schema = """orders ARRAY<STRUCT<weight INT, due_minutes INT>>,
+                slots ARRAY<STRUCT<end_minutes INT>>"""
     rush_first_lost = 0
     for row in rows_of(with_best_lineup(spark.createDataFrame(problems, schema))):
         ends = [slot["end_minutes"] for slot in row["slots"]]
@@ -182,10 +182,11 @@ def test_repaired_plans_never_double_book_or_use_a_down_machine(dataset):
         assert machine_id is not None or not site.job_minutes
         free_at = site.now
         for job in by_action.get("pinned", []):
-            assert (machine_id, job["planned_end_at"]) == (job["prev_machine_id"], job["prev_end_at"])
+            assert machine_id == job["prev_machine_id"]
+            assert job["planned_end_at"] == job["prev_end_at"]
             assert job["cause"] != "machine_breakdown"
             free_at = max(free_at, job["planned_end_at"])
         for job in sorted(by_action.get("replanned", []), key=lambda job: job["planned_end_at"]):
             assert job["cause"] is not None
-            assert job["planned_end_at"] - timedelta(minutes=site.job_minutes[machine_id]) >= free_at
+            assert job["planned_end_at"] - site.job_minutes[machine_id] * MINUTE >= free_at
             free_at = job["planned_end_at"]

@@ -43,7 +43,7 @@ def test_a_repeated_run_publishes_only_what_is_new(odd_plant, folder, update_cou
 
 
 @pytest.mark.parametrize("failures", [2, 3])
-def test_a_failed_write_is_tried_three_times(odd_plant, folder, update_count, monkeypatch, failures):
+def test_a_write_is_tried_three_times(odd_plant, folder, update_count, monkeypatch, failures):
     attempts, waits, append = [], [], AppendTable.append
 
     def flaky_append(*args):

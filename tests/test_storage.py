@@ -11,8 +11,9 @@ from shiftloom.analytics.dashboard import Dashboard
 from shiftloom.queries import feeds
 from shiftloom.sources.feeds import FEEDS, MACHINE, SCHEDULE, WORKORDER
 from shiftloom.storage import folders, maintenance
-from shiftloom.storage.folders import materialize, shared_root
+from shiftloom.storage.folders import shared_root
 from shiftloom.storage.history import HistoryStore
+from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import AppendTable, KeyedTable
 from tests.support import wire
 from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
@@ -127,7 +128,8 @@ def test_retention_hides_but_keeps_the_files_of_an_earlier_process(odd_plant, fo
 def test_replayed_messages_are_labelled(dataset):
     identity = ["site_id", "order_id", "status", "event_time"]
     stored = group(dataset.history(WORKORDER), *identity)
-    messages = sorted(wire.accepted(WORKORDER, dataset.messages(WORKORDER)), key=lambda m: m["msg_id"])
+    messages = wire.accepted(WORKORDER, dataset.messages(WORKORDER))
+    messages.sort(key=lambda message: message["msg_id"])
     for key, deliveries in group(messages, *identity).items():
         for n, row in enumerate(deliveries):
             row["action"] = "already_stored" if key in stored else "repeated" if n else "inserted"
