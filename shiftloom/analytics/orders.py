@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.analytics.state import OPEN_STATUSES, ORDER_KEY
+from shiftloom.analytics.disruptions import IS_ESCALATION
+from shiftloom.analytics.state import IS_OPEN, ORDER_KEY
 from shiftloom.functions.times import elapsed_minutes, minute_boundaries, seconds_between
 from shiftloom.operators.ordered import with_previous
 from shiftloom.operators.selection import EVENT_ORDER, latest
@@ -13,8 +14,7 @@ from shiftloom.operators.temporal import asof_join
 
 CONFIRMATION_MINUTES = 240
 
-_IS_OPEN = f"status IN {OPEN_STATUSES}"
-_IS_OPEN_RUSH = f"{_IS_OPEN} AND priority = 'rush'"
+_IS_OPEN_RUSH = f"{IS_OPEN} AND priority = 'rush'"
 _FIRST_COMPLETION = "min(event_time) FILTER (WHERE status = 'complete')"
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
@@ -29,7 +29,7 @@ def lead_times(workorders: DataFrame) -> DataFrame:
         F.expr("min(event_time) FILTER (WHERE status = 'in_progress') AS started_at"),
         F.expr(f"{_FIRST_COMPLETION} AS completed_at"),
         F.expr("bool_or(priority = 'rush') AS was_rush"),
-        F.expr(f"max({position}) FILTER (WHERE {_IS_OPEN}) AS last_open"),
+        F.expr(f"max({position}) FILTER (WHERE {IS_OPEN}) AS last_open"),
         F.expr(f"min({position}) FILTER (WHERE status = 'complete') AS first_complete"),
     )
     return orders.select(
@@ -79,7 +79,7 @@ def daily_backlog(workorders: DataFrame) -> DataFrame:
 def backlog_changes(workorders: DataFrame) -> DataFrame:
     """What each report adds to its site's ``open_orders`` and ``open_rush_orders``."""
     reports = workorders.selectExpr(
-        *ORDER_KEY, *EVENT_ORDER, f"int({_IS_OPEN}) AS open", f"int({_IS_OPEN_RUSH}) AS rush"
+        *ORDER_KEY, *EVENT_ORDER, f"int({IS_OPEN}) AS open", f"int({_IS_OPEN_RUSH}) AS rush"
     )
     paired = with_previous(reports, ORDER_KEY, EVENT_ORDER, was_open="open", was_rush="rush")
     return paired.selectExpr(
@@ -120,7 +120,7 @@ def due_date_performance(workorders: DataFrame, materials: DataFrame) -> DataFra
 def rush_disagreements(workorders: DataFrame, materials: DataFrame) -> DataFrame:
     """Orders that are rush in only one of the two feeds, so that planning weights them wrongly."""
     escalations = (
-        materials.where("event = 'rush_escalation'")
+        materials.where(IS_ESCALATION)
         .groupBy(ORDER_KEY)
         .agg(F.expr("max(event_time) AS escalated_at"))
     )

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from shiftloom.analytics.disruptions import IS_BREAKDOWN
 from shiftloom.analytics.machines import completed_runs, run_stats_by_type, status_changes
 from shiftloom.analytics.orders import backlog_changes
-from shiftloom.analytics.state import (
-    MACHINE_KEY,
-    OPEN_STATUSES,
-    ORDER_KEY,
-    SITE_KEY,
-    current_machines,
-)
+from shiftloom.analytics.state import IS_OPEN, MACHINE_KEY, ORDER_KEY, SITE_KEY, current_machines
 from shiftloom.functions.times import add_minutes, seconds_between
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_previous, with_running_sum
@@ -178,7 +172,7 @@ def current_assignments(
     workorders: DataFrame, schedules: DataFrame, machine_history: DataFrame
 ) -> DataFrame:
     """Every open order with its latest assignment, and whether it needs a new one."""
-    orders = latest(workorders, ORDER_KEY, ["status"]).where(f"status IN {OPEN_STATUSES}")
+    orders = latest(workorders, ORDER_KEY, ["status"]).where(IS_OPEN)
     assigned = latest(
         schedules, ORDER_KEY, ["machine_id", "solved_at", "end_minutes"], ["solved_at", "seq"]
     )

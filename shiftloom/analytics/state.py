@@ -24,7 +24,7 @@ SITE_KEY = ["site_id"]
 MACHINE_KEY = ["site_id", "machine_id"]
 ORDER_KEY = ["site_id", "order_id"]
 
-OPEN_STATUSES = "('queued', 'in_progress')"
+IS_OPEN = "status IN ('queued', 'in_progress')"
 
 # Most orders never get a due date. They count as due this long after the site's now.
 FALLBACK_DUE_HOURS = 24
@@ -142,9 +142,10 @@ def current_operators(operator_history: DataFrame) -> DataFrame:
     return OPERATORS.current(OPERATORS.from_history(operator_history))
 
 
-def order_states(workorder_history: DataFrame, material_history: DataFrame) -> DataFrame:
-    """Each order's latest ``status``, ``priority`` and ``event_time``, and known ``due_date``."""
-    return ORDERS.current(ORDERS.from_history(workorder_history, material_history))
+def open_orders(workorder_history: DataFrame, material_history: DataFrame) -> DataFrame:
+    """The orders last reported queued or started, with their priority and known ``due_date``."""
+    orders = ORDERS.current(ORDERS.from_history(workorder_history, material_history))
+    return orders.where(IS_OPEN).drop("event_time")
 
 
 def site_now(plant: PlantHistory) -> DataFrame:
@@ -154,18 +155,16 @@ def site_now(plant: PlantHistory) -> DataFrame:
 
 
 def with_due_time(orders: DataFrame) -> DataFrame:
-    """Add ``due_at`` and ``has_real_due_date`` to orders that have a ``due_date`` and a ``now``."""
+    """Turn the ``due_date`` of orders with a ``now`` into ``due_at`` and ``has_real_due_date``."""
     fallback = f"now + INTERVAL {FALLBACK_DUE_HOURS} HOURS"
     return orders.selectExpr(
-        "*",
+        "* EXCEPT (due_date)",
         f"coalesce(CAST(due_date AS TIMESTAMP_NTZ), {fallback}) AS due_at",
         "due_date IS NOT NULL AS has_real_due_date",
     )
 
 
-def open_orders(plant: PlantHistory) -> DataFrame:
-    """The queued and started orders, with their priority, due time and their site's ``now``."""
-    orders = order_states(plant.workorders, plant.materials).where(f"status IN {OPEN_STATUSES}")
-    return with_due_time(lookup(orders, site_now(plant), SITE_KEY)).select(
-        *ORDER_KEY, "status", "priority", "due_at", "has_real_due_date", "now"
-    )
+def current_orders(plant: PlantHistory) -> DataFrame:
+    """The :func:`open_orders` with their due time and their site's ``now``."""
+    orders = open_orders(plant.workorders, plant.materials)
+    return with_due_time(lookup(orders, site_now(plant), SITE_KEY))

@@ -19,6 +19,7 @@ from shiftloom.models.registry import CYCLE_TIME
 from shiftloom.models.site_models import train_site_models
 from shiftloom.models.training import train_breakdown_risk, train_cycle_time
 from shiftloom.plans.durations import MeanRunTimes, RunTimes
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.queries.catalog import QUERIES
 from shiftloom.rules import HORIZON_MINUTES, ORDER_CAP, Limits
 from shiftloom.session import build_session
@@ -112,7 +113,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 def _solve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Plan every site from its history."""
     plans, plant = _home(spark, args).plans, PlantHistory.of(_histories(spark, args))
-    plans.solve(plant, _limits(args), _run_times(spark, args))
+    plans.solve(PlanInputs.of(plant, _run_times(spark, args)), _limits(args))
     plans.outcomes().show(args.show, truncate=False)
     return plans.orders()
 

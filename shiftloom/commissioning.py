@@ -11,6 +11,7 @@ from shiftloom.analytics.machines import completed_runs
 from shiftloom.analytics.state import PlantHistory
 from shiftloom.models.registry import CYCLE_TIME, ModelRegistry
 from shiftloom.models.training import train_breakdown_risk, train_cycle_time
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.publishing import Outbox
 from shiftloom.plans.site_plans import SitePlans
 from shiftloom.rules import DEFAULT_LIMITS, Limits
@@ -20,7 +21,6 @@ from shiftloom.sources.tables import MessageSource
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import HistoryStore
 from shiftloom.storage.intermediate import materialize
-from shiftloom.storage.layouts import numbered
 from shiftloom.streaming.ingest import ingest, start_ingest
 
 
@@ -57,12 +57,13 @@ def commission(
     trainings = (train_cycle_time, train_breakdown_risk)
     run_concurrently(runs.sparkSession, [partial(t, runs, deployment.models) for t in trainings])
 
-    solved = deployment.plans.solve(plant, limits, deployment.models.load(CYCLE_TIME))
+    inputs = PlanInputs.of(plant, deployment.models.load(CYCLE_TIME))
+    solved = deployment.plans.solve(inputs, limits)
 
     outbox = Outbox(store.folder / "outbox")
     announced = solved.selectExpr(
         "*", "now AS solved_at", "'initial_plan' AS triggered_by", "string(NULL) AS trigger_detail"
     )
-    outbox.publish_plans(announced, numbered("plan", len(outbox.table.loads()))).require_complete()
+    outbox.publish_plans(announced, outbox.table.next_load("plan")).require_complete()
     start_ingest(outbox.table.stream(), SCHEDULE, store, reader="outbox").awaitTermination()
     return deployment.plans.outcomes()

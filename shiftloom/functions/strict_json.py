@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damage",
+}
 
 
 def read_objects(messages: DataFrame, schema: str) -> DataFrame:
     """Add the top-level keys that ``schema`` declares for ``payload``, and ``is_readable``.
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first
-    element of an array whose second element holds the payload's own hash: the parser only gets
-    that far, in second place, if the payload was one complete object and nothing else.
+    element of an array whose second element holds the payload's own hash: the parser only finds
+    that in second place if the payload was one complete object and nothing else.
     """
     seal = "string(xxhash64(payload))"
-    sealed = F.expr(
-        f"""concat('[', try_validate_utf8(string(payload)), ',{{"_seal":"', {seal}, '"}}]')"""
-    )
-    parsed = F.from_json(sealed, f"ARRAY<STRUCT<{schema}, _seal STRING>>", _STANDARD_JSON_ONLY)
-    return messages.withColumn("_parsed", parsed).selectExpr(
-        *messages.columns,
-        "inline(array(get(_parsed, 0)))",
-        f"""(size(_parsed) = 2 AND get(_parsed, 0) IS NOT NULL AND get(_parsed, 1)._seal = {seal})
-            IS TRUE AS is_readable""",
+    text = "try_validate_utf8(string(payload))"
+    sealed = F.expr(f"""concat('{{"_items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')""")
+    layout = f"_items ARRAY<STRUCT<{schema}, _seal STRING>>, _damage STRING"
+    first, second = "get(_parsed._items, 0)", "get(_parsed._items, 1)"
+    is_whole = f"_parsed._damage IS NULL AND {first} IS NOT NULL AND {second}._seal <=> {seal}"
+    return messages.withColumn("_parsed", F.from_json(sealed, layout, _OPTIONS)).selectExpr(
+        *messages.columns, f"inline(array({first}))", f"{is_whole} AS is_readable"
     )
 
 

@@ -10,6 +10,7 @@ from shiftloom.functions.times import add_minutes, elapsed_minutes, seconds_betw
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_rank, with_running_max, with_running_sum
 from shiftloom.plans.capacity import slot_grid, with_open_ended_slots
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.rules import HORIZON_MINUTES
 from shiftloom.storage.intermediate import materialize
 
@@ -24,10 +25,10 @@ def rank_by_urgency(orders: DataFrame) -> DataFrame:
     return ranked.drop("can_wait")
 
 
-def full_backlog(orders: DataFrame, machines: DataFrame) -> DataFrame:
+def full_backlog(inputs: PlanInputs) -> DataFrame:
     """When each open order would finish if the machines worked through all of them by urgency."""
-    idle_machines = machines.withColumn("free_at", F.lit(0))
-    return with_open_ended_slots(rank_by_urgency(orders), idle_machines).selectExpr(
+    idle_machines = inputs.machines.withColumn("free_at", F.lit(0))
+    return with_open_ended_slots(rank_by_urgency(inputs.orders), idle_machines).selectExpr(
         *ORDER_KEY,
         "order_rank",
         "due_minutes",
@@ -37,17 +38,15 @@ def full_backlog(orders: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def rolling_horizons(
-    orders: DataFrame, machines: DataFrame, horizon_minutes: int = HORIZON_MINUTES
-) -> DataFrame:
+def rolling_horizons(inputs: PlanInputs, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
     """Fill one horizon after another with the most urgent orders that are left.
 
     Orders without a due date are always due a day after the current horizon begins, so the
     ranking shifts from one horizon to the next. All horizons are still placed in one go: the
     number of Spark jobs does not grow with the length of the backlog.
     """
-    slots = materialize(slot_grid(machines, horizon_minutes))
-    orders = materialize(orders.withColumn("can_wait", F.expr("priority != 'rush'")))
+    slots = materialize(slot_grid(inputs.machines, horizon_minutes))
+    orders = inputs.orders.withColumn("can_wait", F.expr("priority != 'rush'"))
     sites = (
         stack([slots.select("site_id", "slot_rank"), orders.select("site_id", "can_wait")])
         .groupBy("site_id")

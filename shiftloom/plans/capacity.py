@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shiftloom.analytics.state import MACHINE_KEY, SITE_KEY
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_rank
-from shiftloom.plans.problems import OUTCOME
-from shiftloom.rules import HORIZON_MINUTES
+from shiftloom.plans.inputs import PlanInputs
+from shiftloom.plans.problems import OUTCOME, select_orders
+from shiftloom.rules import DEFAULT_LIMITS, HORIZON_MINUTES, Limits
 from shiftloom.storage.intermediate import materialize
 
 _EARLIEST_FIRST = ["end_minutes", "machine_id"]
@@ -43,7 +44,7 @@ def with_open_ended_slots(orders: DataFrame, machines: DataFrame) -> DataFrame:
     Each machine starts at its ``free_at`` minute. At a site without an available machine the
     ``machine_id``, ``start_minutes`` and ``end_minutes`` are null.
     """
-    machines = materialize(available(machines).select(*MACHINE_KEY, "job_minutes", "free_at"))
+    machines = available(machines).select(*MACHINE_KEY, "job_minutes", "free_at")
     # By minute t a machine has done more than (t - free_at) / job_minutes - 1 jobs. Solving the
     # site's sum for t gives a time with enough slots, and few to spare.
     needs = (
@@ -77,16 +78,18 @@ def with_open_ended_slots(orders: DataFrame, machines: DataFrame) -> DataFrame:
     return orders.join(ranked, ["site_id", "order_rank"], "left")
 
 
-def duration_matrix(selected: DataFrame, machines: DataFrame) -> DataFrame:
+def duration_matrix(inputs: PlanInputs, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each selected order on each available machine of its site, for an outside optimizer.
 
     A machine meets one list no longer than the order cap, so the result is linear in machines.
     """
-    lists = selected.groupBy("site_id").agg(
-        F.expr("collect_list(struct(order_id, weight, due_minutes)) AS orders")
+    lists = (
+        select_orders(inputs.orders, limits)
+        .groupBy("site_id")
+        .agg(F.expr("collect_list(struct(order_id, weight, due_minutes)) AS orders"))
     )
     return (
-        lookup(available(machines), lists, SITE_KEY, "inner")
+        lookup(available(inputs.machines), lists, SITE_KEY, "inner")
         .selectExpr(*MACHINE_KEY, "job_minutes", "inline(orders)")
         .selectExpr(
             "site_id",
@@ -100,16 +103,11 @@ def duration_matrix(selected: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def feasibility(
-    sites: DataFrame,
-    selected: DataFrame,
-    machines: DataFrame,
-    horizon_minutes: int = HORIZON_MINUTES,
-) -> DataFrame:
-    """Whether each of the ``sites`` has room for its selected orders, and if not, why."""
-    offered = f"IF(status != 'down', {horizon_minutes} div job_minutes, 0)"
+def feasibility(inputs: PlanInputs, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Whether each site has room for its selected orders, and if not, why."""
+    offered = f"IF(status != 'down', {limits.horizon_minutes} div job_minutes, 0)"
     return (
-        stack([sites.select("site_id"), selected, machines])
+        stack([inputs.sites, select_orders(inputs.orders, limits), inputs.machines])
         .groupBy("site_id")
         .agg(
             F.expr("count(machine_id) AS machines_known"),

@@ -12,6 +12,7 @@ from shiftloom.analytics.machines import completed_runs
 from shiftloom.analytics.state import current_machines
 from shiftloom.operators.combine import lookup
 from shiftloom.rules import CHANGEOVER_MINUTES, OTHER_CHANGEOVER_MINUTES
+from shiftloom.session import run_concurrently
 from shiftloom.storage.intermediate import materialize
 
 _LARGEST_INT = 2**31 - 1
@@ -63,6 +64,12 @@ def with_job_minutes(machines: DataFrame, run_times: RunTimes) -> DataFrame:
 
 
 def timed_machines(machine_history: DataFrame, run_times: RunTimes | None = None) -> DataFrame:
-    """Every machine's current status, type and job minutes, by default from mean run times."""
-    machines = current_machines(machine_history).drop("event_time")
-    return with_job_minutes(machines, run_times or MeanRunTimes.of(machine_history))
+    """Every machine's stored status and type with its job minutes, by default from the means."""
+    machines, estimate = run_concurrently(
+        machine_history.sparkSession,
+        [
+            lambda: materialize(current_machines(machine_history).drop("event_time")),
+            lambda: run_times or MeanRunTimes.of(machine_history),
+        ],
+    )
+    return with_job_minutes(machines, estimate)

@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.analytics.state import SITE_KEY, PlantHistory, open_orders, site_now
+from shiftloom.analytics.state import SITE_KEY
 from shiftloom.functions.times import elapsed_minutes
 from shiftloom.operators.selection import top_k
-from shiftloom.plans.durations import RunTimes, timed_machines
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.rules import DEFAULT_LIMITS, ORDER_WEIGHT, Limits
 
 MOST_URGENT_FIRST = ["priority != 'rush'", "due_at", "order_id"]
@@ -98,12 +98,9 @@ def build_problems(
     )
 
 
-def site_problems(
-    plant: PlantHistory, limits: Limits = DEFAULT_LIMITS, run_times: RunTimes | None = None
-) -> DataFrame:
-    """The problem of every site as its history leaves it, with the site's ``now``."""
-    machines = timed_machines(plant.machines, run_times)
-    return build_problems(site_now(plant), open_orders(plant), machines, SITE_KEY, limits)
+def site_problems(inputs: PlanInputs, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The present problem of every site, with the site's ``now``."""
+    return build_problems(inputs.sites, inputs.orders, inputs.machines, SITE_KEY, limits)
 
 
 def cost_of(lineup: str, weighted: bool = True) -> str:

@@ -18,7 +18,7 @@ from shiftloom.functions.times import format_time, utc_now
 from shiftloom.plans.problems import assignments
 from shiftloom.sources.feeds import MESSAGE_SCHEMA, SCHEDULE, SCHEDULE_SCHEMA_ID
 from shiftloom.storage.folders import Folder
-from shiftloom.storage.layouts import AppendTable, numbered
+from shiftloom.storage.layouts import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ class Outbox:
         """Publish stored schedule rows under their ``seq``, except those that went out before."""
         updates = schedules.selectExpr("seq AS msg_id", "site_id", *SCHEDULE.columns).distinct()
         unsent = updates.join(self.table.read(), "msg_id", "left_anti")
-        return self._send(unsent, numbered("history", len(self.table.loads())))
+        return self._send(unsent, self.table.next_load("history"))
 
     def publish_plans(self, plans: DataFrame, load: str) -> PublishReport:
         """Publish one update per planned order, unless the ``load`` went out before.
@@ -102,7 +102,7 @@ class Outbox:
         return report
 
     def _last_msg_id(self) -> int:
-        for load in reversed(self.table.loads()):
+        for load in self.table.loads():
             last = self.table.read(load).selectExpr("max(msg_id)").first()[0]
             if last is not None:
                 return last

@@ -7,22 +7,20 @@ from pyspark.sql import functions as F
 
 from shiftloom.analytics.disruptions import IS_ESCALATION
 from shiftloom.analytics.published_plans import PLAN_KEY, last_plans, planned_orders
-from shiftloom.analytics.state import MACHINE_KEY, ORDER_KEY, SITE_KEY, PlantHistory, open_orders
+from shiftloom.analytics.state import MACHINE_KEY, ORDER_KEY, SITE_KEY
 from shiftloom.functions.times import add_minutes, elapsed_minutes
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_running_sum
 from shiftloom.plans.backlog import rank_by_urgency
 from shiftloom.plans.capacity import with_open_ended_slots
-from shiftloom.plans.durations import RunTimes, timed_machines
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.problems import assignments
 from shiftloom.plans.solver import with_best_lineup
 from shiftloom.rules import ORDER_CAP, ORDER_WEIGHT
 from shiftloom.storage.intermediate import materialize
 
 
-def repair_plans(
-    plant: PlantHistory, schedules: DataFrame, run_times: RunTimes | None = None
-) -> DataFrame:
+def repair_plans(inputs: PlanInputs, schedules: DataFrame, materials: DataFrame) -> DataFrame:
     """Re-plan the open orders that a disruption touches and pin the rest of each site's last plan.
 
     An order is touched, with that ``cause``, if its machine is down now (``machine_breakdown``) or
@@ -31,14 +29,13 @@ def repair_plans(
     are. The ``action`` is ``pinned``, ``replanned``, or ``unplaced`` if no machine is available.
     An escalated order that would finish no earlier behind the queue is pinned in its old slot.
     """
-    machines = materialize(timed_machines(plant.machines, run_times))
-    scope = materialize(_orders_in_scope(plant, schedules, machines))
+    scope = materialize(_orders_in_scope(inputs, schedules, materials))
 
     # Escalated orders keep their slots reserved until they are known to have a better one.
     busy = scope.groupBy("site_id", F.expr("prev_machine_id AS machine_id")).agg(
         F.expr("max(held_until) AS busy_minutes")
     )
-    machines = machines.join(busy, MACHINE_KEY, "left").withColumn(
+    machines = inputs.machines.join(busy, MACHINE_KEY, "left").withColumn(
         "free_at", F.expr("greatest(busy_minutes, 0)")
     )
     moves = _accept(_offer_slots(scope.where("cause IS NOT NULL"), machines))
@@ -64,18 +61,18 @@ def repair_plans(
     )
 
 
-def _orders_in_scope(plant: PlantHistory, schedules: DataFrame, machines: DataFrame) -> DataFrame:
+def _orders_in_scope(inputs: PlanInputs, schedules: DataFrame, materials: DataFrame) -> DataFrame:
     """The open orders that are in their site's last plan or were escalated since."""
     in_force = materialize(last_plans(schedules))
     planned = planned_orders(lookup(schedules, in_force, PLAN_KEY, "left_semi"))
-    booked = lookup(planned, machines, MACHINE_KEY).selectExpr(
+    booked = lookup(planned, inputs.machines, MACHINE_KEY).selectExpr(
         *ORDER_KEY,
         "machine_id AS prev_machine_id",
         "planned_end_at AS prev_end_at",
         "status <=> 'down' AS is_stranded",
     )
     escalated = (
-        lookup(plant.materials.where(IS_ESCALATION), in_force, SITE_KEY)
+        lookup(materials.where(IS_ESCALATION), in_force, SITE_KEY)
         .where("solved_at IS NULL OR event_time > solved_at")
         .selectExpr(*ORDER_KEY, "true AS is_escalated")
     )
@@ -88,7 +85,7 @@ def _orders_in_scope(plant: PlantHistory, schedules: DataFrame, machines: DataFr
     cause = """CASE WHEN is_stranded THEN 'machine_breakdown'
                     WHEN is_escalated THEN 'rush_order' END AS cause"""
     minutes_left = -elapsed_minutes("IF(NOT is_stranded, prev_end_at, NULL)", "now")
-    return touched_or_booked.join(open_orders(plant), ORDER_KEY).select(
+    return touched_or_booked.join(inputs.orders, ORDER_KEY).select(
         "*", F.expr(cause), minutes_left.alias("held_until")
     )
 

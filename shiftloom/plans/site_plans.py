@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shiftloom.analytics.state import ORDER_KEY, PlantHistory
+from shiftloom.analytics.state import ORDER_KEY
 from shiftloom.operators.combine import stack
-from shiftloom.plans.durations import RunTimes
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.problems import assignments, site_problems
 from shiftloom.plans.solver import with_best_lineup
 from shiftloom.rules import DEFAULT_LIMITS, Limits
@@ -22,17 +22,12 @@ class SitePlans:
 
     folder: Folder
 
-    def solve(
-        self,
-        plant: PlantHistory,
-        limits: Limits = DEFAULT_LIMITS,
-        run_times: RunTimes | None = None,
-    ) -> DataFrame:
+    def solve(self, inputs: PlanInputs, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         """Find and store each site's best plan; return the solved problems, one row per site.
 
         A site is planned whole or not at all, and one without a plan does not hold up the others.
         """
-        solved = with_best_lineup(site_problems(plant, limits, run_times))
+        solved = with_best_lineup(site_problems(inputs, limits))
         version = Versions(self.folder).add(lambda draft: solved.write.parquet(draft.path))
         return self.folder.spark.read.schema(solved.schema).parquet(version.path)
 

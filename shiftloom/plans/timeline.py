@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.state import (
+    IS_OPEN,
     MACHINES,
-    OPEN_STATUSES,
     ORDERS,
     SITE_KEY,
     EntityState,
@@ -74,7 +74,7 @@ def problems_at_firings(
         points, machine_spans, SITE_KEY, FASTEST_FIRST, limits.order_cap, last_step
     )
     # Where undated orders rank among dated ones depends on the firing's now, so both are fetched.
-    order_spans = _spans(ORDERS, order_steps).where(f"status IN {OPEN_STATUSES}")
+    order_spans = _spans(ORDERS, order_steps).where(IS_OPEN)
     orders = top_k_at_steps(
         points_now,
         order_spans.withColumn("is_dated", F.expr("due_date IS NOT NULL")),

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftloom.analytics import orders
-from shiftloom.analytics.state import PlantHistory, open_orders
+from shiftloom.analytics import orders, state
 from shiftloom.sources.feeds import MATERIAL, WORKORDER
 from shiftloom.sources.tables import Tables
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open order with its latest priority and a real or fallback due time."""
-    return open_orders(PlantHistory.of(Tables(spark, data_dir))).drop("now")
+    return state.current_orders(state.PlantHistory.of(Tables(spark, data_dir))).drop("now")
 
 
 def latest_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:

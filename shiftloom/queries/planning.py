@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftloom.analytics.state import ORDER_KEY, PlantHistory, open_orders, site_now
+from shiftloom.analytics.state import ORDER_KEY, PlantHistory, current_orders, site_now
 from shiftloom.commissioning import Deployment, commission
 from shiftloom.plans import backlog, capacity, dispatch, problems, repair, swaps
 from shiftloom.plans.durations import timed_machines
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.publishing import Outbox
 from shiftloom.plans.site_plans import SitePlans
-from shiftloom.sources.feeds import MACHINE, SCHEDULE
+from shiftloom.sources.feeds import MACHINE, MATERIAL, SCHEDULE
 from shiftloom.sources.tables import Tables
 from shiftloom.storage.folders import job_folder
 
@@ -24,7 +25,7 @@ def reference_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's 30 most urgent open orders, with their weight and due minutes."""
-    return problems.select_orders(open_orders(_plant(spark, data_dir)))
+    return problems.select_orders(current_orders(_plant(spark, data_dir)))
 
 
 def machine_job_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,7 @@ def machine_job_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration matrix of selected orders by available machines."""
-    machines = machine_job_minutes(spark, data_dir)
-    return capacity.duration_matrix(select_orders(spark, data_dir), machines)
+    return capacity.duration_matrix(_inputs(spark, data_dir))
 
 
 def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,13 @@ def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site can be planned, and if not, why."""
-    sites, selected = reference_now(spark, data_dir), select_orders(spark, data_dir)
-    return capacity.feasibility(sites, selected, machine_job_minutes(spark, data_dir))
+    return capacity.feasibility(_inputs(spark, data_dir))
 
 
 def solve_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's plan with the least weighted tardiness. The outcomes are stored with it."""
     plans = SitePlans(job_folder(spark, "plans"))
-    plans.solve(_plant(spark, data_dir))
+    plans.solve(_inputs(spark, data_dir))
     return plans.orders().where("machine_id IS NOT NULL")
 
 
@@ -92,19 +91,18 @@ def improve_schedule_by_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_full_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """When every open order would finish, without the order cap or the horizon."""
-    orders = open_orders(_plant(spark, data_dir))
-    return backlog.full_backlog(orders, machine_job_minutes(spark, data_dir))
+    return backlog.full_backlog(_inputs(spark, data_dir))
 
 
 def plan_rolling_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open order placed in one horizon after another, re-ranking what is left."""
-    orders = open_orders(_plant(spark, data_dir))
-    return backlog.rolling_horizons(orders, machine_job_minutes(spark, data_dir))
+    return backlog.rolling_horizons(_inputs(spark, data_dir))
 
 
 def reschedule_affected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's last published plan with only the disrupted orders re-planned."""
-    return repair.repair_plans(_plant(spark, data_dir), Tables(spark, data_dir).history(SCHEDULE))
+    schedules, materials = map(Tables(spark, data_dir).history, (SCHEDULE, MATERIAL))
+    return repair.repair_plans(_inputs(spark, data_dir), schedules, materials)
 
 
 def publish_schedule_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +133,9 @@ def _plant(spark: SparkSession, data_dir: str) -> PlantHistory:
     return PlantHistory.of(Tables(spark, data_dir))
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> PlanInputs:
+    return PlanInputs.of(_plant(spark, data_dir))
+
+
 def _problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    return problems.site_problems(_plant(spark, data_dir))
+    return problems.site_problems(_inputs(spark, data_dir))

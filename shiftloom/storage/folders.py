@@ -11,7 +11,7 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import Any
@@ -43,9 +43,13 @@ class Folder:
         return self
 
     def names(self, prefix: str) -> list[str]:
-        """The sorted names of the entries that start with ``prefix``."""
+        """The names of the entries that start with ``prefix``, in ascending order."""
+        return sorted(self.names_from_last(prefix))
+
+    def names_from_last(self, prefix: str) -> Iterator[str]:
+        """Like :meth:`names` in descending order, fetching only as many as are asked for."""
         entries = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries or ())
+        return (entry.getPath().getName() for entry in reversed(entries or ()))
 
     def write_new(self, prefix: str, write: Callable[[Folder], object]) -> Folder:
         """Have ``write`` fill a subfolder with a fresh name, and return that."""

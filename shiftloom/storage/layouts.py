@@ -5,7 +5,7 @@ Each expects one writer per load or table at a time, as a streaming query guaran
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,10 +42,18 @@ class AppendTable:
 
         self.load_folder(load).write_once(write)
 
-    def loads(self, before: str | None = None) -> list[str]:
-        """The names of the loads in ascending order, or of those that sort ``before`` a name."""
-        names = [name.removeprefix("load=") for name in self.folder.names("load=")]
-        return [name for name in names if before is None or name < before]
+    def loads(self) -> Iterator[str]:
+        """The names of the loads, from the last to the first."""
+        return (name.removeprefix("load=") for name in self.folder.names_from_last("load="))
+
+    def last_load(self, before: str | None = None) -> str | None:
+        """The last load by name, or the last one that sorts ``before`` a name."""
+        return next((name for name in self.loads() if before is None or name < before), None)
+
+    def next_load(self, prefix: str) -> str:
+        """A name for the next of the loads that are :func:`numbered` under ``prefix``."""
+        last = next(self.folder.names_from_last(f"load={prefix}-"), None)
+        return numbered(prefix, _number_of(last) + 1 if last else 0)
 
     def load_folder(self, load: str) -> Folder:
         """Where the load of that name is, or will be."""

@@ -19,7 +19,6 @@ from shiftloom.sources.tables import Histories
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import HistoryStore, by_day
 from shiftloom.storage.intermediate import materialize
-from shiftloom.storage.layouts import numbered
 
 log = logging.getLogger(__name__)
 
@@ -121,10 +120,10 @@ def merge_replay(store: HistoryStore, feed: Feed, messages: DataFrame) -> DataFr
     inserts = actions.where("action = 'inserted'").withColumns(
         {"seq": F.expr(f"msg_id - {first_id or 0}L + {last_seq + 1}L"), "ingested_at": utc_now()}
     )
-    store.append(feed, inserts, numbered("merge", len(store.table(feed).loads())))
+    store.append(feed, inserts, store.table(feed).next_load("merge"))
     quarantine = store.quarantine
     unseen = rejected(decoded).join(quarantine.read(), ["feed", "msg_id"], "left_anti")
-    quarantine.append(unseen, numbered(f"{feed.name}-merge", len(quarantine.loads())))
+    quarantine.append(unseen, quarantine.next_load("merge"))
     return actions
 
 

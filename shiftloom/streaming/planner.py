@@ -24,6 +24,7 @@ from shiftloom.analytics.state import MACHINES, ORDERS, SITE_KEY, PlantHistory
 from shiftloom.functions.times import timestamp_literal
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.plans.durations import RunTimes
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.problems import site_problems
 from shiftloom.plans.publishing import JOB_ERRORS, Outbox
 from shiftloom.plans.solver import with_best_lineup
@@ -206,7 +207,7 @@ class WallClockPlanner:
 
     def _open_items(self, before: str | None = None) -> DataFrame:
         """The last agenda, with the cooldown started for the sites that it had planned."""
-        load = max(self._agenda.loads(before), default=None)
+        load = self._agenda.last_load(before)
         items = self._agenda.read(load)
         answered = self.replans.outcomes.load_folder(load) if load else None
         if answered is None or not answered.exists():
@@ -225,7 +226,7 @@ class WallClockPlanner:
             lookup(history, sites, SITE_KEY, "left_semi")
             for history in PlantHistory.of(self._histories)
         )
-        problems = site_problems(plant, self._limits, self._run_times)
+        problems = site_problems(PlanInputs.of(plant, self._run_times), self._limits)
         return triggers.join(problems, SITE_KEY, "left").fillna({"outcome": "empty"})
 
 

@@ -104,7 +104,7 @@ class Cooldown:
 
     def _store_firings(self, messages: DataFrame, load: str, flush: bool) -> None:
         cooldown = timedelta(seconds=self._seconds)
-        previous = max(self._firings.loads(before=load), default=None)
+        previous = self._firings.last_load(before=load)
         note = self._firings.load_folder(previous).read_note() if previous else None
         first, clock = messages.selectExpr("min(received_at)", "max(received_at)").first()
         if clock is None:

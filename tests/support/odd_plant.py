@@ -140,6 +140,8 @@ def _messages(feed, history, dice):
         fields = {name: row.get(name) for name in feed.columns}
         if feed is WORKORDER:
             fields["due_date"] = dice.choice(["2025-03-20", "2025-02-30", None])
+        if feed is MACHINE and dice.random() < 0.1:
+            fields[dice.choice(list(fields))] = dice.choice(["soon", "", None])
         payload = wire.encode(feed, fields, dice.choice([None, *feed.avro_versions]))
         site_id, luck = row["site_id"], dice.random()
         if luck < 0.1 and messages:

@@ -72,7 +72,7 @@ def _decode(feed, payload):
     fields[feed.time] = _parse_time(fields[feed.time])
     fields["due_date"] = _parse_date(fields.get("due_date"))
     if type(fields.get("expected_repair_min")) not in (type(None), float):
-        return {**fields, "error_kind": "bad_body"}
+        return {**fields, "expected_repair_min": None, "error_kind": "bad_body"}
     if not fields[feed.key] or fields.get("status", "") is None:
         return {**fields, "error_kind": "missing_field"}
     return {**fields, "error_kind": None if fields[feed.time] else "bad_time"}

@@ -34,6 +34,19 @@ def test_decoding_agrees_with_a_plain_decoder(feed, dataset):
     assert_same_rows(pick(actual, *columns), pick(expected, *columns))
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_randomly_damaged_payloads_are_judged_as_by_a_plain_decoder(feed, odd_plant, inputs):
+    dice = random.Random(2)
+    good = [row["payload"] for row in wire.accepted(feed, odd_plant.messages(feed))]
+    junk = [b"", b"\\u", b"null", *(bytes([octet]) for octet in b'"\\{}[],: 1-.e\t\0\x80\xc3')]
+    payloads = []
+    for payload in dice.choices(good, k=4000):
+        start = dice.randrange(len(payload))
+        payloads.append(payload[:start] + dice.choice(junk) + payload[start + dice.randrange(3) :])
+    actual = [row["error_kind"] for row in decoded(inputs, feed, payloads)]
+    assert actual == [row["error_kind"] for row in wire.decode(feed, inputs.messages(feed))]
+
+
 def test_times_are_read_strictly_and_stored_as_utc_seconds(spark):
     cases = {
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
@@ -79,6 +92,8 @@ def test_a_machine_payload_must_be_exactly_one_json_object(inputs):
         f"[{GOOD_JSON}]": "bad_body",
         GOOD_JSON[:-1]: "bad_body",
         GOOD_JSON.replace('"', "'"): "bad_body",
+        GOOD_JSON.replace("M-1", "M-\\u03"): "bad_body",
+        GOOD_JSON.replace('idle"', "idle\\q"): "bad_body",
         "null": "bad_body",
         '"text"': "bad_body",
         " ": "bad_body",

@@ -7,6 +7,7 @@ import pytest
 
 from shiftloom.analytics.state import PlantHistory
 from shiftloom.plans.durations import with_job_minutes
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.site_plans import SitePlans
 from shiftloom.plans.solver import with_best_lineup
 from shiftloom.queries import planning
@@ -29,7 +30,8 @@ def test_solved_plans_are_valid_and_optimal(dataset):
 
 def test_horizon_and_order_cap_are_parameters_and_every_site_gets_an_outcome(odd_plant, folder):
     sites, plans = brute_force.stored_sites(odd_plant), SitePlans(folder)
-    plans.solve(PlantHistory.of(odd_plant.tables), Limits(horizon_minutes=3000, order_cap=55))
+    inputs = PlanInputs.of(PlantHistory.of(odd_plant.tables))
+    plans.solve(inputs, Limits(horizon_minutes=3000, order_cap=55))
     outcomes = rows_of(plans.outcomes())
     expected = [
         {

@@ -13,8 +13,8 @@ from shiftloom.sources.feeds import FEEDS, MACHINE, SCHEDULE, WORKORDER
 from shiftloom.storage import folders, maintenance
 from shiftloom.storage.folders import shared_root
 from shiftloom.storage.history import HistoryStore
-from shiftloom.storage.intermediate import materialize
-from shiftloom.storage.layouts import AppendTable, KeyedTable
+from shiftloom.storage.intermediate import intermediate_scope, materialize, materialize_all
+from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
 from tests.support import wire
 from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
 from tests.support.odd_plant import NOW
@@ -36,12 +36,32 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(root)
 
 
+def test_a_scope_removes_its_intermediate_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with intermediate_scope():
+        tables = materialize_all(spark.range(1), spark.range(2))
+        files = [Path(name.removeprefix("file:")) for t in tables for name in t.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
+def test_loads_are_found_in_order(spark, folder):
+    table = AppendTable(folder, "id BIGINT")
+    for number in (10, 2, 9):
+        table.append(spark.range(1), numbered("batch", number))
+    assert table.last_load() == numbered("batch", 10)
+    assert table.last_load(before=numbered("batch", 9)) == numbered("batch", 2)
+    assert table.next_load("batch") == numbered("batch", 11)
+    assert table.next_load("merge") == numbered("merge", 0)
+
+
 def test_a_load_is_written_once_and_a_failed_one_leaves_nothing(spark, folder):
     table = AppendTable(folder, "id BIGINT")
     assert table.read().isEmpty()
     with pytest.raises(Exception, match="disk full"):
         table.append(spark.range(9).selectExpr("IF(id = 8, raise_error('disk full'), id) id"), "a")
-    assert table.loads() == []
+    assert table.last_load() is None
     table.append(spark.range(3), "a", size=3)
     table.append(spark.range(50), "a", size=50)
     assert table.read().count() == 3
