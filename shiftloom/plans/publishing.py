@@ -3,31 +3,23 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.functions import avro
 from shiftloom.functions.times import format_time, utc_now
 from shiftloom.plans.problems import assignments
+from shiftloom.retries import JOB_ERRORS, with_retries
 from shiftloom.sources.feeds import MESSAGE_SCHEMA, SCHEDULE, SCHEDULE_SCHEMA_ID
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.layouts import AppendTable
 
 log = logging.getLogger(__name__)
 
-# Seconds to wait before each attempt at a write.
-ATTEMPT_WAITS = (0, 2, 4)
-
-# What a failed Spark job or an unreachable file system raises.
-JOB_ERRORS = (OSError, Py4JJavaError, PySparkException)
-
 
 class PublishReport(NamedTuple):
     """How many messages went out, and how many did not despite the retries."""
@@ -64,7 +56,6 @@ class Outbox:
     """The outgoing schedule feed: a message table that can be loaded or relayed like any feed."""
 
     folder: Folder
-    wait: Callable[[float], None] = time.sleep
 
     @property
     def table(self) -> AppendTable:
@@ -87,18 +78,13 @@ class Outbox:
         return self._send(updates, load)
 
     def _send(self, updates: DataFrame, load: str) -> PublishReport:
-        for attempt, seconds in enumerate(ATTEMPT_WAITS, start=1):
-            self.wait(seconds)
-            try:
-                self.table.append(as_messages(updates), load)
-            except JOB_ERRORS:
-                log.warning("attempt %d to publish %s failed", attempt, load, exc_info=True)
-            else:
-                report = PublishReport(published=self.table.read(load).count(), failed=0)
-                log.info("%s: %d schedule updates published, %d failed", load, *report)
-                return report
-        report = PublishReport(published=0, failed=updates.count())
-        log.error("%s: %d schedule updates published, %d failed", load, *report)
+        try:
+            with_retries(partial(self.table.append, as_messages(updates), load), "publishing")
+            report = PublishReport(published=self.table.read(load).count(), failed=0)
+        except JOB_ERRORS:
+            log.exception("giving up on publishing %s", load)
+            report = PublishReport(published=0, failed=updates.count())
+        log.info("%s: %d schedule updates published, %d failed", load, *report)
         return report
 
     def _last_msg_id(self) -> int:

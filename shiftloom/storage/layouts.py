@@ -103,6 +103,13 @@ class KeyedTable:
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now or as a batch found it, for all keys or ``only`` those of a DataFrame."""
+        rows = self.uncombined(before_batch)
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "left_semi")
+        return self.combine(rows)
+
+    def uncombined(self, before_batch: int | None = None) -> DataFrame:
+        """The rows of the last snapshot and the later changes, for a reader that combines them."""
 
         def numbers(kind: str) -> list[int]:
             stored = map(_number_of, self.folder.names(f"{kind}-"))
@@ -111,10 +118,7 @@ class KeyedTable:
         base = numbers("snapshot")[-1:]
         parts = [numbered("snapshot", number) for number in base]
         parts += [numbered("changes", n) for n in numbers("changes") if n > max(base, default=0)]
-        rows = self._read_parts(parts)
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
-        return self.combine(rows)
+        return self._read_parts(parts)
 
     def _read_parts(self, parts: list[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(self.schema)

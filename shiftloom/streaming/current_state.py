@@ -49,8 +49,8 @@ class CurrentState:
         self.table.merge(self._entity.combine(self._entity.from_messages(messages)), batch_id)
 
     def facts_during(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The state that a batch found, and its messages' facts with their ``received_at``."""
-        before = self.table.read(before_batch=batch_id)
+        """The facts that a batch found stored, and its own with their ``received_at``."""
+        before = self.table.uncombined(before_batch=batch_id)
         return stack([before, self._entity.from_messages(messages)])
 
     def read(self) -> DataFrame:

@@ -26,9 +26,10 @@ from shiftloom.operators.combine import lookup, stack
 from shiftloom.plans.durations import RunTimes
 from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.problems import site_problems
-from shiftloom.plans.publishing import JOB_ERRORS, Outbox
+from shiftloom.plans.publishing import Outbox
 from shiftloom.plans.solver import with_best_lineup
 from shiftloom.plans.timeline import problems_at_firings
+from shiftloom.retries import JOB_ERRORS, with_retries
 from shiftloom.rules import DEFAULT_LIMITS, Limits
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import PLANT_FEEDS
@@ -58,13 +59,13 @@ class Replans:
     def answer(self, triggers: DataFrame, pose: Callable[[], DataFrame], load: str) -> None:
         """Solve the problems that ``pose`` makes of ``triggers``, publish and record, once.
 
-        If planning breaks down, or publishing despite its retries, the outcome is ``failed`` and
-        the planner carries on.
+        If planning or publishing fails despite retries, the outcome is ``failed`` and the planner
+        carries on. The retries also finish a solve that stopping the query has cancelled.
         """
         if self.outcomes.load_folder(load).exists():
             return
         try:
-            outcomes = self._solve_and_publish(pose(), load)
+            outcomes = self._solve_and_publish(pose, load)
         except JOB_ERRORS:
             log.exception("planning %s failed", load)
             outcomes = triggers.selectExpr(
@@ -79,8 +80,11 @@ class Replans:
         )
         self.outcomes.append(recorded, load, finished_at=time.time())
 
-    def _solve_and_publish(self, problems: DataFrame, load: str) -> DataFrame:
-        plans = materialize(with_best_lineup(problems).drop("orders"))
+    def _solve_and_publish(self, pose: Callable[[], DataFrame], load: str) -> DataFrame:
+        def solve() -> DataFrame:
+            return materialize(with_best_lineup(pose()).drop("orders"))
+
+        plans = with_retries(solve, "planning")
         if self.outbox.publish_plans(plans.withColumn("solved_at", F.col("fired_at")), load).failed:
             return plans.replace("scheduled", "failed", "outcome")
         return plans

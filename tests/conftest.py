@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shiftloom import retries
 from shiftloom.operators.chunks import MIN_CHUNK_ROWS_SETTING
 from shiftloom.session import build_session
 from shiftloom.storage.folders import Folder
@@ -58,6 +59,14 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def waits(monkeypatch):
+    """The seconds that retries would have slept, without sleeping."""
+    seconds = []
+    monkeypatch.setattr(retries, "sleep", seconds.append)
+    return seconds
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """A fresh folder for a job's output."""

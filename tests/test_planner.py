@@ -1,8 +1,10 @@
 """From disruptions over the cooldown to published plans."""
 
+import time
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftloom.plans.durations import MeanRunTimes
 from shiftloom.queries import live
@@ -119,19 +121,19 @@ def test_the_planner_publishes_each_plan_once_despite_crashes(odd_plant, inputs,
     assert_same_rows(pick(messages, *cause), pick(expected, *cause))
 
 
-def test_a_failed_plan_is_recorded_and_the_planner_goes_on(small_plant, folder):
-    class FailsOnce:
-        calls = 0
+def test_a_failed_plan_is_recorded_and_the_planner_goes_on(small_plant, folder, waits):
+    class Given:
+        minutes = None
 
         def predict(self, rows, name):
-            self.calls += 1
-            minutes = "raise_error('model is broken')" if self.calls == 1 else "30"
-            return rows.selectExpr("*", f"double({minutes}) AS {name}")
+            return rows.selectExpr("*", f"double({self.minutes}) AS {name}")
 
-    planner = DisruptionPlanner(folder, small_plant.tables, FailsOnce())
-    for second in (10, 100):
+    planner = DisruptionPlanner(folder, small_plant.tables, Given())
+    for second, minutes in [(10, "raise_error('model is broken')"), (100, "30")]:
+        Given.minutes = minutes
         break_down(small_plant, second)
         planner.drain(small_plant.tables)
+    assert waits == [2, 4]
     outcomes = planner.replans.outcomes.read().orderBy("fired_at").collect()
     assert [(o.outcome, o.orders_published) for o in outcomes] == [("failed", 0), ("scheduled", 1)]
 
@@ -172,3 +174,26 @@ def test_the_wall_clock_planner_answers_every_disruption_from_loaded_history(dat
         site = sites.get(site_id)
         expected = (site.outcome(), site.least_cost()) if site else ("empty", None)
         assert {(row["outcome"], row["weighted_tardiness"]) for row in own} == {expected}
+
+
+def test_stopping_the_planner_in_the_middle_of_a_solve_loses_no_plan(small_plant, folder, tmp_path):
+    solving = tmp_path / "solving"
+
+    class SlowAtFirst:
+        def predict(self, rows, name):
+            def minutes(_):
+                if not solving.exists():
+                    solving.touch()
+                    time.sleep(60)
+                return 30.0
+
+            return rows.withColumn(name, F.udf(minutes, "double")("type"))
+
+    planner = DisruptionPlanner(folder, small_plant.tables, SlowAtFirst())
+    break_down(small_plant, 10)
+    query = planner.start(small_plant.tables, flush=True)
+    wait_until(solving.exists, query)
+    query.stop()
+    planner.drain(small_plant.tables)
+    assert [row.outcome for row in planner.replans.outcomes.read().collect()] == ["scheduled"]
+    assert planner.replans.outbox.table.read().count() == 1

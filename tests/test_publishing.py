@@ -43,8 +43,10 @@ def test_a_repeated_run_publishes_only_what_is_new(odd_plant, folder, update_cou
 
 
 @pytest.mark.parametrize("failures", [2, 3])
-def test_a_write_is_tried_three_times(odd_plant, folder, update_count, monkeypatch, failures):
-    attempts, waits, append = [], [], AppendTable.append
+def test_a_write_is_tried_three_times(
+    odd_plant, folder, update_count, monkeypatch, waits, failures
+):
+    attempts, append = [], AppendTable.append
 
     def flaky_append(*args):
         attempts.append(args)
@@ -53,6 +55,6 @@ def test_a_write_is_tried_three_times(odd_plant, folder, update_count, monkeypat
         append(*args)
 
     monkeypatch.setattr(AppendTable, "append", flaky_append)
-    report = Outbox(folder, waits.append).publish_history(odd_plant.tables.history(SCHEDULE))
-    assert waits == [0, 2, 4]
+    report = Outbox(folder).publish_history(odd_plant.tables.history(SCHEDULE))
+    assert (len(attempts), waits) == (3, [2, 4])
     assert report == ((update_count, 0) if failures < 3 else (0, update_count))
