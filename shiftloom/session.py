@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's side of a join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch of the planner generates more classes than the default 100 that are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,6 +19,7 @@ def pytest_addoption(parser):
         default="made-up",
         help="inputs of the query tests, with commas: made-up, empty, or a folder like sf0.01",
     )
+    parser.addoption("--plant-seed", type=int, default=7, help="seed of the made-up plant")
 
 
 def pytest_generate_tests(metafunc):
@@ -80,8 +81,9 @@ def inputs(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def odd_plant(spark, tmp_path_factory):
-    return write_odd_plant(Dataset.create(spark, tmp_path_factory.mktemp("odd_plant")))
+def odd_plant(spark, tmp_path_factory, pytestconfig):
+    tables = Dataset.create(spark, tmp_path_factory.mktemp("odd_plant"))
+    return write_odd_plant(tables, pytestconfig.getoption("plant_seed"))
 
 
 @pytest.fixture(scope="session")
@@ -89,12 +91,13 @@ def sample(spark):
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
-def dataset(request, spark, configure):
+@pytest.fixture(scope="module")
+def dataset(request, spark, tmp_path_factory):
     """The input of the query tests. The made-up plant is also cut into many small chunks."""
     if request.param == "made-up":
-        configure(MIN_CHUNK_ROWS_SETTING, 20)
-        return request.getfixturevalue("odd_plant")
+        session = spark.newSession()
+        session.conf.set(MIN_CHUNK_ROWS_SETTING, 20)
+        return Dataset(session, request.getfixturevalue("odd_plant").path)
     if request.param == "empty":
-        return request.getfixturevalue("inputs")
+        return Dataset.create(spark, tmp_path_factory.mktemp("empty"))
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)

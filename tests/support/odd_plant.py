@@ -1,7 +1,7 @@
 """A small set of tables full of awkward cases. Every value here is made up for the tests.
 
 Site 1 has a machine that sends a third of all rows, and one row that is stored hundreds of times.
-All machines of site 3 are down, site 4 has one slow machine for many orders, site 5 has no orders,
+All machines of site 3 are down, site 4 has one machine for many orders, site 5 has no orders,
 site 6 no machines, and site 7 only material events. Every site's newest event is at an hour that
 makes due dates tie with the fallback due time.
 """
@@ -14,7 +14,8 @@ from shiftloom.sources.feeds import FEEDS, MACHINE, MATERIAL, OPERATOR, SCHEDULE
 from tests.support import wire
 from tests.support.datasets import at
 
-NOW = at(days=3, hours=4)
+_HOURS = 66
+NOW = at(hours=_HOURS)
 
 _MACHINES = {1: 36, 2: 4, 3: 2, 4: 1, 5: 3}
 _ORDERS = {1: 90, 2: 14, 3: 5, 4: 60, 6: 4}
@@ -22,7 +23,7 @@ _ODD_IDS = ["", "Ö-1", "Ｍ-2", "\U0001f527-3", "xM-M-4", "O-1 "]
 _TYPES = ["CNC", "CNC", "Press", "Assembly", "Paint", "Weld", "cnc", "", "Fräse", None]
 
 
-def write_odd_plant(dataset, seed=7):
+def write_odd_plant(dataset, seed):
     dice = random.Random(seed)
     for feed in FEEDS:
         rows = _history(feed, dice)
@@ -33,8 +34,9 @@ def write_odd_plant(dataset, seed=7):
 
 
 def _history(feed, dice):
-    count = {MACHINE: 1500, WORKORDER: 900, MATERIAL: 260, OPERATOR: 80, SCHEDULE: 500}[feed]
+    count = {MACHINE: 1200, WORKORDER: 900, MATERIAL: 260, OPERATOR: 80, SCHEDULE: 500}[feed]
     events = [_event(feed, _past_time(feed, dice), dice) for _ in range(count)]
+    events += [_end_of_run(row, dice) for row in events if row.get("status") == "running"]
     events += _closing_events(feed)
     events += dice.sample(events, count // 30)
     dice.shuffle(events)
@@ -51,9 +53,10 @@ def _past_time(feed, dice):
     if dice.random() < 0.01:
         return NOW - timedelta(days=90, seconds=dice.choice([-1, 0, 1, 90_000]))
     if feed is SCHEDULE:
-        return NOW - timedelta(hours=dice.randrange(1, 76, 4))
+        return NOW - timedelta(hours=dice.randrange(1, _HOURS, 4))
     # Few distinct hours and seconds give many ties, bursts and events exactly at midnight.
-    return at(dice.choice([0, 0, 1, 14, 15, 16, 30, 59, 61, 1800]), hours=dice.randrange(76))
+    seconds = dice.choice([0, 0, 1, 14, 15, 16, 30, 59, 61, 1800])
+    return at(seconds, hours=dice.randrange(_HOURS - 2))
 
 
 def _delay(dice):
@@ -115,6 +118,15 @@ def _event(feed, time, dice):
     return {"site_id": site_id, **fields, feed.time: time}
 
 
+def _end_of_run(start, dice):
+    return {
+        "site_id": start["site_id"],
+        "machine_id": start["machine_id"],
+        "status": dice.choices(["idle", "down", "maintenance"], [8, 2, 1])[0],
+        "event_time": start["event_time"] + timedelta(seconds=dice.randrange(1, 5400)),
+    }
+
+
 def _closing_events(feed):
     if feed is MACHINE:
         finals = [(3, "M-0", "down", None), (3, "M-1", "down", None), (4, "M-0", "running", "Kiln")]
@@ -127,8 +139,8 @@ def _closing_events(feed):
 
 
 def _messages(feed, history, dice):
-    # Bursts around the hours before a midnight, when due dates come within the horizon.
-    bursts = [NOW + timedelta(hours=hours) for hours in (0, 11, 15, 19)]
+    # Bursts in the hours around a midnight, when due dates come closer and then pass.
+    bursts = [NOW + timedelta(hours=hours) for hours in (0, 2, 5, 7)]
     offsets = [0, 0, 0.5, 3, 15, 15, 15.000001, 29.9, 30, 44, 45, 60, 200]
     times = sorted(
         dice.choice(bursts) + timedelta(seconds=dice.choice(offsets)) for _ in range(240)

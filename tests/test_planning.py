@@ -6,6 +6,8 @@ import random
 import pytest
 
 from shiftloom.analytics.state import PlantHistory
+from shiftloom.plans.backlog import rolling_horizons
+from shiftloom.plans.capacity import with_open_ended_slots
 from shiftloom.plans.durations import with_job_minutes
 from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.site_plans import SitePlans
@@ -30,22 +32,23 @@ def test_solved_plans_are_valid_and_optimal(dataset):
 
 def test_horizon_and_order_cap_are_parameters_and_every_site_gets_an_outcome(odd_plant, folder):
     sites, plans = brute_force.stored_sites(odd_plant), SitePlans(folder)
-    inputs = PlanInputs.of(PlantHistory.of(odd_plant.tables))
-    plans.solve(inputs, Limits(horizon_minutes=3000, order_cap=55))
-    outcomes = rows_of(plans.outcomes())
-    expected = [
-        {
-            "site_id": site_id,
-            "now": site.now,
-            "outcome": site.outcome(55, 3000),
-            "orders_selected": len(site.selected(55)),
-            "real_due_orders": sum(o["due_date"] is not None for o in site.selected(55)),
-            "weighted_tardiness": site.least_cost(55, 3000),
-        }
-        for site_id, site in sites.items()
-    ]
-    assert_same_rows(outcomes, expected)
-    assert set(group(outcomes, "outcome")) == {"scheduled", "empty", "no_machines", "infeasible"}
+    inputs, seen = PlanInputs.of(PlantHistory.of(odd_plant.tables)), set()
+    for cap, horizon in [(55, 3000), (12, 200)]:
+        plans.solve(inputs, Limits(horizon, cap))
+        expected = [
+            {
+                "site_id": site_id,
+                "now": site.now,
+                "outcome": site.outcome(cap, horizon),
+                "orders_selected": len(site.selected(cap)),
+                "real_due_orders": sum(o["due_date"] is not None for o in site.selected(cap)),
+                "weighted_tardiness": site.least_cost(cap, horizon),
+            }
+            for site_id, site in sites.items()
+        ]
+        assert_same_rows(rows_of(plans.outcomes()), expected)
+        seen |= set(group(expected, "outcome"))
+    assert seen == {"scheduled", "empty", "no_machines", "infeasible"}
 
 
 def test_the_solver_beats_or_ties_every_permutation(spark):
@@ -83,21 +86,60 @@ def test_swaps_end_where_no_exchange_helps(dataset):
             assert kept <= cost(a, b["end_minutes"]) + cost(b, a["end_minutes"])
 
 
-def test_rolling_horizons_match_planning_one_horizon_at_a_time(dataset):
+def one_horizon_at_a_time(sites):
     names = ["site_id", "order_id", "round_no", "machine_id", "end_minutes", "planned_end_at"]
-    expected = []
-    for site_id, site in brute_force.stored_sites(dataset).items():
+    rows = []
+    for site_id, site in sites.items():
         left, slots, number = site.orders, site.slots(), 0
         while left and slots:
             begins, number = site.now + number * 600 * MINUTE, number + 1
             left = site.ranked(left, begins)
             for order, (end, machine_id) in zip(left, slots):
                 place = [number, machine_id, end, begins + end * MINUTE]
-                expected.append([site_id, order["order_id"], *place])
+                rows.append([site_id, order["order_id"], *place])
             left = left[len(slots) :]
-        expected += [[site_id, order["order_id"], None, None, None, None] for order in left]
-    actual = dataset.run(planning.plan_rolling_horizons)
-    assert_same_rows(actual, [dict(zip(names, row)) for row in expected])
+        rows += [[site_id, order["order_id"], None, None, None, None] for order in left]
+    return [dict(zip(names, row)) for row in rows]
+
+
+def test_rolling_horizons_match_planning_one_horizon_at_a_time(dataset):
+    expected = one_horizon_at_a_time(brute_force.stored_sites(dataset))
+    assert_same_rows(dataset.run(planning.plan_rolling_horizons), expected)
+
+
+def test_rolling_horizons_re_rank_long_backlogs_with_tied_due_times(spark):
+    dice, sites, orders, machines = random.Random(11), {}, [], []
+    for site_id in range(150):
+        days = [None] * dice.randrange(12) + [at(days=n).date() for n in range(-1, 9)]
+        backlog = [
+            {"order_id": f"O-{n}", "weight": dice.choice([1, 3]), "due_date": dice.choice(days)}
+            for n in range(dice.randrange(1, 70))
+        ]
+        lengths = {f"M-{n}": dice.choice([150, 300, 600, 601]) for n in range(dice.randrange(1, 3))}
+        site = sites[site_id] = brute_force.Site(at(hours=dice.randrange(24)), 2, lengths, backlog)
+        machines += [(site_id, name, "idle", length) for name, length in lengths.items()]
+        for order in site.ranked(backlog, site.now):
+            priority, dated = "rush" * (order["weight"] == 3), order["due_date"] is not None
+            orders.append((site_id, order["order_id"], priority, order["due_at"], dated, site.now))
+    order_schema = """site_id LONG, order_id STRING, priority STRING, due_at TIMESTAMP_NTZ,
+                      has_real_due_date BOOLEAN, now TIMESTAMP_NTZ"""
+    machine_schema = "site_id LONG, machine_id STRING, status STRING, job_minutes INT"
+    inputs = PlanInputs(
+        sites=None,
+        orders=spark.createDataFrame(orders, order_schema),
+        machines=spark.createDataFrame(machines, machine_schema),
+    )
+    assert_same_rows(rows_of(rolling_horizons(inputs)), one_horizon_at_a_time(sites))
+
+
+def test_open_ended_slots_suffice_for_a_long_backlog_on_few_machines(spark):
+    fleet = [("A", 7, 0), ("B", 3, 500), ("C", 1000, 10**7)]
+    machines = spark.createDataFrame(fleet, "machine_id STRING, job_minutes INT, free_at INT")
+    orders = spark.range(1, 30_001).selectExpr("1L AS site_id", "id AS order_rank")
+    placed = with_open_ended_slots(orders, machines.selectExpr("*", "1L site_id", "'idle' status"))
+    slots = sorted((free + k * d, name) for name, d, free in fleet for k in range(1, 30_001))
+    actual = placed.orderBy("order_rank").select("end_minutes", "machine_id").collect()
+    assert actual == slots[:30_000]
 
 
 def test_job_minutes_round_halves_to_even_and_are_at_least_one(spark):

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shiftloom.queries.catalog import QUERIES
@@ -9,8 +11,20 @@ from tests.support.datasets import assert_same_rows
 DEFINITIONS = sql_definitions()
 
 
-def check(name, dataset):
-    actual = QUERIES[name](dataset.spark, str(dataset.path)).toArrow()
+def run(name, dataset):
+    return QUERIES[name](dataset.spark, str(dataset.path)).toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(dataset, request):
+    """The selected queries, run a few at a time because one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name, dataset) for name in names}
+
+
+def check(actual, name, dataset):
     expected = dataset.sql(DEFINITIONS[name])
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -18,8 +32,8 @@ def check(name, dataset):
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(name, dataset):
-    check(name, dataset)
+def test_query_matches_its_definition(name, dataset, results):
+    check(results[name].result(), name, dataset)
 
 
 @pytest.mark.parametrize(
@@ -27,4 +41,4 @@ def test_query_matches_its_definition(name, dataset):
     ["machine_runs", "machine_status_periods", "throttle_disruptions", "dispatch_best_rule"],
 )
 def test_core_queries_match_on_the_sample_tables(name, sample):
-    check(name, sample)
+    check(run(name, sample), name, sample)
