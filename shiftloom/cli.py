@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import signal
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,13 +66,28 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shiftloom").setLevel(logging.INFO)
-    result = args.command(spark or build_session(), args)
+    spark = spark or build_session()
+    if getattr(args, "every", None):
+        _stop_streams_on_signal(spark)
+    result = args.command(spark, args)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Have an interrupt end a long-running job in order, so that it still returns its result."""
+
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    # The interrupted thread is in the middle of a call to Spark and cannot make another.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_streams).start())
+
+
 def _commission(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the feeds, train both models, plan every site and publish, in one run."""
     return commission(_messages(spark, args), _home(spark, args), _limits(args))
