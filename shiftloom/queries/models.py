@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftloom.analytics.state import MACHINE_KEY, current_machines
 from shiftloom.models import evaluation, site_models, splits, training
-from shiftloom.models.boosting import TypeModel, Untrained
 from shiftloom.models.features import Features
 from shiftloom.models.registry import BREAKDOWN_RISK, CYCLE_TIME, ModelRegistry
 from shiftloom.plans.durations import with_job_minutes
@@ -48,26 +45,28 @@ def training_data_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_cycle_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, log and save the model of a run's minutes; return every run with its prediction."""
-    scored = training.train_cycle_time(_stored_runs(spark, data_dir), _new_registry(spark))
+    scored = training.train_cycle_time(_stored_runs(spark, data_dir), _registry(spark))
     return scored.drop("site_id", "ended_in_breakdown")
 
 
 def train_breakdown_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, log and save the model of breakdown risk; return every run with its risk."""
-    scored = training.train_breakdown_risk(_stored_runs(spark, data_dir), _new_registry(spark))
+    scored = training.train_breakdown_risk(_stored_runs(spark, data_dir), _registry(spark))
     return scored.drop("site_id", "duration_minutes")
 
 
 def train_site_cycle_time_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, log and save a cycle-time model per site; return every run with its prediction."""
-    scored = site_models.train_site_models(_stored_runs(spark, data_dir), _new_registry(spark))
+    scored = site_models.train_site_models(_stored_runs(spark, data_dir), _registry(spark))
     return scored.drop("ended_in_breakdown")
 
 
 def predict_job_minutes(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Each machine's job minutes under the model saved in ``models``, or under a new one."""
-    model = _saved_model(spark, data_dir, models, CYCLE_TIME, training.train_cycle_time)
-    return with_job_minutes(_machines(spark, data_dir), model).selectExpr(
+    registry = _registry(spark, models)
+    if models is None:
+        training.train_cycle_time(machine_runs(spark, data_dir), registry)
+    return with_job_minutes(_machines(spark, data_dir), registry.load(CYCLE_TIME)).selectExpr(
         *MACHINE_KEY,
         "type",
         "run_minutes AS predicted_minutes",
@@ -80,8 +79,10 @@ def score_breakdown_risk(
     spark: SparkSession, data_dir: str, models: str | None = None
 ) -> DataFrame:
     """Each machine's breakdown risk under the model saved in ``models``, or under a new one."""
-    model = _saved_model(spark, data_dir, models, BREAKDOWN_RISK, training.train_breakdown_risk)
-    return model.predict(_machines(spark, data_dir), "risk")
+    registry = _registry(spark, models)
+    if models is None:
+        training.train_breakdown_risk(_stored_runs(spark, data_dir), registry)
+    return registry.load(BREAKDOWN_RISK).predict(_machines(spark, data_dir), "risk")
 
 
 def backtest_cycle_time_mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,19 +103,5 @@ def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(machine_runs(spark, data_dir).drop("machine_id", "started_at", "ended_at"))
 
 
-def _new_registry(spark: SparkSession) -> ModelRegistry:
-    return ModelRegistry(job_folder(spark, "models"))
-
-
-def _saved_model(
-    spark: SparkSession,
-    data_dir: str,
-    models: str | None,
-    name: str,
-    train: Callable[[DataFrame, ModelRegistry], DataFrame],
-) -> TypeModel | Untrained:
-    if models is not None:
-        return ModelRegistry(Folder(spark, models)).load(name)
-    registry = _new_registry(spark)
-    train(_stored_runs(spark, data_dir), registry)
-    return registry.load(name)
+def _registry(spark: SparkSession, path: str | None = None) -> ModelRegistry:
+    return ModelRegistry(job_folder(spark, "models") if path is None else Folder(spark, path))

@@ -17,7 +17,7 @@ from shiftloom.sources.feeds import MACHINE
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.intermediate import materialize
 from tests.support.brute_force import CHANGEOVER
-from tests.support.datasets import assert_same_rows, group, pick, rows_of
+from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -166,6 +166,13 @@ def test_too_little_data_warns_but_still_trains(spark, folder, caplog):
     assert registry.load(BREAKDOWN_RISK).feature_names == []
 
 
+def test_machines_of_a_plant_without_runs_are_listed_without_a_score(inputs):
+    inputs.add_history(MACHINE, [event(1, at(), machine_id="M-1", status="running", type="Paint")])
+    (timed_machine,) = inputs.run(models.predict_job_minutes)
+    assert (timed_machine["changeover_minutes"], timed_machine["job_minutes"]) == (25, None)
+    assert [row["risk"] for row in inputs.run(models.score_breakdown_risk)] == [None]
+
+
 def test_without_runs_there_is_no_model_and_no_prediction(runs, folder):
     registry = ModelRegistry(folder)
     assert train_cycle_time(runs.limit(0), registry).isEmpty()
