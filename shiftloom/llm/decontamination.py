@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from shiftloom.llm.arrays import (
     slices_up_to,
 )
 from shiftloom.llm.tables import bounded_parts, identified, store, texts_of, utf8
-from shiftloom.llm.tasks import Columns, map_partitions
+from shiftloom.llm.tasks import Columns, broadcast, map_partitions
 from shiftloom.llm.words import ALPHANUMERIC, Words, text_batches
 from shiftloom.session import ship_with_tasks
 
@@ -65,8 +66,8 @@ def find_contamination(
     parts = list(bounded_parts(items, F.length("text") + 32, rule.broadcast_bytes))
     scans = []
     for part in parts:
-        patterns = docs.sparkSession.sparkContext.broadcast(_Patterns(part.toArrow(), rule))
-        scan = map_partitions(texts, _searching(patterns), _HITS_SCHEMA)
+        patterns = broadcast(docs.sparkSession, _Patterns(part.toArrow(), rule))
+        scan = _scan(texts, patterns)
         if len(parts) > 1:
             scan = store(scan.where(F.lit(not scans) | (F.size("spans") > 0)))
             patterns.destroy()
@@ -87,8 +88,10 @@ def without_contaminated(
     return identified(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def _searching(patterns):
-    return lambda batches: map(patterns.value.search, text_batches(batches))
+def _scan(texts: DataFrame, patterns: Broadcast[_Patterns]) -> DataFrame:
+    return map_partitions(
+        texts, lambda batches: map(patterns.value.search, text_batches(batches)), _HITS_SCHEMA
+    )
 
 
 def _combined(scans: list[DataFrame]) -> DataFrame:

@@ -37,7 +37,7 @@ class Resampling:
 
     sample_size: int | None = None
     """``k``. By default, the number of documents whose weight is above the cut that best
-    separates the good from the bad labelled ones."""
+    separates held-out good from bad labelled ones."""
     buckets: int = 1 << 14
     example_words: int = 256
     """A longer text weighs as much as this many of its words do on average."""
@@ -85,14 +85,17 @@ def draw_sample(
     known = store(known.orderBy(order, "doc_id").limit(settings.max_labels))
 
     texts = texts_of(docs)
-    good_ids = known.where("good").toArrow()["doc_id"].to_numpy()
+    # A model flatters the texts that it has seen, so half of the good ones are kept for the cut.
+    is_target = F.col("good") & (F.xxhash64("doc_id", F.lit("target")) < 0)
+    good_ids = known.where(is_target).toArrow()["doc_id"].to_numpy()
     log_ratios = docs.sparkSession.sparkContext.broadcast(_fit(texts, good_ids, settings.buckets))
     weights = store(texts.select("doc_id", _log_weight(log_ratios, settings).alias("log_weight")))
 
     weighed = weights.dropna()
     size = settings.sample_size
     if size is None:
-        labelled = weighed.join(F.broadcast(known), "doc_id").groupBy("doc_id", "good")
+        held_out = F.broadcast(known.where(~is_target))
+        labelled = weighed.join(held_out, "doc_id").groupBy("doc_id", "good")
         cut = _best_cut(labelled.agg(F.min("log_weight").alias("log_weight")).toArrow())
         size = weighed.where(F.col("log_weight") > cut).count()
     keys = weighed.select(_gumbel_key(F.col("log_weight"), settings.seed).alias("key"))
@@ -150,10 +153,14 @@ def _gumbel_key(log_weight: Column, seed: int) -> Column:
 
 
 def _best_cut(labelled: pa.Table) -> float:
-    """The log weight, midway between two labelled ones, that misplaces the fewest of them."""
+    """The log weight, midway between two labelled ones, that misplaces the fewest of them.
+
+    A good one counts twice, since it also stands for one that the target model was fitted to.
+    """
     weights, ranks = np.unique(labelled["log_weight"].to_numpy(), return_inverse=True)
-    gains = np.bincount(ranks, np.where(labelled["good"].to_numpy(), -1, 1)).cumsum()[:-1]
-    if not len(gains) or gains.max() <= 0:
+    good = labelled["good"].to_numpy()
+    gains = np.bincount(ranks, np.where(good, -2, 1)).cumsum()[:-1]
+    if not good.any() or gains.max(initial=0) <= 0:
         return float("-inf")
     return float(weights[gains.argmax() :][:2].mean())
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,7 @@ from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+T = TypeVar("T")
 Record = dict[str, Any]
 Columns = Mapping[str, Any]
 
@@ -68,3 +71,13 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
 def columns_of(rows: list[Record]) -> Columns:
     """Turn rows that have the same fields into columns."""
     return {name: [row[name] for row in rows] for name in (rows[0] if rows else ())}
+
+
+def broadcast(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object together with its class, so executors need no copy of the package."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.tables import bounded_parts, store
-from shiftloom.llm.tasks import Columns, map_partitions
+from shiftloom.llm.tasks import Columns, broadcast, map_partitions
 from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -98,7 +98,7 @@ def judge_urls(
     rules = rules.toDF("host", "path", "verdict").dropna().distinct()
     parts = list(bounded_parts(rules, F.octet_length(F.concat(*rules.columns)), broadcast_bytes))
     for part in parts:
-        trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(part.collect()))
+        trie = broadcast(pages.sparkSession, RuleTrie(part.collect()))
         judged = _with_better_matches(judged, trie)
         if len(parts) > 1:
             judged = store(judged)
