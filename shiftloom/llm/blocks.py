@@ -115,11 +115,15 @@ class Inbox:
     """What :func:`send_keys` brought to one shard, joined into one array of keys and of values."""
 
     def __init__(self, shard: int, rows: Iterable[Record]) -> None:
-        senders, keys, values = zip(*((row["block"], *unpack(row["payload"])) for row in rows))
-        self.keys = np.concatenate([np.cumsum(part) for part in keys])
-        self.values = np.concatenate(values)
-        self._shard, self._senders = shard, senders
-        self._cuts = offsets_of([len(part) for part in keys])[1:-1]
+        self._shard, self._senders = shard, []
+        keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for row in rows:
+            steps, sent = unpack(row["payload"])
+            self._senders.append(row["block"])
+            keys.append(np.cumsum(steps))
+            values.append(sent)
+        self.keys, self.values = np.concatenate(keys), np.concatenate(values)
+        self._bounds = np.cumsum([len(part) for part in keys])
 
     def reduced(self, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys, their combined values, and each entry's position among them."""
@@ -132,7 +136,8 @@ class Inbox:
 
     def replies(self, *answers: np.ndarray) -> Columns:
         """Messages that take one value of each array per entry back to the senders."""
-        payloads = list(map(pack, *(np.split(answer, self._cuts) for answer in answers)))
+        runs = map(slice, self._bounds, self._bounds[1:])
+        payloads = [pack(*(answer[run] for answer in answers)) for run in runs]
         return {"block": self._senders, "shard": [self._shard] * len(payloads), "payload": payloads}
 
 

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from shiftloom.llm.decontamination import find_contamination
 from shiftloom.llm.importance import draw_sample
+from shiftloom.llm.jaccard_join import near_duplicate_groups
+from shiftloom.llm.language_model import score_texts, train_ngram_model
+from shiftloom.llm.licenses import scan_licenses, train_license_classifier
 from shiftloom.llm.line_dedup import dedup_lines
+from shiftloom.llm.nearest import nearest_neighbours
 from shiftloom.llm.packing import pack_sequences
+from shiftloom.llm.paragraph_dedup import dedup_passages
 from shiftloom.llm.token_ids import TOKEN
 from shiftloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 
@@ -31,6 +36,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the documents."""
+    docs = read_table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(docs, train_ngram_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that earlier documents have."""
+    return dedup_passages(read_table(spark, data_dir))
+
+
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the good labelled ones, and whether it stays."""
     labels = read_table(spark, data_dir, "labels")
@@ -61,6 +87,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and its number of links."""
+    return near_duplicate_groups(read_table(spark, data_dir))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares."""
+    docs = read_table(spark, data_dir)
+    return scan_licenses(docs, train_license_classifier(docs))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packed_pieces(read_table(spark, data_dir))
