@@ -57,22 +57,40 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position for each distinct row, in ascending order of the rows, and each row's rank.
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The positions of the rows in ascending order. Only a single column may be negative.
 
-    If there are several columns, none may hold a negative number.
+    NumPy sorts numbers several times faster than positions, so each key is sorted with its
+    position in its lowest bits. Where that crowds out some of the key, a second sort tidies up.
     """
-    key = columns[0]
-    for column in columns[1:]:
-        bits = int(column.max(initial=0)).bit_length()
-        if int(key.max(initial=0)).bit_length() + bits > 63:
-            key = distinct_rows(key)[1]
-        key = key << bits | column
-    order = np.argsort(key)
-    is_new = starts_run(key[order])
-    ranks = np.empty(len(key), np.int64)
+    columns = [np.asarray(column, np.int64) for column in columns]
+    place_bits, keys = len(columns[0]).bit_length(), [columns[-1]]
+    for column in reversed(columns[:-1]):
+        if _bits(column) + _bits(keys[-1]) + place_bits < 64:
+            keys[-1] = column << _bits(keys[-1]) | keys[-1]
+        else:
+            keys.append(column)
+    order = places = np.arange(len(columns[0]))
+    for key in keys:
+        crowded_out = max(0, _bits(key) + place_bits - 63)
+        packed = np.sort(key[order] >> crowded_out << place_bits | places)
+        order = order[packed & (1 << place_bits) - 1]
+        if crowded_out:
+            order = order[np.argsort(key[order], kind="stable")]
+    return order
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct row in :func:`sort_order`, and each row's rank."""
+    order = sort_order(*columns)
+    is_new = starts_run(*(column[order] for column in columns))
+    ranks = np.empty(len(order), np.int64)
     ranks[order] = np.cumsum(is_new) - 1
-    return order[is_new], ranks
+    return order[np.flatnonzero(is_new)], ranks
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.view(np.uint64).max(initial=0)).bit_length()
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +140,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     Bytes of equal significance are compressed together, and those that are always 0 are left out.
     """
     arrays = [np.ascontiguousarray(array, "<i8") for array in arrays]
-    widths = [(int(array.view("<u8").max(initial=0)).bit_length() + 7) // 8 for array in arrays]
+    widths = [(_bits(array) + 7) // 8 for array in arrays]
     header = np.array([len(arrays), *map(len, arrays), *widths], "<i8")
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [compressor.compress(header.tobytes())]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.llm.arrays import distinct_rows, gaps, offsets_of, pack, starts_run, unpack
+from shiftloom.llm.arrays import distinct_rows, gaps, pack, sort_order, starts_run, unpack
 from shiftloom.llm.tables import shuffle_partitions, texts_of, total
 from shiftloom.llm.tasks import Columns, Record, map_partitions, map_records, map_runs
 from shiftloom.llm.words import Words, text_batches
@@ -67,18 +67,23 @@ class WordBlock:
         return self.vocabulary[self.words]
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
-    """The documents as packed :class:`WordBlock` rows. Store them, so that ids stay fixed."""
+def word_blocks(docs: DataFrame, **packers: Callable[[WordBlock], bytes]) -> DataFrame:
+    """The documents as packed :class:`WordBlock` rows. Store them, so that ids stay fixed.
+
+    ``packers`` name further columns, or a ``payload`` other than the whole block.
+    """
+    packers = {"payload": lambda block: pack(*vars(block).values()), **packers}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_id = TaskContext.get().partitionId() << 32
         for block_id, batch in enumerate(text_batches(batches, _BLOCK_BYTES), first_id):
             block = WordBlock.of(batch)
-            n_keys, payload = len(block.words) + len(batch), pack(*vars(block).values())
-            yield {"block": [block_id], "n_keys": [n_keys], "payload": [payload]}
+            cells = {name: [packer(block)] for name, packer in packers.items()}
+            yield {"block": [block_id], "n_keys": [len(block.words) + len(batch)], **cells}
 
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    return map_partitions(texts, cut, BLOCK_SCHEMA)
+    cell_types = ", ".join(f"{name} binary" for name in packers)
+    return map_partitions(texts, cut, f"block long, n_keys long, {cell_types}")
 
 
 def count_shards(blocks: DataFrame) -> int:
@@ -100,38 +105,39 @@ def messages(block: int, shards: np.ndarray, payload: Callable[[slice], bytes])
     return {"block": [block] * len(starts), "shard": shards[starts], "payload": payloads}
 
 
-def send_keys(blocks: DataFrame, shards: int, keyed: Callable[[bytes], KeyedValues]) -> DataFrame:
+def send_keys(
+    blocks: DataFrame, shards: int, keyed: Callable[[bytes], KeyedValues], cell: str = "payload"
+) -> DataFrame:
     """Messages with what ``keyed`` finds in each block: ascending hashes, and a value for each."""
 
     def send(row: Record) -> Iterator[Columns]:
-        keys, values = keyed(row["payload"])
+        keys, values = keyed(row[cell])
         to = shard_of(keys, shards)
         yield messages(row["block"], to, lambda run: pack(gaps(keys[run]), values[run]))
 
-    return map_records(blocks.select("block", "payload"), send, MESSAGE_SCHEMA)
+    return map_records(blocks.select("block", cell), send, MESSAGE_SCHEMA)
 
 
 class Inbox:
-    """What :func:`send_keys` brought to one shard, joined into one array of keys and of values."""
+    """Messages to one shard, joined into an array of keys and ``width`` arrays of values."""
 
-    def __init__(self, shard: int, rows: Iterable[Record]) -> None:
+    def __init__(self, shard: int, rows: Iterable[Record], width: int = 1) -> None:
         self._shard, self._senders = shard, []
-        keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        parts = [[np.zeros(0, np.int64)] * (1 + width)]
         for row in rows:
-            steps, sent = unpack(row["payload"])
+            steps, *values = unpack(row["payload"])
             self._senders.append(row["block"])
-            keys.append(np.cumsum(steps))
-            values.append(sent)
-        self.keys, self.values = np.concatenate(keys), np.concatenate(values)
-        self._bounds = np.cumsum([len(part) for part in keys])
+            parts.append([np.cumsum(steps), *values])
+        self.keys, *self.values = map(np.concatenate, zip(*parts))
+        self._bounds = np.cumsum([len(part[0]) for part in parts])
 
     def reduced(self, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys, their combined values, and each entry's position among them."""
-        order = np.argsort(self.keys)
+        order = sort_order(self.keys)
         is_new = starts_run(self.keys[order])
         positions = np.empty(len(order), np.int64)
         positions[order] = np.cumsum(is_new) - 1
-        combined = combine.reduceat(self.values[order], np.flatnonzero(is_new))
+        combined = combine.reduceat(self.values[0][order], np.flatnonzero(is_new))
         return self.keys[order[is_new]], combined, positions
 
     def replies(self, *answers: np.ndarray) -> Columns:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.tables import Store
+from shiftloom.operators.combine import lookup
 
 _TILE_NODES = 256
 
@@ -28,18 +29,22 @@ def connected_components(edges: DataFrame, keep: Store) -> DataFrame:
     """
     downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")]
     edges = keep(edges.where("a != b").select(downward).distinct())
-    moving = edges
-    while not moving.isEmpty():
+    while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
-        placed = edges.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")
+        placed = lookup(lookup(edges, parents, ["node"]), parents.toDF("lower", "above"), ["lower"])
         moved = placed.select(
             F.expr("if(lower = parent, node, parent)").alias("a"),
             F.coalesce("above", "lower").alias("b"),
-            F.expr("lower != parent OR above IS NOT NULL").alias("moved"),
         )
-        edges = keep(moved.where("a != b").groupBy(downward).agg(F.max("moved").alias("moved")))
-        moving = edges.where("moved")
-    return edges.select("node", F.col("lower").alias("component"))
+        edges = keep(moved.where("a != b").select(downward).distinct())
+    return edges.toDF("node", "component")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, lower, false) AS (node, is_upper)")
+    degrees = ends.groupBy("node").agg(F.expr("bool_or(is_upper) AND count(*) > 1 AS unsettled"))
+    return degrees.where("unsettled").isEmpty()
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -61,21 +66,23 @@ def bucket_components(
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = keep(members.join(sizes, "bucket"))
+    members = keep(lookup(members, sizes, ["bucket"], "inner"))
     contents = nodes.select("node", "content")
     stars = connected_components(_links_to_centres(members, contents, similar), keep)
     unsettled = keep(_unsettled(members.where("size > 2"), stars).join(contents, "node"))
     further = keep(_links_between_components(unsettled, similar))
     if further.isEmpty():
         return stars
-    return connected_components(stars.toDF("a", "b").union(further), keep)
+    merged = connected_components(further, keep)
+    followers = with_components(stars.toDF("follower", "node"), merged)
+    return keep(merged.union(followers.select("follower", "component")))
 
 
 def _links_to_centres(members: DataFrame, contents: DataFrame, similar: Callable) -> DataFrame:
     centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
     centre = F.max(F.struct("centrality", "node"))["node"].alias("b")
     centres = members.join(centrality, "node").groupBy("bucket").agg(centre)
-    spokes = members.join(centres, "bucket").select(F.col("node").alias("a"), "b")
+    spokes = lookup(members, centres, ["bucket"]).select(F.col("node").alias("a"), "b")
     spokes = spokes.where("a != b").distinct()
     compared = spokes.join(contents.toDF("a", "first"), "a").join(contents.toDF("b", "second"), "b")
     return compared.where(similar(F.col("first"), F.col("second"))).select("a", "b")
@@ -89,7 +96,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.count("*").alias("components"),
     )
-    return labelled.join(mixed.where("components > 1"), "bucket").select(
+    return lookup(labelled, mixed.where("components > 1"), ["bucket"], "inner").select(
         "bucket",
         "node",
         "component",

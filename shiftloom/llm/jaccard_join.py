@@ -26,6 +26,7 @@ from shiftloom.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    sort_order,
     starts_run,
     unpack_joined,
 )
@@ -35,6 +36,7 @@ from shiftloom.llm.set_index import TokenSet, join_sets, least_overlap, least_pa
 from shiftloom.llm.tables import Store, identified, scratch, shuffle_partitions, store
 from shiftloom.llm.tasks import Columns, Record, map_records
 from shiftloom.llm.words import shingles
+from shiftloom.operators.combine import lookup
 from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -75,8 +77,9 @@ def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin()) ->
         forest = keep(map_records(cells, partial(_forest, join), schema))
         links = forest.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
         classes = distinct.select("digest", "copies", F.col("doc_id").alias("node"))
+        classes = classes.join(links, "digest", "left")
         classes = with_components(classes, connected_components(forest, keep))
-        linkable = sets.join(classes.join(links, "digest", "left"), "digest").select(
+        linkable = lookup(sets.where("digest IS NOT NULL"), classes, ["digest"]).select(
             "doc_id",
             "n_shingles",
             F.col("component").alias("component_id"),
@@ -152,7 +155,7 @@ def _ordered_sets(
     yield {"doc_id": block.doc_ids[~may_link], "n_shingles": sizes[~may_link]}
 
     wanted = np.flatnonzero(may_link[docs])
-    tokens = hashes[members[wanted[np.lexsort((counts[wanted], docs[wanted]))]]]
+    tokens = hashes[members[wanted[sort_order(docs[wanted], counts[wanted])]]]
     sizes, lengths = sizes[may_link], lengths[may_link]
     ends = offsets_of(sizes)[1:]
     whole = np.split(tokens, ends)[:-1]
@@ -175,7 +178,7 @@ def _chunks(distinct: DataFrame, join: ShingleJoin) -> DataFrame:
     chunk = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "parts")).alias("chunk")
     member = F.struct("n_shingles", "doc_id", "digest", "copies", "shared")
     short_prefix = F.slice("prefix", 1, F.col("short_prefix"))
-    sized = distinct.join(distinct.groupBy("family").agg(parts), "family")
+    sized = lookup(distinct, distinct.groupBy("family").agg(parts), ["family"])
     return sized.groupBy(chunk).agg(
         F.sort_array(F.collect_list(member)).alias("sets"),
         F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes"),

@@ -51,6 +51,7 @@ from shiftloom.llm.components import bucket_components, with_components
 from shiftloom.llm.tables import Store, identified, scratch, store, utf8
 from shiftloom.llm.tasks import Columns, map_partitions
 from shiftloom.llm.words import Words, text_batches
+from shiftloom.operators.combine import lookup
 from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -197,7 +198,7 @@ def _later_paragraphs(paragraphs: DataFrame, matching: PassageMatching, keep: St
     clusters = bucket_components(keep(nodes), matching.similar, keep)
     clustered = with_components(paragraphs.select("node", *_PASSAGE), clusters)
     firsts = clustered.groupBy("component").agg(F.min("doc_id").alias("first_doc"))
-    return clustered.join(firsts, "component").where("doc_id > first_doc").select(*_PASSAGE)
+    return lookup(clustered, firsts, ["component"]).where("doc_id > first_doc").select(*_PASSAGE)
 
 
 def _first_documents(payload: bytes) -> KeyedValues:
