@@ -150,7 +150,7 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
 def train_license_classifier(
     docs: DataFrame, settings: LicenseTraining = LicenseTraining()
 ) -> LicenseClassifier:
-    """Fit and calibrate a classifier whose ordinary prose is that of ``docs``; they may be empty."""
+    """Fit and calibrate a classifier. ``docs`` give it ordinary prose, and may be empty."""
     chance = random.Random(settings.seed)
     notices = _notices(settings, chance)
     features = NgramFeatures.of([text.replace("{}", "") for text, _ in notices])

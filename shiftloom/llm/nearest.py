@@ -116,10 +116,11 @@ class CollisionIndex:
     def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best rows, best first."""
         rows, scores = self.verified(query_id, query)
-        if len(rows) > self._search.neighbours:
-            good = scores >= np.partition(scores, -self._search.neighbours)[-self._search.neighbours]
+        wanted = self._search.neighbours
+        if len(rows) > wanted:
+            good = scores >= np.partition(scores, -wanted)[-wanted]
             rows, scores = rows[good], scores[good]
-        best = np.lexsort((self._ids[rows], -scores))[: self._search.neighbours]
+        best = np.lexsort((self._ids[rows], -scores))[:wanted]
         return self._ids[rows[best]], scores[best]
 
     def verified(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

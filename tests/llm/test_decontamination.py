@@ -45,7 +45,9 @@ def test_hits_equal_those_of_the_plain_search(spark, documents, broadcast_bytes)
     texts += [texts[-1], f"{texts[-2]} and more", "echo " * 20, "", None, "?!"]
     items = [*enumerate(texts), (3, "another text of three"), (None, "of no item"), (5, texts[5])]
     planted = [text for _, text in items if text]
-    docs = [f"{writer.prose(n * 7)} {text.title()}, {writer.prose(n)}" for n, text in enumerate(planted)]
+    docs = [
+        f"{writer.prose(n * 7)} {text.title()}, {writer.prose(n)}" for n, text in enumerate(planted)
+    ]
     docs += [" - ".join(planted), writer.edited(texts[17], 2), "echo " * 700]
     docs += [" ".join(texts[12].split()[:6]), " ".join(texts[12].split()[6:])]
     rows = [*enumerate(docs), *odd_rows()]
@@ -69,7 +71,8 @@ def test_a_twentieth_of_the_words_contaminates(spark, documents):
 def test_empty_tables(spark, documents):
     no_items, item = (spark.createDataFrame(rows, ITEMS) for rows in ([], [(0, "word")]))
     assert find_contamination(documents([]), item).count() == 0
-    assert find_contamination(documents([(1, "word")]), no_items).first() == (1, 1, [], [], 0, False)
+    found = find_contamination(documents([(1, "word")]), no_items)
+    assert found.first() == (1, 1, [], [], 0, False)
 
 
 def test_shifts_skip_most_positions(monkeypatch):

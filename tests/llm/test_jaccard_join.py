@@ -59,7 +59,8 @@ def test_groups_and_link_counts_equal_brute_force(documents, rows, join):
 
 
 def test_pairs_link_representatives_and_their_copies(documents):
-    docs = documents(enumerate(["a b c d e f g h i", "a b c d e f g h", "A b c d e f g h", "x", ""]))
+    texts = ["a b c d e f g h i", "a b c d e f g h", "A b c d e f g h", "x", ""]
+    docs = documents(enumerate(texts))
     assert ordered(similar_pairs(docs)) == [(0, 1, 0.8), (1, 2, 1.0)]
     assert ordered(without_near_duplicates(docs)) == ordered(docs.where("doc_id IN (0, 3, 4)"))
 

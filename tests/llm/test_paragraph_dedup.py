@@ -51,8 +51,8 @@ def test_the_same_words_go_as_by_brute_force(documents):
     rows = [*enumerate(texts), *odd_rows(), (9500, odd_rows()[8][1])]
 
     found = dedup_passages(documents(rows)).collect()
-    expected = remaining_words(with_id(rows))
-    assert ordered((r.doc_id, words_of(r.text), r.removed_words) for r in found) == ordered(expected)
+    expected = ordered(remaining_words(with_id(rows)))
+    assert ordered((r.doc_id, words_of(r.text), r.removed_words) for r in found) == expected
     for row in found:
         text = dict(rows)[row.doc_id] or ""
         for start, end in reversed(row.removed_spans):
