@@ -142,7 +142,7 @@ def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame,
     with scratch() as keep:
         lines = keep(line_fingerprints(spread(docs)))
         distinct = keep(lines.groupBy("node", "fingerprint").agg(*_first_and_copies()))
-        suspects = keep(_with_texts(_suspects(distinct, matching), docs, matching))
+        suspects = keep(_with_texts(keep(_suspects(distinct, matching)), docs, matching))
         groups = bucket_components(suspects, matching.similar, keep)
         removals = store(_later_occurrences(lines, distinct, groups))
     same = [docs["doc_id"] == removals["doc_id"], F.xxhash64(docs["text"]) == removals["text_hash"]]
