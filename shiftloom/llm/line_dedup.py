@@ -20,9 +20,15 @@ from shiftloom.llm.tables import identified, scratch, spread, store
 
 # One 64-bit sum counts the votes for three fingerprint bits, in lanes of 21 bits.
 _LANE_BITS = 21
-_LANE_STARTS = (0, 21, 42)
+_LANE_ONES = 1 | 1 << 21 | 1 << 42
+_MOST_VOTES = (1 << _LANE_BITS - 1) - 1
 _FINGERPRINT_BITS = 63
 
+# Unrelated lines share short words, and long lines much of their vocabulary. So a short word, or
+# one far into a line, votes as a pair with the next word.
+_SHORT_WORD_BYTES = 3
+_SINGLE_VOTERS = 128
+
 # The cost of an edit distance grows with the limit, so small limits are tried first.
 _TRIAL_DISTANCES = (16, 256)
 
@@ -113,28 +119,32 @@ def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatchin
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Per line with words: its position, ``node`` (a hash of its words) and ``fingerprint``.
 
-    The fingerprint is the 63-bit SimHash of the distinct words. It is null for a line of more
-    than two million distinct words, which then matches only its exact copies.
+    The fingerprint is the 63-bit SimHash of the words. It is null for a line of more than a
+    million words, which then matches only its exact copies.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line", "text"))
     worded = lines.select(*_POSITION, _words(F.col("text")).alias("words"))
     # An inner explode would make Spark match the words once more, to filter out empty arrays.
     votes = worded.withColumn("node", F.xxhash64("words")).select(
-        *_POSITION, "node", F.explode_outer(F.array_distinct("words")).alias("word")
+        *_POSITION, "node", "words", F.posexplode_outer("words").alias("at", "word")
     )
-    votes = votes.withColumn("vote", F.xxhash64("word"))
-    ones = sum(1 << start for start in _LANE_STARTS)
-    lanes = (f"try_sum(vote >> {bit} & {ones}) AS lanes_{bit}" for bit in range(_LANE_BITS))
-    tallies = votes.groupBy(*_POSITION, "node").agg(F.count("word").alias("n"), *map(F.expr, lanes))
-    full = (1 << _LANE_BITS) - 1
-    majority = " | ".join(
-        f"if((lanes_{bit} >> {start} & {full}) > n >> 1, {1 << start + bit}L, 0L)"
-        for start in _LANE_STARTS
-        for bit in range(_LANE_BITS)
+    in_pair = f"octet_length(word) <= {_SHORT_WORD_BYTES} OR at >= {_SINGLE_VOTERS}"
+    partner = F.when(F.expr(in_pair), F.get("words", F.col("at") + 1))
+    votes = votes.withColumn("vote", F.xxhash64("word", partner))
+    bits = range(_LANE_BITS)
+    lanes = (F.expr(f"try_sum(vote >> {bit} & {_LANE_ONES}) AS lanes_{bit}") for bit in bits)
+    casting_vote = F.expr("if(count(word) % 2 = 0, xxhash64(min(vote)), 0) AS casting_vote")
+    voters = F.count("word").alias("n")
+    tallies = votes.groupBy(*_POSITION, "node").agg(voters, casting_vote, *lanes)
+    # With this head start, a lane reaches its top bit just if it has the majority of the votes.
+    head_start = F.expr(f"if(n <= {_MOST_VOTES}, ({_MOST_VOTES} - (n >> 1)) * {_LANE_ONES}, NULL)")
+    sums = [f"(lanes_{bit} + (casting_vote >> {bit} & {_LANE_ONES}) + head_start)" for bit in bits]
+    majorities = " | ".join(
+        f"(({sums[bit]} >> {_LANE_BITS - 1} & {_LANE_ONES}) << {bit})" for bit in bits
     )
-    fingerprint = F.when(F.col("n") <= full, F.expr(majority)).alias("fingerprint")
-    return tallies.where("n > 0").select(*_POSITION, "node", fingerprint)
+    decided = tallies.where("n > 0").withColumn("head_start", head_start)
+    return decided.select(*_POSITION, "node", F.expr(majorities).alias("fingerprint"))
 
 
 def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, Column]:
