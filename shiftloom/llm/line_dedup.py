@@ -7,16 +7,16 @@ similarity is high enough. Of each connected group, the first occurrence stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.components import bucket_components, with_components
 from shiftloom.llm.tables import identified, scratch, spread, store
+from shiftloom.operators.combine import lookup
 
 # One 64-bit sum counts the votes for three fingerprint bits, in lanes of 21 bits.
 _LANE_BITS = 21
@@ -29,8 +29,7 @@ _FINGERPRINT_BITS = 63
 _SHORT_WORD_BYTES = 3
 _SINGLE_VOTERS = 128
 
-# The cost of an edit distance grows with the limit, so small limits are tried first.
-_TRIAL_DISTANCES = (16, 256)
+_PIECE_LENGTH = 120
 
 _POSITION = ("doc_id", "text_hash", "line")
 
@@ -73,15 +72,19 @@ class LineMatching:
         return F.bit_count(first.bitwiseXOR(second)) <= self.max_distance
 
     def similar(self, first: Column, second: Column) -> Column:
-        """Whether two structs of ``fingerprint`` and normalised ``text`` are linked."""
-        longer = F.greatest(F.length(first["text"]), F.length(second["text"])).cast("long")
+        """Whether two lines, as :func:`_comparable` describes them, are linked.
+
+        The edit distance takes quadratic time, so it is only computed where a bound leaves doubt.
+        """
+        longer = F.greatest(first["length"], second["length"])
         allowed = F.floor(longer * (100 - self.similarity_percent) / 100).cast("int")
-        limits = [*(F.least(allowed, F.lit(limit)) for limit in _TRIAL_DISTANCES), allowed]
-        trials = (
-            F.call_function("levenshtein", first["text"], second["text"], limit) >= 0
-            for limit in limits
+        within = F.call_function("levenshtein", first["text"], second["text"], allowed) >= 0
+        return (
+            F.when(~self.close(first["fingerprint"], second["fingerprint"]), False)
+            .when(F.abs(first["length"] - second["length"]) > allowed, False)
+            .when(_most_edits(first, second) <= allowed, True)
+            .otherwise(within)
         )
-        return F.when(self.close(first["fingerprint"], second["fingerprint"]), reduce(or_, trials))
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -185,10 +188,45 @@ def _with_texts(suspects: DataFrame, docs: DataFrame, matching: LineMatching) ->
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
-    found = found.select(_lines("text").alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    found = found.select(_lines("text").alias("lines"), "wanted")
+    found = found.select("lines", F.inline("wanted"))
     text = F.array_join(_words(F.get("lines", F.col("line"))), " ").alias("text")
-    nodes = found.select("node", F.struct("fingerprint", text).alias("content")).distinct()
-    return nodes.withColumn("buckets", matching.keys(F.col("content.fingerprint")))
+    nodes = found.select("node", "fingerprint", text).distinct()
+    buckets = matching.keys(F.col("fingerprint")).alias("buckets")
+    worded = nodes.withColumn("words", F.split("text", " "))
+    return worded.select("node", _comparable().alias("content"), buckets)
+
+
+def _comparable() -> Column:
+    """A line with a *mark* per word, which is a hash of that word and the next two."""
+    marks = "transform(words, (word, i) -> hash(word, get(words, i + 1), get(words, i + 2)))"
+    length = F.length("text").cast("long").alias("length")
+    return F.struct("fingerprint", "text", length, F.expr(marks).alias("marks"))
+
+
+def _most_edits(first: Column, second: Column) -> Column:
+    """An upper bound on the edit distance that is close for near copies.
+
+    Both lines are cut at the marks that they share, and the pieces are compared one by one.
+    """
+
+    def pieces(line: Column, other: Column) -> Column:
+        def cut(own: Column) -> Column:
+            def ended(word: Column, mark: Column) -> Column:
+                return F.concat(word, F.when(F.array_contains(own, mark), " ").otherwise("\n"))
+
+            words = F.zip_with(F.split(line["text"], " "), line["marks"], ended)
+            return F.split(F.btrim(F.array_join(words, ""), F.lit(" \n")), "\n")
+
+        return _let(F.array_except(line["marks"], other["marks"]), cut)
+
+    def edits(one: Column, another: Column) -> Column:
+        longer = F.greatest(F.length(one), F.length(another))
+        exact = F.when(one == another, 0).when(longer <= _PIECE_LENGTH, F.levenshtein(one, another))
+        return F.coalesce(exact, longer + 1)
+
+    each = F.zip_with(pieces(first, second), pieces(second, first), edits)
+    return F.aggregate(each, F.lit(0), lambda total, more: total + more)
 
 
 def _later_occurrences(lines: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
@@ -197,8 +235,9 @@ def _later_occurrences(lines: DataFrame, distinct: DataFrame, groups: DataFrame)
     repeated = labelled.groupBy("component").agg(
         F.min("first").alias("kept"), F.sum("copies").alias("occurrences")
     )
-    keepers = labelled.join(repeated.where("occurrences > 1"), "component").select("node", "kept")
-    later = lines.join(keepers, "node").where(F.struct(*_POSITION) != F.col("kept"))
+    keepers = lookup(labelled, repeated.where("occurrences > 1"), ["component"], "inner")
+    later = lines.join(keepers.select("node", "kept"), "node")
+    later = later.where(F.struct(*_POSITION) != F.col("kept"))
     numbers = F.sort_array(F.collect_list("line")).alias("lines")
     return later.groupBy("doc_id", "text_hash").agg(numbers)
 
@@ -216,5 +255,9 @@ def _without(text: Column, removed: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda line: F.get(lines, line)), "\n")
 
-    # The array of one element names the split, which is otherwise repeated for every line.
-    return F.when(removed.isNull(), text).otherwise(F.transform(F.array(_lines(text)), rest)[0])
+    return F.when(removed.isNull(), text).otherwise(_let(_lines(text), rest))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once. Within a lambda, Spark would compute it again for every element."""
+    return F.transform(F.array(value), body)[0]
