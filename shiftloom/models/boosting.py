@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.models.features import FEATURE_NAME, Features
+from shiftloom.models.features import Features
 from shiftloom.models.splits import SEED
+from shiftloom.operators.combine import lookup
+from shiftloom.session import run_concurrently
 from shiftloom.storage.folders import Folder
+from shiftloom.storage.intermediate import materialize
 
 Learner = type[GBTRegressor] | type[GBTClassifier]
 
@@ -22,15 +26,13 @@ TREES = 50
 DEPTH = 3
 LEARNING_RATE = 0.3
 
-# Spark needs at least one feature. This one is never set, for plants that report no types.
-_NO_FEATURE = "none"
-
 
 @dataclass(frozen=True)
 class TypeModel:
-    """Fitted trees together with the encoder of their feature columns, as one Spark pipeline."""
+    """Fitted trees with the table of their feature columns. There may be any number of types."""
 
     pipeline: PipelineModel
+    features: Features
 
     @classmethod
     def fit(cls, learner: Learner, examples: DataFrame, features: Features) -> TypeModel:
@@ -39,9 +41,14 @@ class TypeModel:
         Runs of one type look alike to the trees. So they are aggregated into weighted examples
         once, and the boosting passes cost the same for a thousand runs as for a trillion.
         """
-        encoder = CountVectorizerModel.from_vocabulary(
-            features.names() or [_NO_FEATURE], inputCol="_names", outputCol="_features"
-        )
+        features = Features(materialize(features.table))
+        # The index after the last feature means all zero. Spark needs at least one feature.
+        all_zero = features.table.selectExpr("greatest(count(*), 1) AS feature_index")
+        encoder = OneHotEncoder(inputCol="feature_index", outputCol="_features").fit(all_zero)
+        indexed = lookup(examples, features.table, ["type"])
+        encoded = encoder.transform(indexed.fillna({"feature_index": encoder.categorySizes[0] - 1}))
+        # Taken as categories, the indicators would need at least two examples.
+        encoded = encoded.withMetadata("_features", {})
         trees = learner(
             featuresCol="_features",
             weightCol="weight",
@@ -50,28 +57,41 @@ class TypeModel:
             stepSize=LEARNING_RATE,
             seed=SEED,
         )
-        return cls(PipelineModel([encoder, trees.fit(encoder.transform(_named(examples)))]))
+        return cls(PipelineModel([encoder, trees.fit(encoded)]), features)
 
     @classmethod
     def load(cls, folder: Folder) -> TypeModel:
         """The model that :meth:`save` stored."""
-        return cls(PipelineModel.load(folder.path))
+        return cls(PipelineModel.load((folder / "trees").path), Features.load(folder / "features"))
 
     def save(self, folder: Folder) -> None:
         """Store the trees and their feature columns in a new folder."""
-        self.pipeline.save(folder.path)
-
-    @property
-    def feature_names(self) -> list[str]:
-        """The feature columns in the order in which the trees number them."""
-        return [name for name in self.pipeline.stages[0].vocabulary if name != _NO_FEATURE]
+        saves = [
+            lambda: self.pipeline.save((folder / "trees").path),
+            lambda: self.features.save(folder / "features"),
+        ]
+        run_concurrently(folder.spark, saves)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted value, or a classifier's probability, for the ``type`` of each row."""
-        scored = self.pipeline.transform(_named(rows))
+        """Add the predicted value, or a classifier's probability, for the ``type`` of each row.
+
+        The trees score each type once, and the rows are joined to those scores.
+        """
+        scores = self._score(self.features.table).select("type", F.col("_score").alias(name))
+        scored = lookup(rows, scores, ["type"])
+        return scored.withColumn(name, F.coalesce(name, F.lit(self._score_without_type)))
+
+    @cached_property
+    def _score_without_type(self) -> float:
+        all_zero = F.lit(self.pipeline.stages[0].categorySizes[0] - 1).alias("feature_index")
+        row = self.features.table.sparkSession.range(1, numPartitions=1).select(all_zero)
+        return self._score(row).select("_score").first()[0]
+
+    def _score(self, indexed: DataFrame) -> DataFrame:
+        scored = self.pipeline.transform(indexed)
         is_classifier = "probability" in scored.columns
         value = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-        return scored.select(*rows.columns, value.alias(name))
+        return scored.withColumn("_score", value)
 
 
 @dataclass(frozen=True)
@@ -81,7 +101,3 @@ class Untrained:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a null prediction."""
         return rows.withColumn(name, F.expr("double(NULL)"))
-
-
-def _named(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_names", F.expr(f"IF(type IS NULL, array(), array({FEATURE_NAME}))"))

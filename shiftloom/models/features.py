@@ -15,11 +15,6 @@ from shiftloom.operators.ordered import with_rank
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.intermediate import materialize
 
-FEATURE_NAME = "concat('type_', type)"
-
-# A model carries all its feature names. More types than this means that the feed is broken.
-MAX_MODEL_FEATURES = 100_000
-
 
 @dataclass(frozen=True)
 class Features:
@@ -34,7 +29,9 @@ class Features:
         ranked = with_rank(materialize(types), ["source"], ["type"], "position")
         return cls(
             ranked.selectExpr(
-                "type", f"{FEATURE_NAME} AS feature_name", "int(position - 1) AS feature_index"
+                "type",
+                "concat('type_', type) AS feature_name",
+                "int(position - 1) AS feature_index",
             )
         )
 
@@ -48,14 +45,6 @@ class Features:
         """Store the features in a new folder, for use at scoring time."""
         self.table.write.parquet(folder.path)
 
-    def names(self) -> list[str]:
-        """The feature names in order."""
-        names = self.table.orderBy("feature_index").select("feature_name")
-        rows = names.take(MAX_MODEL_FEATURES + 1)
-        if len(rows) > MAX_MODEL_FEATURES:
-            raise ValueError(f"a model cannot have more than {MAX_MODEL_FEATURES} machine types")
-        return [row.feature_name for row in rows]
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add each row's indicators in sparse form: ``feature_count`` and the one that is set.
 

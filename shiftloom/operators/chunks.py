@@ -21,8 +21,8 @@ CHUNK = "_chunk"
 MIN_CHUNK_ROWS_SETTING = "spark.shiftloom.minChunkRows"
 _DEFAULT_MIN_CHUNK_ROWS = 50_000
 
-# Chunks grow with the table so that there are about this many cuts, and never twice as many.
-# That bounds everything that is collected or broadcast to handle them.
+# Chunks grow with the table so that there are about this many cuts at most. That bounds the
+# sample, and everything that is collected or broadcast to handle them.
 _TARGET_CUTS = 16_384
 _SAMPLES_PER_CHUNK = 16
 
@@ -98,7 +98,6 @@ class Chunks:
         rest = [name for name in self._rows.columns if name not in self._keys + self._order]
         return (
             self._rows.sample(stride / chunk_rows, seed=0)
-            .limit(2 * _TARGET_CUTS * stride)
             .groupBy(self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order, *rest))).alias("_sample"))
             .where(f"size(_sample) >= {stride}")

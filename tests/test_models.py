@@ -5,9 +5,12 @@ import math
 from statistics import fmean
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from shiftloom.analytics.machines import completed_runs
-from shiftloom.models.boosting import Untrained
+from shiftloom.models import boosting
+from shiftloom.models.boosting import TypeModel, Untrained
+from shiftloom.models.features import Features
 from shiftloom.models.registry import BREAKDOWN_RISK, CYCLE_TIME, ModelRegistry
 from shiftloom.models.site_models import SiteModels, train_site_models
 from shiftloom.models.splits import stratified_split
@@ -19,6 +22,11 @@ from shiftloom.storage.intermediate import materialize
 from tests.support.brute_force import CHANGEOVER
 from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
 
+TIMED = (
+    "duration_minutes bigint, is_test boolean, predicted_minutes double, test_mae_minutes double"
+)
+RISKED = "ended_in_breakdown int, is_test boolean, risk double, test_auc double"
+
 
 @pytest.fixture(scope="module")
 def runs(sample):
@@ -109,11 +117,50 @@ def test_machines_are_scored_as_the_runs_of_their_type_were(spark, sample, regis
 def test_a_saved_model_keeps_its_feature_columns_and_ignores_new_types(spark, registry, timed):
     model = registry.load(CYCLE_TIME)
     seen = sorted({row["type"] for row in timed} - {None})
-    assert model.feature_names == [f"type_{name}" for name in seen]
+    columns = model.features.table.orderBy("feature_index").collect()
+    assert [column.feature_name for column in columns] == [f"type_{name}" for name in seen]
     strangers = spark.createDataFrame([(None,), ("Teleporter",)], "type STRING")
     assert math.isfinite(only(rows_of(model.predict(strangers, "minutes")), "minutes"))
 
 
+def test_a_flood_of_types_does_not_stop_training(spark, folder, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES", 1)
+    flood = spark.range(100_001).selectExpr("string(id) AS type")
+    rows = [("7", 9.0, 1), ("99999", 50.0, 1)]
+    examples = spark.createDataFrame(rows, ["type", "label", "weight"])
+    TypeModel.fit(GBTRegressor, examples, Features.of(flood)).save(folder)
+    model = TypeModel.load(folder)
+    assert model.features.table.count() == 100_001
+    assert all(row.minutes == row.label for row in model.predict(examples, "minutes").collect())
+
+
+@pytest.mark.parametrize(
+    "query, columns",
+    [
+        (models.train_cycle_time_model, f"type string, {TIMED}"),
+        (models.train_site_cycle_time_models, f"site_id bigint, type string, {TIMED}"),
+        (models.train_breakdown_risk_model, f"type string, {RISKED}"),
+    ],
+    ids=["cycle time", "site cycle time", "breakdown risk"],
+)
+def test_training_queries_return_every_run_with_its_prediction(inputs, query, columns):
+    steps = [("running", "CNC"), ("idle", None)] * 30
+    inputs.add_history(
+        MACHINE,
+        [
+            event(n, at(minutes=20 * n), machine_id="M-1", status=status, type=kind)
+            for n, (status, kind) in enumerate(steps)
+        ],
+    )
+    scored = query(inputs.spark, str(inputs.path))
+    assert ", ".join(map(" ".join, scored.dtypes)) == f"seq bigint, {columns}"
+    rows = scored.collect()
+    assert sorted(row.seq for row in rows) == list(range(1, 60, 2))
+    for *_, label, _, prediction, metric in rows:
+        assert prediction == pytest.approx(label, abs=0.03)
+        assert not metric
+
+
 def test_site_models_fit_each_site_on_its_own(runs, folder):
     registry = ModelRegistry(folder)
     by_site = group(rows_of(train_site_models(runs, registry)), "site_id")
@@ -163,7 +210,7 @@ def test_too_little_data_warns_but_still_trains(spark, folder, caplog):
     assert "only 0 breakdowns" in caplog.text
     assert 0 <= only(rows, "risk") < 0.03
     assert only(rows, "test_auc") is None
-    assert registry.load(BREAKDOWN_RISK).feature_names == []
+    assert registry.load(BREAKDOWN_RISK).features.table.isEmpty()
 
 
 def test_machines_of_a_plant_without_runs_are_listed_without_a_score(inputs):
