@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,45 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_damage",
 }
 
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# How the parser prints a value that may hold a number which it has respelled.
+_MAYBE_RESPELLED = r'^(?:[\[{]|"?-?(?:\d+\.\d|0$|Infinity))'
+
 
-def read_objects(messages: DataFrame, schema: str) -> DataFrame:
-    """Add the top-level keys that ``schema`` declares for ``payload``, and ``is_readable``.
+def read_objects(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add the top-level keys of ``payload`` that ``fields`` gives a SQL type, and ``is_readable``.
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first
     element of an array whose second element holds the payload's own hash: the parser only finds
     that in second place if the payload was one complete object and nothing else.
+
+    Any other value in a string field counts as its JSON text, with numbers as they were written.
     """
     seal = "string(xxhash64(payload))"
     text = "try_validate_utf8(string(payload))"
     sealed = F.expr(f"""concat('{{"_items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')""")
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
     layout = f"_items ARRAY<STRUCT<{schema}, _seal STRING>>, _damage STRING"
     first, second = "get(_parsed._items, 0)", "get(_parsed._items, 1)"
     is_whole = f"_parsed._damage IS NULL AND {first} IS NOT NULL AND {second}._seal <=> {seal}"
-    return messages.withColumn("_parsed", F.from_json(sealed, layout, _OPTIONS)).selectExpr(
+    objects = messages.withColumn("_parsed", F.from_json(sealed, layout, _OPTIONS)).selectExpr(
         *messages.columns, f"inline(array({first}))", f"{is_whole} AS is_readable"
     )
+    strings = [name for name, sql_type in fields.items() if sql_type == "STRING"]
+    return objects.withColumns({name: _as_written(name) for name in strings})
+
+
+def _as_written(name: str) -> Column:
+    """The parser turns ``1.10`` into ``1.1``. The rare field that may have suffered this is read
+    again from a payload whose numbers are wrapped up as marked strings."""
+    mark = "concat('#', hex(xxhash64(payload)), '#')"
+    wrapping = f"""concat('$1"', {mark}, '$2', {mark}, '"')"""
+    wrapped = F.expr(f"regexp_replace(string(payload), r'{_NEXT_NUMBER}', {wrapping})")
+    value = F.from_json(wrapped, f"{name} STRING")[name]
+    unwrapped = F.regexp_replace(value, F.expr(f"""concat('"?', {mark}, '"?')"""), F.lit(""))
+    is_doubtful = F.col("is_readable") & F.col(name).rlike(_MAYBE_RESPELLED)
+    return F.when(is_doubtful, unwrapped).otherwise(F.col(name))
 
 
 def number_in(variant: str) -> Column:

@@ -67,13 +67,11 @@ def _read_avro(messages: DataFrame, feed: Feed) -> tuple[DataFrame, list[Column]
 
 def _read_json(messages: DataFrame, feed: Feed) -> tuple[DataFrame, list[Column], Column]:
     numbers = [name for name, sql_type in feed.columns.items() if sql_type == "DOUBLE"]
-    schema = ", ".join(
-        f"{name} {'VARIANT' if name in numbers else 'STRING'}" for name in feed.columns
-    )
+    fields = {name: "VARIANT" if name in numbers else "STRING" for name in feed.columns}
     well_typed = F.col("is_readable")
     for name in numbers:
         well_typed &= strict_json.is_absent(name) | strict_json.number_in(name).isNotNull()
-    rows = strict_json.read_objects(messages, schema).withColumns(
+    rows = strict_json.read_objects(messages, fields).withColumns(
         {"is_well_typed": well_typed, **{name: strict_json.number_in(name) for name in numbers}}
     )
     error = F.expr("IF(is_well_typed, NULL, 'bad_body')")

@@ -121,6 +121,14 @@ def test_other_json_values_in_text_fields_count_as_their_text(inputs):
     assert row["reason"] == "ä\n"
 
 
+def test_numbers_in_text_fields_keep_their_spelling(inputs):
+    values = ["1.10", "1e2", "-0", "12345678901234567890.5", "1E+999"]
+    values += ['[1.10,"2.50 \\"3"]', '{"a":1e2}']
+    payloads = [GOOD_JSON.replace('"M-1"', f'{value}, "type": "1.50"') for value in values]
+    rows = decoded(inputs, MACHINE, [payload.encode() for payload in payloads])
+    assert [(row["machine_id"], row["type"]) for row in rows] == [(v, "1.50") for v in values]
+
+
 def test_avro_damage_is_named(inputs):
     fields = {"order_id": "O-1", "status": "queued", "priority": "", "event_time": at()}
     old, new = wire.encode(WORKORDER, fields, 21), wire.encode(WORKORDER, fields, 307)
