@@ -28,6 +28,9 @@ def repair_plans(inputs: PlanInputs, schedules: DataFrame, materials: DataFrame)
     Touched orders queue up behind the pinned work of the available machines, however many they
     are. The ``action`` is ``pinned``, ``replanned``, or ``unplaced`` if no machine is available.
     An escalated order that would finish no earlier behind the queue is pinned in its old slot.
+
+    A slot that is over holds nothing. Its order is re-planned if it is touched. Otherwise it is
+    ``overdue``, with no machine, end or tardiness until the next full plan.
     """
     scope = materialize(_orders_in_scope(inputs, schedules, materials))
 
@@ -42,6 +45,7 @@ def repair_plans(inputs: PlanInputs, schedules: DataFrame, materials: DataFrame)
 
     action = """CASE WHEN end_minutes IS NOT NULL THEN 'replanned'
                      WHEN held_until IS NOT NULL THEN 'pinned'
+                     WHEN cause IS NULL THEN 'overdue'
                      ELSE 'unplaced' END"""
     late = elapsed_minutes("greatest(due_at, now)", "planned_end_at")
     return (
@@ -84,7 +88,8 @@ def _orders_in_scope(inputs: PlanInputs, schedules: DataFrame, materials: DataFr
     )
     cause = """CASE WHEN is_stranded THEN 'machine_breakdown'
                     WHEN is_escalated THEN 'rush_order' END AS cause"""
-    minutes_left = -elapsed_minutes("IF(NOT is_stranded, prev_end_at, NULL)", "now")
+    held_end = "IF(NOT is_stranded AND prev_end_at > now, prev_end_at, NULL)"
+    minutes_left = -elapsed_minutes(held_end, "now")
     return touched_or_booked.join(inputs.orders, ORDER_KEY).select(
         "*", F.expr(cause), minutes_left.alias("held_until")
     )

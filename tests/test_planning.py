@@ -176,6 +176,8 @@ def test_repair_moves_only_what_a_disruption_touches(inputs):
         (1, "escalated-late", "B", 600),
         (1, "stranded", "C", 60),
         (1, "done", "A", 120),
+        (1, "lapsed", "A", 10),
+        (1, "lapsed-rush", "B", 5),
         (2, "stranded", "C", 60),
     ]
     names = ["site_id", "order_id", "machine_id", "end_minutes"]
@@ -192,7 +194,7 @@ def test_repair_moves_only_what_a_disruption_touches(inputs):
         ]
         + [event(99, now, order_id="done", status="complete", priority="normal")],
     )
-    escalations = {"escalated-early": 3, "escalated-late": 2, "new-rush": 0}
+    escalations = {"escalated-early": 3, "escalated-late": 2, "new-rush": 0, "lapsed-rush": 4}
     inputs.add_history(
         MATERIAL,
         [
@@ -210,7 +212,9 @@ def test_repair_moves_only_what_a_disruption_touches(inputs):
         (1, "escalated-early"): ("pinned", "B", at(hours=9)),
         (1, "new-rush"): ("replanned", "A", at(hours=10)),
         (1, "escalated-late"): ("replanned", "A", at(hours=11)),
-        (1, "stranded"): ("replanned", "A", at(hours=12)),
+        (1, "lapsed-rush"): ("replanned", "A", at(hours=12)),
+        (1, "stranded"): ("replanned", "A", at(hours=13)),
+        (1, "lapsed"): ("overdue", None, None),
         (2, "stranded"): ("unplaced", None, None),
     }
 
@@ -222,8 +226,11 @@ def test_repaired_plans_never_double_book_or_use_a_down_machine(dataset):
     for (site_id, machine_id), jobs in group(rows, "site_id", "machine_id").items():
         site, by_action = sites[site_id], group(jobs, "action")
         assert {job["order_id"] for job in jobs} <= {order["order_id"] for order in site.orders}
-        assert ("unplaced" in by_action) == (machine_id is None)
-        assert machine_id is not None or not site.job_minutes
+        assert bool({"unplaced", "overdue"} & set(by_action)) == (machine_id is None)
+        assert "unplaced" not in by_action or not site.job_minutes
+        assert machine_id is None or all(job["planned_end_at"] > site.now for job in jobs)
+        for job in by_action.get("overdue", []):
+            assert job["cause"] is None and job["prev_end_at"] <= site.now
         free_at = site.now
         for job in by_action.get("pinned", []):
             assert machine_id == job["prev_machine_id"]
