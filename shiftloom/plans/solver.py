@@ -8,6 +8,8 @@ orders. That takes n * n steps for n orders, and all problems of an Arrow batch
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from shiftloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Limits the memory of the search when the order cap is large.
-_STEPS_AT_ONCE = 1 << 24
+_STEPS_AT_ONCE = 1 << 22
 
 
 def with_best_lineup(problems: DataFrame) -> DataFrame:
@@ -43,19 +45,29 @@ def with_best_lineup(problems: DataFrame) -> DataFrame:
     )
 
 
-def _solve(problems: pa.Array) -> pa.Array:
-    """For each problem and slot, the index of the order that takes it."""
+def by_size(
+    problems: pa.Array, values: Sequence[pa.Array], search: Callable[..., np.ndarray]
+) -> pa.Array:
+    """For each list in ``problems`` and each of its slots, the index of the order that takes it.
+
+    ``search`` gets many problems of one size at once, as a matrix for each of the ``values``.
+    """
     sizes = problems.value_lengths().fill_null(0).to_numpy()
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    columns = [field.to_numpy() for field in problems.flatten().flatten()]
+    columns = [column.to_numpy() for column in values]
     picks = np.empty(offsets[-1], np.int32)
     for size in np.unique(sizes[sizes > 0]).tolist():
         places = offsets[:-1][sizes == size, None] + np.arange(size)
-        for part in np.array_split(places, 1 + places.size * size // _STEPS_AT_ONCE):
-            picks[part] = _best_merges(*(column[part] for column in columns))
+        parts = min(len(places), 1 + places.size * size // _STEPS_AT_ONCE)
+        for part in np.array_split(places, parts):
+            picks[part] = search(*(column[part] for column in columns))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), picks, mask=problems.is_null())
 
 
+def _solve(problems: pa.Array) -> pa.Array:
+    return by_size(problems, problems.flatten().flatten(), _best_merges)
+
+
 def _best_merges(weights: np.ndarray, dues: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Solve problems of one size, given as one row each."""
     count, size = ends.shape

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.plans.problems import cost_of
+from shiftloom.plans.solver import by_size
 from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,19 +31,19 @@ def improve_by_swaps(plans: DataFrame) -> DataFrame:
 
 
 def _search(weights: pa.Array, dues: pa.Array, ends: pa.Array) -> pa.Array:
-    plans = zip(weights.to_pylist(), dues.to_pylist(), ends.to_pylist())
-    return pa.array([_descend(*map(np.array, plan)) for plan in plans], pa.list_(pa.int32()))
-
-
-def _descend(weights: np.ndarray, dues: np.ndarray, ends: np.ndarray) -> list[int]:
-    """Keep making the best exchange; return for each slot the index of its order."""
-    cost_in_slot = weights[:, None] * np.maximum(ends - dues[:, None], 0)
-    picks = np.arange(len(ends))
-    while True:
-        costs = cost_in_slot[picks]
-        saving = np.diag(costs)[:, None] - costs
-        gain = saving + saving.T
-        a, b = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[a, b] <= 0:
-            return picks.tolist()
-        picks[[a, b]] = picks[[b, a]]
+    return by_size(ends, [lists.flatten() for lists in (weights, dues, ends)], _descend)
+
+
+def _descend(weights: np.ndarray, dues: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keep making the best exchange in plans of one size; return each slot's order index."""
+    count, size = ends.shape
+    cost_in_slot = weights[:, :, None] * np.maximum(ends[:, None] - dues[:, :, None], np.int64(0))
+    picks, improving = np.tile(np.arange(size), (count, 1)), np.arange(count)
+    while len(improving):
+        costs = cost_in_slot[improving[:, None], picks[improving]]
+        saving = costs.diagonal(axis1=1, axis2=2)[:, :, None] - costs
+        gain = (saving + saving.swapaxes(1, 2)).reshape(len(improving), -1)
+        helps = gain.max(axis=1) > 0
+        improving, (a, b) = improving[helps], np.divmod(gain.argmax(axis=1)[helps], size)
+        picks[improving, a], picks[improving, b] = picks[improving, b], picks[improving, a]
+    return picks
