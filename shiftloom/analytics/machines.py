@@ -15,7 +15,7 @@ from shiftloom.analytics.state import (
 from shiftloom.functions.times import elapsed_minutes, minute_boundaries, seconds_between
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import collapse_stretches, with_previous, with_running_sum
-from shiftloom.operators.selection import EVENT_ORDER
+from shiftloom.operators.selection import EVENT_ORDER, latest_of_each
 from shiftloom.storage.intermediate import materialize
 
 SHIFT_MINUTES = 480
@@ -70,6 +70,28 @@ def completed_runs(history: DataFrame) -> DataFrame:
     return as_runs(transitions(history).where(ENDS_RUN))
 
 
+def machine_digest(history: DataFrame, with_outages: bool = False) -> DataFrame:
+    """What planning needs to know of machine history, stored, from a single window over it.
+
+    A row is a machine's last event with some ``status`` and ``type``, and the ``runs`` of
+    ``run_type`` that such events ended, with their ``minutes``. ``with_outages``, each event at
+    which a machine went down or came back also has a row, with ``machines_down`` 1 or -1.
+    """
+    change = "int(status = 'down') - int(prev_status <=> 'down')" if with_outages else "0"
+    steps = transitions(history.withColumn("sent_type", F.col("type")), "sent_type").select(
+        *MACHINE_KEY,
+        *EVENT_ORDER,
+        "status",
+        F.col("sent_type").alias("type"),
+        F.expr(f"IF({ENDS_RUN}, prev_type, NULL) AS run_type"),
+        F.when(F.expr(ENDS_RUN), minute_boundaries("prev_time", "event_time")).alias("minutes"),
+        F.expr(f"{change} AS machines_down"),
+        F.expr(f"IF({change} = 0, NULL, seq) AS outage_seq"),
+    )
+    alike = [*MACHINE_KEY, "status", "type", "run_type", "machines_down", "outage_seq"]
+    return materialize(latest_of_each(steps, alike, runs="count(minutes)", minutes="sum(minutes)"))
+
+
 def run_stats_by_type(runs: DataFrame) -> DataFrame:
     """Mean duration and breakdown rate per machine type: what the models should converge to."""
     return runs.groupBy("type").agg(

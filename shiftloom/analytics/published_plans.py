@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from shiftloom.analytics.disruptions import IS_BREAKDOWN
 from shiftloom.analytics.machines import completed_runs, run_stats_by_type, status_changes
 from shiftloom.analytics.orders import backlog_changes
-from shiftloom.analytics.state import IS_OPEN, MACHINE_KEY, ORDER_KEY, SITE_KEY, current_machines
+from shiftloom.analytics.state import (
+    IS_OPEN,
+    MACHINE_KEY,
+    ORDER_KEY,
+    SITE_KEY,
+    PlantHistory,
+    current_machines,
+    site_now,
+)
 from shiftloom.functions.times import add_minutes, seconds_between
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.ordered import with_previous, with_running_sum
-from shiftloom.operators.selection import latest
+from shiftloom.operators.selection import EVENT_ORDER, latest
 from shiftloom.operators.temporal import asof_join
 from shiftloom.rules import HORIZON_MINUTES, ORDER_WEIGHT
 from shiftloom.storage.intermediate import materialize, materialize_all
@@ -29,19 +37,20 @@ def planned_orders(schedules: DataFrame) -> DataFrame:
 
 def validate(
     schedules: DataFrame,
-    machine_history: DataFrame,
+    digest: DataFrame,
     machines: DataFrame,
     horizon_minutes: int = HORIZON_MINUTES,
 ) -> DataFrame:
     """Count each plan's breaches of the planning rules.
 
     The rules are one machine per order, ends within the horizon, ends on one machine at least its
-    ``job_minutes`` (taken from ``machines``) apart, and no machine that was down at the time.
+    ``job_minutes`` (taken from ``machines``) apart, and no machine that was down at the time,
+    which a machine ``digest`` with outages tells.
     """
-    assignments, outages = materialize_all(
-        schedules.select(*PLAN_KEY, "order_id", "machine_id", "end_minutes").distinct(),
-        status_changes(machine_history).where("machines_down != 0").drop("machines_known"),
+    assignments = materialize(
+        schedules.select(*PLAN_KEY, "order_id", "machine_id", "end_minutes").distinct()
     )
+    outages = digest.where("machines_down != 0").select(*MACHINE_KEY, *EVENT_ORDER, "machines_down")
     by_order = (
         asof_join(assignments, outages, MACHINE_KEY, "solved_at", "event_time")
         .groupBy(*PLAN_KEY, "order_id")
@@ -219,19 +228,25 @@ def adherence(schedules: DataFrame, workorders: DataFrame) -> DataFrame:
     )
 
 
-def breakdown_exposure(schedules: DataFrame, machine_history: DataFrame) -> DataFrame:
+def breakdown_exposure(schedules: DataFrame, plant: PlantHistory) -> DataFrame:
     """For each machine in its site's last plan, how many orders a breakdown can be expected to hit.
 
-    Every job ends in a breakdown with the past rate of the machine's type, and a breakdown hits
-    that job and all behind it. The figures are null where the type has no run to learn from.
+    Only jobs that are planned to end after the site's now count. Each ends in a breakdown with the
+    past rate of the machine's type, and a breakdown hits that job and all behind it. On a machine
+    that is down, all are hit. Otherwise the figures are null if the type has no run to learn from.
     """
-    in_force = lookup(schedules, last_plans(schedules), PLAN_KEY, "left_semi")
-    queues = planned_orders(in_force).groupBy(MACHINE_KEY).agg(F.expr("count(*) AS jobs"))
-    rates = run_stats_by_type(completed_runs(machine_history)).where("type IS NOT NULL")
-    typed = queues.join(current_machines(machine_history), MACHINE_KEY, "left")
+    in_force = planned_orders(lookup(schedules, last_plans(schedules), PLAN_KEY, "left_semi"))
+    remaining = lookup(in_force, site_now(plant), SITE_KEY).where(
+        "now IS NULL OR planned_end_at > now"
+    )
+    queues = remaining.groupBy(MACHINE_KEY).agg(F.expr("count(*) AS jobs"))
+    rates = run_stats_by_type(completed_runs(plant.machines)).where("type IS NOT NULL")
+    typed = queues.join(current_machines(plant.machines), MACHINE_KEY, "left")
+    rate = F.expr("IF(status = 'down', 1, breakdown_rate)")
     # The k-th job is spared with chance (1 - rate) ^ k, and these chances form a geometric series.
     spared = "IF(breakdown_rate = 0, jobs, breakdown_chance * (1 / breakdown_rate - 1))"
-    return lookup(typed, rates, ["type"]).selectExpr(
+    rated = lookup(typed, rates, ["type"]).withColumn("breakdown_rate", rate)
+    return rated.selectExpr(
         *MACHINE_KEY,
         "type",
         "jobs",

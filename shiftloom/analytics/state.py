@@ -66,11 +66,16 @@ class EntityState:
 
     def from_history(self, *histories: DataFrame) -> DataFrame:
         """The state that the history tables of the entity's feeds give."""
-        reported = []
-        for feed, events in zip(self.facts, histories, strict=True):
-            if self.recurring:
-                events = latest_of_each(events, [*self.keys, *self.recurring])
-            reported.append(self._reported(feed, events.selectExpr("*", "false AS is_message")))
+        if self.recurring:
+            histories = [latest_of_each(rows, [*self.keys, *self.recurring]) for rows in histories]
+        return self.from_events(*histories)
+
+    def from_events(self, *histories: DataFrame) -> DataFrame:
+        """Like :meth:`from_history`, for rows that have been thinned out already."""
+        reported = (
+            self._reported(feed, events.selectExpr("*", "false AS is_message"))
+            for feed, events in zip(self.facts, histories, strict=True)
+        )
         return self.combine(stack(reported))
 
     def from_messages(self, messages: DataFrame) -> DataFrame:

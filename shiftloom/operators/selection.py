@@ -28,11 +28,12 @@ def latest(
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def latest_of_each(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+def latest_of_each(events: DataFrame, columns: Sequence[str], **totals: str) -> DataFrame:
     """Each distinct combination of ``columns`` with the ``event_time`` and ``seq`` of its last row.
 
     Both are packed into one number, which lets Spark aggregate by hashing where :func:`latest` has
     to sort. Running this first pays when a long history has few distinct combinations.
+    ``totals`` names further SQL aggregates.
     """
     base = "CAST(_seconds AS DECIMAL(13, 0)) * 1E20BD"
     return (
@@ -42,8 +43,9 @@ def latest_of_each(events: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("max(event_time) AS event_time"),
             F.expr("max(_seconds) AS _seconds"),
             F.expr(f"max({base} + seq) AS _position"),
+            *(F.expr(total).alias(name) for name, total in totals.items()),
         )
-        .selectExpr(*columns, "event_time", f"bigint(_position - {base}) AS seq")
+        .selectExpr(*columns, "event_time", f"bigint(_position - {base}) AS seq", *totals)
     )
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.machines import completed_runs
-from shiftloom.analytics.state import current_machines
+from shiftloom.analytics.state import MACHINES
 from shiftloom.operators.combine import lookup
 from shiftloom.rules import CHANGEOVER_MINUTES, OTHER_CHANGEOVER_MINUTES
-from shiftloom.session import run_concurrently
+from shiftloom.storage.folders import Folder
 from shiftloom.storage.intermediate import materialize
 
 _LARGEST_INT = 2**31 - 1
@@ -41,6 +41,22 @@ class MeanRunTimes:
         )
         return cls(materialize(totals))
 
+    @classmethod
+    def from_digest(cls, digest: DataFrame) -> MeanRunTimes:
+        """Take the runs from a :func:`~shiftloom.analytics.machines.machine_digest`."""
+        by_type = digest.where("runs > 0").groupBy(F.col("run_type").alias("type"))
+        return cls(by_type.agg(F.expr("sum(runs) AS runs"), F.expr("sum(minutes) AS minutes")))
+
+    @classmethod
+    def load(cls, folder: Folder) -> MeanRunTimes:
+        """The run times that :meth:`save` stored."""
+        reader = folder.spark.read.schema("type STRING, runs BIGINT, minutes BIGINT")
+        return cls(reader.parquet(folder.path))
+
+    def save(self, folder: Folder) -> None:
+        """Store the totals in a new folder."""
+        self.totals.write.parquet(folder.path)
+
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of each row's type. An unknown type gets the mean of all runs, or 0."""
         typed = self.totals.where("type IS NOT NULL")
@@ -63,13 +79,7 @@ def with_job_minutes(machines: DataFrame, run_times: RunTimes) -> DataFrame:
     )
 
 
-def timed_machines(machine_history: DataFrame, run_times: RunTimes | None = None) -> DataFrame:
-    """Every machine's stored status and type with its job minutes, by default from the means."""
-    machines, estimate = run_concurrently(
-        machine_history.sparkSession,
-        [
-            lambda: materialize(current_machines(machine_history).drop("event_time")),
-            lambda: run_times or MeanRunTimes.of(machine_history),
-        ],
-    )
-    return with_job_minutes(machines, estimate)
+def timed_machines(digest: DataFrame) -> DataFrame:
+    """Each machine of a digest with its status, its type and its job minutes from the means."""
+    machines = MACHINES.current(MACHINES.from_events(digest)).drop("event_time")
+    return with_job_minutes(machines, MeanRunTimes.from_digest(digest))

@@ -6,10 +6,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-
-from shiftloom.analytics.state import SITE_KEY, PlantHistory, open_orders, site_now, with_due_time
-from shiftloom.operators.combine import lookup
-from shiftloom.plans.durations import RunTimes, timed_machines
+from pyspark.sql import functions as F
+
+from shiftloom.analytics.machines import machine_digest
+from shiftloom.analytics.state import (
+    IS_OPEN,
+    MACHINES,
+    ORDERS,
+    SITE_KEY,
+    PlantHistory,
+    with_due_time,
+)
+from shiftloom.operators.combine import lookup, stack
+from shiftloom.plans.durations import MeanRunTimes, RunTimes, with_job_minutes
 from shiftloom.session import run_concurrently
 from shiftloom.storage.intermediate import materialize
 
@@ -26,13 +35,26 @@ class PlanInputs(NamedTuple):
 
     @classmethod
     def of(cls, plant: PlantHistory, run_times: RunTimes | None = None) -> PlanInputs:
-        """Derive the state from history, by default with mean run times."""
-        machines, sites, orders = run_concurrently(
-            plant.machines.sparkSession,
-            [
-                partial(timed_machines, plant.machines, run_times),
-                partial(materialize, site_now(plant)),
-                partial(materialize, open_orders(plant.workorders, plant.materials)),
-            ],
+        """Derive the state in one pass over each history, by default with mean run times."""
+
+        def read_machines() -> tuple[DataFrame, RunTimes]:
+            if run_times is not None:
+                return materialize(MACHINES.from_history(plant.machines)), run_times
+            digest = machine_digest(plant.machines)
+            return MACHINES.from_events(digest), MeanRunTimes.from_digest(digest)
+
+        read_orders = partial(materialize, ORDERS.from_history(plant.workorders, plant.materials))
+        (machines, estimate), orders = run_concurrently(
+            plant.machines.sparkSession, [read_machines, read_orders]
         )
-        return cls(sites, with_due_time(lookup(orders, sites, SITE_KEY)), machines)
+        return cls.from_state(machines, orders, estimate)
+
+    @classmethod
+    def from_state(cls, machines: DataFrame, orders: DataFrame, run_times: RunTimes) -> PlanInputs:
+        """Take it from the stored facts of machines and orders, which also know each site's now."""
+        reported = machines.selectExpr("site_id", "report.event_time AS seen_at")
+        seen = stack([reported, orders.select("site_id", "seen_at")])
+        sites = seen.groupBy("site_id").agg(F.expr("max(seen_at) AS now"))
+        still_open = ORDERS.current(orders).where(IS_OPEN).drop("event_time")
+        timed = with_job_minutes(MACHINES.current(machines).drop("event_time"), run_times)
+        return cls(sites, with_due_time(lookup(still_open, sites, SITE_KEY)), timed)

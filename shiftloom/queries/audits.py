@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftloom.analytics import disruptions, published_plans
+from shiftloom.analytics.machines import machine_digest
+from shiftloom.analytics.state import PlantHistory
 from shiftloom.plans.durations import timed_machines
 from shiftloom.sources.feeds import MACHINE, MATERIAL, SCHEDULE, WORKORDER, Feed
 from shiftloom.sources.tables import Tables
@@ -29,7 +31,8 @@ def disruption_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_published_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published plan's breaches of the planning rules."""
     schedules, history = _histories(spark, data_dir, SCHEDULE, MACHINE)
-    return published_plans.validate(schedules, history, timed_machines(history))
+    digest = machine_digest(history, with_outages=True)
+    return published_plans.validate(schedules, digest, timed_machines(digest))
 
 
 def published_weighted_tardiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def plan_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_breakdown_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders of each site's last plan are at risk from a breakdown, per machine."""
-    return published_plans.breakdown_exposure(*_histories(spark, data_dir, SCHEDULE, MACHINE))
+    tables = Tables(spark, data_dir)
+    return published_plans.breakdown_exposure(tables.history(SCHEDULE), PlantHistory.of(tables))
 
 
 def _histories(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftloom.analytics.machines import machine_digest
 from shiftloom.analytics.state import ORDER_KEY, PlantHistory, current_orders, site_now
 from shiftloom.commissioning import Deployment, commission
 from shiftloom.plans import backlog, capacity, dispatch, problems, repair, swaps
@@ -30,7 +31,7 @@ def select_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_job_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of one job on each machine: its type's mean run time plus changeover."""
-    return timed_machines(Tables(spark, data_dir).history(MACHINE))
+    return timed_machines(machine_digest(Tables(spark, data_dir).history(MACHINE)))
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
