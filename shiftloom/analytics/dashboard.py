@@ -25,7 +25,12 @@ UPDATES_ON_PAGE = 15
 
 def machine_list(machine_history: DataFrame) -> DataFrame:
     """Every machine with its current status and type, and labels for display."""
-    return current_machines(machine_history).select(
+    return label_machines(current_machines(machine_history))
+
+
+def label_machines(machines: DataFrame) -> DataFrame:
+    """The :func:`machine_list` of machines whose current status and type are known."""
+    return machines.select(
         *MACHINE_KEY,
         "status",
         "type",
@@ -41,11 +46,13 @@ def machine_status_summary(machines: DataFrame) -> DataFrame:
 
 def order_status_summary(workorder_history: DataFrame) -> DataFrame:
     """The number of each site's orders in each current status."""
-    return (
-        latest(workorder_history, ORDER_KEY, ["status"])
-        .groupBy("site_id", "status")
-        .agg(_replace_first("status", "_", " ").alias("status_label"), F.expr("count(*) AS cnt"))
-    )
+    return count_orders(latest(workorder_history, ORDER_KEY, ["status"]))
+
+
+def count_orders(orders: DataFrame) -> DataFrame:
+    """The :func:`order_status_summary` of orders whose current status is known."""
+    label = _replace_first("status", "_", " ").alias("status_label")
+    return orders.groupBy("site_id", "status").agg(label, F.expr("count(*) AS cnt"))
 
 
 def recent_reschedules(schedules: DataFrame, limit: int = RECENT_UPDATES) -> DataFrame:

@@ -12,6 +12,7 @@ COOLDOWN_SECONDS = 15
 
 IS_BREAKDOWN = "status = 'down'"
 IS_ESCALATION = "event = 'rush_escalation'"
+IS_DISRUPTION = f"(feed = 'machine' AND {IS_BREAKDOWN}) OR (feed = 'material' AND {IS_ESCALATION})"
 
 # A demand for a plan: how many disruptions it stands for, and the last of them.
 DEMAND_SCHEMA = """disruptions BIGINT,
@@ -40,9 +41,7 @@ def live_disruptions(messages: DataFrame) -> DataFrame:
     still a breakdown.
     """
     is_machine = "feed = 'machine'"
-    return messages.where(
-        f"({is_machine} AND {IS_BREAKDOWN}) OR (feed = 'material' AND {IS_ESCALATION})"
-    ).selectExpr(
+    return messages.where(IS_DISRUPTION).selectExpr(
         f"IF({is_machine}, 'machine_breakdown', 'rush_order') AS triggered_by",
         "msg_id",
         "site_id",

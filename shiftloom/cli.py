@@ -22,17 +22,19 @@ from shiftloom.models.site_models import train_site_models
 from shiftloom.models.training import train_breakdown_risk, train_cycle_time
 from shiftloom.plans.durations import MeanRunTimes, RunTimes
 from shiftloom.plans.inputs import PlanInputs
+from shiftloom.plans.status_board import StatusBoard
 from shiftloom.queries.catalog import QUERIES
 from shiftloom.rules import HORIZON_MINUTES, ORDER_CAP, Limits
 from shiftloom.session import build_session
-from shiftloom.sources.feeds import FEEDS, MACHINE, SCHEDULE, WORKORDER
+from shiftloom.sources.feeds import FEEDS, MACHINE, SCHEDULE, WORKORDER, SchemaIds
 from shiftloom.sources.kafka import Kafka
 from shiftloom.sources.tables import Histories, MessageSource, Tables
 from shiftloom.storage import maintenance
 from shiftloom.storage.folders import Folder
+from shiftloom.storage.history import HistoryStore
 from shiftloom.storage.intermediate import materialize
 from shiftloom.streaming import machine_events, order_events, triggers
-from shiftloom.streaming.current_state import CurrentState
+from shiftloom.streaming.current_state import CurrentState, LivePlant
 from shiftloom.streaming.ingest import ingest, start_ingest
 from shiftloom.streaming.planner import DisruptionPlanner, WallClockPlanner
 from shiftloom.streaming.runtime import await_all
@@ -109,16 +111,32 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the events of a re-read feed that the store lacks."""
-    feed, store = _FEEDS[args.feed], _home(spark, args).store()
+    feed, store = _FEEDS[args.feed].with_schema_ids(_schema_ids(args)), _home(spark, args).store()
     return maintenance.merge_replay(store, feed, Tables(spark, args.tables).messages(feed))
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the retention period to the store."""
-    store = _home(spark, args).store()
+    store = _existing_store(spark, args)
     return maintenance.apply_retention(store, maintenance.newest_event_time(store), args.days)
 
 
+def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Expire old rows, merge each day's loads, and describe the files that are left."""
+    return maintenance.maintain(_existing_store(spark, args), args.days)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that the store no longer reads, for its operator to delete."""
+    paths = maintenance.unused_folders(_existing_store(spark, args))
+    return spark.createDataFrame(zip(paths), "path STRING")
+
+
+def _reprocess(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Decode the quarantined messages again, and store those that are now good."""
+    return maintenance.reprocess_quarantine(_existing_store(spark, args), _schema_ids(args))
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate, log and save a model."""
     registry = _home(spark, args).models
@@ -169,6 +187,21 @@ def _follow_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
+def _follow_plant(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the state of machines and orders up to date, for the status command."""
+    plant = LivePlant.with_run_times(_home(spark, args).folder / "plant", _histories(spark, args))
+    await_all([plant.start(_messages(spark, args), args.every)])
+    return plant.plan_inputs(plant.run_times()).sites
+
+
+def _status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Plan every site and refresh the status reports from the stored state, without history."""
+    home = _home(spark, args).folder
+    plant, board = LivePlant(home / "plant"), StatusBoard(home / "status")
+    board.refresh(*plant.snapshot(), plant.run_times(), _limits(args))
+    return board.headlines()
+
+
 def _follow_history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table up to date as history grows."""
     job = _FOLLOW_HISTORY[args.table](_home(spark, args).folder / "live" / args.table)
@@ -197,8 +230,19 @@ def _home(spark: SparkSession, args: Namespace) -> Deployment:
 
 def _messages(spark: SparkSession, args: Namespace) -> MessageSource:
     if args.kafka:
-        return Kafka(spark, args.kafka, dict(args.topic))
-    return Tables(spark, args.messages)
+        return Kafka(spark, args.kafka, dict(args.topic), schema_ids=_schema_ids(args))
+    return Tables(spark, args.messages, _schema_ids(args))
+
+
+def _schema_ids(args: Namespace) -> SchemaIds:
+    schema_ids: dict[str, dict[int, int]] = {}
+    for feed, new, known in args.schema_id:
+        schema_ids.setdefault(_FEEDS[feed].name, {})[int(new)] = int(known)
+    return schema_ids
+
+
+def _existing_store(spark: SparkSession, args: Namespace) -> HistoryStore:
+    return HistoryStore.existing(_home(spark, args).store_folder)
 
 
 def _histories(spark: SparkSession, args: Namespace) -> Histories:
@@ -227,6 +271,18 @@ def _message_options(parser: ArgumentParser) -> None:
     source.add_argument("--messages", metavar="DIR", help="folder of message tables")
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     parser.add_argument("--topic", nargs=2, action="append", default=[], metavar=("FEED", "TOPIC"))
+    _schema_id_option(parser)
+
+
+def _schema_id_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--schema-id",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("FEED", "ID", "KNOWN_ID"),
+        help="read the feed's messages with this registry id like those with the known one",
+    )
 
 
 def _history_option(parser: ArgumentParser) -> None:
@@ -273,11 +329,14 @@ def _parser() -> ArgumentParser:
 
     add("import", _import, _home_option, _tables_option)
 
-    command = add("merge", _merge, _home_option, _tables_option)
+    command = add("merge", _merge, _home_option, _tables_option, _schema_id_option)
     command.add_argument("feed", choices=[MACHINE.name, WORKORDER.name])
 
-    command = add("expire", _expire, _home_option)
-    command.add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
+    for command in (add("expire", _expire, _home_option), add("maintain", _maintain, _home_option)):
+        command.add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
+
+    add("unused", _unused, _home_option)
+    add("reprocess", _reprocess, _home_option, _schema_id_option)
 
     command = add("train", _train, _home_option, _history_option)
     command.add_argument("model", choices=_TRAININGS)
@@ -296,6 +355,9 @@ def _parser() -> ArgumentParser:
     command = add("follow-history", _follow_history, *live_options)
     command.add_argument("table", choices=_FOLLOW_HISTORY)
 
+    add("follow-plant", _follow_plant, *live_options, _message_options)
+    add("status", _status, _home_option, _limit_options)
+
     command = add("dashboard", _dashboard, _home_option, _history_option)
     command.add_argument("--pause", type=float, metavar="SECONDS", help="repeat after this pause")
 

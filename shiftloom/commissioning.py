@@ -40,9 +40,14 @@ class Deployment:
         """The plans that were last solved for all sites at once."""
         return SitePlans(self.folder / "plans")
 
+    @property
+    def store_folder(self) -> Folder:
+        """The root of the history store."""
+        return self.folder / "store"
+
     def store(self, reset: bool = False) -> HistoryStore:
         """The history store; see :meth:`HistoryStore.open`."""
-        return HistoryStore.open(self.folder / "store", reset)
+        return HistoryStore.open(self.store_folder, reset)
 
 
 def commission(
@@ -52,7 +57,7 @@ def commission(
     store = deployment.store()
     ingest(source, store, PLANT_FEEDS)
 
-    plant = PlantHistory.of(store)
+    plant = PlantHistory(*map(store.history_by_message, PLANT_FEEDS))
     runs = materialize(completed_runs(plant.machines))
     trainings = (train_cycle_time, train_breakdown_risk)
     run_concurrently(runs.sparkSession, [partial(t, runs, deployment.models) for t in trainings])

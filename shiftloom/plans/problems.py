@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftloom.analytics.state import SITE_KEY
 from shiftloom.functions.times import elapsed_minutes
+from shiftloom.operators.combine import stack
 from shiftloom.operators.selection import top_k
 from shiftloom.plans.inputs import PlanInputs
 from shiftloom.rules import DEFAULT_LIMITS, ORDER_WEIGHT, Limits
@@ -123,6 +124,12 @@ def assignments(plans: DataFrame) -> DataFrame:
     )
 
 
+def selected_orders(plans: DataFrame) -> DataFrame:
+    """The :func:`assignments`, and with a null slot the orders of problems that have no plan."""
+    unplanned = plans.where("lineup IS NULL").selectExpr("*", "inline(orders)")
+    return stack([assignments(plans), unplanned.drop("orders", "slots", "lineup")])
+
+
 def _earliest_slots(limits: Limits) -> str:
     """SQL for as many of the earliest slots of the sorted ``machines`` as there are orders."""
     # Each faster machine finishes its k-th job first, so the j-th fastest runs at most n / j jobs.

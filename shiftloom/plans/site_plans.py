@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shiftloom.analytics.state import ORDER_KEY
-from shiftloom.operators.combine import stack
 from shiftloom.plans.inputs import PlanInputs
-from shiftloom.plans.problems import assignments, site_problems
+from shiftloom.plans.problems import selected_orders, site_problems
 from shiftloom.plans.solver import with_best_lineup
 from shiftloom.rules import DEFAULT_LIMITS, Limits
 from shiftloom.storage.folders import Folder
@@ -37,9 +36,7 @@ class SitePlans:
 
     def orders(self) -> DataFrame:
         """Every selected order with its place in the plan; null at a site without a plan."""
-        solved = self._newest()
-        unplanned = solved.where("lineup IS NULL").selectExpr("site_id", "inline(orders)")
-        return stack([assignments(solved), unplanned]).select(
+        return selected_orders(self._newest()).select(
             *ORDER_KEY,
             "weight",
             "due_minutes",

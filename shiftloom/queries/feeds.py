@@ -22,6 +22,15 @@ from shiftloom.storage import maintenance
 from shiftloom.storage.folders import job_folder
 from shiftloom.storage.history import HistoryStore, quarantine_in
 from shiftloom.streaming.ingest import ingest
+from shiftloom.streaming.replay import Replay
+
+# The ids that a second registry has given the same schemas.
+SECOND_REGISTRY = {
+    "workorder": {70021: 21, 70307: 307},
+    "material": {70022: 22},
+    "operator": {70023: 23},
+    "schedule": {70024: 24},
+}
 
 
 def ingest_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +72,22 @@ def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.apply_retention(store, maintenance.newest_event_time(tables))
 
 
+def maintain_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store from history and several loads of messages, then expire rows and merge loads."""
+    tables, store = Tables(spark, data_dir), HistoryStore.open(job_folder(spark, "store"))
+    maintenance.import_histories(store, tables)
+    for source in Replay.of_messages(tables, FEEDS, job_folder(spark, "replay"), batches=3):
+        ingest(source, store)
+    return maintenance.maintain(store)
+
+
+def reprocess_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the Avro feeds, then recover what was quarantined for a second registry's schema ids."""
+    store = HistoryStore.open(job_folder(spark, "store"))
+    ingest(Tables(spark, data_dir), store, AVRO_FEEDS)
+    return maintenance.reprocess_quarantine(store, SECOND_REGISTRY)
+
+
 def dedupe_machine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite machine history without the copies and resends of at-least-once delivery."""
     history = Tables(spark, data_dir).history(MACHINE)
@@ -107,4 +132,4 @@ def feed_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     store = HistoryStore.open(job_folder(spark, "store"))
     ingest(Tables(spark, data_dir), store, [feed])
-    return store.history(feed).selectExpr("seq AS msg_id", "site_id", *feed.columns)
+    return store.table(feed).read().select("msg_id", "site_id", *feed.columns)

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftloom.analytics.machines import completed_runs
 from shiftloom.analytics.state import MACHINES, OPERATORS, ORDERS, EntityState
+from shiftloom.commissioning import Deployment
+from shiftloom.models.registry import CYCLE_TIME, ModelRegistry
+from shiftloom.models.training import train_cycle_time
 from shiftloom.plans.durations import MeanRunTimes
-from shiftloom.sources.feeds import MACHINE, MATERIAL, WORKORDER, Feed
+from shiftloom.plans.status_board import StatusBoard
+from shiftloom.sources.feeds import MACHINE, MATERIAL, PLANT_FEEDS, SCHEDULE, WORKORDER, Feed
 from shiftloom.sources.tables import Tables
-from shiftloom.storage.folders import job_folder
-from shiftloom.streaming.current_state import CurrentState
+from shiftloom.storage.folders import Folder, job_folder
+from shiftloom.streaming.current_state import CurrentState, LivePlant
+from shiftloom.streaming.ingest import start_ingest
 from shiftloom.streaming.machine_events import BreakdownWindows, LiveRuns, UniqueMachineEvents
 from shiftloom.streaming.order_events import (
     EscalationConfirmations,
@@ -22,7 +28,7 @@ from shiftloom.streaming.order_events import (
 )
 from shiftloom.streaming.planner import DisruptionPlanner, WallClockPlanner
 from shiftloom.streaming.replay import Replay
-from shiftloom.streaming.triggers import DISRUPTION_FEEDS, Cooldown, DisruptionLog
+from shiftloom.streaming.triggers import Cooldown, DisruptionLog
 
 
 def upsert_current_machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,15 @@ def upsert_current_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_state(spark, data_dir, OPERATORS)
 
 
+def plan_and_report_from_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the current-state tables from the feeds, then plan and report from them alone."""
+    tables, folder = Tables(spark, data_dir), job_folder(spark, "plant")
+    plant, board = LivePlant.with_run_times(folder, tables), StatusBoard(folder / "board")
+    plant.start(tables).awaitTermination()
+    board.refresh(*plant.snapshot(), plant.run_times())
+    return board.headlines()
+
+
 def stream_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakdowns and rush escalations as they arrive on the two feeds."""
     job = DisruptionLog(job_folder(spark, "disruptions"))
@@ -105,6 +120,35 @@ def reschedule_on_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     return planner.replans.outcomes.read().drop("disruptions")
 
 
+def reschedule_with_trained_model(
+    spark: SparkSession, data_dir: str, models: str | None = None
+) -> DataFrame:
+    """The orders of every re-plan under the cycle-time model saved in ``models``, or a new one.
+
+    The plans are published and loaded into a schedule history.
+    """
+    tables, home = Tables(spark, data_dir), Deployment(job_folder(spark, "deployment"))
+    registry = home.models if models is None else ModelRegistry(Folder(spark, models))
+    if models is None:
+        train_cycle_time(completed_runs(tables.history(MACHINE)), registry)
+    planner = DisruptionPlanner(home.folder / "planner", tables, registry.load(CYCLE_TIME))
+    planner.drain(tables)
+    updates = planner.replans.outbox.table.stream()
+    start_ingest(updates, SCHEDULE, home.store(), reader="planner").awaitTermination()
+    return planner.replans.orders().selectExpr(
+        "site_id",
+        "fired_at",
+        "order_id",
+        "triggered_by",
+        "weight",
+        "due_minutes",
+        "machine_id",
+        "end_minutes - start_minutes AS job_minutes",
+        "end_minutes",
+        "tardy_minutes",
+    )
+
+
 def reschedule_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of a live planner that the messages reach after it has started.
 
@@ -113,7 +157,7 @@ def reschedule_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     run_times = MeanRunTimes.of(tables.history(MACHINE))
     planner = WallClockPlanner(job_folder(spark, "live-planner"), tables, run_times)
-    replay = Replay.of_messages(tables, DISRUPTION_FEEDS, job_folder(spark, "replay"), batches=2)
+    replay = Replay.of_messages(tables, PLANT_FEEDS, job_folder(spark, "replay"), batches=2)
     planner.start(replay.source).awaitTermination()
     replay.play(planner.start)
     planner.drain(replay.source)

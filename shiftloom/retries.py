@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable
 from time import sleep
 from typing import TypeVar
@@ -20,13 +21,26 @@ RETRY_WAITS = (2, 4)
 # What a failed Spark job or an unreachable file system raises.
 JOB_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
+# The SQL states of a bad value and of raise_error, and an error in a Python function.
+_DATA_ERROR = re.compile(r"SQLSTATE: (22...|P0001)|PythonException")
+
+
+def is_data_error(error: Exception) -> bool:
+    """Whether the rows themselves made a job fail, so that it would fail again."""
+    return _DATA_ERROR.search(f"{type(error).__name__} {error}") is not None
+
 
 def with_retries(step: Callable[[], T], what: str) -> T:
-    """Try a ``step`` that is safe to repeat up to three times; the last failure is raised."""
+    """Try a ``step`` that is safe to repeat up to three times; the last failure is raised.
+
+    A data error is raised at once.
+    """
     for seconds in RETRY_WAITS:
         try:
             return step()
-        except JOB_ERRORS:
+        except JOB_ERRORS as error:
+            if is_data_error(error):
+                raise
             log.warning("%s failed; trying again in %d seconds", what, seconds, exc_info=True)
             sleep(seconds)
     return step()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from shiftloom.functions.avro import Record, Wire
 
@@ -11,6 +11,9 @@ MESSAGE_SCHEMA = (
     "msg_id BIGINT, site_id BIGINT, received_at TIMESTAMP_NTZ, msg_key STRING, payload BINARY"
 )
 
+SchemaIds = Mapping[str, Mapping[int, int]]
+"""By feed name, further registry ids and the built-in id of the schema that each one means."""
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -26,6 +29,14 @@ class Feed:
     required: tuple[str, ...] = ()
     """Fields besides the key and the time that a message must carry."""
 
+    def with_schema_ids(self, schema_ids: SchemaIds) -> Feed:
+        """The feed as a deployment reads it whose registry has given out further ids."""
+        further = schema_ids.get(self.name, {})
+        if unknown := set(further.values()).difference(self.avro_versions):
+            raise ValueError(f"the {self.name} feed has no schema with id {min(unknown)}")
+        versions = {new: self.avro_versions[known] for new, known in further.items()}
+        return replace(self, avro_versions={**self.avro_versions, **versions})
+
     @property
     def history_columns(self) -> list[str]:
         """The columns of the feed's history table, in order."""

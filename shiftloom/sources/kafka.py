@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftloom.functions.times import from_epoch_micros
-from shiftloom.sources.feeds import Feed
+from shiftloom.sources.feeds import Feed, SchemaIds
 from shiftloom.storage.folders import Folder
 
 SITE_HEADER = "site_id"
@@ -28,18 +28,17 @@ class Kafka:
     topics: Mapping[str, str] = field(default_factory=dict)
     default_site_id: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
+    schema_ids: SchemaIds = field(default_factory=dict)
 
-    def message_stream(
-        self, feed: Feed, skip_backlog: Folder | None = None, in_order: bool = False
-    ) -> DataFrame:
+    def message_stream(self, feed: Feed, skip_backlog: Folder | None = None) -> DataFrame:
         """The messages of the feed's topic; the job's checkpoint remembers the offsets."""
         batch_size = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
-        limit = {} if in_order else {"maxOffsetsPerTrigger": batch_size}
         records = self.spark.readStream.format("kafka").load(
             subscribe=self.topics.get(feed.name, feed.name),
             startingOffsets="earliest" if skip_backlog is None else "latest",
             includeHeaders=True,
-            **(limit | self._connection),
+            maxOffsetsPerTrigger=batch_size,
+            **self._connection,
         )
         return to_messages(records, self.default_site_id)
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftloom.sources.feeds import MESSAGE_SCHEMA, Feed
+from shiftloom.sources.feeds import MESSAGE_SCHEMA, Feed, SchemaIds
 from shiftloom.storage.folders import Folder
 
+BATCH_BYTES_SETTING = "spark.shiftloom.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -19,23 +20,23 @@ class Histories(Protocol):
     def history(self, feed: Feed) -> DataFrame:
         """The events of ``feed`` that are stored right now."""
 
-    def history_stream(self, feed: Feed) -> DataFrame:
-        """The events of ``feed`` as a stream that also picks up those stored later."""
+    def history_stream(self, feed: Feed, reader: Folder) -> DataFrame:
+        """The events of ``feed`` as a stream that also picks up those stored later.
+
+        The source may keep notes in the ``reader``'s folder.
+        """
 
 
 class MessageSource(Protocol):
     """Anything that delivers the raw messages of a feed as a stream."""
 
-    def message_stream(
-        self, feed: Feed, skip_backlog: Folder | None = None, in_order: bool = False
-    ) -> DataFrame:
-        """The messages of ``feed`` from the first one on.
+    schema_ids: SchemaIds
+
+    def message_stream(self, feed: Feed, skip_backlog: Folder | None = None) -> DataFrame:
+        """The messages of ``feed`` from the first one on, in batches that suit the cluster's size.
 
         With ``skip_backlog``, those that were there when the job first started are left out. The
         source may use that folder to remember where this was.
-
-        A backlog normally comes in batches that suit the cluster's size. With ``in_order``, each
-        batch takes all that has arrived, so that no feed or partition runs ahead of another.
         """
 
 
@@ -48,6 +49,7 @@ class Tables:
 
     spark: SparkSession
     path: str
+    schema_ids: SchemaIds = field(default_factory=dict)
 
     def history(self, feed: Feed) -> DataFrame:
         """The typed events of ``feed`` stored so far."""
@@ -57,15 +59,13 @@ class Tables:
         """The raw messages of ``feed``."""
         return self._read(message_table(feed), MESSAGE_SCHEMA)
 
-    def history_stream(self, feed: Feed) -> DataFrame:
+    def history_stream(self, feed: Feed, reader: Folder) -> DataFrame:
         """The events of ``feed`` as a stream that also picks up files added later."""
         return self._stream(history_table(feed), feed.history_schema)
 
-    def message_stream(
-        self, feed: Feed, skip_backlog: Folder | None = None, in_order: bool = False
-    ) -> DataFrame:
+    def message_stream(self, feed: Feed, skip_backlog: Folder | None = None) -> DataFrame:
         """The messages of ``feed`` as a stream; see :class:`MessageSource`."""
-        stream = self._stream(message_table(feed), MESSAGE_SCHEMA, in_order)
+        stream = self._stream(message_table(feed), MESSAGE_SCHEMA)
         if skip_backlog is None:
             return stream
         newest = self.messages(feed).selectExpr("max(msg_id) AS msg_id")
@@ -77,11 +77,11 @@ class Tables:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
-    def _stream(self, table: str, schema: str, in_order: bool = False) -> DataFrame:
+    def _stream(self, table: str, schema: str) -> DataFrame:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if not in_order:
-            batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        usual = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, None) or usual
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A file stream refuses a path that names a single file, but takes a pattern matching it.
         return reader.parquet(f"{self.path}/{{{table}}}")
 

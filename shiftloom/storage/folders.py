@@ -33,6 +33,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, posixpath.join(self.path, name))
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.path)
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -96,6 +101,11 @@ class Folder:
         self._file_system.delete(self._hadoop_path, True)
         _written_by_this_process.discard(self.path)
 
+    def remove_if_own(self) -> None:
+        """Delete the folder if this process wrote it, and leave it alone otherwise."""
+        if self.is_own:
+            self.remove()
+
     def remove_at_exit(self) -> None:
         """Have a folder that this process wrote deleted when the application ends."""
         self._require_own()

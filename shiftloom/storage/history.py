@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.functions.times import timestamp_literal
+from shiftloom.functions.times import timestamp_literal, utc_now
 from shiftloom.sources.feeds import MESSAGE_SCHEMA, Feed
 from shiftloom.storage.folders import Folder
-from shiftloom.storage.layouts import AppendTable, Versions
+from shiftloom.storage.layouts import Versions
+from shiftloom.storage.merging import MergingTable
 
+_IMPORT = "import"
+_RANGES_KEPT = 16
 
-def quarantine_in(folder: Folder) -> AppendTable:
+
+def quarantine_in(folder: Folder) -> MergingTable:
     """The table of rejected messages that a job keeps in its folder."""
-    return AppendTable(folder / "quarantine", f"feed STRING, {MESSAGE_SCHEMA}, error_kind STRING")
+    return MergingTable(folder / "quarantine", f"feed STRING, {MESSAGE_SCHEMA}, error_kind STRING")
 
 
 @dataclass(frozen=True)
 class HistoryStore:
-    """One generation of the store."""
+    """One generation of the store. Within a feed, rows that are equal in ``seq`` are copies."""
 
     folder: Folder
 
@@ -39,15 +44,20 @@ class HistoryStore:
             generations.prune(keep=1)
         return cls(current)
 
+    @classmethod
+    def existing(cls, root: Folder) -> HistoryStore:
+        """Open the store under ``root``; it is an error if that folder holds none."""
+        return cls(Versions(root).require_latest())
+
     @property
-    def quarantine(self) -> AppendTable:
+    def quarantine(self) -> MergingTable:
         """The rejected messages of all feeds."""
         return quarantine_in(self.folder)
 
-    def table(self, feed: Feed) -> AppendTable:
-        """The stored rows of ``feed``, with their ``event_date``."""
-        schema = f"{feed.history_schema}, event_date DATE"
-        return AppendTable(self.folder / f"{feed.name}_history", schema, ("event_date",))
+    def table(self, feed: Feed) -> MergingTable:
+        """The stored rows of ``feed`` with their ``event_date``, and ``msg_id`` unless imported."""
+        schema = f"{feed.history_schema}, msg_id BIGINT, event_date DATE"
+        return MergingTable(self.folder / f"{feed.name}_history", schema, ("event_date",))
 
     def read_position(self, reader: str) -> Folder:
         """The checkpoint of a query that loads a feed into the store."""
@@ -55,19 +65,47 @@ class HistoryStore:
 
     def history(self, feed: Feed) -> DataFrame:
         """The events of ``feed`` that have not expired; expired days are not even opened."""
-        rows, cutoff = self.table(feed).read(), self.cutoff()
-        if cutoff is None:
-            return rows
-        recent_days = rows.where(f"event_date >= DATE '{cutoff.date()}'")
-        return recent_days.where(F.col(feed.time) >= timestamp_literal(cutoff))
+        return self._unexpired(self.table(feed).read(), feed).drop("msg_id")
 
-    def history_stream(self, feed: Feed) -> DataFrame:
-        """The events of ``feed`` as a stream, in the order in which they were stored."""
-        return self.table(feed).stream()
+    def history_by_message(self, feed: Feed) -> DataFrame:
+        """Like :meth:`history`, but with ``msg_id`` as ``seq`` unless rows were imported.
 
-    def append(self, feed: Feed, events: DataFrame, load: str) -> None:
-        """Add events to their days, unless a load of that name was added before."""
-        self.table(feed).append(by_day(events.select(feed.history_columns), feed), load)
+        For a feed with one source, this order does not depend on how its stream was cut.
+        """
+        if self.table(feed).has_load(_IMPORT):
+            return self.history(feed)
+        rows = self._unexpired(self.table(feed).read(), feed)
+        return rows.withColumn("seq", F.col("msg_id")).drop("msg_id")
+
+    def history_stream(self, feed: Feed, reader: Folder) -> DataFrame:
+        """The events of ``feed`` as a stream, less those that had expired when it was started."""
+        rows = self.table(feed).stream_once(reader / "first_start" / feed.name)
+        return self._unexpired(rows, feed).drop("msg_id")
+
+    def import_history(self, feed: Feed, events: DataFrame) -> None:
+        """Add an existing history table, once. Its rows keep their ``seq``."""
+        if self.table(feed).has_load(_IMPORT):
+            return
+        first, last = events.selectExpr("min(seq)", "max(seq)").first()
+        if first is not None:
+            if not self.table(feed).read().where(F.col("seq").between(first, last)).isEmpty():
+                raise ValueError(f"the store has given {feed.name} rows numbers of this history")
+            self._reserve(feed, first, last)
+        self.table(feed).append(by_day(events.select(feed.history_columns), feed), _IMPORT)
+
+    def append(self, feed: Feed, messages: DataFrame, load: str) -> None:
+        """Add accepted messages to their days, unless a load of that name was added before.
+
+        They are numbered in the order of their ``msg_id``, above all that the feed has stored.
+        """
+        if self.table(feed).has_load(load):
+            return
+        first, last = messages.selectExpr("min(msg_id)", "max(msg_id)").first()
+        if first is not None:
+            seq = F.col("msg_id") + self._reserve(feed, first, last)
+            events = messages.withColumns({"seq": seq, "ingested_at": utc_now()})
+            rows = by_day(events.select(*feed.history_columns, "msg_id"), feed)
+            self.table(feed).append(rows, load)
 
     def cutoff(self) -> datetime | None:
         """The time before which events have expired, if retention was ever applied."""
@@ -81,6 +119,27 @@ class HistoryStore:
             note = {"cutoff": cutoff.isoformat()}
             Versions(self.folder / "retention").add(lambda draft: draft.write_note(note))
 
+    def _unexpired(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        cutoff = self.cutoff()
+        if cutoff is None:
+            return rows
+        if "event_date" in rows.columns:
+            rows = rows.where(f"event_date >= DATE '{cutoff.date()}'")
+        return rows.where(F.col(feed.time) >= timestamp_literal(cutoff))
+
+    def _reserve(self, feed: Feed, first: int, last: int) -> int:
+        """Claim unused numbers for the ids ``first`` to ``last``; return what to add to an id."""
+        ranges, claim = Versions(self.folder / "ranges" / feed.name), uuid.uuid4().hex
+        while True:
+            previous = ranges.latest()
+            shift = max(0, previous.read_note()["last_seq"] + 1 - first) if previous else 0
+            note = {"last_seq": last + shift, "claim": claim}
+            version = ranges.after(previous)
+            version.write_once(lambda draft: draft.write_note(note))
+            if version.read_note() == note:
+                ranges.prune(_RANGES_KEPT)
+                return shift
+
 
 def by_day(events: DataFrame, feed: Feed) -> DataFrame:
     """Add ``event_date`` and arrange rows to be written by day, sorted by entity and time.

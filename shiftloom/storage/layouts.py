@@ -5,21 +5,33 @@ Each expects one writer per load or table at a time, as a streaming query guaran
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftloom.operators.combine import lookup
+from shiftloom.session import is_local
 from shiftloom.storage.folders import Folder
 
+# The number of buckets is fixed by the first snapshot, and a cluster may still grow.
+_LEAST_CLUSTER_BUCKETS = 256
+
 
 def numbered(prefix: str, number: int) -> str:
     """A name that sorts like its number."""
     return f"{prefix}-{number:012d}"
 
 
+def following(name: str) -> str:
+    """The :func:`numbered` name after this one."""
+    return numbered(name.rpartition("-")[0], _number_of(name) + 1)
+
+
 def _number_of(name: str) -> int:
     return int(name.rpartition("-")[2])
 
@@ -29,7 +41,7 @@ class AppendTable:
     """A table that grows by named loads, each a ``load=<name>`` folder that is written once."""
 
     folder: Folder
-    schema: str
+    schema: str | StructType
     partition_by: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, load: str, **note: object) -> None:
@@ -65,6 +77,18 @@ class AppendTable:
         paths = [folder.path] if folder.exists() else []
         return folder.spark.read.schema(self.schema).parquet(*paths).drop("load")
 
+    def read_loads(self, loads: Iterable[str]) -> DataFrame:
+        """The rows of several loads."""
+        return self.read_parts(f"load={name}" for name in loads)
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The rows under some paths within the table."""
+        reader = self.folder.spark.read.schema(self.schema)
+        paths = [(self.folder / part).path for part in parts]
+        if paths:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*paths).drop("load")
+
     def stream(self) -> DataFrame:
         """The rows as a stream, load by load and without the partition columns."""
         reader = self.folder.spark.readStream.schema(self.schema)
@@ -77,64 +101,106 @@ class KeyedTable:
     """A table of one row per key that micro-batches keep up to date.
 
     A batch stores only its changes, and ``combine`` reduces the stored rows of each key to one
-    when the table is read. Every few batches the result is stored as a snapshot, which keeps the
-    number of parts to read small.
+    when the table is read. Every few batches the changes are folded into a snapshot. Snapshots are
+    partitioned by a hash of the key columns ``bucket_by``. A reader of some keys opens only their
+    buckets, and a new snapshot rewrites only the buckets that changed.
     """
 
     folder: Folder
     schema: str | StructType
     combine: Callable[[DataFrame], DataFrame]
+    bucket_by: Sequence[str]
     snapshot_every: int = 16
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from, unless it has been started before."""
         if not self.folder.names("snapshot-"):
-            self._write("snapshot", 0, rows)
+            self._write_snapshot(0, rows, self._layout(None))
 
     def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Apply the changes of a micro-batch unless they were before; return them as stored."""
-        number = batch_id + 1
-        self._write("changes", number, changes)
-        base = max(map(_number_of, self.folder.names("snapshot-")), default=0)
-        if number - base >= self.snapshot_every:
-            self._write("snapshot", number, self.read())
-            self._remove_parts_covered_by(base)
-        return self._read_parts([numbered("changes", number)])
+        number, part = batch_id + 1, numbered("changes", batch_id + 1)
+        (self.folder / part).write_once(lambda draft: changes.write.parquet(draft.path))
+        layout = self._layout(None)
+        if len(layout.changes) >= self.snapshot_every:
+            changed = self._buckets_of(self._read_parts(layout.changes), layout)
+            stale = [path for name, path in layout.buckets.items() if name in changed]
+            unchanged = {name: path for name, path in layout.buckets.items() if name not in changed}
+            rows = self.combine(self._read_parts(stale + layout.changes))
+            self._write_snapshot(number, rows, layout._replace(buckets=unchanged))
+            self._remove_parts_before(layout)
+        return self._read_parts([part])
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now or as a batch found it, for all keys or ``only`` those of a DataFrame."""
-        rows = self.uncombined(before_batch)
+        rows = self.uncombined(before_batch, only)
         if only is not None:
             rows = lookup(rows, only, only.columns, "left_semi")
         return self.combine(rows)
 
-    def uncombined(self, before_batch: int | None = None) -> DataFrame:
-        """The rows of the last snapshot and the later changes, for a reader that combines them."""
-
-        def numbers(kind: str) -> list[int]:
-            stored = map(_number_of, self.folder.names(f"{kind}-"))
-            return [number for number in stored if before_batch is None or number <= before_batch]
-
-        base = numbers("snapshot")[-1:]
-        parts = [numbered("snapshot", number) for number in base]
-        parts += [numbered("changes", n) for n in numbers("changes") if n > max(base, default=0)]
-        return self._read_parts(parts)
+    def uncombined(
+        self, before_batch: int | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The last snapshot, or its buckets for the keys ``near``, and all later changes."""
+        layout = self._layout(before_batch)
+        wanted = self._buckets_of(near, layout) if near and layout.buckets else layout.buckets
+        buckets = [path for name, path in layout.buckets.items() if name in wanted]
+        return self._read_parts(buckets + layout.changes)
+
+    def _layout(self, before_batch: int | None) -> _Layout:
+        def visible(kind: str) -> Iterator[str]:
+            names = self.folder.names_from_last(f"{kind}-")
+            return (n for n in names if before_batch is None or _number_of(n) <= before_batch)
+
+        snapshot = next(visible("snapshot"), None)
+        if snapshot is None:
+            cores = self.folder.spark.sparkContext.defaultParallelism
+            count = cores if is_local(self.folder.spark) else max(cores, _LEAST_CLUSTER_BUCKETS)
+            return _Layout(0, count, {}, list(visible("changes")))
+        number, note = _number_of(snapshot), (self.folder / snapshot).read_note()
+        own = {name: f"{snapshot}/{name}" for name in note["written"]}
+        changes = takewhile(lambda name: _number_of(name) > number, visible("changes"))
+        return _Layout(number, note["bucket_count"], note["unchanged"] | own, list(changes))
+
+    def _bucket(self, layout: _Layout) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(layout.bucket_count))
+
+    def _buckets_of(self, keys: DataFrame, layout: _Layout) -> set[str]:
+        numbers = keys.select(F.collect_set(self._bucket(layout))).first()[0]
+        return {f"bucket={number}" for number in numbers}
 
     def _read_parts(self, parts: list[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
+        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*((self.folder / part).path for part in parts))
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        part = self.folder / numbered(kind, number)
-        part.write_once(lambda draft: rows.write.parquet(draft.path))
+    def _write_snapshot(self, number: int, rows: DataFrame, layout: _Layout) -> None:
+        def write(draft: Folder) -> None:
+            placed = rows.withColumn("bucket", self._bucket(layout)).hint("rebalance", "bucket")
+            placed.write.partitionBy("bucket").parquet(draft.path)
+            note = {"bucket_count": layout.bucket_count, "unchanged": layout.buckets}
+            draft.write_note(note | {"written": draft.names("bucket=")})
+
+        (self.folder / numbered("snapshot", number)).write_once(write)
 
-    def _remove_parts_covered_by(self, snapshot: int) -> None:
+    def _remove_parts_before(self, layout: _Layout) -> None:
         # Lagging one snapshot behind leaves running readers and a repeated batch their files.
-        names = [name for name in self.folder.names("changes-") if _number_of(name) <= snapshot]
-        names += [name for name in self.folder.names("snapshot-") if _number_of(name) < snapshot]
-        for part in (self.folder / name for name in names):
-            if part.is_own:
-                part.remove()
+        parts = [n for n in self.folder.names("changes-") if _number_of(n) <= layout.snapshot]
+        for name in self.folder.names("snapshot-"):
+            if _number_of(name) < layout.snapshot:
+                buckets = {f"{name}/{bucket}" for bucket in (self.folder / name).names("bucket=")}
+                replaced = buckets.difference(layout.buckets.values())
+                parts += [name] if replaced == buckets else replaced
+        for part in parts:
+            (self.folder / part).remove_if_own()
+
+
+class _Layout(NamedTuple):
+    """Where the rows of a :class:`KeyedTable` are: a path per bucket, and the later changes."""
+
+    snapshot: int
+    bucket_count: int
+    buckets: dict[str, str]
+    changes: list[str]
 
 
 @dataclass(frozen=True)
@@ -145,8 +211,8 @@ class Versions:
 
     def latest(self) -> Folder | None:
         """The newest version, if there is any."""
-        names = self.folder.names("version-")
-        return self.folder / names[-1] if names else None
+        name = next(self.folder.names_from_last("version-"), None)
+        return self.folder / name if name else None
 
     def require_latest(self) -> Folder:
         """The newest version; it is an error if there is none."""
@@ -155,15 +221,17 @@ class Versions:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path} yet")
         return version
 
+    def after(self, version: Folder | None) -> Folder:
+        """Where the version after this one is, or will be."""
+        return self.folder / (following(version.name) if version else numbered("version", 1))
+
     def add(self, write: Callable[[Folder], object]) -> Folder:
         """Have ``write`` fill a new version, which appears at once when it is complete."""
-        number = max(map(_number_of, self.folder.names("version-")), default=0) + 1
-        version = self.folder / numbered("version", number)
+        version = self.after(self.latest())
         version.write_once(write)
         return version
 
     def prune(self, keep: int) -> None:
         """Remove the versions that this process wrote, except for the newest ``keep``."""
         for name in self.folder.names("version-")[:-keep]:
-            if (self.folder / name).is_own:
-                (self.folder / name).remove()
+            (self.folder / name).remove_if_own()

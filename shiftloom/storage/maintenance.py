@@ -1,8 +1,8 @@
-"""Upkeep of the history store: importing, retention, removing repeats and merging replays."""
+"""Upkeep of the history store: importing, retention, merging loads, replays and quarantine."""
 
 from __future__ import annotations
 
-import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,24 +10,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.functions.times import timestamp_literal, utc_now
+from shiftloom.functions.times import timestamp_literal
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.session import run_concurrently
-from shiftloom.sources.feeds import FEEDS, PLANT_FEEDS, Feed
+from shiftloom.sources.feeds import FEEDS, PLANT_FEEDS, Feed, SchemaIds
 from shiftloom.sources.messages import accepted, decode, rejected
 from shiftloom.sources.tables import Histories
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import HistoryStore, by_day
 from shiftloom.storage.intermediate import materialize
 
-log = logging.getLogger(__name__)
-
 RETENTION_DAYS = 90
 
+_FEED_DAY = ["feed", "event_date"]
+
 
 def import_histories(store: HistoryStore, source: Histories, feeds: Sequence[Feed] = FEEDS) -> None:
     """Copy existing history tables into the store, once. The source is left as it is."""
-    copies = [partial(store.append, feed, source.history(feed), "import") for feed in feeds]
+    copies = [partial(store.import_history, feed, source.history(feed)) for feed in feeds]
     run_concurrently(store.folder.spark, copies)
 
 
@@ -57,22 +57,63 @@ def apply_retention(
 ) -> DataFrame:
     """Expire events more than ``days`` before ``now``; return what each day kept and lost.
 
-    Readers lose sight of expired rows at once. Their files are deleted where this process wrote
-    them; the others are logged, as whole day folders that a lifecycle rule can remove.
+    Each remaining day is also merged into few sorted files. Replaced and expired files are
+    deleted where this process wrote them; :func:`unused_folders` lists the others.
     """
-    spark = store.folder.spark
-    cutoff = datetime.min if now is None else now - timedelta(days=days)
-    expiring = (
-        _all_events(store)
-        .where(f"event_date <= DATE '{cutoff.date()}'")
-        .where(F.col("event_time") < timestamp_literal(cutoff))
+    dropped = _expire_and_merge(store, now, days)
+    kept = _all_events(store).groupBy(_FEED_DAY).agg(F.expr("count(*) AS rows_kept"))
+    return kept.join(dropped, _FEED_DAY, "full").fillna(0)
+
+
+def maintain(store: HistoryStore, days: int = RETENTION_DAYS) -> DataFrame:
+    """:func:`apply_retention` as of the store's newest event, and describe each day's files."""
+    dropped = _expire_and_merge(store, newest_event_time(store), days)
+    stored = stack(
+        store.table(feed)
+        .read()
+        .selectExpr(f"'{feed.name}' AS feed", "event_date", "seq", "_metadata.file_path")
+        for feed in FEEDS
     )
-    day = ["feed", "event_date"]
-    dropped = materialize(expiring.groupBy(day).agg(F.expr("count(*) AS rows_dropped")))
-    store.expire_before(cutoff)
-    run_concurrently(spark, (partial(_purge, store, feed, cutoff) for feed in FEEDS))
-    kept = _all_events(store).groupBy(day).agg(F.expr("count(*) AS rows_kept"))
-    return kept.join(dropped, day, "full").fillna(0)
+    kept = stored.groupBy(_FEED_DAY).agg(
+        F.expr("count(*) AS rows_kept"),
+        F.expr("count(DISTINCT seq) AS distinct_seqs"),
+        F.expr("count(DISTINCT file_path) AS data_files"),
+    )
+    counts = ["rows_kept", "rows_dropped", "distinct_seqs", "data_files"]
+    return kept.join(dropped, _FEED_DAY, "full").fillna(0).select(*_FEED_DAY, *counts)
+
+
+def unused_folders(store: HistoryStore) -> list[str]:
+    """Replaced or expired folders that earlier processes wrote. The store no longer reads them,
+    and its operator may delete them once all followers have caught up."""
+    tables = [*map(store.table, FEEDS), store.quarantine]
+    return [folder.path for table in tables for folder in table.unused()]
+
+
+def reprocess_quarantine(store: HistoryStore, schema_ids: SchemaIds) -> DataFrame:
+    """Decode the quarantined messages again, and move those that are now good into history.
+
+    Returns each one's ``first_error`` and ``remaining_error``, or the ``entity_id`` and
+    ``event_time`` that were stored. The decoded messages are saved together with the new
+    quarantine, so a run that breaks off is completed by the next, and none is stored twice.
+    """
+    spark, quarantine = store.folder.spark, store.quarantine
+    if last_run := quarantine.base_folder():
+        _store_recovered(store, last_run)
+    parts = quarantine.parts()
+    waiting = quarantine.read_parts(parts).withColumnRenamed("error_kind", "first_error")
+
+    def retry(run: Folder, feed: Feed) -> DataFrame:
+        messages = waiting.where(F.col("feed") == feed.name).drop("feed")
+        decoded = decode(messages, feed.with_schema_ids(schema_ids))
+        decoded.write.parquet(_retried(run, feed))
+        return rejected(spark.read.schema(decoded.schema).parquet(_retried(run, feed)))
+
+    def write(run: Folder) -> None:
+        still_bad = run_concurrently(spark, [partial(retry, run, feed) for feed in FEEDS])
+        stack(still_bad).write.parquet(run.path, mode="append")
+
+    return _store_recovered(store, quarantine.replace(parts, write))
 
 
 def drop_repeats(history: DataFrame, feed: Feed) -> DataFrame:
@@ -104,7 +145,7 @@ def merge_replay(store: HistoryStore, feed: Feed, messages: DataFrame) -> DataFr
     event, history = event_identity(feed), store.history(feed)
     decoded = materialize(decode(messages, feed))
     good = accepted(decoded).select("msg_id", "site_id", *feed.columns)
-    first_id, first_day = good.selectExpr("min(msg_id)", f"date(min({feed.time}))").first()
+    first_day = good.selectExpr(f"date(min({feed.time}))").first()[0]
     known = history.where(F.col("event_date") >= F.lit(first_day)).select(event).distinct()
     new_events = good.groupBy(event).agg(F.expr("min(msg_id) AS first_msg_id"))
     new_events = new_events.join(known, event, "left_anti")
@@ -115,12 +156,7 @@ def merge_replay(store: HistoryStore, feed: Feed, messages: DataFrame) -> DataFr
     )
     actions = materialize(lookup(good, new_events, event).select(*good.columns, action))
 
-    # Message ids are unrelated to arrival numbers; new rows are numbered after all stored ones.
-    last_seq = history.selectExpr("coalesce(max(seq), 0)").first()[0]
-    inserts = actions.where("action = 'inserted'").withColumns(
-        {"seq": F.expr(f"msg_id - {first_id or 0}L + {last_seq + 1}L"), "ingested_at": utc_now()}
-    )
-    store.append(feed, inserts, store.table(feed).next_load("merge"))
+    store.append(feed, actions.where("action = 'inserted'"), store.table(feed).next_load("merge"))
     quarantine = store.quarantine
     unseen = rejected(decoded).join(quarantine.read(), ["feed", "msg_id"], "left_anti")
     quarantine.append(unseen, quarantine.next_load("merge"))
@@ -147,21 +183,55 @@ def _all_events(store: HistoryStore) -> DataFrame:
     )
 
 
-def _purge(store: HistoryStore, feed: Feed, cutoff: datetime) -> None:
-    """Delete expired days, and the expired rows of the boundary day, from this process's loads."""
-    table, boundary = store.table(feed), f"event_date={cutoff.date()}"
-    loads = [table.load_folder(name) for name in table.loads()]
-    for load in filter(lambda folder: folder.is_own, loads):
-        for day in load.names("event_date="):
-            if day < boundary:
-                (load / day).remove()
-            elif day == boundary:
-                _trim_day(load / day, feed, cutoff)
-    if not all(load.is_own for load in loads):
-        log.info("in %s, folders before %s are no longer read", table.folder.path, boundary)
-
-
-def _trim_day(day: Folder, feed: Feed, cutoff: datetime) -> None:
-    rows = day.spark.read.schema(feed.history_schema).parquet(day.path)
-    kept = by_day(rows.where(F.col(feed.time) >= timestamp_literal(cutoff)), feed)
-    day.rewrite(lambda draft: kept.drop("event_date").write.parquet(draft.path))
+def _expire_and_merge(store: HistoryStore, now: datetime | None, days: int) -> DataFrame:
+    """Do the upkeep, and return the ``rows_dropped`` of each feed and day."""
+    cutoff = datetime.min if now is None else now - timedelta(days=days)
+    expiring = (
+        _all_events(store)
+        .where(f"event_date <= DATE '{cutoff.date()}'")
+        .where(F.col("event_time") < timestamp_literal(cutoff))
+    )
+    dropped = materialize(expiring.groupBy(_FEED_DAY).agg(F.expr("count(*) AS rows_dropped")))
+    store.expire_before(cutoff)
+    run_concurrently(store.folder.spark, (partial(_merge_loads, store, feed) for feed in FEEDS))
+    return dropped
+
+
+def _merge_loads(store: HistoryStore, feed: Feed) -> None:
+    """Rewrite the days that lie in several loads or have partly expired. The others stay put."""
+    table, cutoff = store.table(feed), store.cutoff()
+    parts, by_date = table.parts(), defaultdict(list)
+    for folder in (folder for part in parts for folder in table.partitions(part)):
+        by_date[folder.rpartition("=")[2]].append(folder)
+    boundary, is_expired = str(cutoff.date()), F.col(feed.time) < timestamp_literal(cutoff)
+    is_trimmed = table.read_parts(by_date.get(boundary, [])).where(is_expired).isEmpty()
+
+    kept, rewritten = [], []
+    for date, folders in by_date.items():
+        if date >= boundary:
+            stays = len(folders) == 1 and (date > boundary or is_trimmed)
+            (kept if stays else rewritten).extend(folders)
+    if len(kept) < sum(map(len, by_date.values())):
+        rows = by_day(table.read_parts(rewritten).where(~is_expired), feed)
+        table.replace(parts, lambda to: rows.write.partitionBy("event_date").parquet(to.path), kept)
+
+
+def _retried(run: Folder, feed: Feed) -> str:
+    return (run / "_retried" / feed.name).path
+
+
+def _store_recovered(store: HistoryStore, run: Folder) -> DataFrame:
+    def store_feed(feed: Feed) -> DataFrame:
+        decoded = run.spark.read.parquet(_retried(run, feed))
+        store.append(feed, accepted(decoded), f"recovered-{run.name.rpartition('-')[2]}")
+        return decoded.selectExpr(
+            "feed",
+            "msg_id",
+            "site_id",
+            "first_error",
+            "error_kind AS remaining_error",
+            f"IF(error_kind IS NULL, {feed.key}, NULL) AS entity_id",
+            f"IF(error_kind IS NULL, {feed.time}, NULL) AS event_time",
+        )
+
+    return stack(run_concurrently(run.spark, [partial(store_feed, feed) for feed in FEEDS]))

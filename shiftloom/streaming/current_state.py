@@ -2,57 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftloom.analytics.state import EntityState
+from shiftloom.analytics.state import MACHINES, ORDERS, SITE_KEY, EntityState
 from shiftloom.operators.combine import stack
+from shiftloom.plans.durations import MeanRunTimes, RunTimes
+from shiftloom.plans.inputs import PlanInputs
 from shiftloom.session import run_concurrently
+from shiftloom.sources.feeds import MACHINE
 from shiftloom.sources.messages import rejected
 from shiftloom.sources.tables import Histories, MessageSource
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.history import quarantine_in
+from shiftloom.storage.intermediate import materialize_all
 from shiftloom.storage.layouts import KeyedTable, numbered
 from shiftloom.streaming.runtime import cached, read_feeds, start_query
 
 
 class CurrentState:
-    """The stored state of all machines, orders or operators, started from history once."""
+    """The stored state of all machines, orders or operators.
 
-    def __init__(self, entity: EntityState, folder: Folder, histories: Histories) -> None:
-        self._entity, self._folder = entity, folder
-        initial = entity.from_history(*(histories.history(feed) for feed in entity.facts))
-        self.table = KeyedTable(folder / entity.name, initial.schema, entity.combine)
-        self.table.seed(initial)
+    If ``histories`` are given and the state has not been started yet, it starts from them.
+    """
+
+    def __init__(
+        self, entity: EntityState, folder: Folder, histories: Histories | None = None
+    ) -> None:
+        self.entity, self._folder = entity, folder
+        no_events = (folder.spark.read.schema(f.history_schema).parquet() for f in entity.facts)
+        events = map(histories.history, entity.facts) if histories else no_events
+        initial = entity.from_history(*events)
+        self.table = KeyedTable(folder / entity.name, initial.schema, entity.combine, SITE_KEY)
+        if histories:
+            self.table.seed(initial)
         self.quarantine = quarantine_in(folder)
 
     def start(self, source: MessageSource, every: str | None = None) -> StreamingQuery:
         """Follow the entity's feeds, setting bad messages aside."""
-
-        @cached
-        def process(batch: DataFrame, batch_id: int) -> None:
-            load = numbered(self._entity.name, batch_id)
-            writes = [
-                partial(self.merge, batch, batch_id),
-                partial(self.quarantine.append, rejected(batch), load),
-            ]
-            run_concurrently(batch.sparkSession, writes)
-
-        messages = read_feeds(source, self._entity.facts, self._folder)
-        checkpoint = self._folder / "positions" / self._entity.name
-        return start_query(messages, process, checkpoint, every)
+        return _follow([self], self.entity.name, self._folder, source, every)
 
     def merge(self, messages: DataFrame, batch_id: int) -> None:
         """Merge in a batch of decoded messages. A late one never replaces a newer fact."""
-        self.table.merge(self._entity.combine(self._entity.from_messages(messages)), batch_id)
+        self.table.merge(self.entity.combine(self.entity.from_messages(messages)), batch_id)
 
-    def facts_during(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The facts that a batch found stored, and its own with their ``received_at``."""
-        before = self.table.uncombined(before_batch=batch_id)
-        return stack([before, self._entity.from_messages(messages)])
+    def facts_during(self, messages: DataFrame, batch_id: int, sites: DataFrame) -> DataFrame:
+        """A batch's facts with their ``received_at``, and those it found stored for ``sites``."""
+        before = self.table.uncombined(before_batch=batch_id, near=sites)
+        return stack([before, self.entity.from_messages(messages)])
 
     def read(self) -> DataFrame:
         """One row per entity."""
-        return self._entity.current(self.table.read())
+        return self.entity.current(self.table.read())
+
+
+class LivePlant:
+    """The stored state of machines and orders together, which is all that planning reads.
+
+    Each entity keeps the time of its newest event, and so each site its now.
+    """
+
+    def __init__(self, folder: Folder, histories: Histories | None = None) -> None:
+        self._folder = folder
+        self.states = run_concurrently(
+            folder.spark,
+            [partial(CurrentState, entity, folder, histories) for entity in (MACHINES, ORDERS)],
+        )
+
+    @classmethod
+    def with_run_times(cls, folder: Folder, histories: Histories) -> LivePlant:
+        """Start the state from history and store the mean run times beside it, both only once."""
+        (folder / "run_times").write_once(
+            lambda draft: MeanRunTimes.of(histories.history(MACHINE)).save(draft)
+        )
+        return cls(folder, histories)
+
+    def start(self, source: MessageSource, every: str | None = None) -> StreamingQuery:
+        """Follow the three plant feeds, setting bad messages aside."""
+        return _follow(self.states, "plant", self._folder, source, every)
+
+    def merge(self, messages: DataFrame, batch_id: int) -> None:
+        """Merge in a batch of decoded messages."""
+        merges = [partial(state.merge, messages, batch_id) for state in self.states]
+        run_concurrently(self._folder.spark, merges)
+
+    def run_times(self) -> MeanRunTimes:
+        """The run times that :meth:`with_run_times` stored."""
+        return MeanRunTimes.load(self._folder / "run_times")
+
+    def snapshot(self, sites: DataFrame | None = None) -> list[DataFrame]:
+        """The state of the machines and of the orders right now, of all sites or of some."""
+        return materialize_all(*(state.table.read(only=sites) for state in self.states))
+
+    def plan_inputs(self, run_times: RunTimes, sites: DataFrame | None = None) -> PlanInputs:
+        """What planning starts from, without any history."""
+        return PlanInputs.from_state(*self.snapshot(sites), run_times)
+
+
+def _follow(
+    states: Sequence[CurrentState],
+    name: str,
+    folder: Folder,
+    source: MessageSource,
+    every: str | None,
+) -> StreamingQuery:
+    @cached
+    def process(batch: DataFrame, batch_id: int) -> None:
+        set_aside = partial(quarantine_in(folder).append, rejected(batch), numbered(name, batch_id))
+        merges = [partial(state.merge, batch, batch_id) for state in states]
+        run_concurrently(batch.sparkSession, [set_aside, *merges])
+
+    messages = read_feeds(source, [feed for state in states for feed in state.entity.facts], folder)
+    return start_query(messages, process, folder / "positions" / name, every)

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftloom.functions.times import utc_now
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import FEEDS, Feed
 from shiftloom.sources.messages import accepted, decode, rejected
@@ -27,17 +26,16 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each good message of a stream to the feed's history and each bad one to quarantine.
 
-    A message's ``msg_id`` becomes its ``seq``. Late and resent events are all kept. ``reader``
-    names the read position, for a feed that is loaded from more than one source.
+    Late and resent events are all kept. ``reader`` names the read position, for a feed that is
+    loaded from more than one source.
     """
     reader = reader or feed.name
 
     @cached
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         load = numbered(reader, batch_id)
-        events = accepted(batch).withColumnRenamed("msg_id", "seq")
         writes = [
-            partial(store.append, feed, events.withColumn("ingested_at", utc_now()), load),
+            partial(store.append, feed, accepted(batch), load),
             partial(store.quarantine.append, rejected(batch), load),
         ]
         run_concurrently(batch.sparkSession, writes)
@@ -52,4 +50,5 @@ def ingest(
     every: str | None = None,
 ) -> None:
     """Load several feeds side by side, until they have caught up or, with ``every``, for good."""
+    feeds = [feed.with_schema_ids(source.schema_ids) for feed in feeds]
     await_all(start_ingest(source.message_stream(feed), feed, store, every) for feed in feeds)

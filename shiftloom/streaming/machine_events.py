@@ -17,6 +17,7 @@ from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import MACHINE
 from shiftloom.sources.messages import accepted
 from shiftloom.sources.tables import Histories, MessageSource
+from shiftloom.storage.event_days import EventDays
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
@@ -67,11 +68,12 @@ class BreakdownWindows:
             folder / "counts",
             f"{_MACHINE_FIELDS}, window_start TIMESTAMP_NTZ, count BIGINT",
             lambda rows: rows.groupBy(key).agg(F.expr("max(count) AS count")),
+            MACHINE_KEY,
         )
 
     def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow machine history. Counting per machine stands in for a distinct count."""
-        events = source.history_stream(MACHINE).where(IS_BREAKDOWN)
+        events = source.history_stream(MACHINE, self._folder).where(IS_BREAKDOWN)
         counts = (
             first_deliveries(events.select("seq", *MACHINE_KEY, "event_time"), ["seq"])
             .groupBy(*MACHINE_KEY, F.window("event_time", self._length, self._slide))
@@ -97,11 +99,12 @@ class LiveRuns:
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
         machine_day = f"{_MACHINE_FIELDS}, event_date DATE"
-        self._events = AppendTable(folder / "events", f"{machine_day}, {_EVENT_FIELDS}")
+        self._events = EventDays(folder / "events", f"{_MACHINE_FIELDS}, {_EVENT_FIELDS}", MACHINE)
         self._day_ends = KeyedTable(
             folder / "day_ends",
             f"{machine_day}, first STRUCT<{_EVENT_FIELDS}>, last STRUCT<{_EVENT_FIELDS}>",
             _outermost,
+            MACHINE_KEY,
         )
         self._runs = KeyedTable(
             folder / "runs",
@@ -109,11 +112,12 @@ class LiveRuns:
                 ended_at TIMESTAMP_NTZ, duration_minutes BIGINT, ended_in_breakdown INT,
                 is_run BOOLEAN, batch_id BIGINT""",
             lambda rows: latest(rows, ["seq"], rows.drop("seq").columns, ["batch_id"]),
+            ["seq"],
         )
 
     def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow machine history."""
-        events = source.history_stream(MACHINE).selectExpr(
+        events = source.history_stream(MACHINE, self._folder).selectExpr(
             *MACHINE_KEY, "date(event_time) AS event_date", "event_time", "seq", "status", "type"
         )
         return start_query(events, self._process, self._folder / "position", every)
@@ -129,7 +133,7 @@ class LiveRuns:
             batch.sparkSession,
             [
                 partial(self._day_ends.merge, ends, batch_id),
-                partial(self._events.append, batch, numbered("batch", batch_id)),
+                partial(self._events.append, batch, batch_id),
             ],
         )
         # Only an event at or right after news can have a new predecessor. Each that could end a
@@ -142,9 +146,7 @@ class LiveRuns:
 
     def _surroundings(self, touched: DataFrame) -> DataFrame:
         """The events of the touched machine-days, and the ends of the days next to them."""
-        # A constant bound lets the scan skip old loads by their Parquet statistics.
-        first_day = touched.selectExpr("min(event_date)").first()[0]
-        recent = self._events.read().where(F.col("event_date") >= F.lit(first_day))
+        recent = self._events.around(touched)
         days = touched.selectExpr(*_MACHINE_DAY, "first.event_time AS news_from")
         within = lookup(recent, days, _MACHINE_DAY, "inner").selectExpr(
             *recent.columns, "event_time >= news_from AS is_news"

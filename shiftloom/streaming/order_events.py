@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,16 +12,16 @@ from shiftloom.analytics.dashboard import plan_totals
 from shiftloom.analytics.disruptions import IS_ESCALATION
 from shiftloom.analytics.orders import CONFIRMATION_MINUTES, confirm_escalations
 from shiftloom.analytics.published_plans import PLAN_KEY
-from shiftloom.analytics.state import ORDER_KEY
-from shiftloom.functions.times import timestamp_literal
+from shiftloom.analytics.state import ORDER_KEY, SITE_KEY
 from shiftloom.operators.combine import lookup, stack
 from shiftloom.operators.selection import latest
 from shiftloom.sources.feeds import MATERIAL, SCHEDULE, WORKORDER
 from shiftloom.sources.messages import accepted
 from shiftloom.sources.tables import Histories, MessageSource
+from shiftloom.storage.event_days import EventDays
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.intermediate import materialize
-from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
+from shiftloom.storage.layouts import KeyedTable
 from shiftloom.streaming.runtime import read_feeds, start_query, start_stateful_query
 
 _ORDER_FIELDS = "site_id BIGINT, order_id STRING"
@@ -38,15 +37,15 @@ class LiveOrderCounts:
             f"""{_ORDER_FIELDS},
                 report STRUCT<event_time TIMESTAMP_NTZ, seq BIGINT, status STRING, rush BIGINT>""",
             _newest_reports,
+            ORDER_KEY,
         )
-        self._counts = KeyedTable(
-            folder / "counts", "site_id BIGINT, status STRING, cnt BIGINT, rush_cnt BIGINT", _net
-        )
+        counts = "site_id BIGINT, status STRING, cnt BIGINT, rush_cnt BIGINT"
+        self._counts = KeyedTable(folder / "counts", counts, _net, SITE_KEY)
 
     def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow work-order history."""
         report = "struct(event_time, seq, status, bigint(priority = 'rush') AS rush) AS report"
-        reports = source.history_stream(WORKORDER).selectExpr(*ORDER_KEY, report)
+        reports = source.history_stream(WORKORDER, self._folder).selectExpr(*ORDER_KEY, report)
         return start_query(reports, self._process, self._folder / "position", every)
 
     def read(self) -> DataFrame:
@@ -83,13 +82,13 @@ class EscalationConfirmations:
 
     A stream-stream join would pair all escalations of an order with all its reports, and would
     need a watermark that drops late rows. Here both sides are kept in a table, and a batch repeats
-    an as-of join for just the orders and hours that it touches.
+    an as-of join for just the orders and days that it touches.
     """
 
     def __init__(self, folder: Folder, minutes: int = CONFIRMATION_MINUTES) -> None:
         self._folder, self._minutes = folder, minutes
-        self._events = AppendTable(
-            folder / "events", f"seq BIGINT, {_ORDER_FIELDS}, event_time TIMESTAMP_NTZ"
+        self._events = EventDays(
+            folder / "events", f"seq BIGINT, {_ORDER_FIELDS}, event_time TIMESTAMP_NTZ", WORKORDER
         )
         self._confirmations = KeyedTable(
             folder / "confirmations",
@@ -99,13 +98,14 @@ class EscalationConfirmations:
                 F.expr("min(confirmed_at) AS confirmed_at"),
                 F.expr("min(delay_seconds) AS delay_seconds"),
             ),
+            ORDER_KEY,
         )
 
     def start(self, source: Histories, every: str | None = None) -> StreamingQuery:
         """Follow material and work-order history. Only the escalations keep their ``seq``."""
-        escalations = source.history_stream(MATERIAL).where(IS_ESCALATION)
-        reports = source.history_stream(WORKORDER).where("priority = 'rush'").drop("seq")
-        events = stack([escalations, reports]).select("seq", *ORDER_KEY, "event_time")
+        escalations = source.history_stream(MATERIAL, self._folder).where(IS_ESCALATION)
+        reports = source.history_stream(WORKORDER, self._folder).where("priority = 'rush'")
+        events = stack([escalations, reports.drop("seq")]).select("seq", *ORDER_KEY, "event_time")
         return start_query(events, self._process, self._folder / "position", every)
 
     def read(self) -> DataFrame:
@@ -113,14 +113,15 @@ class EscalationConfirmations:
         return self._confirmations.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.selectExpr("min(event_time)").first()[0]
-        if earliest is None:
+        if batch.isEmpty():
             return
-        self._events.append(batch, numbered("batch", batch_id))
-        reach = timestamp_literal(earliest - timedelta(minutes=self._minutes))
-        recent = self._events.read().where(F.col("event_time") >= reach)
-        orders = batch.select(ORDER_KEY).distinct()
-        events = materialize(lookup(recent, orders, ORDER_KEY, "left_semi"))
+        self._events.append(batch, batch_id)
+        reach = f"INTERVAL {self._minutes} MINUTES"
+        days = f"explode(sequence(date(event_time - {reach}), date(event_time + {reach})))"
+        touched = batch.selectExpr(*ORDER_KEY, f"{days} AS event_date").distinct()
+        nearby = self._events.around(touched)
+        events = materialize(lookup(nearby, touched, touched.columns, "left_semi"))
+        events = events.drop("event_date")
         escalations, reports = events.where("seq IS NOT NULL"), events.where("seq IS NULL")
         matched = confirm_escalations(escalations, reports, self._minutes)
         self._confirmations.merge(matched, batch_id)
@@ -141,6 +142,7 @@ class LiveTardinessTrend:
                 columns=["total_tardy", "orders_in_batch"],
                 order=["orders_in_batch"],
             ),
+            PLAN_KEY,
         )
 
     def start(self, source: MessageSource, every: str | None = None) -> StreamingQuery:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 import time
-from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 
@@ -20,74 +18,23 @@ from shiftloom.analytics.disruptions import (
     as_triggers,
     live_disruptions,
 )
-from shiftloom.analytics.state import MACHINES, ORDERS, SITE_KEY, PlantHistory
+from shiftloom.analytics.state import SITE_KEY
 from shiftloom.functions.times import timestamp_literal
-from shiftloom.operators.combine import lookup, stack
+from shiftloom.operators.combine import stack
 from shiftloom.plans.durations import RunTimes
-from shiftloom.plans.inputs import PlanInputs
 from shiftloom.plans.problems import site_problems
-from shiftloom.plans.publishing import Outbox
-from shiftloom.plans.solver import with_best_lineup
 from shiftloom.plans.timeline import problems_at_firings
-from shiftloom.retries import JOB_ERRORS, with_retries
 from shiftloom.rules import DEFAULT_LIMITS, Limits
 from shiftloom.session import run_concurrently
 from shiftloom.sources.feeds import PLANT_FEEDS
 from shiftloom.sources.tables import Histories, MessageSource
 from shiftloom.storage.folders import Folder
-from shiftloom.storage.intermediate import materialize
 from shiftloom.storage.layouts import AppendTable, numbered
-from shiftloom.streaming.current_state import CurrentState
+from shiftloom.streaming.arrivals import Arrivals, Step
+from shiftloom.streaming.current_state import LivePlant
+from shiftloom.streaming.replans import Replans
 from shiftloom.streaming.runtime import Position, cached, read_feeds, start_query
-from shiftloom.streaming.triggers import DISRUPTION_FEEDS, Cooldown
-
-log = logging.getLogger(__name__)
-
-
-class Replans:
-    """What a planner hands on: published plans, and an outcome for every trigger."""
-
-    def __init__(self, folder: Folder) -> None:
-        self.outbox = Outbox(folder / "outbox")
-        self.outcomes = AppendTable(
-            folder / "outcomes",
-            """site_id BIGINT, fired_at TIMESTAMP_NTZ, disruptions BIGINT, triggered_by STRING,
-               trigger_detail STRING, outcome STRING, orders_published INT,
-               weighted_tardiness BIGINT""",
-        )
-
-    def answer(self, triggers: DataFrame, pose: Callable[[], DataFrame], load: str) -> None:
-        """Solve the problems that ``pose`` makes of ``triggers``, publish and record, once.
-
-        If planning or publishing fails despite retries, the outcome is ``failed`` and the planner
-        carries on. The retries also finish a solve that stopping the query has cancelled.
-        """
-        if self.outcomes.load_folder(load).exists():
-            return
-        try:
-            outcomes = self._solve_and_publish(pose, load)
-        except JOB_ERRORS:
-            log.exception("planning %s failed", load)
-            outcomes = triggers.selectExpr(
-                "*", "'failed' AS outcome", "0 AS orders_selected", "NULL AS weighted_tardiness"
-            )
-        is_out = "outcome = 'scheduled'"
-        recorded = outcomes.selectExpr(
-            *triggers.columns,
-            "outcome",
-            f"IF({is_out}, orders_selected, 0) AS orders_published",
-            f"IF({is_out}, bigint(weighted_tardiness), NULL) AS weighted_tardiness",
-        )
-        self.outcomes.append(recorded, load, finished_at=time.time())
-
-    def _solve_and_publish(self, pose: Callable[[], DataFrame], load: str) -> DataFrame:
-        def solve() -> DataFrame:
-            return materialize(with_best_lineup(pose()).drop("orders"))
-
-        plans = with_retries(solve, "planning")
-        if self.outbox.publish_plans(plans.withColumn("solved_at", F.col("fired_at")), load).failed:
-            return plans.replace("scheduled", "failed", "outcome")
-        return plans
+from shiftloom.streaming.triggers import Cooldown
 
 
 class DisruptionPlanner:
@@ -105,18 +52,10 @@ class DisruptionPlanner:
         cooldown_seconds: int = COOLDOWN_SECONDS,
         limits: Limits = DEFAULT_LIMITS,
     ) -> None:
-        self._folder = folder
-        self._pose = partial(
-            problems_at_firings,
-            run_times=run_times,
-            cooldown_seconds=cooldown_seconds,
-            limits=limits,
-        )
+        self._terms = run_times, cooldown_seconds, limits
+        self._arrivals = Arrivals(folder, PLANT_FEEDS, _narrow, self._process, cooldown_seconds)
         self._cooldown = Cooldown(folder, cooldown_seconds)
-        self._states = run_concurrently(
-            folder.spark,
-            [partial(CurrentState, entity, folder, histories) for entity in (MACHINES, ORDERS)],
-        )
+        self._plant = LivePlant(folder, histories)
         self.replans = Replans(folder)
 
     def start(
@@ -127,35 +66,32 @@ class DisruptionPlanner:
         flush: bool = False,
     ) -> StreamingQuery:
         """Follow the feeds. ``flush`` says that the input has ended, so nothing stays pending."""
-        messages = read_feeds(source, PLANT_FEEDS, self._folder, position, as_clock=True)
-        process = cached(partial(self._process, flush=flush))
-        return start_query(messages, process, self._folder / "position", every)
+        return self._arrivals.start(source, every, position, flush)
 
     def drain(self, source: MessageSource, position: Position = "earliest") -> None:
         """While the planner is stopped, catch up and answer all that is pending."""
         self.start(source, position=position, flush=True).awaitTermination()
 
-    def _process(self, batch: DataFrame, batch_id: int, flush: bool) -> None:
-        def replan() -> None:
-            triggers = self._cooldown.advance(batch, batch_id, flush)
-            if triggers is not None:
-                facts = [state.facts_during(batch, batch_id) for state in self._states]
-                pose = partial(self._pose, triggers, *facts)
-                self.replans.answer(triggers, pose, numbered("batch", batch_id))
+    def _process(self, step: Step) -> None:
+        def pose(triggers: DataFrame) -> DataFrame:
+            sites, states = triggers.select("site_id"), self._plant.states
+            reads = [partial(s.facts_during, step.messages, step.number, sites) for s in states]
+            facts = run_concurrently(triggers.sparkSession, reads)
+            return problems_at_firings(triggers, *facts, *self._terms)
 
-        def remember() -> None:
-            if not batch.isEmpty():
-                for state in self._states:
-                    state.merge(batch, batch_id)
+        def replan() -> None:
+            self.replans.answer(self._cooldown.advance(step), pose, numbered("batch", step.number))
 
-        run_concurrently(batch.sparkSession, [replan, remember])
+        remember = partial(self._plant.merge, step.messages, step.number)
+        run_concurrently(step.messages.sparkSession, [replan, remember])
 
 
 class WallClockPlanner:
-    """Plans on whatever the history tables hold at the moment, as fast as the cooldown allows.
+    """Plans on whatever is loaded at the moment, as fast as the cooldown allows.
 
-    It starts at the newest messages and keeps no plant state. A site's cooldown runs on the wall
-    clock from the end of its last solve, so slow solves can never pile up.
+    It starts from history and the newest messages, and loads each batch into its current-state
+    tables before it plans. A site's cooldown runs on the wall clock from the end of its last
+    solve, so slow solves can never pile up.
     """
 
     def __init__(
@@ -166,7 +102,8 @@ class WallClockPlanner:
         cooldown_seconds: int = COOLDOWN_SECONDS,
         limits: Limits = DEFAULT_LIMITS,
     ) -> None:
-        self._folder, self._histories, self._run_times = folder, histories, run_times
+        self._folder, self._run_times = folder, run_times
+        self._plant = LivePlant(folder, histories)
         self._cooldown_seconds, self._limits = cooldown_seconds, limits
         # The sites that wait for a plan or cool down, as each batch left them.
         self._agenda = AppendTable(
@@ -178,10 +115,9 @@ class WallClockPlanner:
     def start(
         self, source: MessageSource, every: str | None = None, position: Position = "latest"
     ) -> StreamingQuery:
-        """Follow the machine and material feeds."""
-        messages = read_feeds(source, DISRUPTION_FEEDS, self._folder, position, as_clock=True)
-        demands = as_demands(live_disruptions(messages), "received_at", "msg_id").drop("wanted_at")
-        return start_query(demands, cached(self._process), self._folder / "position", every)
+        """Follow the three plant feeds."""
+        messages = _narrow(read_feeds(source, PLANT_FEEDS, self._folder, position, with_ticks=True))
+        return start_query(messages, cached(self._process), self._folder / "position", every)
 
     def drain(self, source: MessageSource, position: Position = "latest") -> None:
         """While the planner is stopped, wait out the cooldowns and answer all that is pending."""
@@ -189,8 +125,11 @@ class WallClockPlanner:
             time.sleep(max(0.0, ready_at - time.time()))
             self.start(source, position=position).awaitTermination()
 
-    def _process(self, demands: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            self._plant.merge(batch, batch_id)
         load = numbered("batch", batch_id)
+        demands = as_demands(live_disruptions(batch), "received_at", "msg_id").drop("wanted_at")
         # Which sites fire is stored first, so that a repeated batch answers the very same ones.
         if not self._agenda.load_folder(load).exists():
             now, carried = time.time(), self._open_items(before=load)
@@ -206,8 +145,7 @@ class WallClockPlanner:
             )
             self._agenda.append(agenda, load)
         triggers = as_triggers(self._agenda.read(load).where("fired_at IS NOT NULL"))
-        if not triggers.isEmpty():
-            self.replans.answer(triggers, partial(self._pose, triggers), load)
+        self.replans.answer(triggers, self._pose, load)
 
     def _open_items(self, before: str | None = None) -> DataFrame:
         """The last agenda, with the cooldown started for the sites that it had planned."""
@@ -225,15 +163,15 @@ class WallClockPlanner:
         )
 
     def _pose(self, triggers: DataFrame) -> DataFrame:
-        sites = triggers.select("site_id")
-        plant = PlantHistory._make(
-            lookup(history, sites, SITE_KEY, "left_semi")
-            for history in PlantHistory.of(self._histories)
-        )
-        problems = site_problems(PlanInputs.of(plant, self._run_times), self._limits)
+        inputs = self._plant.plan_inputs(self._run_times, triggers.select("site_id"))
+        problems = site_problems(inputs, self._limits)
         return triggers.join(problems, SITE_KEY, "left").fillna({"outcome": "empty"})
 
 
+def _narrow(messages: DataFrame) -> DataFrame:
+    return messages.drop("msg_key", "payload", "schema_id", "reason", "expected_repair_min")
+
+
 def _is_due(now: float) -> str:
     return f"disruptions > 0 AND ready_at <= {now}D"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -63,9 +63,14 @@ class Replay:
 
     def play(self, start: Callable[[Tables], StreamingQuery]) -> None:
         """Deliver one slice after another, and have ``start`` resume a job that catches up."""
+        for source in self:
+            start(source).awaitTermination()
+
+    def __iter__(self) -> Iterator[Tables]:
+        """Deliver one slice after another, and yield the source after each."""
         for number in range(self._batches):
             for name in self._names:
                 staged = self._staged / name / f"slice={number}"
                 if staged.exists():
                     staged.move_to(self._inbox / name / f"slice={number}")
-            start(self.source).awaitTermination()
+            yield self.source

@@ -34,19 +34,21 @@ def read_feeds(
     feeds: Iterable[Feed],
     folder: Folder,
     position: Position = "earliest",
-    as_clock: bool = False,
+    with_ticks: bool = False,
 ) -> DataFrame:
     """One stream of the decoded messages of several feeds, for the job that owns ``folder``.
 
     ``position`` only matters at the job's first start. After that it goes on where it stopped.
-    A job that keeps time by the stream asks for it ``as_clock``: batches then follow the order of
-    arrival, and every trigger runs one, an empty one if no message has come.
+    ``with_ticks``, every trigger runs a batch, an empty one if no message has come.
     """
     if position not in ("earliest", "latest"):
         raise ValueError(f"the start position must be 'earliest' or 'latest', not {position!r}")
     skip_backlog = folder / "first_start" if position == "latest" else None
-    streams = [decode(source.message_stream(feed, skip_backlog, as_clock), feed) for feed in feeds]
-    if as_clock:
+    streams = [
+        decode(source.message_stream(feed, skip_backlog), feed.with_schema_ids(source.schema_ids))
+        for feed in feeds
+    ]
+    if with_ticks:
         ticks = folder.spark.readStream.load(
             format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
         )

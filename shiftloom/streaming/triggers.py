@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import time
-from datetime import datetime, timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,23 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftloom.analytics.disruptions import (
     COOLDOWN_SECONDS,
     DEMAND_SCHEMA,
+    IS_DISRUPTION,
     as_demands,
     as_triggers,
     fire,
     live_disruptions,
 )
+from shiftloom.analytics.state import SITE_KEY
 from shiftloom.functions.times import timestamp_literal
-from shiftloom.operators.combine import stack
+from shiftloom.operators.combine import lookup, stack
 from shiftloom.sources.feeds import MACHINE, MATERIAL
 from shiftloom.sources.tables import MessageSource
 from shiftloom.storage.folders import Folder
 from shiftloom.storage.layouts import AppendTable, numbered
-from shiftloom.streaming.runtime import Position, cached, read_feeds, start_query
+from shiftloom.streaming.arrivals import Arrivals, Step
+from shiftloom.streaming.runtime import Position, read_feeds, start_query
 
 DISRUPTION_FEEDS = (MACHINE, MATERIAL)
 
-_TICK = timedelta(microseconds=1)
-
 
 class DisruptionLog:
     """Every breakdown and rush escalation, as it arrives."""
@@ -61,17 +58,18 @@ class DisruptionLog:
 class Cooldown:
     """At most one trigger per site and cooldown, on the clock of the messages' ``received_at``.
 
-    The clock is the newest message of any site. A firing is released once the clock has passed it,
-    because only then can no disruption join it any more. Each batch stores its firings together
-    with the clock. The next batch feeds those that are pending or still cooling down back in as
-    demands, so the stream and the batch replay share one implementation and agree exactly.
+    A firing is released once the clock has passed it, because only then can no disruption join it
+    any more. Each step stores its firings. The next one feeds those that are pending, and each
+    site's last released one, back in as demands, so the stream and the batch replay share one
+    implementation and agree exactly.
     """
 
     def __init__(self, folder: Folder, seconds: int = COOLDOWN_SECONDS) -> None:
         self._folder, self._seconds = folder, seconds
         self._firings = AppendTable(
             folder / "firings",
-            f"site_id BIGINT, fired_at TIMESTAMP_NTZ, {DEMAND_SCHEMA}, is_released BOOLEAN",
+            f"""site_id BIGINT, fired_at TIMESTAMP_NTZ, {DEMAND_SCHEMA},
+                was_released BOOLEAN, is_due BOOLEAN""",
         )
 
     def start(
@@ -81,54 +79,47 @@ class Cooldown:
         position: Position = "earliest",
         flush: bool = False,
     ) -> StreamingQuery:
-        """Follow the machine and material feeds. ``flush`` says that the input has ended."""
-        messages = read_feeds(source, DISRUPTION_FEEDS, self._folder, position, as_clock=True)
-        advance = cached(partial(self.advance, flush=flush))
-        return start_query(messages, advance, self._folder / "position", every)
+        """Follow the machine and material feeds.
 
-    def read(self, load: str | None = None) -> DataFrame:
-        """The triggers released so far, or by one batch."""
-        return as_triggers(self._firings.read(load).where("is_released"))
+        All pending firings are released on ``flush``, which says that the input has ended. With
+        ``every``, they also are when all feeds have been silent for a whole cooldown.
+        """
+        arrivals = Arrivals(self._folder, DISRUPTION_FEEDS, _narrow, self.advance, self._seconds)
+        return arrivals.start(source, every, position, flush)
 
-    def advance(self, messages: DataFrame, batch_id: int, flush: bool = False) -> DataFrame | None:
-        """Take in a batch of decoded messages and return the triggers it releases, if any.
+    def read(self, load: str | None = None) -> DataFrame:
+        """The triggers released so far, or by one step."""
+        return as_triggers(self._firings.read(load).where("is_due AND NOT was_released"))
 
-        All pending firings are released on ``flush``, and when all feeds have been silent for a
-        whole cooldown.
-        """
-        load = numbered("batch", batch_id)
-        if not self._firings.load_folder(load).exists():
-            self._store_firings(messages, load, flush)
-        released = self.read(load)
-        return None if released.isEmpty() else released
-
-    def _store_firings(self, messages: DataFrame, load: str, flush: bool) -> None:
-        cooldown = timedelta(seconds=self._seconds)
+    def advance(self, step: Step) -> DataFrame:
+        """Take in a step's decoded messages, and return the triggers that it releases."""
+        load = numbered("batch", step.number)
         previous = self._firings.last_load(before=load)
-        note = self._firings.load_folder(previous).read_note() if previous else None
-        first, clock = messages.selectExpr("min(received_at)", "max(received_at)").first()
-        if clock is None:
-            if note is None or note["flushed"]:
-                return
-            if not flush and time.time() - note["stored_at"] < self._seconds:
-                return
-            flush = True
-
-        since = datetime.fromisoformat(note["clock"]) if note else first
-        clock = max(clock or since, since) + (cooldown + _TICK if flush else timedelta())
-        # A message that was overtaken counts as arriving now; a released firing never changes.
-        demands = as_demands(live_disruptions(messages), "received_at", "msg_id").withColumn(
-            "wanted_at", F.greatest("wanted_at", timestamp_literal(since))
+        earlier = self._firings.read_loads([previous] if previous else [])
+        released = earlier.where("was_released OR is_due").groupBy("site_id")
+        released = released.agg(F.expr("max(fired_at) AS released_at"))
+        pending = earlier.where("NOT was_released AND NOT is_due")
+
+        # A released firing never changes, so a message that it overtook counts as coming after it.
+        news = as_demands(live_disruptions(step.messages), "received_at", "msg_id")
+        news = lookup(news, released, SITE_KEY).withColumn(
+            "wanted_at", F.expr("greatest(wanted_at, released_at + INTERVAL '0.000001' SECOND)")
         )
-        if previous:
-            is_open = F.col("fired_at") >= timestamp_literal(since - cooldown)
-            carried = self._firings.read(previous).where(is_open).drop("is_released")
-            demands = stack([demands, carried.withColumnRenamed("fired_at", "wanted_at")])
-        is_due = F.col("fired_at").between(*map(timestamp_literal, (since, clock - _TICK)))
-        self._firings.append(
-            fire(demands, self._seconds).withColumn("is_released", is_due),
-            load,
-            clock=clock.isoformat(),
-            flushed=flush,
-            stored_at=time.time(),
+        carried = [
+            released.selectExpr("site_id", "released_at AS wanted_at"),
+            pending.selectExpr("site_id", "fired_at AS wanted_at", "disruptions", "cause"),
+        ]
+        is_due = F.lit(step.is_final) | (F.col("fired_at") < timestamp_literal(step.clock))
+        firings = fire(stack([news.drop("released_at"), *carried]), self._seconds).withColumns(
+            {"was_released": F.col("disruptions").isNull(), "is_due": is_due}
         )
+        self._firings.append(firings, load)
+        return self.read(load)
+
+
+def _narrow(messages: DataFrame) -> DataFrame:
+    """A batch's disruptions, and for the clock the time of each feed's newest other message."""
+    details = "struct(msg_id, site_id, status, event, machine_id, order_id)"
+    disruption = F.expr(f"IF({IS_DISRUPTION}, {details}, NULL) AS disruption")
+    newest = messages.groupBy("feed", disruption).agg(F.expr("max(received_at) AS received_at"))
+    return newest.select("feed", "received_at", "disruption.*")

@@ -120,6 +120,16 @@ def stored_sites(dataset):
     return sites_of(events, mean_run_minutes(events[0]))
 
 
+def loaded_events(dataset, until=datetime.max):
+    """The history rows of the three plant feeds, and their good messages up to a time."""
+    arrived = ([m for m in dataset.messages(f) if m["received_at"] <= until] for f in PLANT_FEEDS)
+    return [dataset.history(f) + wire.accepted(f, own) for f, own in zip(PLANT_FEEDS, arrived)]
+
+
+def loaded_sites(dataset, until=datetime.max):
+    return sites_of(loaded_events(dataset, until), mean_run_minutes(dataset.history(MACHINE)))
+
+
 def cost(order, end):
     return order["weight"] * max(end - order["due_minutes"], 0)
 
@@ -186,19 +196,24 @@ def triggers(all_disruptions, cooldown=timedelta(seconds=15)):
     return rows
 
 
-def replans(dataset):
-    """Each trigger with its outcome, rebuilding the site from scratch every time."""
+def sites_at_triggers(dataset, run_minutes):
+    """Each trigger with its site as it was known then, rebuilt from scratch every time."""
     histories = [group(dataset.history(feed), "site_id") for feed in PLANT_FEEDS]
     arrivals = [group(wire.accepted(f, dataset.messages(f)), "site_id") for f in PLANT_FEEDS]
-    run_minutes = mean_run_minutes(dataset.history(MACHINE))
-    rows = triggers(disruptions(dataset.messages(MACHINE), dataset.messages(MATERIAL)))
-    for row in rows:
+    for row in triggers(disruptions(dataset.messages(MACHINE), dataset.messages(MATERIAL))):
         known = [
             stored.get(row["site_id"], [])
             + [m for m in messages.get(row["site_id"], []) if m["received_at"] <= row["fired_at"]]
             for stored, messages in zip(histories, arrivals)
         ]
-        site = Site.of(*known, run_minutes)
+        yield row, Site.of(*known, run_minutes)
+
+
+def replans(dataset):
+    """Each trigger with its outcome."""
+    rows = []
+    for row, site in sites_at_triggers(dataset, mean_run_minutes(dataset.history(MACHINE))):
+        rows.append(row)
         row["outcome"] = site.outcome()
         row["orders_published"] = len(site.selected()) if row["outcome"] == "scheduled" else 0
         row["weighted_tardiness"] = site.least_cost()

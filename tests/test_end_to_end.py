@@ -5,6 +5,7 @@ import pytest
 from shiftloom import cli
 from shiftloom.commissioning import Deployment
 from shiftloom.models.registry import BREAKDOWN_RISK, CYCLE_TIME
+from shiftloom.queries import live, planning
 from shiftloom.queries.definitions import sql_definitions
 from shiftloom.sources.feeds import MACHINE, PLANT_FEEDS, SCHEDULE, WORKORDER
 from tests.support import brute_force, wire
@@ -87,3 +88,67 @@ def test_a_breakdown_becomes_a_plan_in_schedule_history(inputs, folder, run):
 
     machines = run("follow-feeds", "machines", *sources)
     assert {m["machine_id"]: m["status"] for m in machines} == {"spare": "idle", "M-1": "down"}
+
+
+def send_small_plant(inputs):
+    """One machine with runs of 20 minutes, two orders, and last a breakdown of another machine."""
+    steps = [("M-1", "running", "CNC"), ("M-1", "idle", None)] * 10 + [("M-2", "down", None)]
+    reports = [
+        wire.message(MACHINE, n, at(minutes=20 * n), machine_id=name, status=status, type=kind)
+        for n, (name, status, kind) in enumerate(steps)
+    ]
+    orders = [wire.message(WORKORDER, n, at(), order_id=f"O-{n}", status="queued") for n in (1, 2)]
+    inputs.add_messages(MACHINE, reports)
+    inputs.add_messages(WORKORDER, orders)
+
+
+def test_one_query_goes_from_raw_messages_to_planned_orders(inputs):
+    send_small_plant(inputs)
+    same = {"site_id": 1, "weight": 1, "due_minutes": 600, "machine_id": "M-1", "job_minutes": 35}
+    expected = [
+        same | {"order_id": f"O-{n}", "end_minutes": 35 * n, "tardy_minutes": 0} for n in (1, 2)
+    ]
+    assert_same_rows(inputs.run(planning.ingest_train_and_schedule), expected)
+
+
+def test_plans_of_two_publishers_get_numbers_of_their_own(inputs, folder, run):
+    send_small_plant(inputs)
+    run("commission", "--messages", inputs.path)
+    run("plan", "--messages", inputs.path, "--position", "earliest")
+    stored = Deployment(folder).store().history(SCHEDULE).orderBy("seq").collect()
+    assert len({row.seq for row in stored}) == 4
+    assert [row.triggered_by for row in stored] == 2 * ["initial_plan"] + 2 * ["machine_breakdown"]
+
+
+def expected_status(dataset):
+    machines, orders, _ = (group(rows, "site_id") for rows in brute_force.loaded_events(dataset))
+    return [
+        {
+            "site_id": site_id,
+            "reference_now": site.now,
+            "machines_tracked": len(group(machines.get(site_id, []), "machine_id")),
+            "machines_down": site.machines_known - len(site.job_minutes),
+            "orders_tracked": len(group(orders.get(site_id, []), "order_id")),
+            "open_orders": len(site.orders),
+            "orders_selected": len(site.selected()),
+            "real_due_orders": sum(bool(order["due_date"]) for order in site.selected()),
+            "outcome": site.outcome(),
+            "weighted_tardiness": site.least_cost(),
+        }
+        for site_id, site in brute_force.loaded_sites(dataset).items()
+    ]
+
+
+def test_plans_and_reports_follow_from_the_current_state(dataset):
+    assert_same_rows(dataset.run(live.plan_and_report_from_current_state), expected_status(dataset))
+
+
+def test_the_status_command_needs_only_the_stored_state(inputs, run):
+    send_small_plant(inputs)
+    renumbered = wire.message(WORKORDER, 3, at(), order_id="O-3", status="queued")
+    renumbered["payload"] = b"\0\0\0\0\5" + renumbered["payload"][5:]
+    inputs.add_messages(WORKORDER, [renumbered])
+    sources = ["--messages", inputs.path, "--history", inputs.path]
+    run("follow-plant", *sources, "--schema-id", "workorder", 5, 21)
+    (site,) = run("status")
+    assert (site["machines_down"], site["open_orders"], site["outcome"]) == (1, 3, "scheduled")

@@ -2,12 +2,22 @@
 
 import pytest
 
+from shiftloom.analytics.state import current_machines
 from shiftloom.queries import feeds
-from shiftloom.sources.feeds import FEEDS, MACHINE, MATERIAL, OPERATOR, SCHEDULE, WORKORDER
+from shiftloom.sources.feeds import (
+    AVRO_FEEDS,
+    FEEDS,
+    MACHINE,
+    MATERIAL,
+    OPERATOR,
+    SCHEDULE,
+    WORKORDER,
+)
+from shiftloom.storage.maintenance import import_histories, reprocess_quarantine
 from shiftloom.storage.history import HistoryStore
-from shiftloom.streaming.ingest import start_ingest
+from shiftloom.streaming.ingest import ingest, start_ingest
 from tests.support import wire
-from tests.support.datasets import assert_same_rows, group, pick, rows_of
+from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
 from tests.support.restarts import feed_in_slices, forget_last_commit
 
 INGEST_QUERIES = {
@@ -65,11 +75,74 @@ def test_ingest_resumes_after_crashes_without_losing_or_repeating(odd_plant, inp
     for _ in feed_in_slices(odd_plant, inputs, [MACHINE]):
         start_ingest(inputs.tables.message_stream(MACHINE), MACHINE, store).awaitTermination()
         forget_last_commit(folder)
-    stored, rejected = rows_of(store.history(MACHINE)), rows_of(store.quarantine.read())
+    stored, rejected = rows_of(store.table(MACHINE).read()), rows_of(store.quarantine.read())
     messages = wire.decode(MACHINE, odd_plant.messages(MACHINE))
     good = sorted(row["msg_id"] for row in messages if not row["error_kind"])
-    assert sorted(row["seq"] for row in stored) == good
+    assert sorted(row["msg_id"] for row in stored) == good
+    assert len(group(stored, "seq")) == len(stored)
     assert all(row["ingested_at"] for row in stored)
     columns = ["msg_id", "payload", "error_kind"]
     bad = [row for row in messages if row["error_kind"]]
     assert_same_rows(pick(rejected, *columns), pick(bad, *columns))
+
+
+def test_a_message_with_a_small_id_comes_after_imported_rows(inputs, folder):
+    inputs.add_history(MACHINE, [event(900, at(), machine_id="M-1", status="running")])
+    inputs.add_messages(MACHINE, [wire.message(MACHINE, 7, at(), machine_id="M-1", status="down")])
+    store = HistoryStore.open(folder)
+    import_histories(store, inputs.tables, [MACHINE])
+    ingest(inputs.tables, store, [MACHINE])
+    assert current_machines(store.history(MACHINE)).first().status == "down"
+
+
+def test_an_import_is_refused_if_its_numbers_are_taken(inputs, folder):
+    inputs.add_history(MACHINE, [event(7, at(), machine_id="M-1", status="running")])
+    inputs.add_messages(MACHINE, [wire.message(MACHINE, 7, at(), machine_id="M-1", status="down")])
+    store = HistoryStore.open(folder)
+    ingest(inputs.tables, store, [MACHINE])
+    with pytest.raises(ValueError, match="numbers"):
+        import_histories(store, inputs.tables, [MACHINE])
+
+
+def test_quarantined_messages_are_judged_again_under_further_ids(dataset):
+    expected = []
+    for feed in AVRO_FEEDS:
+        messages, extended = dataset.messages(feed), feed.with_schema_ids(feeds.SECOND_REGISTRY)
+        for first, again in zip(wire.decode(feed, messages), wire.decode(extended, messages)):
+            stored = {} if again["error_kind"] else again
+            outcome = {
+                "first_error": first["error_kind"],
+                "remaining_error": again["error_kind"],
+                "entity_id": stored.get(feed.key),
+                "event_time": stored.get(feed.time),
+            }
+            if first["error_kind"]:
+                expected.append(pick([first], "feed", "msg_id", "site_id")[0] | outcome)
+    assert_same_rows(dataset.run(feeds.reprocess_quarantined_messages), expected)
+
+
+def test_recovered_messages_are_stored_once_even_after_a_crash(inputs, folder, monkeypatch):
+    def send(msg_id, schema_id):
+        row = wire.message(WORKORDER, msg_id, at(), order_id=f"O-{msg_id}", status="queued")
+        payload = b"\0" + schema_id.to_bytes(4, "big") + row["payload"][5:]
+        inputs.add_messages(WORKORDER, [row | {"payload": payload}])
+        return payload
+
+    def crash(*_):
+        raise OSError("storage is unreachable")
+
+    store = HistoryStore.open(folder)
+    *_, stranger = send(1, 21), send(2, 70021), send(3, 99)
+    ingest(inputs.tables, store, [WORKORDER])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(HistoryStore, "append", crash)
+        reprocess_quarantine(store, feeds.SECOND_REGISTRY)
+    send(4, 70021)
+    ingest(inputs.tables, store, [WORKORDER])
+    for judged in ([3, 4], [3]):
+        report = reprocess_quarantine(store, feeds.SECOND_REGISTRY)
+        assert sorted(row.msg_id for row in report.collect()) == judged
+        stored = store.history(WORKORDER).orderBy("seq").collect()
+        assert [row.order_id for row in stored] == ["O-1", "O-2", "O-4"]
+        (left,) = store.quarantine.read().collect()
+        assert (left.payload, left.error_kind) == (stranger, "unknown_schema")

@@ -2,17 +2,26 @@
 
 import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shiftloom.analytics.machines import completed_runs
+from shiftloom.models.registry import CYCLE_TIME, ModelRegistry
+from shiftloom.models.training import train_cycle_time
 from shiftloom.plans.durations import MeanRunTimes
 from shiftloom.queries import live
 from shiftloom.sources.feeds import MACHINE, MATERIAL, PLANT_FEEDS, SCHEDULE, WORKORDER
+from shiftloom.sources.tables import BATCH_BYTES_SETTING
+from shiftloom.storage.folders import Folder
+from shiftloom.storage.layouts import AppendTable
 from shiftloom.streaming.planner import DisruptionPlanner, WallClockPlanner
 from shiftloom.streaming.triggers import DISRUPTION_FEEDS, Cooldown, DisruptionLog
 from tests.support import brute_force, wire
 from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
+from tests.support.plan_checks import assert_best_plan
 from tests.support.restarts import feed_in_slices, forget_last_commit, wait_until
 
 
@@ -20,14 +29,20 @@ def disruptions_of(dataset):
     return brute_force.disruptions(dataset.messages(MACHINE), dataset.messages(MATERIAL))
 
 
-def break_down(inputs, *seconds):
-    rows = [wire.message(MACHINE, s, at(s), machine_id=f"M-{s}", status="down") for s in seconds]
-    inputs.add_messages(MACHINE, rows)
+def break_down(inputs, *seconds, site_id=1):
+    report = partial(wire.message, MACHINE, site_id=site_id, status="down")
+    inputs.add_messages(MACHINE, [report(s, at(s), machine_id=f"M-{s}") for s in seconds])
 
 
-def queue_order(inputs, number):
-    report = event(number, at(), order_id=f"O-{number}", status="queued", priority="normal")
-    inputs.add_history(WORKORDER, [report])
+def add_site(inputs, site_id):
+    report = partial(event, site_id, at(), site_id)
+    inputs.add_history(MACHINE, [report(machine_id="spare", status="idle")])
+    inputs.add_history(WORKORDER, [report(order_id="O-1", status="queued", priority="normal")])
+
+
+def outcomes_of(planner):
+    outcomes = planner.replans.outcomes.read().orderBy("fired_at")
+    return outcomes.select("site_id", "outcome", "orders_published").collect()
 
 
 def firings(job):
@@ -36,11 +51,26 @@ def firings(job):
 
 @pytest.fixture
 def small_plant(inputs):
-    inputs.add_history(MACHINE, [event(1, at(), machine_id="spare", status="idle")])
-    queue_order(inputs, 1)
+    add_site(inputs, 1)
     return inputs
 
 
+@pytest.fixture
+def three_sites(inputs):
+    """Each has one order, one spare machine and a breakdown."""
+    for site_id in (1, 2, 3):
+        add_site(inputs, site_id)
+        break_down(inputs, site_id, site_id=site_id)
+    return inputs
+
+
+@pytest.fixture(scope="module")
+def saved_models(spark, odd_plant, tmp_path_factory):
+    registry = ModelRegistry(Folder(spark, str(tmp_path_factory.mktemp("models"))))
+    train_cycle_time(completed_runs(odd_plant.tables.history(MACHINE)), registry)
+    return registry
+
+
 def test_disruptions_are_found_in_both_feeds(dataset):
     assert_same_rows(dataset.run(live.stream_disruptions), disruptions_of(dataset))
 
@@ -90,6 +120,33 @@ def test_pending_disruptions_fire_once_any_site_moves_the_clock(inputs, folder):
     assert firings(job) == [(0, 1), (15, 2), (30, 1)]
 
 
+def test_a_pause_between_catch_up_runs_changes_no_firing(inputs, folder, monkeypatch):
+    job, real_time = Cooldown(folder), time.time
+    break_down(inputs, 0, 3)
+    job.start(inputs.tables).awaitTermination()
+    monkeypatch.setattr(time, "time", lambda: real_time() + 16)
+    job.start(inputs.tables).awaitTermination()
+    break_down(inputs, 5)
+    break_down(inputs, 6, site_id=2)
+    job.start(inputs.tables, flush=True).awaitTermination()
+    assert firings(job) == [(0, 1), (6, 1), (15, 2)]
+
+    # No firing of its own site has overtaken this one.
+    break_down(inputs, 1, site_id=3)
+    job.start(inputs.tables).awaitTermination()
+    assert firings(job) == [(0, 1), (1, 1), (6, 1), (15, 2)]
+
+
+def test_small_batches_in_any_order_give_the_same_triggers_and_plans(odd_plant, inputs, configure):
+    for feed in PLANT_FEEDS:
+        inputs.add_history(feed, odd_plant.history(feed))
+        for part in range(3):
+            inputs.add_messages(feed, odd_plant.messages(feed)[part::3])
+    configure(BATCH_BYTES_SETTING, 1)
+    test_triggers_cover_every_disruption_once(inputs)
+    test_each_trigger_is_planned_on_what_was_known_when_it_fired(inputs)
+
+
 def test_pending_disruptions_fire_when_all_feeds_fall_silent(inputs, folder):
     job = Cooldown(folder, seconds=2)
     break_down(inputs, 0, 1)
@@ -121,21 +178,64 @@ def test_the_planner_publishes_each_plan_once_despite_crashes(odd_plant, inputs,
     assert_same_rows(pick(messages, *cause), pick(expected, *cause))
 
 
-def test_a_failed_plan_is_recorded_and_the_planner_goes_on(small_plant, folder, waits):
+def test_one_bad_site_costs_the_others_nothing_and_the_planner_goes_on(three_sites, folder):
     class Given:
-        minutes = None
+        minutes = "IF(site_id = 2, raise_error('bad machine data'), 30)"
 
         def predict(self, rows, name):
             return rows.selectExpr("*", f"double({self.minutes}) AS {name}")
 
-    planner = DisruptionPlanner(folder, small_plant.tables, Given())
-    for second, minutes in [(10, "raise_error('model is broken')"), (100, "30")]:
-        Given.minutes = minutes
-        break_down(small_plant, second)
-        planner.drain(small_plant.tables)
-    assert waits == [2, 4]
-    outcomes = planner.replans.outcomes.read().orderBy("fired_at").collect()
-    assert [(o.outcome, o.orders_published) for o in outcomes] == [("failed", 0), ("scheduled", 1)]
+    planner = DisruptionPlanner(folder, three_sites.tables, Given())
+    planner.drain(three_sites.tables)
+    assert outcomes_of(planner) == [(1, "scheduled", 1), (2, "failed", 0), (3, "scheduled", 1)]
+    Given.minutes = "30"
+    break_down(three_sites, 100, site_id=2)
+    planner.drain(three_sites.tables)
+    assert outcomes_of(planner)[3:] == [(2, "scheduled", 1)]
+
+
+@pytest.mark.parametrize("table", ["plans", "outbox", "outcomes"])
+def test_every_plan_goes_out_once_after_an_outage(three_sites, folder, monkeypatch, waits, table):
+    source, append = three_sites.tables, AppendTable.append
+
+    def unreachable(self, *args, **note):
+        if self.folder.name == table:
+            raise OSError("storage is unreachable")
+        append(self, *args, **note)
+
+    planner = DisruptionPlanner(folder, source, MeanRunTimes.of(source.history(MACHINE)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "append", unreachable)
+        planner.drain(source)
+    assert outcomes_of(planner) == []
+    planner.drain(source)
+    assert outcomes_of(planner) == [(site, "scheduled", 1) for site in (1, 2, 3)]
+    assert sorted(row.site_id for row in planner.replans.outbox.table.read().collect()) == [1, 2, 3]
+
+
+def test_each_trigger_gets_the_best_plan_under_the_saved_model(dataset, saved_models):
+    events = brute_force.loaded_events(dataset)
+    types = dataset.spark.createDataFrame(zip({None, *group(events[0], "type")}), "type STRING")
+    minutes = dict(saved_models.load(CYCLE_TIME).predict(types, "minutes").collect())
+    query = partial(live.reschedule_with_trained_model, models=saved_models.folder.path)
+    plans = group(dataset.run(query), "site_id", "fired_at")
+    for trigger, site in brute_force.sites_at_triggers(dataset, minutes.get):
+        plan = plans.pop((trigger["site_id"], trigger["fired_at"]), [])
+        assert all(row["triggered_by"] == trigger["triggered_by"] for row in plan)
+        if site.outcome() == "scheduled":
+            assert_best_plan(plan, site)
+            assert all(row["job_minutes"] == site.job_minutes[row["machine_id"]] for row in plan)
+        else:
+            assert [row["machine_id"] for row in plan] == [None] * len(site.selected())
+    assert not plans
+
+
+def test_the_wall_clock_planner_avoids_a_machine_that_just_broke(small_plant, folder, saved_models):
+    small_plant.add_history(MACHINE, [event(2, at(), machine_id="M-5", status="idle")])
+    planner = WallClockPlanner(folder, small_plant.tables, saved_models.load(CYCLE_TIME))
+    break_down(small_plant, 5)
+    planner.start(small_plant.tables, position="earliest").awaitTermination()
+    assert [row.machine_id for row in planner.replans.orders().collect()] == ["spare"]
 
 
 def test_the_wall_clock_planner_cools_down_from_the_end_of_a_solve(small_plant, folder):
@@ -148,7 +248,8 @@ def test_the_wall_clock_planner_cools_down_from_the_end_of_a_solve(small_plant,
     break_down(small_plant, 2)
     planner.start(source).awaitTermination()
     forget_last_commit(folder)
-    queue_order(small_plant, 2)
+    new_order = wire.message(WORKORDER, 1, at(2), order_id="O-2", status="queued")
+    small_plant.add_messages(WORKORDER, [new_order])
     break_down(small_plant, 3, 4)
     planner.start(source).awaitTermination()
     planner.drain(source)
@@ -163,17 +264,24 @@ def test_the_wall_clock_planner_cools_down_from_the_end_of_a_solve(small_plant,
     assert second.fired_at >= published_at + timedelta(seconds=4)
 
 
-def test_the_wall_clock_planner_answers_every_disruption_from_loaded_history(dataset):
-    rows, sites = dataset.run(live.reschedule_on_wall_clock), brute_force.stored_sites(dataset)
+def test_the_wall_clock_planner_answers_every_disruption_from_what_is_loaded(dataset):
+    rows = dataset.run(live.reschedule_on_wall_clock)
+    received = [row["received_at"] for feed in PLANT_FEEDS for row in dataset.messages(feed)]
+    first, last = min(received, default=at()), max(received, default=at())
+    # The messages are replayed in two halves.
+    halfway = first + (last - first) // 2
+    loaded = [brute_force.loaded_sites(dataset, end) for end in (halfway, last)]
     disruptions = group(disruptions_of(dataset), "site_id")
     assert set(group(rows, "site_id")) == set(disruptions)
     for site_id, own in group(rows, "site_id").items():
         assert sum(row["disruptions"] for row in own) == len(disruptions[site_id])
         times = sorted(row["fired_at"] for row in own)
         assert all(b - a >= timedelta(seconds=15) for a, b in zip(times, times[1:]))
-        site = sites.get(site_id)
-        expected = (site.outcome(), site.least_cost()) if site else ("empty", None)
-        assert {(row["outcome"], row["weighted_tardiness"]) for row in own} == {expected}
+        began_early = min(d["received_at"] for d in disruptions[site_id]) <= halfway
+        for row in own:
+            site = loaded[0 if began_early and row["fired_at"] == times[0] else 1].get(site_id)
+            expected = (site.outcome(), site.least_cost()) if site else ("empty", None)
+            assert (row["outcome"], row["weighted_tardiness"]) == expected
 
 
 def test_stopping_the_planner_in_the_middle_of_a_solve_loses_no_plan(small_plant, folder, tmp_path):

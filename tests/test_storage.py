@@ -1,5 +1,6 @@
 """Stored tables: atomic writes, retries, retention, and never deleting what others wrote."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftloom.analytics.dashboard import Dashboard
+from shiftloom.analytics.state import MACHINE_KEY
 from shiftloom.queries import feeds
-from shiftloom.sources.feeds import FEEDS, MACHINE, SCHEDULE, WORKORDER
+from shiftloom.sources.feeds import FEEDS, MACHINE, PLANT_FEEDS, SCHEDULE, WORKORDER
 from shiftloom.storage import folders, maintenance
+from shiftloom.storage.event_days import EventDays
 from shiftloom.storage.folders import shared_root
 from shiftloom.storage.history import HistoryStore
 from shiftloom.storage.intermediate import intermediate_scope, materialize, materialize_all
 from shiftloom.storage.layouts import AppendTable, KeyedTable, numbered
+from shiftloom.streaming.runtime import start_query
 from tests.support import wire
 from tests.support.datasets import assert_same_rows, at, event, group, pick, rows_of
 from tests.support.odd_plant import NOW
@@ -30,6 +34,10 @@ def data_files(folder):
     return sorted(Path(folder.path).rglob("*.parquet"))
 
 
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     root = Path(shared_root(spark).path.removeprefix("file:"))
     (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
@@ -80,13 +88,10 @@ def test_only_what_this_process_wrote_can_be_removed(spark, folder, restart):
 
 
 def test_keyed_table_applies_each_batch_once_across_snapshots(spark, folder):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
     def totals(**options):
         return dict(table.read(**options).collect())
 
-    table = KeyedTable(folder, "id BIGINT, n BIGINT", add_up, snapshot_every=2)
+    table = KeyedTable(folder, "id BIGINT, n BIGINT", add_up, ["id"], snapshot_every=2)
     table.seed(spark.range(2).selectExpr("id", "100L AS n"))
     table.seed(spark.range(2).selectExpr("id", "999L AS n"))
     for batch_id in range(6):
@@ -95,7 +100,33 @@ def test_keyed_table_applies_each_batch_once_across_snapshots(spark, folder):
         assert totals(before_batch=batch_id) == {0: 100 + batch_id, 1: 100}
     assert totals() == {0: 106, 1: 100}
     assert totals(only=spark.range(1)) == {0: 106}
-    assert len(folder.names("changes-") + folder.names("snapshot-")) == 4
+    assert len(folder.names("changes-")) == 2
+    assert [int(name[-2:]) for name in folder.names("snapshot-")] == [0, 4, 6]
+
+
+def test_one_key_costs_one_bucket_of_a_large_keyed_table(spark, folder):
+    table = KeyedTable(folder, "id BIGINT, n BIGINT", add_up, ["id"], snapshot_every=1)
+    table.seed(spark.range(10_000).selectExpr("id", "1L AS n"))
+    before = set(table.read().inputFiles())
+    table.merge(spark.range(1).selectExpr("id", "1L AS n"), 0)
+    rewritten = set(table.read().inputFiles()) - before
+    assert len(before) == 4 and len(rewritten) == 1
+    assert set(table.read(only=spark.range(1)).inputFiles()) == rewritten
+    assert table.read().agg(F.sum("n")).first()[0] == 10_001
+
+
+def test_a_late_row_costs_its_own_day_and_bucket_of_the_events(spark, folder):
+    schema = "site_id BIGINT, machine_id STRING, event_time TIMESTAMP_NTZ"
+    rows = [(1, f"M-{machine}", at(days=day)) for machine in range(20) for day in range(10)]
+    events = EventDays(folder, schema, MACHINE)
+    events.append(spark.createDataFrame(rows, schema), 0)
+    days = [at(days=day).date() for day in (0, 9)]
+    # Were one of the other days opened, its made-up damage would fail the scan.
+    for file in data_files(folder):
+        if not file.parent.name.endswith(tuple(map(str, days))):
+            file.write_bytes(b"damaged")
+    wanted = spark.createDataFrame([(1, "M-3", d) for d in days], [*MACHINE_KEY, "event_date"])
+    assert sorted(events.around(wanted).select(wanted.columns).collect()) == wanted.collect()
 
 
 def test_history_is_stored_by_day_and_sorted_by_entity_and_time(odd_plant, folder):
@@ -130,7 +161,7 @@ def test_retention_deletes_expired_rows_and_a_second_run_changes_nothing(odd_pla
         files = data_files(store.table(feed).folder)
         on_disk = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         recent = [r for r in odd_plant.history(feed) if r[feed.time] >= NOW - timedelta(days=90)]
-        assert_same_rows(on_disk, recent)
+        assert_same_rows(pick(on_disk, *feed.history_columns), recent)
     second = rows_of(maintenance.apply_retention(store, NOW))
     assert_same_rows(second, [{**row, "rows_dropped": 0} for row in first if row["rows_kept"]])
 
@@ -142,7 +173,74 @@ def test_retention_hides_but_keeps_the_files_of_an_earlier_process(odd_plant, fo
     maintenance.apply_retention(HistoryStore.open(folder), NOW, days=1)
     recent = [r for r in odd_plant.history(MACHINE) if r["event_time"] >= NOW - timedelta(days=1)]
     assert HistoryStore.open(folder).history(MACHINE).count() == len(recent)
-    assert data_files(folder) == files
+    assert set(files) <= set(data_files(folder))
+
+    store = HistoryStore.existing(folder)
+    unused = list(map(Path, maintenance.unused_folders(store)))
+    left = [file for file in data_files(folder) if not any(map(file.is_relative_to, unused))]
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in left) == len(recent)
+
+
+def test_upkeep_refuses_a_folder_that_holds_no_store(folder):
+    with pytest.raises(FileNotFoundError):
+        HistoryStore.existing(folder.make())
+
+
+def test_maintenance_keeps_the_unexpired_rows_in_few_files(dataset):
+    rows = {
+        feed: dataset.history(feed) + wire.accepted(feed, dataset.messages(feed)) for feed in FEEDS
+    }
+    now = max((row["event_time"] for feed in PLANT_FEEDS for row in rows[feed]), default=at())
+    expected = []
+    for feed in FEEDS:
+        dated = [row | {"day": row[feed.time].date()} for row in rows[feed]]
+        for day, own in group(dated, "day").items():
+            kept = [row for row in own if row[feed.time] >= now - timedelta(days=90)]
+            expected.append(
+                {
+                    "feed": feed.name,
+                    "event_date": day,
+                    "rows_kept": len(kept),
+                    "rows_dropped": len(own) - len(kept),
+                    "distinct_seqs": len({(row.get("seq"), row.get("msg_id")) for row in kept}),
+                    "data_files": min(len(kept), 1),
+                }
+            )
+    assert_same_rows(dataset.run(feeds.maintain_history_store), expected)
+
+
+def test_merging_a_hundred_loads_repeats_no_row_downstream(spark, folder):
+    store, seen = HistoryStore.open(folder / "store"), {"early": [], "late": []}
+    table = store.table(WORKORDER)
+
+    def load(number):
+        schema = "msg_id BIGINT, site_id BIGINT, order_id STRING, event_time TIMESTAMP_NTZ"
+        rows = spark.createDataFrame([(day, 1, "O-1", at(days=day)) for day in (0, 1)], schema)
+        reports = rows.selectExpr("*", "'queued' AS status", "'normal' AS priority")
+        store.append(WORKORDER, reports, numbered("feed", number))
+
+    def rows_seen_by(reader):
+        def note(batch, _):
+            seen[reader] += batch.collect()
+
+        stream = store.history_stream(WORKORDER, folder / reader)
+        start_query(stream, note, folder / reader / "position").awaitTermination()
+        return len(seen[reader])
+
+    load(0)
+    for number in range(1, 100):
+        shutil.copytree(*(table.load_folder(numbered("feed", n)).path for n in (0, number)))
+    assert rows_seen_by("early") == 200
+    assert [row.data_files for row in maintenance.maintain(store).collect()] == [1, 1]
+    load(0)
+    load(100)
+    assert rows_seen_by("early") == rows_seen_by("late") == 202
+    assert [row.rows_kept for row in maintenance.maintain(store).collect()] == [101, 101]
+    assert rows_seen_by("early") == rows_seen_by("late") == 202
+
+    store.expire_before(at(days=1))
+    load(101)
+    assert rows_seen_by("late") == 203
 
 
 def test_replayed_messages_are_labelled(dataset):
