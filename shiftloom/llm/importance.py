@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.arrays import list_sums, offsets_of, pair_hash
-from shiftloom.llm.tables import identified, spread, store, texts_of, utf8
+from shiftloom.llm.tables import identified, likely_sample, spread, store, texts_of, utf8
 from shiftloom.llm.tasks import Columns, map_partitions
 from shiftloom.llm.words import ALPHANUMERIC_OR_SYMBOLS, Words, text_batches
 from shiftloom.session import ship_with_tasks
@@ -82,6 +82,7 @@ def draw_sample(
     known = labels.select(F.col("doc_id").cast("long"), "quality").dropna()
     known = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     order = F.xxhash64("doc_id", F.lit("labels"), F.lit(settings.seed))
+    known = likely_sample(known, order, settings.max_labels)
     known = store(known.orderBy(order, "doc_id").limit(settings.max_labels))
 
     texts = texts_of(docs)

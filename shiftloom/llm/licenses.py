@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shiftloom.llm.arrays import distinct_rows, offsets_of, owners, pair_hash, starts_run
 from shiftloom.llm.license_templates import MENTIONS, OPEN_DECLARATIONS, SYNONYMS, TEMPLATES
-from shiftloom.llm.tables import identified, texts_of
+from shiftloom.llm.tables import identified, likely_sample, texts_of
 from shiftloom.llm.tasks import Columns, Record, broadcast, map_partitions
 from shiftloom.llm.words import ALPHANUMERIC, Words, text_batches
 from shiftloom.session import ship_with_tasks
@@ -199,10 +199,13 @@ def _words(text: str) -> list[str]:
 
 def _sample_prose(docs: DataFrame, settings: LicenseTraining) -> list[str]:
     """Paragraphs of the corpus, less those that resemble a declaration."""
-    lines = identified(docs).select(F.explode(F.split("text", "\n")).alias("line"), "doc_id")
+    some = F.xxhash64("doc_id", F.lit(settings.seed))
+    docs = likely_sample(identified(docs), some, settings.prose_paragraphs)
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"), "doc_id")
     usual = lines.where(F.octet_length("line").between(*_PROSE_CHARACTERS))
     order = F.xxhash64("doc_id", "line", F.lit(settings.seed)).alias("order")
-    sample = usual.select(order, "line").orderBy("order", "line").limit(settings.prose_paragraphs)
+    candidates = usual.select(order, "line").distinct()
+    sample = candidates.orderBy("order", "line").limit(settings.prose_paragraphs)
     wordings = [*OPEN_DECLARATIONS, *(t for family in settings.templates.values() for t in family)]
     telling = {triple for text in wordings for triple in _triples(text)}
     lines = [row[0] for row in sample.select(F.make_valid_utf8("line")).collect()]

@@ -76,6 +76,15 @@ def scratch() -> Iterator[Store]:
         yield store_for_now
 
 
+def likely_sample(rows: DataFrame, order: Column, size: int) -> DataFrame:
+    """About twice ``size`` rows, those with the smallest hash ``order``.
+
+    Taking the first few by ``order`` from these spares gathering that many from every partition.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(order < int((2 * share - 1) * 2**63))
+
+
 def bounded_parts(rows: DataFrame, size: Column, limit: int) -> Iterator[DataFrame]:
     """Split distinct rows into parts that may be broadcast; there is at least one.
 
