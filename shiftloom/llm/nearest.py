@@ -14,7 +14,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shiftloom.llm.tables import shuffle_partitions
@@ -60,7 +60,7 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. The score is the inner product in double
     precision, and ties go to the smaller id. A query meets the vectors of its own length, except
     those with its id. Rows without id, and vectors that are null, zero or have a null or
-    non-finite component, take no part. Of rows that share an id, the best score counts.
+    non-finite component, take no part. Of rows that share an id, the greatest vector counts.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     spark, asked = vectors.sparkSession, queries.count()
@@ -70,22 +70,21 @@ def nearest_neighbours(
     blocks = max(1, worthwhile, math.ceil(asked / _QUERIES_PER_BLOCK.stop))
 
     def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)).cast("int")
+        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def in_cells(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.distinct().withColumn("shard", shard).withColumn("block", block)
+    def in_cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        placed = rows.withColumn("shard", shard).withColumn("block", block)
         return placed.repartition(shuffle_partitions(spark), *_CELL).groupBy(*_CELL)
 
     indexed = in_cells(vectors, one_of(shards), each_of(blocks))
     cells = indexed.cogroup(in_cells(queries, each_of(shards), one_of(blocks)))
     schema = "query_id long, vec_id long, score double"
     found = cells.applyInArrow(lambda rows, asking: _search_cell(rows, asking, search), schema)
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= search.neighbours)
 
 
@@ -153,8 +152,9 @@ class CollisionIndex:
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
-    dimensions = F.size("embedding").alias("dimensions")
-    return rows.where(usable).select(F.col("vec_id").cast("long"), "embedding", dimensions)
+    by_id = rows.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    distinct = by_id.agg(F.max("embedding").alias("embedding"))
+    return distinct.withColumn("dimensions", F.size("embedding"))
 
 
 def _search_cell(rows: pa.Table, queries: pa.Table, search: CollisionSearch) -> pa.Table:
