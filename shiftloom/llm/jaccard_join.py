@@ -3,9 +3,12 @@
 1. Every shingle's documents are counted, which orders each set from rare to common. Similar sets
    share a token of their *prefixes*, so the many sets whose prefix is theirs alone are done.
 2. Equal sets are reduced to one, and the rest is cut into bounded *chunks*. Sets with the same
-   least token go together, which puts near copies side by side.
+   least token are a *family* and go together, which puts near copies side by side.
 3. Two chunks form a *cell* if their prefixes share a token. A task joins the sets of a cell as
    :mod:`shiftloom.llm.set_index` describes, and passes on counts and a spanning forest, not pairs.
+
+A huge family of near copies would form quadratically many cells. Unless links are to be counted,
+its chunks are first joined with its most central set, and what that connects forms no cells within.
 """
 
 from __future__ import annotations
@@ -36,15 +39,18 @@ from shiftloom.llm.set_index import TokenSet, join_sets, least_overlap, least_pa
 from shiftloom.llm.tables import Store, identified, scratch, shuffle_partitions, store
 from shiftloom.llm.tasks import Columns, Record, map_records
 from shiftloom.llm.words import shingles
-from shiftloom.operators.combine import lookup
+from shiftloom.operators.combine import lookup, stack
 from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SETS = (
     "doc_id long, n_shingles long, digest binary, family long, shared binary,"
-    " prefix array<long>, short_prefix int"
+    " prefix array<long>, short_prefix int, centrality double"
 )
+_MEMBER = ("n_shingles", "doc_id", "digest", "copies", "shared")
+_FOREST = "digest binary, a long, b long, n_links long"
+_LARGE_FAMILY_CHUNKS = 8
 
 
 @dataclass(frozen=True)
@@ -65,28 +71,30 @@ class ShingleJoin:
             raise ValueError("similarity_percent must be 1 to 100, and shingle_words positive")
 
 
-def near_duplicate_groups(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def near_duplicate_groups(
+    docs: DataFrame, join: ShingleJoin = ShingleJoin(), count_links: bool = False
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-    ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other rows
-    that this one links to. A text without words links to nothing.
+    A text without words links to nothing. ``count_links`` adds ``n_links``, the number of other
+    rows that a row links to, which takes work quadratic in a group's distinct near copies.
     """
     with scratch() as keep:
-        sets, distinct, cells = _prepare(docs, join, keep)
-        schema = "digest binary, a long, b long, n_links long"
-        forest = keep(map_records(cells, partial(_forest, join), schema))
-        links = forest.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        sets, distinct = _sets(docs, join, keep)
+        grouped, edges = distinct, []
+        if not count_links:
+            grouped, edges = _connect_large_families(distinct, join, keep)
+        cells = _cells(keep(_chunks(grouped, join)))
+        forest = stack([keep(map_records(cells, partial(_forest, join), _FOREST)), *edges])
         classes = distinct.select("digest", "copies", F.col("doc_id").alias("node"))
-        classes = classes.join(links, "digest", "left")
         classes = with_components(classes, connected_components(forest, keep))
-        linkable = lookup(sets.where("digest IS NOT NULL"), classes, ["digest"]).select(
-            "doc_id",
-            "n_shingles",
-            F.col("component").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        alone = sets.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-        return store(linkable.union(alone))
+        columns = ["doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"]
+        if count_links:
+            links = forest.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+            classes = classes.join(links, "digest", "left")
+            columns.append("coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links")
+        linkable = lookup(sets.where("digest IS NOT NULL"), classes, ["digest"])
+        return store(stack([linkable, sets.where("digest IS NULL")]).selectExpr(*columns))
 
 
 def similar_pairs(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataFrame:
@@ -95,7 +103,8 @@ def similar_pairs(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataFra
     Of documents with equal sets, the smallest id stands for all, and is paired with the others.
     """
     with scratch() as keep:
-        sets, distinct, cells = _prepare(docs, join, keep)
+        sets, distinct = _sets(docs, join, keep)
+        cells = _cells(keep(_chunks(distinct, join)))
         schema = "doc_id long, other_id long, similarity double"
         others = sets.select("digest", F.col("doc_id").alias("other_id"))
         copies = distinct.join(others, "digest").select("doc_id", "other_id", F.lit(1.0))
@@ -110,8 +119,8 @@ def without_near_duplicates(docs: DataFrame, join: ShingleJoin = ShingleJoin())
     return identified(docs).join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
-def _prepare(docs: DataFrame, join: ShingleJoin, keep: Store) -> tuple[DataFrame, ...]:
-    """The sets of all rows, the distinct ones that may link, and the cells."""
+def _sets(docs: DataFrame, join: ShingleJoin, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """The sets of all rows, and the distinct ones that may link."""
     with scratch() as keep_briefly:
         blocks = keep_briefly(word_blocks(docs))
         counts = keep_briefly(reduce_keys(blocks, partial(_document_counts, join), np.add))
@@ -125,7 +134,31 @@ def _prepare(docs: DataFrame, join: ShingleJoin, keep: Store) -> tuple[DataFrame
             *(F.any_value(name).alias(name) for name in same_in_all),
         )
     )
-    return sets, distinct, _cells(keep(_chunks(distinct, join)))
+    return sets, distinct.withColumn("connected", F.lit(False))
+
+
+def _connect_large_families(
+    distinct: DataFrame, join: ShingleJoin, keep: Store
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Move what links up with a large family's centre to a ``connected`` family of its own.
+
+    Also returns the edges that connect it.
+    """
+    families = distinct.groupBy("family").agg(
+        F.sum("n_shingles").alias("volume"), F.max_by("digest", "centrality").alias("digest")
+    )
+    large = keep(families.where(F.col("volume") > _LARGE_FAMILY_CHUNKS * join.chunk_shingles))
+    if large.isEmpty():
+        return distinct, []
+    centres = distinct.join(large, "digest", "left_semi")
+    centres = centres.select("family", F.struct(*_MEMBER).alias("centre"))
+    chunks = _chunks(distinct.join(large, "family", "left_semi"), join).select("family", "sets")
+    cells = lookup(chunks, centres, ["family"]).repartition(shuffle_partitions(large.sparkSession))
+    edges = keep(map_records(cells, partial(_around_centre, join), _FOREST))
+    regrouped = distinct.join(edges.select("digest", "b").distinct(), "digest", "left").withColumns(
+        {"connected": F.col("b").isNotNull(), "family": F.xxhash64("family", "b")}
+    )
+    return regrouped, [edges]
 
 
 def _shingle_sets(block: WordBlock, join: ShingleJoin) -> tuple[np.ndarray, ...]:
@@ -166,6 +199,7 @@ def _ordered_sets(
         "n_shingles": sizes,
         "digest": [xxhash.xxh3_128_digest(one) for one in whole],
         "family": [one.min() for one in shared],
+        "centrality": list_sums(counts[wanted], sizes) / sizes,
         "shared": [one.tobytes() for one in shared],
         "prefix": arrow_lists(tokens[ranges(ends - lengths, prefixes)], prefixes),
         # Against sets at least as large, a shorter prefix is enough.
@@ -176,11 +210,10 @@ def _ordered_sets(
 def _chunks(distinct: DataFrame, join: ShingleJoin) -> DataFrame:
     parts = F.ceil(F.sum("n_shingles") / join.chunk_shingles).alias("parts")
     chunk = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "parts")).alias("chunk")
-    member = F.struct("n_shingles", "doc_id", "digest", "copies", "shared")
     short_prefix = F.slice("prefix", 1, F.col("short_prefix"))
     sized = lookup(distinct, distinct.groupBy("family").agg(parts), ["family"])
-    return sized.groupBy(chunk).agg(
-        F.sort_array(F.collect_list(member)).alias("sets"),
+    return sized.groupBy(chunk, "family", "connected").agg(
+        F.sort_array(F.collect_list(F.struct(*_MEMBER))).alias("sets"),
         F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes"),
         F.array_distinct(F.flatten(F.collect_list(short_prefix))).alias("short_prefixes"),
     )
@@ -188,14 +221,17 @@ def _chunks(distinct: DataFrame, join: ShingleJoin) -> DataFrame:
 
 def _cells(chunks: DataFrame) -> DataFrame:
     """Rows of ``sets`` and ``probes``, which are null where a chunk is joined with itself."""
-    short = chunks.select(F.col("chunk").alias("a"), F.explode("short_prefixes").alias("token"))
-    long = chunks.select(F.col("chunk").alias("b"), F.explode("prefixes").alias("token"))
-    meeting = short.join(long, "token").where("a != b")
-    meeting = meeting.select(F.least("a", "b"), F.greatest("a", "b")).toDF("chunk", "other")
-    sets = chunks.select("chunk", "sets")
-    across = meeting.distinct().join(sets, "chunk").join(sets.toDF("other", "probes"), "other")
-    cells = across.unionByName(sets.where(F.size("sets") > 1), allowMissingColumns=True)
-    return cells.repartition(shuffle_partitions(chunks.sparkSession), "chunk", "other")
+    chunks = chunks.withColumn("unit", F.expr("IF(connected, family, chunk)"))
+    short = chunks.select(F.col("unit").alias("a"), F.explode("short_prefixes").alias("token"))
+    long = chunks.select(F.col("unit").alias("b"), F.explode("prefixes").alias("token"))
+    meeting = short.distinct().join(long.distinct(), "token").where("a != b")
+    meeting = meeting.select(F.least("a", "b"), F.greatest("a", "b")).toDF("unit", "other_unit")
+    sets = chunks.select("unit", "chunk", "sets")
+    others = sets.toDF("other_unit", "other", "probes")
+    across = meeting.distinct().join(sets, "unit").join(others, "other_unit")
+    within = chunks.where("size(sets) > 1 AND NOT connected").select(sets.columns)
+    partitions = shuffle_partitions(chunks.sparkSession)
+    return stack([across, within]).repartition(partitions, "chunk", "other")
 
 
 def _links(join: ShingleJoin, cell: Record) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -215,24 +251,39 @@ def _column(cell: Record, name: str, dtype: type = np.int64) -> np.ndarray:
     return np.array([one[name] for one in cell["sets"] + (cell["probes"] or [])], dtype)
 
 
-def _forest(join: ShingleJoin, cell: Record) -> Iterator[Columns]:
-    """Per linked set, its links in this cell and an edge to the smallest id that they lead to."""
-    doc_ids, copies = _column(cell, "doc_id"), _column(cell, "copies")
-    roots, links = doc_ids.copy(), np.zeros_like(copies)
+def _components(join: ShingleJoin, cell: Record) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of a cell, the first set that links lead to, and the rows that it links to."""
+    copies = _column(cell, "copies")
+    roots, links = np.arange(len(copies)), np.zeros_like(copies)
     for probe, partners, _ in _links(join, cell):
         links[partners] += copies[probe]
         links[probe] += copies[partners].sum()
-        joined = np.unique(roots[np.append(partners, probe)])
-        roots[np.isin(roots, joined)] = joined.min()
+        is_joined = np.zeros(len(roots), bool)
+        is_joined[roots[np.append(partners, probe)]] = True
+        roots[is_joined[roots]] = is_joined.argmax()
+    return roots, links
+
+
+def _forest(join: ShingleJoin, cell: Record) -> Iterator[Columns]:
+    """Per linked set, its links in this cell and one edge that keeps it connected."""
+    doc_ids, (roots, links) = _column(cell, "doc_id"), _components(join, cell)
     linked = links > 0
     yield {
         "digest": _column(cell, "digest", object)[linked],
         "a": doc_ids[linked],
-        "b": roots[linked],
+        "b": doc_ids[roots[linked]],
         "n_links": links[linked],
     }
 
 
+def _around_centre(join: ShingleJoin, row: Record) -> Iterator[Columns]:
+    """Edges to the family's centre from the sets of a chunk that links lead to it from."""
+    cell = {"sets": [row["centre"], *row["sets"]], "probes": None}
+    doc_ids, reached = _column(cell, "doc_id"), _components(join, cell)[0] == 0
+    digests, centre = _column(cell, "digest", object), np.full(reached.sum(), doc_ids[0])
+    yield {"digest": digests[reached], "a": doc_ids[reached], "b": centre}
+
+
 def _pairs(join: ShingleJoin, cell: Record) -> Iterator[Columns]:
     doc_ids, sizes = _column(cell, "doc_id"), _column(cell, "n_shingles")
     for probe, partners, overlaps in _links(join, cell):

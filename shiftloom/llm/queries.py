@@ -94,7 +94,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and its number of links."""
+    """Each document's number of shingles and its group of near duplicates."""
     return near_duplicate_groups(read_table(spark, data_dir))
 
 

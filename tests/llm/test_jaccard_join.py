@@ -55,7 +55,9 @@ def test_groups_and_link_counts_equal_brute_force(documents, rows, join):
     counts = Counter(row for link in links for row in link)
     groups = smallest_reachable(dict(sets), [(sets[a][0], sets[b][0]) for a, b in links])
     expected = [(n, len(own), groups[n], counts[row]) for row, (n, own) in enumerate(sets)]
-    assert ordered(near_duplicate_groups(documents(rows), join)) == ordered(expected)
+    docs = documents(rows)
+    assert ordered(near_duplicate_groups(docs, join)) == ordered(row[:3] for row in expected)
+    assert ordered(near_duplicate_groups(docs, join, count_links=True)) == ordered(expected)
 
 
 def test_pairs_link_representatives_and_their_copies(documents):
