@@ -62,10 +62,11 @@ def validate(
         )
     )
 
-    # One row per distinct minute bounds the window; jobs that end together always overlap.
-    ends = assignments.groupBy(*PLAN_KEY, "machine_id", "end_minutes").count()
-    in_turn = "PARTITION BY site_id, solved_at, machine_id ORDER BY end_minutes"
-    gaps = ends.selectExpr("*", f"bigint(end_minutes) - lag(end_minutes) OVER ({in_turn}) AS gap")
+    # Jobs that end together always overlap.
+    booking = [*PLAN_KEY, "machine_id"]
+    ends = materialize(assignments.groupBy(*booking, "end_minutes").count())
+    in_turn = with_previous(ends, booking, ["end_minutes"], prev_end="end_minutes")
+    gaps = in_turn.withColumn("gap", F.expr("bigint(end_minutes) - prev_end"))
     overlaps = lookup(gaps, machines, MACHINE_KEY, "inner").selectExpr(
         *PLAN_KEY, "count - IF(gap < job_minutes, 0, 1) AS overlapping"
     )
@@ -167,8 +168,10 @@ def orders_hit_by_breakdowns(machine_history: DataFrame, schedules: DataFrame) -
     )
     in_force = asof_join(breakdowns, plans, SITE_KEY, "event_time", "solved_at", "before")
     # Going through the machine's distinct end minutes, a breakdown only meets orders that it hits.
+    # A list per day holds at most 1,440 of them.
     booking = [*PLAN_KEY, "machine_id"]
-    ends = orders.groupBy(booking).agg(F.expr("collect_set(planned_end_at) AS ends"))
+    by_day = orders.groupBy(*booking, F.expr("date(planned_end_at) AS end_date"))
+    ends = by_day.agg(F.expr("collect_set(planned_end_at) AS ends"))
     return (
         lookup(in_force, ends, booking, "inner")
         .selectExpr("*", "explode(filter(ends, end -> end > event_time)) AS planned_end_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +46,22 @@ def with_firing_time(events: DataFrame, key: str, time: str, cooldown_seconds: i
 
 
 def _cover_cells(cooldown: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the first and last event time of each sorted cell by the firing that covers it."""
-    current_key, firing = object(), 0
+    """Replace the first and last event time of each sorted cell by the firing that covers it.
+
+    Two quiet cooldowns break the chain, so only the cells within a burst are taken one by one.
+    """
+    previous_key, firing = None, 0
     for batch in batches:
         keys, cells, firsts, lasts = batch.columns
-        covering = []
-        for key, first, last in zip(keys.to_pylist(), firsts.to_pylist(), lasts.to_pylist()):
-            if key != current_key:
-                current_key, firing = key, first
-            for moment in (first, last):
+        firsts, lasts = firsts.to_numpy(), lasts.to_numpy()
+        covering = np.stack([firsts, firsts + cooldown * (lasts > firsts)])
+        codes = keys.dictionary_encode("encode").indices.to_numpy()
+        in_burst = (codes[1:] == codes[:-1]) & (firsts[1:] - lasts[:-1] < 2 * cooldown)
+        for row in np.flatnonzero(np.append(keys[0] == previous_key, in_burst)).tolist():
+            firing = covering.item(1, row - 1) if row else firing
+            for side, moment in enumerate((firsts.item(row), lasts.item(row))):
                 if moment > firing:
                     firing = max(firing + cooldown, moment)
-                covering.append(firing)
-        yield pa.record_batch([keys, cells, covering[::2], covering[1::2]], schema=batch.schema)
+                covering[side, row] = firing
+        previous_key, firing = keys[-1], covering.item(1, -1)
+        yield pa.record_batch([keys, cells, *covering], schema=batch.schema)

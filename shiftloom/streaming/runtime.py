@@ -7,11 +7,12 @@ checkpoint, and since all writes are named after their batch, a repeated batch c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftloom.operators.combine import stack
@@ -26,7 +27,6 @@ Position = Literal["earliest", "latest"]
 BatchHandler = Callable[[DataFrame, int], object]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SALTS = 256
 
 
 def read_feeds(
@@ -60,10 +60,17 @@ def read_feeds(
 def first_deliveries(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Pass on one row per ``identity``, however long after it the others come.
 
-    A first, salted step thins out a flood of one row before it reaches the task that owns it.
+    Each Arrow batch is thinned out first, without state, so that a flood of one row reaches the
+    task that owns it as one row in thousands.
     """
-    salted = stream.withColumn("_salt", F.expr(f"spark_partition_id() % {_SALTS}"))
-    return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(identity)).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(identity))
 
 
 def cached(process: BatchHandler) -> BatchHandler:
