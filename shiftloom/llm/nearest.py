@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +23,26 @@ from shiftloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _QUERIES_PER_BLOCK = range(64, 4096)
+_FIRST_RADIUS = 0.5
 _CELL = ("dimensions", "shard", "block")
 
 
+def _binomial_quantile(trials: int, chance: float, share: float) -> int:
+    distribution = reduce(np.convolve, [[1 - chance, chance]] * trials, np.ones(1))
+    return min(trials, int((distribution.cumsum() <= share).sum()))
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     """Settings of the index and of the search."""
 
     neighbours: int = 20
-    recall: float = 0.97
+    recall: float = 0.92
     """The least chance, for any data, that a true neighbour is verified and so found."""
     projections: int = 96
-    window: float = 1.0
+    window: float = 1.3
     """Half a window's width, as a multiple of the search radius."""
-    growth: float = 1.5
+    growth: float = 1.25
     """The factor by which the radius grows in a step."""
     shard_rows: int = 8192
     seed: int = 0
@@ -46,10 +52,13 @@ class CollisionSearch:
             raise ValueError("needs a neighbour, growth above 1 and projections for the recall")
 
     def threshold(self) -> int:
-        """The most collisions that a vector within the radius reaches with chance ``recall``."""
-        n, hit = self.projections, math.erf(self.window / math.sqrt(2))
-        exactly = (math.comb(n, k) * hit**k * (1 - hit) ** (n - k) for k in range(n))
-        return sum(up_to <= 1 - self.recall for up_to in accumulate(exactly))
+        """The collisions that a vector within the radius is all but sure to reach."""
+        hit = math.erf(self.window / math.sqrt(2))
+        return _binomial_quantile(self.projections, hit, 0.9 * (1 - self.recall))
+
+    def depth(self, shards: int) -> int:
+        """The rank in its own shard that a true neighbour is all but sure not to exceed."""
+        return 1 + _binomial_quantile(self.neighbours - 1, 1 / shards, 1 - 0.1 * (1 - self.recall))
 
 
 def nearest_neighbours(
@@ -82,7 +91,7 @@ def nearest_neighbours(
     indexed = in_cells(vectors, one_of(shards), each_of(blocks))
     cells = indexed.cogroup(in_cells(queries, each_of(shards), one_of(blocks)))
     schema = "query_id long, vec_id long, score double"
-    found = cells.applyInArrow(lambda rows, asking: _search_cell(rows, asking, search), schema)
+    found = cells.applyInArrow(lambda rows, block: _search(rows, block, search, shards), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= search.neighbours)
@@ -95,9 +104,11 @@ class CollisionIndex:
     is 0 for a query. A larger inner product then is a smaller distance.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch) -> None:
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch, shards: int = 1
+    ) -> None:
         self._ids, self._vectors, self._search = ids, vectors, search
-        self._threshold = search.threshold()
+        self._threshold, self._depth = search.threshold(), search.depth(shards)
         norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
@@ -110,7 +121,7 @@ class CollisionIndex:
         self._reach = np.linalg.norm(directions, axis=1).max()
         self._origins = 8 * self._reach * np.arange(search.projections)
         self._places = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
-        self._rows = order.ravel()
+        self._rows = memoryview(order.ravel().astype(np.min_scalar_type(len(ids))))
 
     def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best rows, best first."""
@@ -123,7 +134,7 @@ class CollisionIndex:
         return self._ids[rows[best]], scores[best]
 
     def verified(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores verified until the radius holds the wanted number of neighbours."""
+        """The rows and scores verified until there are enough and the radius holds the best."""
         wanted, norm = self._search.neighbours, np.hypot.reduce(query, initial=0)
         centres = self._directions @ (query / norm) + self._origins
         left = right = np.searchsorted(self._places, centres)
@@ -131,23 +142,26 @@ class CollisionIndex:
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         radius, enough = 0.0, math.inf
         while radius < enough and waiting.any():
-            radius = min(max(radius * self._search.growth, 0.4), enough)
+            radius = min(max(radius * self._search.growth, _FIRST_RADIUS), enough)
             width = min(radius * self._search.window, 3 * self._reach)
             start, end = np.searchsorted(self._places, [centres - width, centres + width])
-            gained = np.stack([start, left, right, end], axis=1).reshape(-1, 2).tolist()
-            entering = np.concatenate([self._rows[low:high] for low, high in gained])
+            entering = self._entries(np.append(start, right), np.append(left, end))
             collisions += np.bincount(entering, minlength=len(collisions))
             left, right = start, end
 
             due = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[due] = False
             rows = np.concatenate([rows, due])
-            scores = np.concatenate([scores, (self._vectors[due] * query).sum(axis=1)])
+            scores = np.concatenate([scores, np.einsum("ij,j", self._vectors.take(due, 0), query)])
             if len(rows) >= wanted:
-                cosine = np.partition(scores, -wanted)[-wanted] / self._scale / norm
+                cosine = np.partition(scores, -self._depth)[-self._depth] / self._scale / norm
                 enough = math.sqrt(max(0, 2 - 2 * cosine))
         return rows, scores
 
+    def _entries(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        stretches = [self._rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return np.frombuffer(b"".join(stretches), self._rows.format)
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
@@ -157,10 +171,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("dimensions", F.size("embedding"))
 
 
-def _search_cell(rows: pa.Table, queries: pa.Table, search: CollisionSearch) -> pa.Table:
+def _search(rows: pa.Table, queries: pa.Table, search: CollisionSearch, shards: int) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(rows) and len(queries):
-        index = CollisionIndex(*_ids_and_matrix(rows), search)
+        index = CollisionIndex(*_ids_and_matrix(rows), search, shards)
         for query_id, query in zip(*_ids_and_matrix(queries)):
             ids, scores = index.nearest(query_id, query)
             found.append((np.full(len(ids), query_id), ids, scores))
