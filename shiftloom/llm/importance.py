@@ -30,6 +30,8 @@ _RATIO_UNIT = 1 << 20
 _KEY_UNIT = 1 << 32
 _DIGIT_BITS = 16
 
+_PSEUDO_COUNT = 8
+
 
 @dataclass(frozen=True)
 class Resampling:
@@ -104,16 +106,29 @@ def draw_sample(
 
 
 def hashed_ngrams(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, the buckets of it and of its pair with the word before; and words per text."""
+    """Per word, the buckets of it and of its pair with the word before; and words per text.
+
+    All pairs that repeat the pair right before them share a bucket, whatever their words are.
+    """
     words = Words.of(texts, ALPHANUMERIC_OR_SYMBOLS)
-    hashes = words.hashes()
-    before = np.roll(hashes, 1)
-    before[offsets_of(words.counts)[:-1][words.counts > 0]] = 0
-    return np.stack([hashes, pair_hash(before, hashes)]) % buckets, words.counts
+    hashes, firsts = words.hashes(), offsets_of(words.counts)[:-1][words.counts > 0]
+
+    def before(values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[firsts] = 0
+        return shifted
+
+    pairs = pair_hash(before(hashes), hashes)
+    pairs *= pairs != before(before(pairs))
+    return np.stack([hashes, pairs]) % buckets, words.counts
 
 
 def _fit(texts: DataFrame, good_ids: np.ndarray, buckets: int) -> np.ndarray:
-    """Each bucket's log ratio. The target model is smoothed towards the corpus model."""
+    """Each bucket's log ratio.
+
+    Both models are smoothed as if they had seen as much text as the target has. So a rare feature
+    that the target lacks counts for little, and a common one for much.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         raw, target = np.zeros((2, buckets), np.int64)
@@ -129,9 +144,9 @@ def _fit(texts: DataFrame, good_ids: np.ndarray, buckets: int) -> np.ndarray:
     used, *sums = counted.groupBy("bucket").sum("raw", "target").toArrow().columns
     raw, target = counts = np.zeros((2, buckets))
     counts[:, used.to_numpy()] = [column.to_numpy() for column in sums]
-    raw_model = (raw + 1) / (raw.sum() + buckets)
-    target_model = (target + buckets * raw_model) / (target.sum() + buckets)
-    return np.rint(np.log(target_model / raw_model) * _RATIO_UNIT).astype(np.int64)
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    ratios = (target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
+    return np.rint(np.log(ratios) * _RATIO_UNIT).astype(np.int64)
 
 
 def _log_weight(log_ratios: Broadcast[np.ndarray], settings: Resampling) -> Column:
