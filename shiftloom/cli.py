@@ -82,12 +82,15 @@ def _stop_streams_on_signal(spark: SparkSession) -> None:
     """Have an interrupt end a long-running job in order, so that it still returns its result."""
 
     def stop_streams() -> None:
-        for query in spark.streams.active:
-            query.stop()
+        # A job that was still catching up goes on to start its live query.
+        while True:
+            for query in spark.streams.active:
+                query.stop()
+            time.sleep(0.2)
 
     # The interrupted thread is in the middle of a call to Spark and cannot make another.
     for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: Thread(target=stop_streams).start())
+        signal.signal(number, lambda *_: Thread(target=stop_streams, daemon=True).start())
 
 
 def _commission(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -72,15 +72,6 @@ class Folder:
         if not self.exists():
             self._parent.write_new("_draft", write).move_to(self)
 
-    def rewrite(self, write: Callable[[Folder], object]) -> None:
-        """Swap a folder of this process for what ``write`` makes, which may read the old one."""
-        self._require_own()
-        draft = self._parent.write_new("_draft", write)
-        previous = Folder(self.spark, f"{draft.path}-previous")
-        self.move_to(previous)
-        draft.move_to(self)
-        previous.remove()
-
     def move_to(self, target: Folder) -> None:
         """Rename a folder of this process to a path that is still free."""
         self._require_own()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,7 +137,9 @@ class HistoryStore:
             shift = max(0, previous.read_note()["last_seq"] + 1 - first) if previous else 0
             note = {"last_seq": last + shift, "claim": claim}
             version = ranges.after(previous)
-            version.write_once(lambda draft: draft.write_note(note))
+            # Another writer may get there first, and its note then says so.
+            with suppress(OSError):
+                version.write_once(partial(Folder.write_note, note=note))
             if version.read_note() == note:
                 ranges.prune(_RANGES_KEPT)
                 return shift

@@ -30,6 +30,8 @@ class Step(NamedTuple):
     """The messages up to ``clock`` that no earlier step had. A repeated step is the same again."""
 
     number: int
+    previous: str | None
+    """The batch name of the step before."""
     messages: DataFrame
     clock: datetime
     is_final: bool
@@ -104,7 +106,10 @@ class Arrivals:
         clock = max([since, *reached])
         for name in set(last["fresh"] + last["held"]).difference(held) if last else ():
             stored.load_folder(name).remove_if_own()
+        if last and last["previous"]:
+            self._steps.load_folder(last["previous"]).remove_if_own()
         return {
+            "previous": previous,
             "fresh": fresh,
             "held": list(held),
             "unfinished": {name: end for name, end in ends.items() if end > clock},
@@ -126,4 +131,4 @@ class Arrivals:
         rest = stored.read_loads(note["held"]).where(received_at > timestamp_literal(since))
         messages = stored.read_loads(note["fresh"]).unionByName(rest)
         due = messages.where(received_at <= timestamp_literal(clock))
-        return Step(number, due, clock, note["is_final"])
+        return Step(number, note["previous"], due, clock, note["is_final"])

@@ -94,8 +94,7 @@ class Cooldown:
     def advance(self, step: Step) -> DataFrame:
         """Take in a step's decoded messages, and return the triggers that it releases."""
         load = numbered("batch", step.number)
-        previous = self._firings.last_load(before=load)
-        earlier = self._firings.read_loads([previous] if previous else [])
+        earlier = self._firings.read_loads([step.previous] if step.previous else [])
         released = earlier.where("was_released OR is_due").groupBy("site_id")
         released = released.agg(F.expr("max(fired_at) AS released_at"))
         pending = earlier.where("NOT was_released AND NOT is_due")

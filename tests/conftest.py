@@ -32,6 +32,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Jobs this short never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
