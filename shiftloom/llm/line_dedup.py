@@ -18,7 +18,10 @@ from shiftloom.llm.components import bucket_components, with_components
 from shiftloom.llm.tables import identified, scratch, spread, store
 from shiftloom.operators.combine import lookup
 
-# One 64-bit sum counts the votes for three fingerprint bits, in lanes of 21 bits.
+# Votes are counted for many bits at once. A row adds up seven votes in octal digits, and each
+# 64-bit sum over a line's rows has three lanes of 21 bits.
+_VOTES_PER_ROW = 7
+_OCTAL_ONES = int("1" * 21, 8)
 _LANE_BITS = 21
 _LANE_ONES = 1 | 1 << 21 | 1 << 42
 _MOST_VOTES = (1 << _LANE_BITS - 1) - 1
@@ -128,26 +131,43 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line", "text"))
     worded = lines.select(*_POSITION, _words(F.col("text")).alias("words"))
-    # An inner explode would make Spark match the words once more, to filter out empty arrays.
-    votes = worded.withColumn("node", F.xxhash64("words")).select(
-        *_POSITION, "node", "words", F.posexplode_outer("words").alias("at", "word")
+    worded = worded.withColumns({"node": F.xxhash64("words"), "n": F.size("words")})
+    starts = F.expr(f"explode_outer(sequence(0, greatest(n - 1, 0), {_VOTES_PER_ROW})) AS at")
+    votes = [f"vote_{number}" for number in range(_VOTES_PER_ROW)]
+    ballots = worded.select("*", starts).withColumns(
+        {name: _vote(F.col("at") + number) for number, name in enumerate(votes)}
     )
-    in_pair = f"octet_length(word) <= {_SHORT_WORD_BYTES} OR at >= {_SINGLE_VOTERS}"
-    partner = F.when(F.expr(in_pair), F.get("words", F.col("at") + 1))
-    votes = votes.withColumn("vote", F.xxhash64("word", partner))
-    bits = range(_LANE_BITS)
-    lanes = (F.expr(f"try_sum(vote >> {bit} & {_LANE_ONES}) AS lanes_{bit}") for bit in bits)
-    casting_vote = F.expr("if(count(word) % 2 = 0, xxhash64(min(vote)), 0) AS casting_vote")
-    voters = F.count("word").alias("n")
-    tallies = votes.groupBy(*_POSITION, "node").agg(voters, casting_vote, *lanes)
-    # With this head start, a lane reaches its top bit just if it has the majority of the votes.
-    head_start = F.expr(f"if(n <= {_MOST_VOTES}, ({_MOST_VOTES} - (n >> 1)) * {_LANE_ONES}, NULL)")
-    sums = [f"(lanes_{bit} + (casting_vote >> {bit} & {_LANE_ONES}) + head_start)" for bit in bits]
-    majorities = " | ".join(
-        f"(({sums[bit]} >> {_LANE_BITS - 1} & {_LANE_ONES}) << {bit})" for bit in bits
+    for bit in range(3):
+        ones = (f"(nvl({vote}, 0) >> {bit} & {_OCTAL_ONES})" for vote in votes)
+        ballots = ballots.withColumn(f"digits_{bit}", F.expr(" + ".join(ones)))
+    lanes = (
+        f"try_sum(digits_{bit % 3} >> {bit - bit % 3} & {7 * _LANE_ONES}) AS lanes_{bit}"
+        for bit in range(_LANE_BITS)
     )
-    decided = tallies.where("n > 0").withColumn("head_start", head_start)
-    return decided.select(*_POSITION, "node", F.expr(majorities).alias("fingerprint"))
+    least_vote = F.min(F.least(*votes)).alias("least_vote")
+    tallies = ballots.groupBy(*_POSITION, "node", "n").agg(least_vote, *map(F.expr, lanes))
+    with_words = tallies.where("least_vote IS NOT NULL")
+    return with_words.select(*_POSITION, "node", _majorities().alias("fingerprint"))
+
+
+def _vote(at: Column) -> Column:
+    """The hash that one of the ``words`` votes with; null after the last."""
+    word = F.get("words", at)
+    in_pair = (F.octet_length(word) <= _SHORT_WORD_BYTES) | (at >= _SINGLE_VOTERS)
+    return F.when(at < F.col("n"), F.xxhash64(word, F.when(in_pair, F.get("words", at + 1))))
+
+
+def _majorities() -> Column:
+    """The bits that most of a line's ``n`` votes have. One more vote breaks ties."""
+    casting_vote = "if(n % 2 = 0, xxhash64(least_vote), 0)"
+    # With this head start, a lane reaches its top bit just if it has the majority.
+    head_start = f"if(n <= {_MOST_VOTES}, ({_MOST_VOTES} - (n >> 1)) * {_LANE_ONES}, NULL)"
+
+    def won(bit: int) -> str:
+        votes = f"(lanes_{bit} + ({casting_vote} >> {bit} & {_LANE_ONES}) + {head_start})"
+        return f"(({votes} >> {_LANE_BITS - 1} & {_LANE_ONES}) << {bit})"
+
+    return F.expr(" | ".join(map(won, range(_LANE_BITS))))
 
 
 def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, Column]:
