@@ -12,7 +12,7 @@ task that maps the trie; see :mod:`shiftloom.llm.blocks`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -90,17 +90,17 @@ def train_ngram_model(
         raise ValueError("order must be at least 2, and discount between 0 and 1")
     folder = _new_folder(docs.sparkSession, path)
     with scratch() as keep:
-        blocks = keep(word_blocks(docs))
+        blocks = keep(_token_blocks(docs))
         shards = count_shards(blocks)
         model = NgramModel(folder.path, order, discount, shards, total(blocks, "n_keys"))
 
-        def in_every_shard(sent: DataFrame, work) -> DataFrame:
+        def in_every_shard(sent: DataFrame, work: Callable) -> DataFrame:
             roll_call = docs.sparkSession.range(shards).selectExpr("int(id) AS shard")
             sent = sent.where("shard IS NOT NULL").unionByName(roll_call, allowMissingColumns=True)
             return keep(per_shard(sent, shards, work, _COUNTED_MESSAGES))
 
         steps = _Steps(**asdict(model))
-        ids = in_every_shard(send_keys(blocks, shards, _token_counts), steps.build_vocabulary)
+        ids = in_every_shard(_send_words(blocks, shards), steps.build_vocabulary)
         ngrams = per_block(blocks, ids.where("shard IS NOT NULL"), steps.count, MESSAGE_SCHEMA)
         neighbours = in_every_shard(ngrams, steps.build_trie)
         tokens, pairs = (total(table, "n_distinct") for table in (ids, neighbours))
@@ -120,8 +120,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     steps, shards = _Steps(**asdict(model)), model.shards
     with scratch() as keep:
         with scratch() as keep_briefly:
-            blocks = keep_briefly(word_blocks(docs))
-            known = per_shard(send_keys(blocks, shards, _token_counts), shards, steps.find_words)
+            blocks = keep_briefly(_token_blocks(docs))
+            known = per_shard(_send_words(blocks, shards), shards, steps.find_words)
             blocks = keep(per_block(blocks, known, _with_word_facts, BLOCK_SCHEMA))
         requests = map_records(blocks, steps.request, MESSAGE_SCHEMA)
         codes = keep(per_shard(requests, shards, steps.find_ngrams))
@@ -154,10 +154,9 @@ class _Steps(NgramModel):
 
     def count(self, block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
         """Send a block's distinct n-grams with their counts to their tries."""
-        block = WordBlock.read(payload)
+        _, sizes, tokens = unpack(payload)
         ids, word_counts = unpack_joined(replies, 2)
-        tokens = _tokens(block)
-        to, ngrams, first, ranks = self._distinct_ngrams(ids[tokens], block.word_counts + 1)
+        to, ngrams, first, ranks = self._distinct_ngrams(ids[tokens], sizes)
         counts, context_counts = np.bincount(ranks), word_counts[tokens[first - 1]]
 
         def payload_of(run: slice) -> bytes:
@@ -273,20 +272,34 @@ class _Steps(NgramModel):
         return f"{self.path}/{kind}-{shard}.arrow"
 
 
-def _tokens(block: WordBlock) -> np.ndarray:
-    """The tokens as positions in the block's vocabulary with the end token put in front."""
-    return np.insert(block.words + 1, offsets_of(block.word_counts)[1:], 0)
+def _token_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks whose tokens are positions in their vocabulary, which has the end token in front.
 
+    The vocabulary is a cell of its own, which need not travel with the tokens.
+    """
+
+    def tokens(block: WordBlock) -> np.ndarray:
+        return np.insert(block.words + 1, offsets_of(block.word_counts)[1:], 0)
+
+    def vocabulary(block: WordBlock) -> bytes:
+        return pack(gaps(np.insert(block.vocabulary, 0, _END_HASH)), np.bincount(tokens(block)))
+
+    def documents(block: WordBlock) -> bytes:
+        return pack(block.doc_ids, block.word_counts + 1, tokens(block))
+
+    return word_blocks(docs, payload=documents, vocabulary=vocabulary)
+
+
+def _send_words(blocks: DataFrame, shards: int) -> DataFrame:
+    def counted(vocabulary: bytes) -> KeyedValues:
+        steps, counts = unpack(vocabulary)
+        return np.cumsum(steps), counts
 
-def _token_counts(payload: bytes) -> KeyedValues:
-    block = WordBlock.read(payload)
-    return np.insert(block.vocabulary, 0, _END_HASH), np.bincount(_tokens(block))
+    return send_keys(blocks, shards, counted, "vocabulary")
 
 
 def _with_word_facts(block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
-    block = WordBlock.read(payload)
-    documents = block.doc_ids, block.word_counts + 1, _tokens(block)
-    yield {"block": [block_id], "payload": [pack(*documents, *unpack_joined(replies, 4))]}
+    yield {"block": [block_id], "payload": [pack(*unpack(payload), *unpack_joined(replies, 4))]}
 
 
 def _packable(ngrams: Sequence[np.ndarray], run: slice) -> list[np.ndarray]:
