@@ -50,14 +50,15 @@ class EliasFano:
         last = len(self._run_starts) - 1
         rest = np.minimum(targets >> self._width, last)
         first, end = self._run_starts[rest], self._run_starts[np.minimum(rest + 1, last)]
-        low = targets & (1 << self._width) - 1
-        undecided = np.flatnonzero(first < end)
-        while len(undecided):
-            middle = first[undecided] + end[undecided] >> 1
-            below = self._low_bits(middle) < low[undecided]
-            first[undecided[below]] = middle[below] + 1
-            end[undecided[~below]] = middle[~below]
-            undecided = undecided[first[undecided] < end[undecided]]
+        rows = np.flatnonzero(end > first)
+        at, left, low = first[rows], (end - first)[rows], targets[rows] & (1 << self._width) - 1
+        while len(rows):
+            half = left >> 1
+            below = self._low_bits(at + half) < low
+            first[rows] = at = at + below * (half + 1)
+            left = left - below >> 1
+            undecided = np.flatnonzero(left > 0)
+            rows, at, left, low = (array[undecided] for array in (rows, at, left, low))
         return first
 
     def _low_bits(self, positions: np.ndarray) -> np.ndarray:

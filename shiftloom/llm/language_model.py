@@ -54,6 +54,7 @@ ship_with_tasks(__name__)
 
 _END_HASH = np.iinfo(np.int64).min
 _MERGE_NGRAMS = 1_500_000
+_BUNDLE_BYTES = 1 << 20
 _COUNTED_MESSAGES = f"{MESSAGE_SCHEMA}, n_distinct long"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -221,12 +222,14 @@ class _Steps(NgramModel):
         yield messages(row["block"], to, lambda run: pack(*_packable(ngrams, run)))
 
     def find_ngrams(self, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
-        """Answer requests from the memory-mapped trie."""
+        """Answer requests from the memory-mapped trie, many at a time and in its own order."""
         trie = NgramTrie(map_arrays(self._file("trie", shard)), self.order)
-        for row in rows:
-            steps, *rest = unpack(row["payload"])
-            codes = trie.look_up([np.cumsum(steps), *rest])
-            yield {"block": [row["block"]], "shard": [shard], "payload": [pack(*codes)]}
+        for some in _bundles(rows):
+            inbox = Inbox(shard, some, self.order - 1)
+            ngrams = [inbox.keys, *inbox.values]
+            first, ranks = distinct_rows(*ngrams)
+            codes = trie.look_up([column[first] for column in ngrams])
+            yield inbox.replies(*(found[ranks] for found in codes))
 
     def score(self, block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
         """Interpolate the probability of each token from the shortest context to the longest."""
@@ -302,6 +305,16 @@ def _with_word_facts(block_id: int, payload: bytes, replies: list[bytes]) -> Ite
     yield {"block": [block_id], "payload": [pack(*unpack(payload), *unpack_joined(replies, 4))]}
 
 
+def _bundles(rows: Iterator[Record]) -> Iterator[list[Record]]:
+    bundle, size = [], 0
+    for row in rows:
+        bundle.append(row)
+        if (size := size + len(row["payload"])) >= _BUNDLE_BYTES:
+            yield bundle
+            bundle, size = [], 0
+    yield bundle
+
+
 def _packable(ngrams: Sequence[np.ndarray], run: slice) -> list[np.ndarray]:
     return [gaps(ngrams[0][run]), *(column[run] for column in ngrams[1:])]
 

@@ -79,8 +79,12 @@ class NgramTrie:
         size, answers = len(ngrams[0]), []
         rows, nodes = np.arange(size), np.zeros(size, np.int64)
         for depth, words in enumerate(ngrams, 1):
-            found, nodes = self._children(depth, nodes, words[rows])
-            rows = rows[found]
+            ids = words[rows]
+            is_new = starts_run(nodes, ids)
+            distinct = np.flatnonzero(is_new)
+            nodes = self._children(depth, nodes[distinct], ids[distinct])[np.cumsum(is_new) - 1]
+            found = np.flatnonzero(nodes >= 0)
+            rows, nodes = rows[found], nodes[found]
             for name, absent in ((f"shares{depth}", _ZERO), (f"backoffs{depth}", _ONE)):
                 if name in self._levels:
                     codes = np.full(size, absent, np.uint8)
@@ -88,8 +92,8 @@ class NgramTrie:
                     answers.append(codes)
         return answers
 
-    def _children(self, depth: int, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Which parents have the child with the given id, and those children.
+    def _children(self, depth: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Each parent's child with the given id, or -1.
 
         A level begins with a 0, so the value at a parent's pointer is the base of its range.
         """
@@ -97,6 +101,5 @@ class NgramTrie:
         before, last = pointers[parents], pointers[parents + 1]
         targets = words[before] + ids
         at = words.successor(targets)
-        found = np.flatnonzero((at > before) & (at <= last))
-        found = found[words[at[found]] == targets[found]]
-        return found, at[found] - 1
+        found = (at > before) & (words[np.minimum(at, last)] == targets)
+        return at * found - 1
