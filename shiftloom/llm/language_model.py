@@ -6,14 +6,16 @@ counts for single words. No n-gram is pruned.
 
 The model grows with the corpus, so it is never broadcast. It is a folder of bounded files: the
 vocabulary in shards by word, and the n-grams in Elias-Fano tries by their first two words, which
-spreads a frequent word over all of them. Blocks of documents send their distinct n-grams to the
-task that maps the trie; see :mod:`shiftloom.llm.blocks`.
+spreads a frequent word over all of them. :mod:`shiftloom.llm.frequent_pairs` does the same for
+pairs. Blocks of documents send their distinct n-grams to the task that maps the trie; see
+:mod:`shiftloom.llm.blocks`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +45,17 @@ from shiftloom.llm.blocks import (
     shard_of,
     word_blocks,
 )
+from shiftloom.llm.frequent_pairs import FrequentPairs, find_frequent_pairs
 from shiftloom.llm.mapped_files import map_arrays, write_arrays
-from shiftloom.llm.ngram_trie import NO_WORD, PROBABILITY, NgramTrie, build_levels, quantise
-from shiftloom.llm.tables import scratch, store, total
+from shiftloom.llm.ngram_trie import (
+    NO_WORD,
+    PROBABILITY,
+    NgramTrie,
+    backoff_codes,
+    build_levels,
+    quantise,
+)
+from shiftloom.llm.tables import Store, scratch, store, total
 from shiftloom.llm.tasks import Columns, Record, map_records
 from shiftloom.session import ship_with_tasks
 from shiftloom.storage.folders import Folder, shared_root
@@ -55,7 +65,7 @@ ship_with_tasks(__name__)
 _END_HASH = np.iinfo(np.int64).min
 _MERGE_NGRAMS = 1_500_000
 _BUNDLE_BYTES = 1 << 20
-_COUNTED_MESSAGES = f"{MESSAGE_SCHEMA}, n_distinct long"
+_COUNTED_MESSAGES = f"{MESSAGE_SCHEMA}, n_distinct long, pair int, followers long"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -72,6 +82,9 @@ class NgramModel:
     tokens: int
     distinct_tokens: int = 0
     distinct_pairs: int = 0
+    frequent_pairs: Sequence[Sequence[int]] = ()
+    frequent_followers: Sequence[int] = ()
+    """How many distinct words follow each frequent pair."""
 
 
 def load_ngram_model(spark: SparkSession, path: str) -> NgramModel:
@@ -91,22 +104,17 @@ def train_ngram_model(
         raise ValueError("order must be at least 2, and discount between 0 and 1")
     folder = _new_folder(docs.sparkSession, path)
     with scratch() as keep:
-        blocks = keep(_token_blocks(docs))
-        shards = count_shards(blocks)
-        model = NgramModel(folder.path, order, discount, shards, total(blocks, "n_keys"))
-
-        def in_every_shard(sent: DataFrame, work: Callable) -> DataFrame:
-            roll_call = docs.sparkSession.range(shards).selectExpr("int(id) AS shard")
-            sent = sent.where("shard IS NOT NULL").unionByName(roll_call, allowMissingColumns=True)
-            return keep(per_shard(sent, shards, work, _COUNTED_MESSAGES))
-
+        blocks, model = _count_words(docs, NgramModel(folder.path, order, discount, 0, 0), keep)
+        if order > 2 and model.shards > 1:
+            pairs = find_frequent_pairs(blocks, _word_pairs, model.shards, model.tokens)
+            model = replace(model, frequent_pairs=pairs)
         steps = _Steps(**asdict(model))
-        ids = in_every_shard(_send_words(blocks, shards), steps.build_vocabulary)
-        ngrams = per_block(blocks, ids.where("shard IS NOT NULL"), steps.count, MESSAGE_SCHEMA)
-        neighbours = in_every_shard(ngrams, steps.build_trie)
-        tokens, pairs = (total(table, "n_distinct") for table in (ids, neighbours))
-        model = replace(model, distinct_tokens=tokens, distinct_pairs=pairs)
-        in_every_shard(neighbours, _Steps(**asdict(model)).build_unigrams)
+        ngrams = map_records(blocks, steps.count, MESSAGE_SCHEMA)
+        neighbours = keep(_in_every_shard(ngrams, model.shards, steps.build_trie))
+        sums = neighbours.groupBy("pair").sum("n_distinct", "followers").orderBy("pair").collect()
+        followers = [row[2] for row in sums[1:]]
+        model = replace(model, distinct_pairs=sums[0][1], frequent_followers=followers)
+        keep(_in_every_shard(neighbours, model.shards, _Steps(**asdict(model)).build_unigrams))
     folder.write_note(asdict(model))
     return model
 
@@ -123,12 +131,31 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         with scratch() as keep_briefly:
             blocks = keep_briefly(_token_blocks(docs))
             known = per_shard(_send_words(blocks, shards), shards, steps.find_words)
-            blocks = keep(per_block(blocks, known, _with_word_facts, BLOCK_SCHEMA))
+            blocks = keep(per_block(blocks, known, partial(_with_facts, 4), BLOCK_SCHEMA))
         requests = map_records(blocks, steps.request, MESSAGE_SCHEMA)
         codes = keep(per_shard(requests, shards, steps.find_ngrams))
         return store(per_block(blocks, codes, steps.score, _SCORES))
 
 
+def _count_words(docs: DataFrame, model: NgramModel, keep: Store) -> tuple[DataFrame, NgramModel]:
+    """Write the vocabulary, and return blocks that know the ids and counts of their words."""
+    with scratch() as keep_briefly:
+        blocks = keep_briefly(_token_blocks(docs))
+        model = replace(model, shards=count_shards(blocks), tokens=total(blocks, "n_keys"))
+        words, build = _send_words(blocks, model.shards), _Steps(**asdict(model)).build_vocabulary
+        ids = keep_briefly(_in_every_shard(words, model.shards, build))
+        replies = ids.where("shard IS NOT NULL")
+        numbered = keep(per_block(blocks, replies, partial(_with_facts, 2), BLOCK_SCHEMA))
+        return numbered, replace(model, distinct_tokens=total(ids, "n_distinct"))
+
+
+def _in_every_shard(sent: DataFrame, shards: int, work: Callable) -> DataFrame:
+    """Like :func:`per_shard`, but a row without payload wakes shards that got no message."""
+    roll_call = sent.sparkSession.range(shards).selectExpr("int(id) AS shard")
+    sent = sent.where("shard IS NOT NULL").unionByName(roll_call, allowMissingColumns=True)
+    return per_shard(sent, shards, work, _COUNTED_MESSAGES)
+
+
 def _new_folder(spark: SparkSession, path: str | None) -> Folder:
     if path is None:
         folder = shared_root(spark).write_new("ngram-model", Folder.make)
@@ -153,10 +180,9 @@ class _Steps(NgramModel):
         yield inbox.replies(self._ids(ranks[positions], shard), counts[positions])
         yield {"n_distinct": [len(hashes)]}
 
-    def count(self, block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
+    def count(self, row: Record) -> Iterator[Columns]:
         """Send a block's distinct n-grams with their counts to their tries."""
-        _, sizes, tokens = unpack(payload)
-        ids, word_counts = unpack_joined(replies, 2)
+        _, sizes, tokens, ids, word_counts = unpack(row["payload"])
         to, ngrams, first, ranks = self._distinct_ngrams(ids[tokens], sizes)
         counts, context_counts = np.bincount(ranks), word_counts[tokens[first - 1]]
 
@@ -164,7 +190,7 @@ class _Steps(NgramModel):
             once_per_word = context_counts[run][starts_run(ngrams[0][run])]
             return pack(*_packable(ngrams, run), counts[run], once_per_word)
 
-        yield messages(block_id, to, payload_of)
+        yield messages(row["block"], to, payload_of)
 
     def build_trie(self, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         """Write a trie, and tell the vocabulary how many words follow and precede each word."""
@@ -176,16 +202,31 @@ class _Steps(NgramModel):
             if waiting > _MERGE_NGRAMS:
                 parts, waiting = [_merged(parts)], 0
         *ngrams, counts, context_counts = _merged(parts)
-        levels = build_levels(ngrams, counts, context_counts, self.discount)
+        frequent, pair_counts = self._frequent, np.zeros_like(counts)
+        spread, which = frequent.find(pair_hash(*ngrams[:2]))
+        pair_counts[spread] = frequent.counts[which]
+        levels = build_levels(ngrams, counts, context_counts, pair_counts, self.discount)
         write_arrays(self._file("trie", shard), levels)
 
-        is_pair = starts_run(*ngrams[:2])
-        ranks, to = np.divmod(np.concatenate([ids[is_pair] for ids in ngrams[:2]]) - 1, self.shards)
+        # A frequent pair is in many tries, and only the one that its hash names reports it.
+        is_pair = starts_run(*ngrams[:2]) & (pair_counts == 0)
+        at_home = shard_of(frequent.keys, self.shards) == shard
+        firsts = np.append(ngrams[0][is_pair], frequent.firsts[at_home])
+        seconds = np.append(ngrams[1][is_pair], frequent.seconds[at_home])
+        yield self._neighbour_counts(firsts, seconds)
+        yield {"n_distinct": [len(firsts)]}
+        if self.frequent_pairs:
+            is_follower = (starts_run(*ngrams[:3]) & (ngrams[2] != NO_WORD))[spread]
+            followers = np.bincount(which[is_follower], minlength=len(at_home))
+            pairs = np.flatnonzero(at_home | (followers > 0))
+            yield {"pair": pairs, "followers": followers[pairs]}
+
+    def _neighbour_counts(self, firsts: np.ndarray, seconds: np.ndarray) -> Columns:
+        ranks, to = np.divmod(np.concatenate([firsts, seconds]) - 1, self.shards)
         first, positions = distinct_rows(to, ranks)
         after, before = (np.bincount(half, minlength=len(first)) for half in np.split(positions, 2))
         ranks = ranks[first]
-        yield messages(0, to[first], lambda run: pack(gaps(ranks[run]), after[run], before[run]))
-        yield {"n_distinct": [is_pair.sum()]}
+        return messages(0, to[first], lambda run: pack(gaps(ranks[run]), after[run], before[run]))
 
     def build_unigrams(self, shard: int, rows: Iterator[Record]) -> list[Columns]:
         """Write each word's continuation probability and its backoff."""
@@ -224,11 +265,18 @@ class _Steps(NgramModel):
     def find_ngrams(self, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         """Answer requests from the memory-mapped trie, many at a time and in its own order."""
         trie = NgramTrie(map_arrays(self._file("trie", shard)), self.order)
+        frequent, followers = self._frequent, np.array(self.frequent_followers)
+        shares = quantise((frequent.counts - self.discount) / frequent.first_counts)
+        backoffs = backoff_codes(followers, frequent.counts, self.discount)
         for some in _bundles(rows):
             inbox = Inbox(shard, some, self.order - 1)
             ngrams = [inbox.keys, *inbox.values]
             first, ranks = distinct_rows(*ngrams)
-            codes = trie.look_up([column[first] for column in ngrams])
+            ngrams = [column[first] for column in ngrams]
+            codes = trie.look_up(ngrams)
+            spread, which = frequent.find(pair_hash(*ngrams[:2]))
+            for found, known in zip(codes, (shares, backoffs)):
+                found[spread] = known[which]
             yield inbox.replies(*(found[ranks] for found in codes))
 
     def score(self, block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
@@ -261,10 +309,18 @@ class _Steps(NgramModel):
             np.where(remaining > ahead, np.roll(ids, -ahead), NO_WORD)
             for ahead in range(-1, self.order - 1)
         ]
-        to = shard_of(pair_hash(*ngrams[:2]), self.shards)
+        keys = pair_hash(*ngrams[:2])
+        if self.frequent_pairs:
+            spread = self._frequent.find(keys)[0]
+            keys[spread] = pair_hash(keys[spread], ngrams[2][spread])
+        to = shard_of(keys, self.shards)
         first, ranks = distinct_rows(to, *ngrams)
         return to[first], [column[first] for column in ngrams], first, ranks
 
+    @property
+    def _frequent(self) -> FrequentPairs:
+        return FrequentPairs(self.frequent_pairs)
+
     def _add_half(self, counts: np.ndarray, counted: int) -> np.ndarray:
         return (counts + 0.5) / (counted + 0.5 * (self.distinct_tokens + 1))
 
@@ -301,8 +357,15 @@ def _send_words(blocks: DataFrame, shards: int) -> DataFrame:
     return send_keys(blocks, shards, counted, "vocabulary")
 
 
-def _with_word_facts(block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
-    yield {"block": [block_id], "payload": [pack(*unpack(payload), *unpack_joined(replies, 4))]}
+def _with_facts(n: int, block_id: int, payload: bytes, replies: list[bytes]) -> Iterator[Columns]:
+    """A block with the ``n`` arrays that the vocabulary has told about its words."""
+    yield {"block": [block_id], "payload": [pack(*unpack(payload), *unpack_joined(replies, n))]}
+
+
+def _word_pairs(payload: bytes) -> list[np.ndarray]:
+    _, _, tokens, ids, counts = unpack(payload)
+    before = np.roll(tokens, 1)
+    return [ids[before], ids[tokens], counts[before]]
 
 
 def _bundles(rows: Iterator[Record]) -> Iterator[list[Record]]:

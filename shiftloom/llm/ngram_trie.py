@@ -32,15 +32,24 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(codes, _ZERO - 1).astype(np.uint8)
 
 
+def backoff_codes(successors: np.ndarray, counts: np.ndarray, discount: float) -> np.ndarray:
+    """The mass that discounting frees in contexts with so many distinct successors."""
+    return quantise(np.where(successors > 0, discount * successors / counts, 1))
+
+
 def build_levels(
-    ngrams: Sequence[np.ndarray], counts: np.ndarray, first_word_counts: np.ndarray, discount: float
+    ngrams: Sequence[np.ndarray],
+    counts: np.ndarray,
+    word_counts: np.ndarray,
+    pair_counts: np.ndarray,
+    discount: float,
 ) -> dict[str, np.ndarray]:
     """The arrays of the trie of distinct, sorted n-grams, given as one column per word.
 
     A node's *share* is its discounted count over its context's count. Its *backoff* is the mass
-    that discounting took from its successors. All successors of a context of two or more words
-    must be among the n-grams. Those of a single word need not: ``first_word_counts`` has the
-    corpus count of each n-gram's first word.
+    that discounting took from its successors. Other tries have further successors of each first
+    word, and may have of a first pair. So ``word_counts`` has the corpus count of each n-gram's
+    first word, and ``pair_counts`` that of its first pair, or 0 if all of that pair are here.
     """
     levels = {}
     parent_of_row, parent_counts = np.zeros(len(counts), np.int64), np.ones(1, np.int64)
@@ -53,13 +62,14 @@ def build_levels(
         levels[f"words{depth}"] = encode(offsets_of(steps))
         levels[f"pointers{depth}"] = encode(offsets_of(successors))
         if depth == 1:
-            node_counts = first_word_counts[rows]
+            node_counts = word_counts[rows]
         else:
             node_counts = np.add.reduceat(counts * (words != NO_WORD), rows)
+            if depth == 2:
+                node_counts = np.maximum(node_counts, pair_counts[rows])
             levels[f"shares{depth}"] = quantise((node_counts - discount) / parent_counts[parents])
         if depth > 2:
-            freed = np.where(successors > 0, discount * successors / parent_counts, 1)
-            levels[f"backoffs{depth - 1}"] = quantise(freed)
+            levels[f"backoffs{depth - 1}"] = backoff_codes(successors, parent_counts, discount)
         parent_of_row, parent_counts = np.cumsum(is_node) - 1, node_counts
     return levels
 

@@ -59,10 +59,11 @@ def test_scores_equal_those_of_the_plain_model(spark, documents, monkeypatch, tm
     monkeypatch.setattr(blocks, "_SHARD_KEYS", range(100, 9000))
     writer = Writer(order, vocabulary=60)
     training = [*enumerate(writer.prose(size) for size in range(80)), *odd_rows()]
-    scored = [*training[:20], *odd_rows()[:8], (500, writer.prose(400)), (501, "never seen words")]
+    training.insert(0, (100, " of the ".join(Writer(1).words(3000))))
+    scored = [*training[:20], *odd_rows()[:8], (500, writer.prose(400)), (501, "of the unseen")]
     train_ngram_model(documents(training), order, path=str(tmp_path / "model"))
     model = load_ngram_model(spark, str(tmp_path / "model"))
-    assert model.shards > 3
+    assert model.shards > 3 and (order == 2 or model.frequent_pairs)
 
     plain = PlainModel([text for _, text in with_id(training)], order)
     expected = sorted(plain.row(*row) for row in scored)
