@@ -4,33 +4,50 @@ A Spark row per word would make shuffles ten times as large as the text. So docu
 *blocks* of about a million words, and the keys of a statistic are dealt over *shards*. A block
 sends each shard one row with its distinct keys for it, aggregated and packed, and gets one row
 back. However frequent a key is, its shard sees it only once per block.
+
+With very many shards such rows would hold a few keys each. So nobody sends more than a few hundred
+rows: *relays* take what several blocks have for a range of shards, and split it further.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.llm.arrays import distinct_rows, gaps, pack, sort_order, starts_run, unpack
-from shiftloom.llm.tables import shuffle_partitions, texts_of, total
-from shiftloom.llm.tasks import Columns, Record, map_partitions, map_records, map_runs
+from shiftloom.llm.arrays import (
+    distinct_rows,
+    gaps,
+    offsets_of,
+    pack,
+    sort_order,
+    starts_run,
+    unpack,
+)
+from shiftloom.llm.tables import Store, shuffle_partitions, texts_of, total
+from shiftloom.llm.tasks import Columns, Record, bundles, map_partitions, map_records, map_runs
 from shiftloom.llm.words import Words, text_batches
+from shiftloom.operators.combine import stack
 from shiftloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_SCHEMA = "block long, n_keys long, payload binary"
-MESSAGE_SCHEMA = "block long, shard int, payload binary"
+MESSAGE_SCHEMA = "block long, shard int, payload binary, route binary"
 
 _BLOCK_BYTES = 6 << 20
 _SHARD_KEYS = range(20_000, 1_000_000)
+_FAN_OUT = 512
+_RELAY_BYTES = 4 << 20
 
 KeyedValues = tuple[np.ndarray, np.ndarray]
 
@@ -98,11 +115,9 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) + (1 << 31)) * shards >> 32
 
 
-def messages(block: int, shards: np.ndarray, payload: Callable[[slice], bytes]) -> Columns:
-    """One message for each run in the ascending ``shards``; ``payload`` packs a run's entries."""
-    starts = np.flatnonzero(starts_run(shards))
-    payloads = [payload(run) for run in map(slice, starts, [*starts[1:], len(shards)])]
-    return {"block": [block] * len(starts), "shard": shards[starts], "payload": payloads}
+def messages(block: int, shards: int, to: np.ndarray, *entries: np.ndarray) -> Columns:
+    """Messages that take entries, as a key and further arrays, to the ascending shards ``to``."""
+    return _addressed(block, _spans(shards)[0], to, *entries)
 
 
 def send_keys(
@@ -112,24 +127,23 @@ def send_keys(
 
     def send(row: Record) -> Iterator[Columns]:
         keys, values = keyed(row[cell])
-        to = shard_of(keys, shards)
-        yield messages(row["block"], to, lambda run: pack(gaps(keys[run]), values[run]))
+        yield messages(row["block"], shards, shard_of(keys, shards), keys, values)
 
     return map_records(blocks.select("block", cell), send, MESSAGE_SCHEMA)
 
 
 class Inbox:
-    """Messages to one shard, joined into an array of keys and ``width`` arrays of values."""
+    """Messages to one shard, joined into an array of keys and the arrays of their values."""
 
-    def __init__(self, shard: int, rows: Iterable[Record], width: int = 1) -> None:
-        self._shard, self._senders = shard, []
-        parts = [[np.zeros(0, np.int64)] * (1 + width)]
+    def __init__(self, shard: int, rows: Iterable[Record]) -> None:
+        self._shard, self.senders = shard, []
+        parts = [[np.zeros(0, np.int64)] * 2]
         for row in rows:
             steps, *values = unpack(row["payload"])
-            self._senders.append(row["block"])
+            self.senders.append(row["block"])
             parts.append([np.cumsum(steps), *values])
-        self.keys, *self.values = map(np.concatenate, zip(*parts))
-        self._bounds = np.cumsum([len(part[0]) for part in parts])
+        self.keys, *self.values = map(np.concatenate, zip(*(parts[1:] or parts)))
+        self.sizes = [len(part[0]) for part in parts[1:]]
 
     def reduced(self, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys, their combined values, and each entry's position among them."""
@@ -142,25 +156,48 @@ class Inbox:
 
     def replies(self, *answers: np.ndarray) -> Columns:
         """Messages that take one value of each array per entry back to the senders."""
-        runs = map(slice, self._bounds, self._bounds[1:])
-        payloads = [pack(*(answer[run] for answer in answers)) for run in runs]
-        return {"block": self._senders, "shard": [self._shard] * len(payloads), "payload": payloads}
+        return _replies(self._shard, self.senders, self.sizes, answers)
 
 
 def per_shard(
     sent: DataFrame,
     shards: int,
     work: Callable[[int, Iterator[Record]], Iterable[Columns]],
+    keep: Store,
     schema: str = MESSAGE_SCHEMA,
+    replying: bool = True,
 ) -> DataFrame:
-    """Stream each shard's messages through ``work``."""
-    partitions = min(shards, shuffle_partitions(sent.sparkSession))
-    dealt = sent.repartitionById(partitions, F.col("shard")).sortWithinPartitions("shard")
-    return map_runs(dealt, "shard", work, schema)
+    """Stream each shard's messages, if any, through ``work``. ``keep`` stores what relays need.
+
+    If it is ``replying``, the rows with a ``shard`` that it yields are taken back to the blocks.
+    """
+    spark, relays = sent.sparkSession, []
+    for span, next_span in pairwise(_spans(shards)):
+        salt = F.pmod(F.xxhash64("block"), F.lit(span))
+        dealt = sent.repartition(shuffle_partitions(spark), "shard", salt)
+        relay = partial(_pass_on, next_span)
+        passed = keep(map_runs(dealt.sortWithinPartitions("shard"), "shard", relay, MESSAGE_SCHEMA))
+        relays.append(passed.where("shard IS NULL"))
+        sent = passed.where("shard IS NOT NULL")
+
+    def serve(shard: int, rows: Iterator[Record]) -> Iterable[Columns]:
+        return work(shard, (row for row in rows if row["payload"]))
+
+    roll_call = spark.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
+    partitions = min(shards, shuffle_partitions(spark))
+    dealt = stack([sent, roll_call]).repartitionById(partitions, F.col("shard"))
+    result = map_runs(dealt.sortWithinPartitions("shard"), "shard", serve, schema)
+    if not (relays and replying):
+        return result
+    result = keep(result)
+    replies = result.where("shard IS NOT NULL")
+    for notes in reversed(relays):
+        replies = per_block(notes, replies, _pass_back, MESSAGE_SCHEMA)
+    return stack([replies, result.where("shard IS NULL")])
 
 
 def reduce_keys(
-    blocks: DataFrame, keyed: Callable[[bytes], KeyedValues], combine: np.ufunc
+    blocks: DataFrame, keyed: Callable[[bytes], KeyedValues], combine: np.ufunc, keep: Store
 ) -> DataFrame:
     """Replies that tell each block, for each of its keys, the value combined over all blocks."""
 
@@ -170,7 +207,7 @@ def reduce_keys(
         yield inbox.replies(combined[positions])
 
     shards = count_shards(blocks)
-    return per_shard(send_keys(blocks, shards, keyed), shards, answer)
+    return per_shard(send_keys(blocks, shards, keyed), shards, answer, keep)
 
 
 def per_block(
@@ -189,3 +226,49 @@ def per_block(
     together = own.unionByName(replies.select(own.columns))
     dealt = together.repartition(shuffle_partitions(blocks.sparkSession), "block")
     return map_runs(dealt.sortWithinPartitions("block", "shard"), "block", receive, schema)
+
+
+def _spans(shards: int) -> list[int]:
+    """How many shards a message is addressed to on each hop; on the last it is one."""
+    hops = 1
+    while _FAN_OUT**hops < shards:
+        hops += 1
+    return [math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+
+
+def _addressed(sender: int, span: int, to: np.ndarray, *entries: np.ndarray) -> Columns:
+    """One message per ``span`` shards. If these are several, its route names each entry's."""
+    (keys, *values), starts = entries, np.flatnonzero(starts_run(to // span))
+    runs = list(map(slice, starts, [*starts[1:], len(to)]))
+    return {
+        "block": [sender] * len(runs),
+        "shard": to[starts] // span,
+        "payload": [pack(gaps(keys[run]), *(array[run] for array in values)) for run in runs],
+        "route": [pack(gaps(to[run])) if span > 1 else None for run in runs],
+    }
+
+
+def _replies(
+    shard: int, senders: Sequence[int], sizes: Sequence[int], answers: Sequence[np.ndarray]
+) -> Columns:
+    runs = (slice(*bounds) for bounds in pairwise(offsets_of(sizes)))
+    payloads = [pack(*(answer[run] for answer in answers)) for run in runs]
+    return {"block": senders, "shard": [shard] * len(payloads), "payload": payloads}
+
+
+def _pass_on(span: int, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
+    """Send bundles of messages on as one sender each, with a note for taking the replies back."""
+    for bundle in bundles(rows, _RELAY_BYTES):
+        inbox = Inbox(shard, bundle)
+        to = np.concatenate([np.cumsum(unpack(row["route"])[0]) for row in bundle])
+        relay = xxhash.xxh3_64_intdigest(f"{shard} {inbox.senders[0]}") - (1 << 63)
+        order = sort_order(to)
+        yield _addressed(relay, span, *(array[order] for array in (to, inbox.keys, *inbox.values)))
+        yield {"block": [relay], "payload": [pack([shard], inbox.senders, inbox.sizes, gaps(to))]}
+
+
+def _pass_back(relay: int, note: bytes, replies: list[bytes]) -> Iterator[Columns]:
+    (shard,), senders, sizes, steps = unpack(note)
+    as_sent = sort_order(sort_order(np.cumsum(steps)))
+    answers = [np.concatenate(parts)[as_sent] for parts in zip(*map(unpack, replies))]
+    yield _replies(shard, senders, sizes, answers)

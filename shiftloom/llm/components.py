@@ -21,11 +21,11 @@ def connected_components(edges: DataFrame, keep: Store) -> DataFrame:
     """Label the graph whose edges are the columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, the smallest node that it is connected with, for all nodes
-    but those smallest ones. ``keep`` stores the table of each round.
+    but those smallest ones. ``keep`` stores the table of each pass.
 
-    In a round, each node takes its smallest neighbour as its parent, the edge to the parent moves
+    In a pass, each node takes its smallest neighbour as its parent, the edge to the parent moves
     on to the grandparent, and all other edges move to the parents of their ends. This is Liu and
-    Tarjan's connect, shortcut and alter scheme, and it ends in a polylogarithmic number of rounds.
+    Tarjan's connect, shortcut and alter scheme, and it ends in a polylogarithmic number of passes.
     """
     downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")]
     edges = keep(edges.where("a != b").select(downward).distinct())

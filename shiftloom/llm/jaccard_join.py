@@ -123,8 +123,8 @@ def _sets(docs: DataFrame, join: ShingleJoin, keep: Store) -> tuple[DataFrame, D
     """The sets of all rows, and the distinct ones that may link."""
     with scratch() as keep_briefly:
         blocks = keep_briefly(word_blocks(docs))
-        counts = keep_briefly(reduce_keys(blocks, partial(_document_counts, join), np.add))
-        sets = keep(per_block(blocks, counts, partial(_ordered_sets, join), _SETS))
+        counts = reduce_keys(blocks, partial(_document_counts, join), np.add, keep_briefly)
+        sets = keep(per_block(blocks, keep_briefly(counts), partial(_ordered_sets, join), _SETS))
     same_in_all = [name for name in sets.columns if name not in ("doc_id", "digest")]
     distinct = sets.where("digest IS NOT NULL").groupBy("digest")
     distinct = keep(

@@ -13,7 +13,7 @@ pairs. Blocks of documents send their distinct n-grams to the task that maps the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -56,7 +56,7 @@ from shiftloom.llm.ngram_trie import (
     quantise,
 )
 from shiftloom.llm.tables import Store, scratch, store, total
-from shiftloom.llm.tasks import Columns, Record, map_records
+from shiftloom.llm.tasks import Columns, Record, bundles, map_records
 from shiftloom.session import ship_with_tasks
 from shiftloom.storage.folders import Folder, shared_root
 
@@ -110,11 +110,12 @@ def train_ngram_model(
             model = replace(model, frequent_pairs=pairs)
         steps = _Steps(**asdict(model))
         ngrams = map_records(blocks, steps.count, MESSAGE_SCHEMA)
-        neighbours = keep(_in_every_shard(ngrams, model.shards, steps.build_trie))
-        sums = neighbours.groupBy("pair").sum("n_distinct", "followers").orderBy("pair").collect()
+        one_way = partial(per_shard, shards=model.shards, keep=keep, replying=False)
+        built = keep(one_way(ngrams, work=steps.build_trie, schema=_COUNTED_MESSAGES))
+        sums = built.groupBy("pair").sum("n_distinct", "followers").orderBy("pair").collect()
         followers = [row[2] for row in sums[1:]]
         model = replace(model, distinct_pairs=sums[0][1], frequent_followers=followers)
-        keep(_in_every_shard(neighbours, model.shards, _Steps(**asdict(model)).build_unigrams))
+        keep(one_way(built.where("shard IS NOT NULL"), work=_Steps(**asdict(model)).build_unigrams))
     folder.write_note(asdict(model))
     return model
 
@@ -130,10 +131,10 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     with scratch() as keep:
         with scratch() as keep_briefly:
             blocks = keep_briefly(_token_blocks(docs))
-            known = per_shard(_send_words(blocks, shards), shards, steps.find_words)
+            known = per_shard(_send_words(blocks, shards), shards, steps.find_words, keep_briefly)
             blocks = keep(per_block(blocks, known, partial(_with_facts, 4), BLOCK_SCHEMA))
         requests = map_records(blocks, steps.request, MESSAGE_SCHEMA)
-        codes = keep(per_shard(requests, shards, steps.find_ngrams))
+        codes = keep(per_shard(requests, shards, steps.find_ngrams, keep))
         return store(per_block(blocks, codes, steps.score, _SCORES))
 
 
@@ -143,19 +144,12 @@ def _count_words(docs: DataFrame, model: NgramModel, keep: Store) -> tuple[DataF
         blocks = keep_briefly(_token_blocks(docs))
         model = replace(model, shards=count_shards(blocks), tokens=total(blocks, "n_keys"))
         words, build = _send_words(blocks, model.shards), _Steps(**asdict(model)).build_vocabulary
-        ids = keep_briefly(_in_every_shard(words, model.shards, build))
+        ids = keep_briefly(per_shard(words, model.shards, build, keep_briefly, _COUNTED_MESSAGES))
         replies = ids.where("shard IS NOT NULL")
         numbered = keep(per_block(blocks, replies, partial(_with_facts, 2), BLOCK_SCHEMA))
         return numbered, replace(model, distinct_tokens=total(ids, "n_distinct"))
 
 
-def _in_every_shard(sent: DataFrame, shards: int, work: Callable) -> DataFrame:
-    """Like :func:`per_shard`, but a row without payload wakes shards that got no message."""
-    roll_call = sent.sparkSession.range(shards).selectExpr("int(id) AS shard")
-    sent = sent.where("shard IS NOT NULL").unionByName(roll_call, allowMissingColumns=True)
-    return per_shard(sent, shards, work, _COUNTED_MESSAGES)
-
-
 def _new_folder(spark: SparkSession, path: str | None) -> Folder:
     if path is None:
         folder = shared_root(spark).write_new("ngram-model", Folder.make)
@@ -172,7 +166,7 @@ class _Steps(NgramModel):
 
     def build_vocabulary(self, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         """Count a shard's words, and tell the blocks their ids and counts."""
-        inbox = Inbox(shard, (row for row in rows if row["payload"]))
+        inbox = Inbox(shard, rows)
         hashes, counts, positions = inbox.reduced(np.add)
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         arrays = {"hashes": hashes, "ranks": ranks.astype(np.int32), "counts": -np.sort(-counts)}
@@ -185,19 +179,14 @@ class _Steps(NgramModel):
         _, sizes, tokens, ids, word_counts = unpack(row["payload"])
         to, ngrams, first, ranks = self._distinct_ngrams(ids[tokens], sizes)
         counts, context_counts = np.bincount(ranks), word_counts[tokens[first - 1]]
-
-        def payload_of(run: slice) -> bytes:
-            once_per_word = context_counts[run][starts_run(ngrams[0][run])]
-            return pack(*_packable(ngrams, run), counts[run], once_per_word)
-
-        yield messages(row["block"], to, payload_of)
+        yield messages(row["block"], self.shards, to, *ngrams, counts, context_counts)
 
     def build_trie(self, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         """Write a trie, and tell the vocabulary how many words follow and precede each word."""
         parts, waiting = [[np.zeros(0, np.int64)] * (self.order + 2)], 0
-        for payload in filter(None, (row["payload"] for row in rows)):
-            steps, *rest, once_per_word = unpack(payload)
-            parts.append([np.cumsum(steps), *rest, once_per_word[np.cumsum(steps > 0) - 1]])
+        for row in rows:
+            steps, *rest = unpack(row["payload"])
+            parts.append([np.cumsum(steps), *rest])
             waiting += len(steps)
             if waiting > _MERGE_NGRAMS:
                 parts, waiting = [_merged(parts)], 0
@@ -213,7 +202,7 @@ class _Steps(NgramModel):
         at_home = shard_of(frequent.keys, self.shards) == shard
         firsts = np.append(ngrams[0][is_pair], frequent.firsts[at_home])
         seconds = np.append(ngrams[1][is_pair], frequent.seconds[at_home])
-        yield self._neighbour_counts(firsts, seconds)
+        yield self._neighbour_counts(shard, firsts, seconds)
         yield {"n_distinct": [len(firsts)]}
         if self.frequent_pairs:
             is_follower = (starts_run(*ngrams[:3]) & (ngrams[2] != NO_WORD))[spread]
@@ -221,20 +210,20 @@ class _Steps(NgramModel):
             pairs = np.flatnonzero(at_home | (followers > 0))
             yield {"pair": pairs, "followers": followers[pairs]}
 
-    def _neighbour_counts(self, firsts: np.ndarray, seconds: np.ndarray) -> Columns:
+    def _neighbour_counts(self, trie: int, firsts: np.ndarray, seconds: np.ndarray) -> Columns:
         ranks, to = np.divmod(np.concatenate([firsts, seconds]) - 1, self.shards)
         first, positions = distinct_rows(to, ranks)
         after, before = (np.bincount(half, minlength=len(first)) for half in np.split(positions, 2))
-        ranks = ranks[first]
-        return messages(0, to[first], lambda run: pack(gaps(ranks[run]), after[run], before[run]))
+        return messages(trie, self.shards, to[first], ranks[first], after, before)
 
     def build_unigrams(self, shard: int, rows: Iterator[Record]) -> list[Columns]:
         """Write each word's continuation probability and its backoff."""
         counts = map_arrays(self._file("words", shard))["counts"]
         followers, leaders = neighbours = np.zeros((2, len(counts)), np.int64)
-        for payload in filter(None, (row["payload"] for row in rows)):
-            steps, *found = unpack(payload)
-            neighbours[:, np.cumsum(steps)] += found
+        for row in rows:
+            steps, *found = unpack(row["payload"])
+            for sums, more in zip(neighbours, found):
+                np.add.at(sums, np.cumsum(steps), more)
         shares = self._add_half(leaders, self.distinct_pairs)
         backoffs = self.discount * followers / counts
         arrays = {"shares": quantise(shares), "backoffs": quantise(backoffs)}
@@ -245,8 +234,8 @@ class _Steps(NgramModel):
         """Tell blocks each word's id, count, share and backoff."""
         words, unigrams = (map_arrays(self._file(kind, shard)) for kind in ("words", "unigrams"))
         unknown = NO_WORD, 0, quantise(self._add_half(np.zeros(1), self.distinct_pairs))[0], 0
-        for row in rows:
-            inbox = Inbox(shard, [row])
+        for some in bundles(rows, _BUNDLE_BYTES):
+            inbox = Inbox(shard, some)
             at = np.searchsorted(words["hashes"], inbox.keys)
             known = np.flatnonzero(at < len(words["hashes"]))
             known = known[words["hashes"][at[known]] == inbox.keys[known]]
@@ -260,7 +249,7 @@ class _Steps(NgramModel):
         """Send a block's distinct n-grams to their tries."""
         _, sizes, tokens, ids, *_ = unpack(row["payload"])
         to, ngrams, _, _ = self._distinct_ngrams(ids[tokens], sizes)
-        yield messages(row["block"], to, lambda run: pack(*_packable(ngrams, run)))
+        yield messages(row["block"], self.shards, to, *ngrams)
 
     def find_ngrams(self, shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         """Answer requests from the memory-mapped trie, many at a time and in its own order."""
@@ -268,8 +257,8 @@ class _Steps(NgramModel):
         frequent, followers = self._frequent, np.array(self.frequent_followers)
         shares = quantise((frequent.counts - self.discount) / frequent.first_counts)
         backoffs = backoff_codes(followers, frequent.counts, self.discount)
-        for some in _bundles(rows):
-            inbox = Inbox(shard, some, self.order - 1)
+        for some in bundles(rows, _BUNDLE_BYTES):
+            inbox = Inbox(shard, some)
             ngrams = [inbox.keys, *inbox.values]
             first, ranks = distinct_rows(*ngrams)
             ngrams = [column[first] for column in ngrams]
@@ -368,20 +357,6 @@ def _word_pairs(payload: bytes) -> list[np.ndarray]:
     return [ids[before], ids[tokens], counts[before]]
 
 
-def _bundles(rows: Iterator[Record]) -> Iterator[list[Record]]:
-    bundle, size = [], 0
-    for row in rows:
-        bundle.append(row)
-        if (size := size + len(row["payload"])) >= _BUNDLE_BYTES:
-            yield bundle
-            bundle, size = [], 0
-    yield bundle
-
-
-def _packable(ngrams: Sequence[np.ndarray], run: slice) -> list[np.ndarray]:
-    return [gaps(ngrams[0][run]), *(column[run] for column in ngrams[1:])]
-
-
 def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     """Add up lists of n-grams, their counts and their first words' counts. Empties ``parts``."""
     *ngrams, counts, context_counts = map(np.concatenate, zip(*parts))

@@ -108,11 +108,11 @@ def dedup_passages(docs: DataFrame, matching: PassageMatching = PassageMatching(
     with scratch() as keep:
         with scratch() as keep_briefly:
             blocks = keep_briefly(word_blocks(docs))
-            counts = reduce_keys(blocks, partial(_signature_counts, matching), np.add)
+            counts = reduce_keys(blocks, partial(_signature_counts, matching), np.add, keep_briefly)
             collided = keep(per_block(blocks, counts, partial(_collisions, matching), _COLLISIONS))
         paragraphs = _later_paragraphs(collided.where("node IS NOT NULL"), matching, keep)
         windows = collided.where("block IS NOT NULL")
-        first_docs = reduce_keys(windows, _first_documents, np.minimum)
+        first_docs = reduce_keys(windows, _first_documents, np.minimum, keep)
         passages = paragraphs.union(per_block(windows, first_docs, _later_windows, _PASSAGES))
         spans = F.collect_set(F.array("start", "end")).alias("spans")
         removals = store(passages.groupBy("doc_id", "text_hash").agg(spans))

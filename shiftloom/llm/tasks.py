@@ -68,6 +68,19 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
         yield from batch.to_pylist()
 
 
+def bundles(rows: Iterable[Record], size: int) -> Iterator[list[Record]]:
+    """Gather rows into lists whose ``payload`` cells come to about ``size`` bytes."""
+    bundle, filled = [], 0
+    for row in rows:
+        bundle.append(row)
+        filled += len(row["payload"])
+        if filled >= size:
+            yield bundle
+            bundle, filled = [], 0
+    if bundle:
+        yield bundle
+
+
 def columns_of(rows: list[Record]) -> Columns:
     """Turn rows that have the same fields into columns."""
     return {name: [row[name] for row in rows] for name in (rows[0] if rows else ())}

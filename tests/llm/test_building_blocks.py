@@ -1,6 +1,7 @@
 """Array helpers, word splitting, Elias-Fano coding and connected components."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shiftloom.llm import arrays, elias_fano
+from shiftloom.llm import arrays, blocks, elias_fano
 from shiftloom.llm.components import bucket_components, connected_components
 from shiftloom.llm.tables import bounded_parts, scratch, store
 from shiftloom.llm.words import Words
-from tests.llm.support import smallest_reachable, words_of
+from tests.llm.support import Writer, smallest_reachable, words_of
 
 examples = settings(deadline=None, database=None)
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -59,6 +60,30 @@ def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
     assert 8 * len(elias_fano.encode(values)) / len(values) < 12.1
 
 
+@pytest.mark.parametrize("fan_out", [512, 4])
+def test_blocks_learn_corpus_counts_with_and_without_relays(documents, monkeypatch, fan_out):
+    small = {"_BLOCK_BYTES": 3000, "_SHARD_KEYS": range(10, 200), "_RELAY_BYTES": 2000}
+    for name, value in (small | {"_FAN_OUT": fan_out}).items():
+        monkeypatch.setattr(blocks, name, value)
+
+    def counted(payload):
+        block = blocks.WordBlock.read(payload)
+        return block.vocabulary, np.bincount(block.words)
+
+    def per_word(_, payload, replies):
+        block, (counts,) = blocks.WordBlock.read(payload), arrays.unpack_joined(replies, 1)
+        yield {"id": block.doc_ids, "n": arrays.arrow_lists(counts[block.words], block.word_counts)}
+
+    writer = Writer()
+    texts = [writer.words(size) for size in range(150)]
+    with scratch() as keep:
+        stored = keep(blocks.word_blocks(documents(enumerate(map(" ".join, texts)))))
+        replies = blocks.reduce_keys(stored, counted, np.add, keep)
+        found = blocks.per_block(stored, replies, per_word, "id long, n array<long>").collect()
+    counts = Counter(sum(texts, []))
+    assert dict(found) == {n: [counts[word] for word in words] for n, words in enumerate(texts)}
+
+
 def _labels(components):
     return {node: component for node, component in components.items() if node != component}
 

@@ -54,8 +54,9 @@ class PlainModel:
         return doc_id, len(counts), sum(map(bool, counts)), self.tokens, base, score
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_those_of_the_plain_model(spark, documents, monkeypatch, tmp_path, order):
+@pytest.mark.parametrize("order, fan_out", [(2, 512), (3, 512), (3, 2), (4, 3)])
+def test_scores_equal_the_plain_model(spark, documents, monkeypatch, tmp_path, order, fan_out):
+    monkeypatch.setattr(blocks, "_FAN_OUT", fan_out)
     monkeypatch.setattr(blocks, "_SHARD_KEYS", range(100, 9000))
     writer = Writer(order, vocabulary=60)
     training = [*enumerate(writer.prose(size) for size in range(80)), *odd_rows()]
