@@ -34,6 +34,9 @@ def map_partitions(
             if size := len(next(iter(columns.values()), ())):
                 nulls = {field.name: pa.nulls(size, field.type) for field in arrow_schema}
                 yield pa.RecordBatch.from_pydict({**nulls, **columns}, arrow_schema)
+        # The worker lives on, and would hold on to its peak memory through later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
