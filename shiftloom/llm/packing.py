@@ -7,6 +7,7 @@ that are still open at its end are shuffled, to be merged with those of other pa
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.arrays import offsets_of
-from shiftloom.llm.tables import store, texts_of
+from shiftloom.llm.tables import shuffle_partitions, store, texts_of
 from shiftloom.llm.tasks import Columns, Record, columns_of, map_partitions, map_runs
 from shiftloom.llm.token_ids import TOKEN, Encoder
 from shiftloom.llm.words import text_batches
@@ -48,11 +49,11 @@ class Packing:
     end_id: int = 0
     """The id that follows every document."""
     open_windows: int = 256
-    merged_partitions: int = 32
-    """How many partitions' open windows one task merges."""
+    merged_windows: int = 8192
+    """About the most open windows that are merged together."""
 
     def __post_init__(self) -> None:
-        if min(self.sequence_tokens, self.open_windows, self.merged_partitions) < 1:
+        if min(self.sequence_tokens, self.open_windows, self.merged_windows) < 1:
             raise ValueError("sizes must be positive")
 
 
@@ -125,8 +126,12 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         return _sequences(windows, group << _PARTITION_SHIFT | _MERGED)
 
     windows = store(map_partitions(texts_of(docs), pack_partition, _SCHEMA))
-    group = F.expr(f"(sequence_id >> {_PARTITION_SHIFT}) div {packing.merged_partitions}")
-    leftovers = windows.where("open").withColumn("group", group).repartition("group")
+    leftovers = windows.where("open")
+    left, partitions = leftovers.count(), shuffle_partitions(docs.sparkSession)
+    worthwhile = min(partitions, left // packing.open_windows)
+    groups = max(1, worthwhile, math.ceil(left / packing.merged_windows))
+    leftovers = leftovers.withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
+    leftovers = leftovers.repartition(min(groups, partitions), "group")
     merged = map_runs(leftovers.sortWithinPartitions("group"), "group", merge, _SCHEMA)
     return windows.where("NOT open").union(merged).drop("open")
 

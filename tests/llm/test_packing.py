@@ -16,7 +16,8 @@ from shiftloom.llm.packing import Packing, Piece, best_fit, pack_sequences
 from shiftloom.llm.token_ids import Encoder
 from tests.llm.support import Writer, odd_rows, with_id
 
-FRAGMENTS = [*" \n\t\ra1.'é\u00a0\u2003\u0085日\x00\x1c", "  ", "\n\n", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\ra1.'é\u00a0\u2003\u0085日\x00\x1c"]
+FRAGMENTS += ["  ", "\n\n", "'s", " the", "<|endoftext|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -51,7 +52,7 @@ def test_best_fit_closes_the_fullest_window():
 def test_sequences_hold_every_document_once(documents):
     writer, tokenizer = Writer(11), Tokenizer.from_file(tokenizer_file())
     rows = [*enumerate(writer.prose(n % 40) for n in range(300)), (300, " a" * 127), *odd_rows()]
-    packing = Packing(sequence_tokens=64, end_id=7, open_windows=8, merged_partitions=2)
+    packing = Packing(sequence_tokens=64, end_id=7, open_windows=8, merged_windows=16)
     sequences = pack_sequences(documents(rows), tokenizer_file(), packing).collect()
     assert len({row.sequence_id for row in sequences}) == len(sequences)
 
