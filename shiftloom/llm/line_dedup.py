@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.components import bucket_components, with_components
-from shiftloom.llm.tables import identified, scratch, spread, store
+from shiftloom.llm.tables import Store, identified, scratch, spread, store
 from shiftloom.operators.combine import lookup
 
 # Votes are counted for many bits at once. A row adds up seven votes in octal digits, and each
@@ -126,7 +126,8 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Per line with words: its position, ``node`` (a hash of its words) and ``fingerprint``.
 
     The fingerprint is the 63-bit SimHash of the words. It is null for a line of more than a
-    million words, which then matches only its exact copies.
+    million words, which then matches only its exact copies. No two rows of ``docs`` may be equal
+    in id and text, or their votes would be added up.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line", "text"))
@@ -173,7 +174,7 @@ def _majorities() -> Column:
 def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, Column]:
     """``docs`` joined with a column of the line numbers to remove, which is null for none."""
     with scratch() as keep:
-        lines = keep(line_fingerprints(spread(docs)))
+        lines = keep(line_fingerprints(_once_each(spread(docs), keep)))
         distinct = keep(lines.groupBy("node", "fingerprint").agg(*_first_and_copies()))
         suspects = keep(_with_texts(keep(_suspects(distinct, matching)), docs, matching))
         groups = bucket_components(suspects, matching.similar, keep)
@@ -182,6 +183,16 @@ def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame,
     return docs.join(removals.hint("shuffle_hash"), same, "left"), removals["lines"]
 
 
+def _once_each(docs: DataFrame, keep: Store) -> DataFrame:
+    """The distinct pairs of id and text. Only texts whose id repeats have to be compared."""
+    texts = docs.select("doc_id", "text")
+    repeated = keep(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    single, several = (texts.join(repeated, "doc_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(several.distinct())
+
+
 def _first_and_copies() -> list[Column]:
     return [F.min(F.struct(*_POSITION)).alias("first"), F.count("*").alias("copies")]
 
