@@ -37,7 +37,7 @@ from shiftloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SPANS = "array<struct<start: long, end: long>>"
-_HITS_SCHEMA = f"doc_id long, n_words long, spans {_SPANS}, item_ids array<string>"
+_HITS_SCHEMA = f"doc_id long, text_hash long, n_words long, spans {_SPANS}, item_ids array<string>"
 _LANE_WORDS = 256
 _COMPARISONS = 20_000
 
@@ -59,9 +59,10 @@ def find_contamination(
 
     Returns ``doc_id``, ``n_words``, ``spans`` (half-open word ranges that windows cover),
     ``item_ids`` (distinct, sorted as strings), ``n_hit`` (words in spans) and ``contaminated``.
-    A text without words is clean. An item without id hits words, but is not listed.
+    A text without words is clean. An item without id hits words, but is not listed. Rows that
+    share an id are each judged by their own text.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     parts = list(bounded_parts(items, F.length("text") + 32, rule.broadcast_bytes))
     scans = []
@@ -72,7 +73,7 @@ def find_contamination(
             scan = store(scan.where(F.lit(not scans) | (F.size("spans") > 0)))
             patterns.destroy()
         scans.append(scan)
-    hits = scans[0] if len(scans) == 1 else _combined(scans)
+    hits = (scans[0] if len(scans) == 1 else _combined(scans)).drop("text_hash")
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     hits = hits.withColumns({"item_ids": F.sort_array("item_ids"), "n_hit": covered})
     enough = 100 * F.col("n_hit") >= rule.percent * F.col("n_words")
@@ -106,12 +107,13 @@ def _combined(scans: list[DataFrame]) -> DataFrame:
     def united(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name))))
 
-    hits = reduce(DataFrame.union, scans).groupBy("doc_id", "n_words")
+    document = ["doc_id", "text_hash", "n_words"]
+    hits = reduce(DataFrame.union, scans).groupBy(document)
     hits = hits.agg(
         F.aggregate(united("spans"), F.array().cast(_SPANS), add).alias("spans"),
         united("item_ids").alias("item_ids"),
     )
-    return scans[0].select("doc_id", "n_words").join(hits, ["doc_id", "n_words"])
+    return scans[0].select(document).join(hits, document)
 
 
 class _Patterns:
@@ -163,6 +165,7 @@ class _Patterns:
         item_counts = np.bincount(docs[once], minlength=len(batch))
         return {
             "doc_id": batch["doc_id"],
+            "text_hash": batch["text_hash"],
             "n_words": text.counts,
             "spans": arrow_lists(spans, np.bincount(span_docs, minlength=len(batch))),
             "item_ids": arrow_lists(self.item_ids.take(items[once]), item_counts),

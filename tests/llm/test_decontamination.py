@@ -50,7 +50,8 @@ def test_hits_equal_those_of_the_plain_search(spark, documents, broadcast_bytes)
     ]
     docs += [" - ".join(planted), writer.edited(texts[17], 2), "echo " * 700]
     docs += [" ".join(texts[12].split()[:6]), " ".join(texts[12].split()[6:])]
-    rows = [*enumerate(docs), *odd_rows()]
+    same_id_and_length = [(500, texts[12]), (500, "clean " * 13)]
+    rows = [*enumerate(docs), *same_id_and_length, *odd_rows()]
 
     rule = ContaminationRule(broadcast_bytes=broadcast_bytes)
     found = find_contamination(documents(rows), spark.createDataFrame(items, ITEMS), rule)
