@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-import shutil
-import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -33,15 +31,13 @@ def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
 
 
 def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """Memory-map a file's arrays. A remote file is mapped from a copy that goes with the map."""
+    """Memory-map a file's arrays. A remote file cannot be mapped, and is read into memory."""
     storage, path = _locate(uri)
     if isinstance(storage, fs.LocalFileSystem):
         mapped = pa.memory_map(path)
     else:
-        with storage.open_input_stream(path) as remote, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(remote, copy)
-            copy.flush()
-            mapped = pa.memory_map(copy.name)
+        with storage.open_input_file(path) as remote:
+            mapped = remote.read_buffer()
     batch = pa.ipc.open_file(mapped).get_batch(0)
     return {name: batch[name].values.to_numpy() for name in batch.column_names}
 
