@@ -11,22 +11,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftloom.operators.combine import lookup
+from shiftloom.storage.intermediate import materialize
 
 CHUNK = "_chunk"
 
 MIN_CHUNK_ROWS_SETTING = "spark.shiftloom.minChunkRows"
 _DEFAULT_MIN_CHUNK_ROWS = 50_000
 
-# Chunks grow with the table so that there are about this many cuts at most. That bounds the
-# sample, and everything that is collected or broadcast to handle them.
-_TARGET_CUTS = 16_384
+# A chunk is at most about half of what a shuffle partition holds on average. So the number of cuts
+# depends on the session and not on the data, which bounds the sample and all that is broadcast.
+_CUTS_PER_PARTITION = 2
+_LEAST_TARGET_CUTS = 16_384
 _SAMPLES_PER_CHUNK = 16
 
 
+def rows_per_chunk(spark: SparkSession, row_count: int) -> int:
+    """The size that the chunks of a table with so many rows should have."""
+    least = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, None) or _DEFAULT_MIN_CHUNK_ROWS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, row_count // max(_LEAST_TARGET_CUTS, _CUTS_PER_PARTITION * partitions))
+
+
 class Chunks:
     """The groups of ``rows`` by ``keys``, cut along the ascending columns ``order``.
 
@@ -36,18 +45,12 @@ class Chunks:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._rows, self._keys, self._order = rows, list(keys), list(order)
         self._most_cuts = 0
-        setting = rows.sparkSession.conf.get(MIN_CHUNK_ROWS_SETTING, None)
         row_count = rows.count()
-        chunk_rows = max(int(setting or _DEFAULT_MIN_CHUNK_ROWS), row_count // _TARGET_CUTS)
+        chunk_rows = rows_per_chunk(rows.sparkSession, row_count)
         if row_count > chunk_rows:
-            # The cuts become constants of the plan, so a retried task sees the very same ones.
-            sampled = self._sample_cuts(chunk_rows)
-            # Arrow rejects a null struct that has required fields.
-            relaxed = sampled.schema.toNullable()["_cuts"].dataType
-            sampled = sampled.withColumn("_cuts", F.col("_cuts").cast(relaxed))
-            cuts = sampled.toArrow()
-            self._cuts = rows.sparkSession.createDataFrame(cuts, sampled.schema)
-            self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
+            # The cuts are stored, so a retried task sees the very same ones.
+            self._cuts = materialize(self._sample_cuts(chunk_rows))
+            self._bounds, self._most_cuts = self._fetch_bounds()
 
     @property
     def any_split(self) -> bool:
@@ -76,9 +79,9 @@ class Chunks:
         """
         if not self.any_split:
             return self.all_rows()
-        cuts, position = self.cut_rows(), self._keys + self._order
-        others = lookup(self._rows, F.broadcast(cuts.select(position)), position, "left_anti")
-        return self._number(others, "left").unionByName(cuts)
+        positions = F.broadcast(self._bounds.select(*self._keys, F.inline("_bounds")))
+        others = lookup(self._rows, positions, self._keys + self._order, "left_anti")
+        return self._number(others, "left").unionByName(self._cuts)
 
     def split_rows(self) -> DataFrame:
         """Like :meth:`all_rows`, for just the groups that were cut."""
@@ -86,36 +89,44 @@ class Chunks:
 
     def split_groups(self) -> DataFrame:
         """The keys of the groups that were cut."""
-        return self._cuts.select(self._keys)
+        return self._bounds.select(self._keys)
 
     def cut_rows(self) -> DataFrame:
         """The cuts, each with the number of the chunk that it ends."""
-        cuts = self._cuts.selectExpr(*self._keys, f"posexplode(_cuts) AS ({CHUNK}, _cut)")
-        return cuts.select(*self._keys, "_cut.*", CHUNK)
+        return self._cuts
 
     def _sample_cuts(self, chunk_rows: int) -> DataFrame:
         stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
-        rest = [name for name in self._rows.columns if name not in self._keys + self._order]
+        in_group = f"OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {', '.join(self._order)})"
         return (
             self._rows.sample(stride / chunk_rows, seed=0)
-            .groupBy(self._keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order, *rest))).alias("_sample"))
-            .where(f"size(_sample) >= {stride}")
+            .selectExpr("*", f"row_number() {in_group} % {stride} = 0 AS _is_picked")
+            .where("_is_picked")
             .selectExpr(
-                *self._keys,
-                f"array_distinct(filter(_sample, (row, i) -> (i + 1) % {stride} = 0)) AS _cuts",
+                "*",
+                f"dense_rank() {in_group} - 1 AS {CHUNK}",
+                f"rank() {in_group} = row_number() {in_group} AS _is_first_of_tie",
             )
+            .where("_is_first_of_tie")
+            .select(*self._rows.columns, CHUNK)
         )
 
+    def _fetch_bounds(self) -> tuple[DataFrame, int]:
+        """Each group's ascending cut positions as constants of the plan, and the most in one."""
+        positions = F.sort_array(F.collect_list(F.struct(*self._order))).alias("_bounds")
+        bounds = self._cuts.coalesce(1).groupBy(self._keys).agg(positions)
+        # Arrow rejects a null struct that has required fields.
+        relaxed = bounds.schema.toNullable()["_bounds"].dataType
+        bounds = bounds.withColumn("_bounds", F.col("_bounds").cast(relaxed))
+        fetched = bounds.toArrow()
+        most = max(map(len, fetched["_bounds"]), default=0)
+        return bounds.sparkSession.createDataFrame(fetched, bounds.schema), most
+
     def _number(self, rows: DataFrame, how: str) -> DataFrame:
         numbered = rows.withColumn(CHUNK, F.lit(0))
         if not self.any_split:
             return numbered
-        cut_position = ", ".join(f"cut.{name} AS {name}" for name in self._order)
-        bounds = self._cuts.selectExpr(
-            *self._keys, f"transform(_cuts, cut -> struct({cut_position})) AS _bounds"
-        )
-        numbered = lookup(numbered, F.broadcast(bounds), self._keys, how)
+        numbered = lookup(numbered, F.broadcast(self._bounds), self._keys, how)
         # A row's chunk is the number of its group's cuts before it, found by binary search.
         for bit in reversed(range(self._most_cuts.bit_length())):
             step = 1 << bit

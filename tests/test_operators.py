@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shiftloom.operators.chunks import CHUNK, MIN_CHUNK_ROWS_SETTING, Chunks
+from shiftloom.operators.chunks import CHUNK, MIN_CHUNK_ROWS_SETTING, Chunks, rows_per_chunk
 from shiftloom.operators.combine import lookup
 from shiftloom.operators.ordered import (
     collapse_stretches,
@@ -89,6 +89,22 @@ def test_no_chunk_is_large_when_one_key_one_second_or_one_row_dominates(spark, c
     assert total == rows.distinct().count()
 
 
+def test_chunks_shrink_as_shuffle_partitions_are_added(spark, configure):
+    configure("spark.sql.shuffle.partitions", 200_000)
+    assert rows_per_chunk(spark, 10**12) == 2_500_000
+    assert rows_per_chunk(spark, 10**6) == 50_000
+
+
+def test_only_the_positions_of_cuts_are_collected(events, configure, monkeypatch):
+    configure(MIN_CHUNK_ROWS_SETTING, 40)
+    schemas, to_arrow = [], type(events).toArrow
+    monkeypatch.setattr(
+        type(events), "toArrow", lambda rows: schemas.append(rows.dtypes) or to_arrow(rows)
+    )
+    assert Chunks(events, KEY, ORDER).any_split
+    assert schemas == [[("key", "string"), ("_bounds", "array<struct<time:int,seq:bigint>>")]]
+
+
 def test_lookup_lets_spark_split_a_hot_key_when_it_cannot_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 16)
