@@ -38,6 +38,11 @@ class Folder:
         """The last part of the path."""
         return posixpath.basename(self.path)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that lack Spark's defaults."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
