@@ -113,9 +113,9 @@ def stream_cooldown_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reschedule_on_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every re-plan that the messages trigger. The plans are published."""
-    tables = Tables(spark, data_dir)
-    run_times = MeanRunTimes.of(tables.history(MACHINE))
-    planner = DisruptionPlanner(job_folder(spark, "planner"), tables, run_times)
+    tables, folder = Tables(spark, data_dir), job_folder(spark, "planner")
+    run_times = LivePlant.with_run_times(folder, tables).run_times()
+    planner = DisruptionPlanner(folder, tables, run_times)
     planner.drain(tables)
     return planner.replans.outcomes.read().drop("disruptions")
 

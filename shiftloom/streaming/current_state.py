@@ -75,10 +75,12 @@ class LivePlant:
     @classmethod
     def with_run_times(cls, folder: Folder, histories: Histories) -> LivePlant:
         """Start the state from history and store the mean run times beside it, both only once."""
-        (folder / "run_times").write_once(
-            lambda draft: MeanRunTimes.of(histories.history(MACHINE)).save(draft)
-        )
-        return cls(folder, histories)
+
+        def measure(draft: Folder) -> None:
+            MeanRunTimes.of(histories.history(MACHINE)).save(draft)
+
+        store_run_times = partial((folder / "run_times").write_once, measure)
+        return run_concurrently(folder.spark, [partial(cls, folder, histories), store_run_times])[0]
 
     def start(self, source: MessageSource, every: str | None = None) -> StreamingQuery:
         """Follow the three plant feeds, setting bad messages aside."""
