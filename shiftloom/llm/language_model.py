@@ -76,6 +76,7 @@ class NgramModel:
     """The folder and the totals of a model from :func:`train_ngram_model`."""
 
     path: str
+    """A full URI, since a task would take a bare path for one on its own machine."""
     order: int
     discount: float
     shards: int
@@ -89,7 +90,8 @@ class NgramModel:
 
 def load_ngram_model(spark: SparkSession, path: str) -> NgramModel:
     """The model that was trained into ``path``."""
-    return NgramModel(**{**Folder(spark, path).read_note(), "path": path})
+    folder = Folder(spark, path)
+    return NgramModel(**{**folder.read_note(), "path": folder.uri})
 
 
 def train_ngram_model(
@@ -104,7 +106,7 @@ def train_ngram_model(
         raise ValueError("order must be at least 2, and discount between 0 and 1")
     folder = _new_folder(docs.sparkSession, path)
     with scratch() as keep:
-        blocks, model = _count_words(docs, NgramModel(folder.path, order, discount, 0, 0), keep)
+        blocks, model = _count_words(docs, NgramModel(folder.uri, order, discount, 0, 0), keep)
         if order > 2 and model.shards > 1:
             pairs = find_frequent_pairs(blocks, _word_pairs, model.shards, model.tokens)
             model = replace(model, frequent_pairs=pairs)

@@ -85,6 +85,14 @@ def test_a_model_of_nothing_and_a_table_of_nothing(documents):
     assert score_texts(documents([(1, "two words")]), model).first() == (1, 3, 0, 0, 0, 0)
 
 
+def test_tasks_get_the_full_uri_of_the_model(spark, documents, tmp_path):
+    docs, path = documents([(1, "two words")]), tmp_path / "modèle 1"
+    model = train_ngram_model(docs, path=str(path))
+    assert model.path.startswith("file:") and load_ngram_model(spark, str(path)).path == model.path
+    assert list(path.glob("trie-*.arrow"))
+    assert score_texts(docs, model).first().n_known == 3
+
+
 def test_the_model_beats_its_base_on_held_out_documents(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir).toPandas()
     held_out, training = scores[scores.held_out], scores[~scores.held_out]
