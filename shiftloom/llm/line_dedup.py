@@ -1,92 +1,59 @@
 """Removing repeated and nearly repeated lines, with built-in Spark functions only.
 
 A line is normalised to its lower-cased runs of letters and digits. Two lines are linked if they
-are then equal, or if their SimHash fingerprints meet in the pigeonhole join and their edit
-similarity is high enough. Of each connected group, the first occurrence stays.
+are then equal, or if their edit similarity is high enough. Of each connected group, the first
+occurrence stays. The pairs to compare come from :mod:`shiftloom.llm.line_sketches`, which can miss
+one that shares few character n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftloom.llm.components import bucket_components, with_components
-from shiftloom.llm.tables import Store, identified, scratch, spread, store
+from shiftloom.llm.line_sketches import MOST_BANDS, shared_buckets
+from shiftloom.llm.tables import identified, scratch, spread, store
 from shiftloom.operators.combine import lookup
 
-# Votes are counted for many bits at once. A row adds up seven votes in octal digits, and each
-# 64-bit sum over a line's rows has three lanes of 21 bits.
-_VOTES_PER_ROW = 7
-_OCTAL_ONES = int("1" * 21, 8)
-_LANE_BITS = 21
-_LANE_ONES = 1 | 1 << 21 | 1 << 42
-_MOST_VOTES = (1 << _LANE_BITS - 1) - 1
-_FINGERPRINT_BITS = 63
-
-# Unrelated lines share short words, and long lines much of their vocabulary. So a short word, or
-# one far into a line, votes as a pair with the next word.
-_SHORT_WORD_BYTES = 3
-_SINGLE_VOTERS = 128
-
+_BOUND_FROM_LENGTH = 400
 _PIECE_LENGTH = 120
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 _POSITION = ("doc_id", "text_hash", "line")
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different lines count as the same.
-
-    The fingerprint is cut into ``blocks``, and lines are joined on every choice of all but
-    ``radius`` of them. So lines that differ in up to ``radius`` bits always meet. Those further
-    apart often do, and are verified too, up to ``max_distance`` bits.
-
-    The defaults give 10 keys of 25 bits. Beyond some billion distinct lines, chance meetings cost
-    more than further keys do: 6 blocks give 20 keys of 31 bits, and 7 give 35 keys of 36 bits.
-    """
+    """When two different lines count as the same."""
 
     similarity_percent: int = 80
     """The least ``1 - edit distance / longer length`` of the normalised lines."""
-    blocks: int = 5
-    radius: int = 3
-    max_distance: int = 12
+    bands: int = 64
+    """How many chances two sketches get to meet. Each costs a shuffled row per distinct line."""
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radius < self.blocks or self.max_distance < self.radius:
-            raise ValueError("radius must be below blocks and at most max_distance")
-
-    def masks(self) -> list[int]:
-        """For each join key, the fingerprint bits that it is made of."""
-        cuts = [_FINGERPRINT_BITS * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
-        return [sum(chosen) for chosen in combinations(blocks, self.blocks - self.radius)]
-
-    def keys(self, fingerprint: Column) -> Column:
-        """The join keys of a fingerprint."""
-        keys = (F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in self.masks())
-        return F.array(*keys)
+        if not (0 < self.similarity_percent <= 100 and 0 < self.bands <= MOST_BANDS):
+            raise ValueError(f"similarity_percent must be 1 to 100, and bands 1 to {MOST_BANDS}")
 
-    def close(self, first: Column, second: Column) -> Column:
-        """Whether lines with these fingerprints are worth comparing."""
-        return F.bit_count(first.bitwiseXOR(second)) <= self.max_distance
+    def allowed_edits(self, longer: Column) -> Column:
+        """The greatest edit distance of two linked lines, given the length of the longer."""
+        return F.floor(longer.cast("long") * (100 - self.similarity_percent) / 100).cast("int")
 
     def similar(self, first: Column, second: Column) -> Column:
-        """Whether two lines, as :func:`_comparable` describes them, are linked.
+        """Whether two normalised lines are linked.
 
-        The edit distance takes quadratic time, so it is only computed where a bound leaves doubt.
+        The edit distance takes quadratic time, so for long lines a bound is tried first.
         """
-        longer = F.greatest(first["length"], second["length"])
-        allowed = F.floor(longer * (100 - self.similarity_percent) / 100).cast("int")
-        within = F.call_function("levenshtein", first["text"], second["text"], allowed) >= 0
+        longer = F.greatest(F.length(first), F.length(second))
+        allowed = self.allowed_edits(longer)
         return (
-            F.when(~self.close(first["fingerprint"], second["fingerprint"]), False)
-            .when(F.abs(first["length"] - second["length"]) > allowed, False)
-            .when(_most_edits(first, second) <= allowed, True)
-            .otherwise(within)
+            F.when(F.abs(F.length(first) - F.length(second)) > allowed, False)
+            .when((longer >= _BOUND_FROM_LENGTH) & (_most_edits(first, second) <= allowed), True)
+            .otherwise(_within(first, second, allowed))
         )
 
 
@@ -122,142 +89,85 @@ def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatchin
     return kept.select(F.col("row").withField("text", F.col("rest")).alias("row")).select("row.*")
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Per line with words: its position, ``node`` (a hash of its words) and ``fingerprint``.
-
-    The fingerprint is the 63-bit SimHash of the words. It is null for a line of more than a
-    million words, which then matches only its exact copies. No two rows of ``docs`` may be equal
-    in id and text, or their votes would be added up.
-    """
+def _normalised_lines(docs: DataFrame) -> DataFrame:
+    """Per line with words: its position, normalised ``text`` and ``node``, a hash of that."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line", "text"))
-    worded = lines.select(*_POSITION, _words(F.col("text")).alias("words"))
-    worded = worded.withColumns({"node": F.xxhash64("words"), "n": F.size("words")})
-    starts = F.expr(f"explode_outer(sequence(0, greatest(n - 1, 0), {_VOTES_PER_ROW})) AS at")
-    votes = [f"vote_{number}" for number in range(_VOTES_PER_ROW)]
-    ballots = worded.select("*", starts).withColumns(
-        {name: _vote(F.col("at") + number) for number, name in enumerate(votes)}
-    )
-    for bit in range(3):
-        ones = (f"(nvl({vote}, 0) >> {bit} & {_OCTAL_ONES})" for vote in votes)
-        ballots = ballots.withColumn(f"digits_{bit}", F.expr(" + ".join(ones)))
-    lanes = (
-        f"try_sum(digits_{bit % 3} >> {bit - bit % 3} & {7 * _LANE_ONES}) AS lanes_{bit}"
-        for bit in range(_LANE_BITS)
-    )
-    least_vote = F.min(F.least(*votes)).alias("least_vote")
-    tallies = ballots.groupBy(*_POSITION, "node", "n").agg(least_vote, *map(F.expr, lanes))
-    with_words = tallies.where("least_vote IS NOT NULL")
-    return with_words.select(*_POSITION, "node", _majorities().alias("fingerprint"))
-
-
-def _vote(at: Column) -> Column:
-    """The hash that one of the ``words`` votes with; null after the last."""
-    word = F.get("words", at)
-    in_pair = (F.octet_length(word) <= _SHORT_WORD_BYTES) | (at >= _SINGLE_VOTERS)
-    return F.when(at < F.col("n"), F.xxhash64(word, F.when(in_pair, F.get("words", at + 1))))
-
-
-def _majorities() -> Column:
-    """The bits that most of a line's ``n`` votes have. One more vote breaks ties."""
-    casting_vote = "if(n % 2 = 0, xxhash64(least_vote), 0)"
-    # With this head start, a lane reaches its top bit just if it has the majority.
-    head_start = f"if(n <= {_MOST_VOTES}, ({_MOST_VOTES} - (n >> 1)) * {_LANE_ONES}, NULL)"
-
-    def won(bit: int) -> str:
-        votes = f"(lanes_{bit} + ({casting_vote} >> {bit} & {_LANE_ONES}) + {head_start})"
-        return f"(({votes} >> {_LANE_BITS - 1} & {_LANE_ONES}) << {bit})"
-
-    return F.expr(" | ".join(map(won, range(_LANE_BITS))))
+    worded = lines.where(F.col("text").rlike(_WORD)).withColumn("text", _normalised(F.col("text")))
+    return worded.withColumn("node", F.xxhash64("text"))
 
 
 def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, Column]:
     """``docs`` joined with a column of the line numbers to remove, which is null for none."""
     with scratch() as keep:
-        lines = keep(line_fingerprints(_once_each(spread(docs), keep)))
-        distinct = keep(lines.groupBy("node", "fingerprint").agg(*_first_and_copies()))
-        suspects = keep(_with_texts(keep(_suspects(distinct, matching)), docs, matching))
+        texts = _normalised_lines(spread(docs))
+        lines = keep(texts.drop("text"))
+        distinct = keep(lines.groupBy("node").agg(*_first_and_copies()))
+        buckets = shared_buckets(texts, matching.similarity_percent, matching.bands, keep)
+        suspects = keep(_with_texts(keep(distinct.join(buckets, "node")), docs))
         groups = bucket_components(suspects, matching.similar, keep)
         removals = store(_later_occurrences(lines, distinct, groups))
     same = [docs["doc_id"] == removals["doc_id"], F.xxhash64(docs["text"]) == removals["text_hash"]]
     return docs.join(removals.hint("shuffle_hash"), same, "left"), removals["lines"]
 
 
-def _once_each(docs: DataFrame, keep: Store) -> DataFrame:
-    """The distinct pairs of id and text. Only texts whose id repeats have to be compared."""
-    texts = docs.select("doc_id", "text")
-    repeated = keep(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return texts
-    single, several = (texts.join(repeated, "doc_id", how) for how in ("left_anti", "left_semi"))
-    return single.union(several.distinct())
-
-
 def _first_and_copies() -> list[Column]:
     return [F.min(F.struct(*_POSITION)).alias("first"), F.count("*").alias("copies")]
 
 
-def _suspects(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct lines that meet another one. The semi-join stops at a line's first partner."""
-    prints = distinct.where("fingerprint IS NOT NULL").groupBy("fingerprint").count()
-    key = F.explode(matching.keys(F.col("fingerprint"))).alias("key")
-    keyed = prints.select("fingerprint", key)
-    meets = (
-        (F.col("key") == F.col("other_key"))
-        & (F.col("fingerprint") != F.col("other"))
-        & matching.close(F.col("fingerprint"), F.col("other"))
-    )
-    near = keyed.join(keyed.toDF("other", "other_key").hint("merge"), meets, "left_semi")
-    wanted = near.select("fingerprint").union(prints.where("count > 1").select("fingerprint"))
-    return distinct.join(wanted, "fingerprint", "left_semi")
-
-
-def _with_texts(suspects: DataFrame, docs: DataFrame, matching: LineMatching) -> DataFrame:
+def _with_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     """The suspects as nodes for :func:`bucket_components`, read from their first occurrences."""
     wanted = suspects.groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct("first.line", "node", "fingerprint")).alias("wanted")
+        F.collect_list(F.struct("first.line", "node", "buckets")).alias("wanted")
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
     found = found.select(_lines("text").alias("lines"), "wanted")
     found = found.select("lines", F.inline("wanted"))
-    text = F.array_join(_words(F.get("lines", F.col("line"))), " ").alias("text")
-    nodes = found.select("node", "fingerprint", text).distinct()
-    buckets = matching.keys(F.col("fingerprint")).alias("buckets")
-    worded = nodes.withColumn("words", F.split("text", " "))
-    return worded.select("node", _comparable().alias("content"), buckets)
+    content = _normalised(F.get("lines", F.col("line"))).alias("content")
+    return found.select("node", content, "buckets").dropDuplicates(["node"])
 
 
-def _comparable() -> Column:
-    """A line with a *mark* per word, which is a hash of that word and the next two."""
-    marks = "transform(words, (word, i) -> hash(word, get(words, i + 1), get(words, i + 2)))"
-    length = F.length("text").cast("long").alias("length")
-    return F.struct("fingerprint", "text", length, F.expr(marks).alias("marks"))
+def _within(first: Column, second: Column, edits: Column) -> Column:
+    return F.call_function("levenshtein", first, second, edits) >= 0
 
 
 def _most_edits(first: Column, second: Column) -> Column:
     """An upper bound on the edit distance that is close for near copies.
 
-    Both lines are cut at the marks that they share, and the pieces are compared one by one.
+    Each word has a *mark*, which is a hash of that word and the next two. Both lines are cut at
+    the marks that they share, long pieces are cut further, and the pieces are compared one by one.
     """
 
-    def pieces(line: Column, other: Column) -> Column:
+    def marks(words: Column) -> Column:
+        return F.transform(words, lambda w, i: F.hash(w, F.get(words, i + 1), F.get(words, i + 2)))
+
+    def pieces(line: Column, its_marks: Column, other_marks: Column) -> Column:
         def cut(own: Column) -> Column:
             def ended(word: Column, mark: Column) -> Column:
                 return F.concat(word, F.when(F.array_contains(own, mark), " ").otherwise("\n"))
 
-            words = F.zip_with(F.split(line["text"], " "), line["marks"], ended)
+            words = F.zip_with(F.split(line, " "), its_marks, ended)
             return F.split(F.btrim(F.array_join(words, ""), F.lit(" \n")), "\n")
 
-        return _let(F.array_except(line["marks"], other["marks"]), cut)
+        return _let(F.array_except(its_marks, other_marks), cut)
+
+    def summed(some: Column, others: Column, edits: Callable[[Column, Column], Column]) -> Column:
+        def each(one: Column, another: Column) -> Column:
+            unpaired = F.length(F.coalesce(one, another)) + 1
+            return F.when(one == another, 0).otherwise(F.coalesce(edits(one, another), unpaired))
+
+        return F.aggregate(F.zip_with(some, others, each), F.lit(0), lambda total, n: total + n)
+
+    def by_stretches(one: Column, another: Column) -> Column:
+        stretch = F.lit(f".{{1,{_PIECE_LENGTH}}}")
+        return summed(*(F.regexp_extract_all(p, stretch, 0) for p in (one, another)), F.levenshtein)
 
-    def edits(one: Column, another: Column) -> Column:
-        longer = F.greatest(F.length(one), F.length(another))
-        exact = F.when(one == another, 0).when(longer <= _PIECE_LENGTH, F.levenshtein(one, another))
-        return F.coalesce(exact, longer + 1)
+    def by_pieces(both: Column) -> Column:
+        ours, theirs = both[0], both[1]
+        return summed(pieces(first, ours, theirs), pieces(second, theirs, ours), by_stretches)
 
-    each = F.zip_with(pieces(first, second), pieces(second, first), edits)
-    return F.aggregate(each, F.lit(0), lambda total, more: total + more)
+    return _let(F.transform(F.array(F.split(first, " "), F.split(second, " ")), marks), by_pieces)
 
 
 def _later_occurrences(lines: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
@@ -277,8 +187,8 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _normalised(line: Column) -> Column:
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), " ")
 
 
 def _without(text: Column, removed: Column) -> Column:

@@ -71,5 +71,6 @@ def test_each_stage_removes_what_was_planted_for_it(spark, documents, tmp_path):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_the_pipeline_runs_without_labels_or_benchmark(spark, documents, tmp_path, rows):
     packed = corpus_pipeline.run(spark, _write_tables(spark, tmp_path, documents(rows), [], []))
-    gone = {None, 9000, 9001, 9002, 9004}
+    # The line of 9007 differs from that of 9006 in one letter of 70,000.
+    gone = {None, 9000, 9001, 9002, 9004, 9007}
     assert {row.doc_id for row in packed.collect()} == {row[0] for row in rows} - gone
