@@ -2,8 +2,10 @@
 
 A line is normalised to its lower-cased runs of letters and digits. Two lines are linked if they
 are then equal, or if their edit similarity is high enough. Of each connected group, the first
-occurrence stays. The pairs to compare come from :mod:`shiftloom.llm.line_sketches`, which can miss
-one that shares few character n-grams.
+occurrence stays.
+
+Every link between lines of under 40 characters is found. Other pairs to compare come from
+:mod:`shiftloom.llm.line_sketches`, which can miss one that shares few character n-grams.
 """
 
 from __future__ import annotations
@@ -14,11 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftloom.llm.components import bucket_components, with_components
+from shiftloom.llm.components import bucket_components, connected_components, with_components
 from shiftloom.llm.line_sketches import MOST_BANDS, shared_buckets
-from shiftloom.llm.tables import identified, scratch, spread, store
+from shiftloom.llm.tables import identified, scratch, shuffle_partitions, spread, store
 from shiftloom.operators.combine import lookup
 
+# Shorter lines have too few n-grams for a sketch: a few edits can spoil them all.
+_SKETCH_FROM_LENGTH = 40
+
 _BOUND_FROM_LENGTH = 400
 _PIECE_LENGTH = 120
 
@@ -101,12 +106,15 @@ def _with_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame,
     """``docs`` joined with a column of the line numbers to remove, which is null for none."""
     with scratch() as keep:
         texts = _normalised_lines(spread(docs))
-        lines = keep(texts.drop("text"))
+        percent, length = matching.similarity_percent, F.length("text").cast("long")
+        lines = keep(texts.withColumn("text", F.when(length < _SKETCH_FROM_LENGTH, F.col("text"))))
         distinct = keep(lines.groupBy("node").agg(*_first_and_copies()))
-        buckets = shared_buckets(texts, matching.similarity_percent, matching.bands, keep)
+        short = keep(lines.where("text IS NOT NULL").select("node", "text").distinct())
+        links = keep(_all_links(short, matching))
+        buckets = shared_buckets(texts, _SKETCH_FROM_LENGTH, percent, matching.bands, keep)
         suspects = keep(_with_texts(keep(distinct.join(buckets, "node")), docs))
-        groups = bucket_components(suspects, matching.similar, keep)
-        removals = store(_later_occurrences(lines, distinct, groups))
+        links = links.union(bucket_components(suspects, matching.similar, keep))
+        removals = store(_later_occurrences(lines, distinct, connected_components(links, keep)))
     same = [docs["doc_id"] == removals["doc_id"], F.xxhash64(docs["text"]) == removals["text_hash"]]
     return docs.join(removals.hint("shuffle_hash"), same, "left"), removals["lines"]
 
@@ -115,6 +123,41 @@ def _first_and_copies() -> list[Column]:
     return [F.min(F.struct(*_POSITION)).alias("first"), F.count("*").alias("copies")]
 
 
+def _all_links(short: DataFrame, matching: LineMatching) -> DataFrame:
+    """Every link among the ``short`` lines, as nodes ``a`` and ``b``, by Li et al.'s Pass-Join.
+
+    A line that allows k edits is cut into k + 1 segments. A partner that is no longer holds one of
+    them, say number i from 0, unchanged, with at most i edits before it and k - i after it.
+    """
+
+    def segments(longer: Column) -> DataFrame:
+        return (
+            short.withColumn("length", F.length("text"))
+            .withColumn("longer", longer)
+            .withColumn("k", matching.allowed_edits(F.col("longer")))
+            .where("longer - length <= k")
+            .withColumn("i", F.expr("explode(sequence(0, k))"))
+            .withColumn("start", F.expr("int(i * longer div (k + 1))"))
+            .withColumn("size", F.expr("int((i + 1) * longer div (k + 1)) - start"))
+        )
+
+    def key(start: str) -> Column:
+        return F.expr(f"xxhash64(longer, i, substring(text, {start} + 1, size)) AS key")
+
+    cut = segments(F.col("length")).select(key("start"), "node", "text", "length", "k")
+    sought = segments(F.explode(F.sequence("length", F.lit(_SKETCH_FROM_LENGTH - 1))))
+    sought = sought.withColumn("shift", F.expr("explode(sequence(-i, i))"))
+    sought = sought.where("abs(length - longer - shift) <= k - i")
+    sought = sought.select(key("start + shift"), "node", "text", "length")
+    # Few bytes make many comparisons here, so the partitions must not be merged by size.
+    tasks = shuffle_partitions(short.sparkSession)
+    cut, sought = (rows.repartition(tasks, "key") for rows in (cut, sought))
+    once = F.expr("y.length < x.length OR y.node < x.node")
+    linked = F.when(once, _within(F.col("x.text"), F.col("y.text"), F.col("k")))
+    pairs = cut.alias("x").hint("shuffle_hash").join(sought.alias("y"), "key").where(linked)
+    return pairs.select("x.node", "y.node").toDF("a", "b").distinct()
+
+
 def _with_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     """The suspects as nodes for :func:`bucket_components`, read from their first occurrences."""
     wanted = suspects.groupBy("first.doc_id", "first.text_hash").agg(
