@@ -4,7 +4,8 @@ A multinomial logistic regression over the word 1- to 3-grams of a paragraph tel
 families, ``unknown`` (a declaration of some other licence) and ``none`` apart. It learns from
 reworded templates, set into a bounded sample of the corpus's own prose. Held-out examples
 calibrate its probabilities. A family is reported only if it is likely enough and one of its
-templates confirms it; other declarations are ``unknown``. The corpus is not shuffled.
+templates confirms it; other declarations are ``unknown``. Notices that share a paragraph would
+also share its probability, so each is classified on its own words too. The corpus is not shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ import random
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,8 @@ _FINDING = (
 )
 _PROSE_CHARACTERS = (20, 2000)
 _HELD_OUT_SHARE = 0.2
+_INSERTED_WORDS = 2
+_CONJUNCTIONS = ("and", "or")
 _SYNONYMS_OF = {word: group for group in SYNONYMS for word in group}
 
 
@@ -77,6 +83,44 @@ class NgramFeatures:
         return holders[once], features[once]
 
 
+class _Notice(NamedTuple):
+    """Where a paragraph has a template's words. Of two readings, the greater is the better."""
+
+    evidence: int
+    """How many naming words it has, less the words that interrupt it."""
+    match: float
+    family: str
+    naming: list[int]
+    positions: list[int]
+
+
+@dataclass(frozen=True)
+class _Template:
+    """A template's words. The ``naming`` ones are those that no open declaration has."""
+
+    family: str
+    words: list[str]
+    naming: set[str]
+
+    def find(self, words: list[str], least_match: float) -> _Notice | None:
+        """The notice in ``words``, if they have enough of all its words and of the naming ones."""
+        needed = least_match * len(self.naming)
+        if len(self.naming.intersection(words)) < needed:
+            return None
+        runs = _runs(self.words, words)
+        match = sum(run.size for run in runs if run.size > 1) / len(self.words)
+        runs = [run for run in runs if run.size > 1 or words[run.b - 1] in _CONJUNCTIONS]
+        matched = [at for run in runs for at in range(run.b, run.b + run.size)]
+        naming = [at for at in matched if words[at] in self.naming]
+        if match < least_match or len(naming) < max(needed, 1):
+            return None
+        gaps = (range(before + 1, after) for before, after in pairwise(matched))
+        inserted = [at for gap in gaps if len(gap) <= _INSERTED_WORDS for at in gap]
+        interruptions = set(range(naming[0], naming[-1])).difference(matched).union(inserted)
+        evidence = len(naming) - len(interruptions)
+        return _Notice(evidence, match, self.family, naming, sorted(matched + inserted))
+
+
 @dataclass(frozen=True)
 class LicenseClassifier:
     """A fitted model. Its size depends on the templates alone. The first class is ``none``."""
@@ -98,19 +142,60 @@ class LicenseClassifier:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def declarations(self, paragraphs: list[bytes]) -> Iterator[tuple[int, Record]]:
-        """The paragraphs that more likely than not declare a licence, and what they declare."""
+        """The paragraphs that more likely than not declare a licence, once per finding."""
         probabilities, judged = self.probabilities(paragraphs), {}
         for at in np.flatnonzero(probabilities[:, 0] < 0.5):
             if paragraphs[at] not in judged:
                 judged[paragraphs[at]] = self._judge(paragraphs[at], probabilities[at])
-            yield at, judged[paragraphs[at]]
+            yield from ((at, finding) for finding in judged[paragraphs[at]])
 
-    def _judge(self, paragraph: bytes, probabilities: np.ndarray) -> Record:
+    def _judge(self, paragraph: bytes, probabilities: np.ndarray) -> list[Record]:
+        text = paragraph.decode(errors="replace")
+        whole, found = self._judge_whole(text, probabilities), {}
+        for _, finding in sorted(self._confirmed_notices(text), key=lambda notice: notice[0]):
+            found.setdefault(finding["license"], finding)
+        if whole["license"] != UNKNOWN or not found:
+            found[whole["license"]] = whole
+        return list(found.values())
+
+    def _confirmed_notices(self, text: str) -> Iterator[tuple[int, Record]]:
+        """The position and finding of every notice that is likely enough on its own words.
+
+        A notice uses up its naming words, so that one of the LGPL does not also confirm the GPL.
+        Words like "licensed under" may serve several.
+        """
+        words, least_match = _plain_words(text), self.settings.min_template_match
+        while True:
+            notices = (template.find(words, least_match) for template in self._templates)
+            for notice in sorted(filter(None, notices), reverse=True):
+                wording = " ".join(words[at] for at in notice.positions).encode()
+                probability = self.probabilities([wording])[0, self.classes.index(notice.family)]
+                finding = self._finding(notice.family, float(probability), notice.match)
+                if finding["license"] != UNKNOWN:
+                    break
+            else:
+                return
+            yield notice.naming[0], finding
+            for at in notice.naming:
+                words[at] = ""
+
+    @cached_property
+    def _templates(self) -> list[_Template]:
+        common = set(_plain_words(" ".join(OPEN_DECLARATIONS)))
+        return [
+            _Template(family, words, set(words) - common or set(words))
+            for family, texts in self.settings.templates.items()
+            for words in map(_plain_words, texts)
+        ]
+
+    def _judge_whole(self, text: str, probabilities: np.ndarray) -> Record:
         best = 1 + probabilities[1:].argmax()
         family, probability = self.classes[best], float(probabilities[best])
         templates = self.settings.templates.get(family, ())
-        text = paragraph.decode(errors="replace")
         match = max((template_match(template, text) for template in templates), default=0.0)
+        return self._finding(family, probability, match)
+
+    def _finding(self, family: str, probability: float, match: float) -> Record:
         confirmed = (
             probability >= self.settings.min_probability
             and match >= self.settings.min_template_match
@@ -126,7 +211,9 @@ class LicenseClassifier:
 def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     """Per document: ``doc_id``, ``license``, ``licenses`` and ``findings``.
 
-    Every paragraph, which is a line, is classified whole and gives at most one finding.
+    Every paragraph, which is a line, is read whole. One that declares a licence gives a finding per
+    confirmed family, or else one that is ``unknown``.
+
     ``licenses`` lists the confirmed families in order of appearance. ``license`` is the first of
     them, else ``unknown`` if there is a finding, else ``none``, as for an empty or null text.
     """
@@ -169,14 +256,19 @@ def train_license_classifier(
 
 def template_match(template: str, paragraph: str) -> float:
     """The share of the template's words that the paragraph has in order, in runs of two or more."""
-    wanted, present = (
-        [_SYNONYMS_OF.get(word, [word])[0] for word in _words(text)]
-        for text in (template, paragraph)
-    )
-    runs = SequenceMatcher(None, wanted, present, autojunk=False).get_matching_blocks()
+    wanted = _plain_words(template)
+    runs = _runs(wanted, _plain_words(paragraph))
     return sum(run.size for run in runs if run.size > 1) / len(wanted)
 
 
+def _runs(wanted: list[str], present: list[str]) -> list[Match]:
+    return SequenceMatcher(None, wanted, present, autojunk=False).get_matching_blocks()
+
+
+def _plain_words(text: str) -> list[str]:
+    return [_SYNONYMS_OF.get(word, [word])[0] for word in _words(text)]
+
+
 def _ngrams(paragraphs: list[bytes], known: pa.Array | None) -> tuple[np.ndarray, np.ndarray]:
     """The paragraph and hash of each 1- to 3-gram. Only ``known`` ones are kept and extended."""
     words = Words.of(paragraphs, ALPHANUMERIC)

@@ -1,5 +1,7 @@
 """The licence classifier on wordings that it was not trained on."""
 
+from itertools import product
+
 import pytest
 
 from shiftloom.llm import queries
@@ -53,6 +55,31 @@ def test_every_paragraph_is_read_to_its_end(documents, classifier):
     assert [finding.paragraph for finding in found.findings] == [0, 3]
 
 
+def test_a_line_gives_every_family_that_it_declares(documents, classifier):
+    # The notices are made up for the test.
+    prose = Writer(11).prose(500)
+    cases = {
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["mit", "apache"],
+        "Licensed under the Apache License, Version 2.0 or the MIT License.": ["apache", "mit"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache", "mit"],
+        "SPDX-License-Identifier: Apache-2.0 (written at MIT)": ["apache"],
+        "Released under the MIT License. Released under the Acme Source License.": ["mit"],
+        f"All rights reserved. {prose} Released under the GNU GPL. {prose} Licensed under CC BY"
+        " 4.0.": ["proprietary", "gpl", "cc-by"],
+    }
+    found = scan_licenses(documents(enumerate(cases)), classifier).orderBy("doc_id").collect()
+    assert dict(zip(cases, (row.licenses for row in found))) == cases
+
+
+def test_any_two_notices_give_their_families_and_no_related_one(documents, classifier):
+    notices = {text: family for family, texts in TEMPLATES.items() for text in texts}
+    cases = {text: [name] for text, name in (notices | HELD_OUT).items() if name in TEMPLATES}
+    for pair in product(notices, repeat=2):
+        cases[" ".join(pair)] = list(dict.fromkeys(map(notices.get, pair)))
+    found = scan_licenses(documents(enumerate(cases)), classifier).orderBy("doc_id").collect()
+    assert dict(zip(cases, (row.licenses for row in found))) == cases
+
+
 def test_odd_rows_declare_nothing(documents, classifier):
     found = scan_licenses(documents(odd_rows()), classifier).collect()
     assert sorted(found) == sorted((n, "none", [], []) for n, _ in with_id(odd_rows()))
