@@ -113,6 +113,18 @@ def test_buckets_give_the_components_of_all_their_pairs(spark):
     assert found == _labels(smallest_reachable(range(700), edges))
 
 
+def test_a_pair_is_compared_once_however_many_buckets_it_shares(spark):
+    def seldom(first, second):
+        # Every comparison is a new draw, so the number of links tells how many were made.
+        draw = F.java_method(F.lit("java.lang.Math"), F.lit("random")).cast("double")
+        return draw < (first + second) / 200
+
+    rows = [(node, 1, [100 * (node // 3) + n for n in range(100)]) for node in range(300)]
+    nodes = store(spark.createDataFrame(rows, "node long, content long, buckets array<long>"))
+    with scratch() as keep:
+        assert bucket_components(nodes, seldom, keep).count() < 40
+
+
 def test_parts_are_within_their_bound_and_cover_all_rows(spark):
     parts = [[row.id for row in p.collect()] for p in bounded_parts(spark.range(12), "id", 20)]
     assert sorted(sum(parts, [])) == list(range(12))
