@@ -23,18 +23,28 @@ class EventDays:
         self._table = AppendTable(folder, f"{schema}, bucket INT, event_date DATE", ("event_date",))
         self._entity = ["site_id", feed.key]
 
-    def append(self, events: DataFrame, batch_id: int) -> None:
-        """Add the events of a micro-batch, unless they were added before."""
+    def append(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Add the events of a micro-batch unless they were added before; return them as stored."""
         dated = events.withColumn("event_date", F.expr("date(event_time)"))
         placed = dated.withColumn("bucket", self._bucket).hint("rebalance", "event_date")
         ordered = placed.sortWithinPartitions("event_date", "bucket")
-        self._table.append(ordered, numbered("batch", batch_id))
+        load = numbered("batch", batch_id)
+        self._table.append(ordered, load)
+        return self._table.read(load).drop("bucket")
 
-    def around(self, wanted: DataFrame) -> DataFrame:
-        """Events that include all of the entities and ``event_date`` values in ``wanted``."""
+    def around(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """Events that include all of the entities and ``event_date`` values in ``wanted``.
+
+        With ``before_batch``, only those that this batch found stored.
+        """
         days, buckets = wanted.select(*map(F.collect_set, ("event_date", self._bucket))).first()
         is_near = F.col("event_date").isin(days) & F.col("bucket").isin(buckets)
-        return self._table.read().where(is_near).drop("bucket")
+        if before_batch is None:
+            stored = self._table.read()
+        else:
+            own = numbered("batch", before_batch)
+            stored = self._table.read_loads(load for load in self._table.loads() if load < own)
+        return stored.where(is_near).drop("bucket")
 
     @property
     def _bucket(self) -> Column:

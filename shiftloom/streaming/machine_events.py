@@ -129,24 +129,27 @@ class LiveRuns:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         event = "struct(event_time, seq, status, type)"
         ends = _outermost(batch.selectExpr(*_MACHINE_DAY, f"{event} AS first", f"{event} AS last"))
-        touched, _ = run_concurrently(
+        touched, arrived = run_concurrently(
             batch.sparkSession,
             [
                 partial(self._day_ends.merge, ends, batch_id),
                 partial(self._events.append, batch, batch_id),
             ],
         )
+        # The batch's own events are all news, so only earlier ones are looked up and copied.
+        news = arrived.where("event_date IS NOT NULL").withColumn("is_news", F.lit(True))
+        events = stack([news, materialize(self._surroundings(touched, batch_id))])
         # Only an event at or right after news can have a new predecessor. Each that could end a
         # run gets a verdict, and a negative one undoes the run that it used to end.
-        steps = transitions(materialize(self._surroundings(touched)), "is_news")
+        steps = transitions(events, "is_news")
         verdicts = steps.where(f"(is_news OR prev_is_news) AND {CAN_END_RUN}").selectExpr(
             "*", f"({ENDS_RUN}) IS TRUE AS is_run", f"{batch_id}L AS batch_id"
         )
         self._runs.merge(as_runs(verdicts, "is_run", "batch_id"), batch_id)
 
-    def _surroundings(self, touched: DataFrame) -> DataFrame:
-        """The events of the touched machine-days, and the ends of the days next to them."""
-        recent = self._events.around(touched)
+    def _surroundings(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Earlier batches' events of the touched machine-days, and the ends of adjacent days."""
+        recent = self._events.around(touched, before_batch=batch_id)
         days = touched.selectExpr(*_MACHINE_DAY, "first.event_time AS news_from")
         within = lookup(recent, days, _MACHINE_DAY, "inner").selectExpr(
             *recent.columns, "event_time >= news_from AS is_news"

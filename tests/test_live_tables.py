@@ -6,6 +6,8 @@ from shiftloom.analytics.state import MACHINES, OPERATORS, ORDERS
 from shiftloom.queries import live
 from shiftloom.queries.definitions import sql_definitions
 from shiftloom.sources.feeds import MACHINE, MATERIAL, OPERATOR, SCHEDULE, WORKORDER
+from shiftloom.storage.intermediate import materialize
+from shiftloom.streaming import machine_events
 from shiftloom.streaming.current_state import CurrentState
 from shiftloom.streaming.machine_events import BreakdownWindows, LiveRuns, UniqueMachineEvents
 from shiftloom.streaming.order_events import (
@@ -148,3 +150,21 @@ def test_a_late_event_on_a_day_of_its_own_adds_changes_or_undoes_a_run(inputs, f
     assert runs_after((20, "maintenance")) == []
     assert runs_after((10, "down"), (25, "running")) == [(0, 10), (25, 30)]
     assert runs_after((5, "running"), (15, "running")) == [(5, 10), (25, 30)]
+
+
+def test_a_batch_of_runs_copies_only_earlier_events_even_if_repeated(inputs, folder, monkeypatch):
+    copied = []
+
+    def recorded(rows):
+        stored = materialize(rows)
+        copied.append(sorted(row.seq for row in stored.collect()))
+        return stored
+
+    monkeypatch.setattr(machine_events, "materialize", recorded)
+    for reports in ([(1, "running"), (5, "idle")], [(3, "down")]):
+        rows = [event(n, at(minutes=n), machine_id="M-1", status=status) for n, status in reports]
+        inputs.add_history(MACHINE, rows)
+        LiveRuns(folder).start(inputs.tables).awaitTermination()
+        forget_last_commit(folder)
+    assert copied == [[], [], [1, 5]]
+    assert LiveRuns(folder).read().select("seq", "duration_minutes").collect() == [(3, 2)]
