@@ -15,6 +15,8 @@ from shiftloom.operators.selection import top_k
 
 Match = Literal["at_or_before", "before", "at_or_after"]
 
+_CANDIDATES_PER_TASK = 1_000_000
+
 
 def asof_join(
     probes: DataFrame,
@@ -64,6 +66,7 @@ def top_k_at_steps(
     k: int,
     last_step: int,
     classes: Sequence[str] = (),
+    point_count: int = 0,
 ) -> DataFrame:
     """Join each point to a short list of the spans covering it that includes their first ``k``.
 
@@ -74,6 +77,8 @@ def top_k_at_steps(
     Every span is tiled with aligned blocks of 1, 2, 4, ... steps, at most two of each size, and
     each block keeps its first ``k`` spans. A point lies in one block of each size. So the work
     grows with (spans + k * points) * log(steps), where a range join would cost spans * points.
+
+    Given the ``point_count``, a large join gets enough tasks to bound the rows of each.
     """
     top_level = last_step.bit_length()
     levels = F.expr(f"explode(sequence(0, {top_level})) AS _level")
@@ -95,9 +100,12 @@ def top_k_at_steps(
         )
         .where("_block IS NOT NULL")
     )
-    return (
-        points.select("*", levels)
-        .withColumn("_block", F.expr("shiftright(bigint(step), _level)"))
-        .join(top_k(tiles, [*block, *classes], order, k), block)
-        .drop("_level", "_block")
-    )
+    own_block = F.expr("shiftright(bigint(step), _level)")
+    probes = points.select("*", levels).withColumn("_block", own_block)
+    lists = top_k(tiles, [*block, *classes], order, k)
+    tasks = point_count * (top_level + 1) * k // _CANDIDATES_PER_TASK
+    if tasks > points.sparkSession.sparkContext.defaultParallelism:
+        tasks = max(tasks, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        probes, lists = (rows.repartition(tasks, *block) for rows in (probes, lists))
+    # Spark sizes both sides as they were before exploding, and would broadcast far too much.
+    return probes.join(lists.hint("merge"), block).drop("_level", "_block")

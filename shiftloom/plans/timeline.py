@@ -45,7 +45,7 @@ def problems_at_firings(
     """
     width = cooldown_seconds * MICROS_PER_SECOND
     fired = epoch_micros("fired_at")
-    first, last = firings.select(F.min(fired), F.max(fired)).fillna(0).first()
+    first, last, count = firings.select(F.min(fired), F.max(fired), F.count("*")).fillna(0).first()
     last_step = (last - first) // width
 
     def in_steps(rows: DataFrame, time: str) -> DataFrame:
@@ -71,7 +71,7 @@ def problems_at_firings(
 
     machine_spans = with_job_minutes(_spans(MACHINES, machine_steps), run_times)
     machines = top_k_at_steps(
-        points, machine_spans, SITE_KEY, FASTEST_FIRST, limits.order_cap, last_step
+        points, machine_spans, SITE_KEY, FASTEST_FIRST, limits.order_cap, last_step, point_count=count
     )
     # Where undated orders rank among dated ones depends on the firing's now, so both are fetched.
     order_spans = _spans(ORDERS, order_steps).where(IS_OPEN)
@@ -83,6 +83,7 @@ def problems_at_firings(
         limits.order_cap,
         last_step,
         classes=["is_dated"],
+        point_count=count,
     )
     return build_problems(firings, with_due_time(orders), machines, FIRING_KEY, limits)
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shiftloom.operators import temporal
 from shiftloom.operators.chunks import CHUNK, MIN_CHUNK_ROWS_SETTING, Chunks, rows_per_chunk
 from shiftloom.operators.combine import lookup
 from shiftloom.operators.ordered import (
@@ -166,6 +167,17 @@ def test_top_k_at_steps_finds_the_best_covering_spans_among_few_candidates(spark
         assert len(set(scores) & set(covering)) == len(scores) <= 3 * (last_step.bit_length() + 1)
 
 
+def test_top_k_at_steps_broadcasts_nothing_and_adds_tasks_with_the_points(spark, monkeypatch):
+    monkeypatch.setattr(temporal, "_CANDIDATES_PER_TASK", 100)
+    points = spark.range(64).selectExpr("id div 64 AS key", "id AS step")
+    spans = points.selectExpr("key", "-step AS score", "step AS first_step", "step + 9 AS end_step")
+    plain = top_k_at_steps(points, spans, KEY, ["score"], 3, 63)
+    spread = top_k_at_steps(points, spans, KEY, ["score"], 3, 63, point_count=64)
+    assert sorted(spread.collect()) == sorted(plain.collect())
+    assert "Broadcast" not in plain._jdf.queryExecution().executedPlan().toString()
+    assert spread.rdd.getNumPartitions() == 13
+
+
 def test_throttle_fires_at_once_and_then_at_most_every_cooldown(spark):
     seconds = [0, 3, 5, 30, 31, 44, 200]
     rows = spark.createDataFrame([(1, at(s)) for s in seconds], "key INT, time TIMESTAMP_NTZ")
