@@ -35,12 +35,20 @@ class Replay:
         first, last = arrivals.selectExpr("min(arrival)", "max(arrival)").fillna(0).first()
         width = (last - first) // batches + 1
 
+        # Rows stream through a filter, where a partitioned write would sort each input split.
+        def write_slice(rows: DataFrame, draft: Folder, number: int, start: int) -> None:
+            part = rows.where(arrival.between(start, min(start + width - 1, last)))
+            if not part.isEmpty():
+                part.write.parquet((draft / f"slice={number}").path)
+
         def stage(name: str, rows: DataFrame) -> None:
-            sliced = rows.withColumn("slice", arrival).withColumn(
-                "slice", F.expr(f"int((slice - {first}L) div {width}L)")
-            )
-            writer = sliced.write.partitionBy("slice")
-            (self._staged / name).write_once(lambda draft: writer.parquet(draft.path))
+            def write(draft: Folder) -> None:
+                draft.make()
+                cuts = enumerate(range(first, last + 1, width))
+                writes = (partial(write_slice, rows, draft, *cut) for cut in cuts)
+                run_concurrently(folder.spark, writes)
+
+            (self._staged / name).write_once(write)
             (self._inbox / name).make()
 
         run_concurrently(folder.spark, (partial(stage, *table) for table in tables.items()))
