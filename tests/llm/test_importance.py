@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shiftloom.llm import importance, tables
 from shiftloom.llm.importance import Resampling, draw_sample, hashed_ngrams
 from shiftloom.llm.queries import read_table
 from tests.llm.support import Writer, odd_rows, ordered, with_id, words_of
@@ -56,6 +57,21 @@ def test_without_both_kinds_of_label_every_text_with_words_stays(spark, document
     assert ordered(kept.select("doc_id", "text")) == ordered(expected)
 
 
+def test_texts_reach_python_in_small_batches(spark, documents, mixed, monkeypatch):
+    def small_only(batches):
+        for batch in batches:
+            if batch.nbytes > 8000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    monkeypatch.setitem(tables._STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch", "4000")
+    monkeypatch.setattr(importance, "text_batches", small_only)
+    labels = spark.createDataFrame([(n, int(n % 5 > 0)) for n in range(200)], LABELS)
+    docs = documents([*mixed, (301, mixed[0][1]), (302, None)])
+    kept = draw_sample(docs, labels).filter(docs)
+    assert ordered(kept.select("doc_id", "text")) == ordered(row for row in mixed if row[0] % 5)
+
+
 def test_features_do_not_reach_across_texts():
     together, _ = hashed_ngrams([b"a b", b"", b"c, d"], 1000)
     apart = [hashed_ngrams([text], 1000)[0] for text in (b"A  b", b"c , d")]
