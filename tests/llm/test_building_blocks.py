@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from contextlib import closing
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from shiftloom.llm import arrays, blocks, elias_fano
 from shiftloom.llm.components import bucket_components, connected_components
 from shiftloom.llm.tables import bounded_parts, scratch, store
-from shiftloom.llm.words import Words
+from shiftloom.llm.tasks import map_partitions
+from shiftloom.llm.words import Words, text_batches
 from tests.llm.support import Writer, smallest_reachable, words_of
 
 examples = settings(deadline=None, database=None)
@@ -129,3 +132,44 @@ def test_parts_are_within_their_bound_and_cover_all_rows(spark):
     parts = [[row.id for row in p.collect()] for p in bounded_parts(spark.range(12), "id", 20)]
     assert sorted(sum(parts, [])) == list(range(12))
     assert max(map(sum, parts)) <= 20
+
+
+def large_cells(spark):
+    """Ten megabytes in one partition."""
+    return spark.range(10, 60, 1, 1).selectExpr("repeat(string(id), 100000) AS text")
+
+
+def test_stored_steps_hand_large_cells_to_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        return ({"cells": [len(batch)]} for batch in batches)
+
+    batches = store(map_partitions(large_cells(spark), sizes, "cells long")).collect()
+    assert sum(row.cells for row in batches) == 50
+    assert max(row.cells for row in batches) <= 6
+
+
+def test_large_cells_are_stored_in_small_pages(spark):
+    jvm, before = spark._jvm, spark.conf.getAll
+    with scratch() as keep:
+        for table in (keep(large_cells(spark)), store(large_cells(spark))):
+            (path,) = map(jvm.org.apache.hadoop.fs.Path, table.inputFiles())
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
+            with closing(reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+                pages = file.getRowGroups()[0].getColumns()[0].getEncodingStats()
+            assert pages.getNumDataPagesEncodedAs(jvm.org.apache.parquet.column.Encoding.PLAIN) >= 8
+    assert spark.conf.getAll == before
+
+
+@examples
+@given(st.lists(st.lists(st.binary(max_size=30), max_size=4), max_size=12))
+def test_batches_of_text_are_filled_however_they_arrive(arriving):
+    batches = (pa.record_batch({"text": pa.array(texts, pa.binary())}) for texts in arriving)
+    found = [batch["text"].to_pylist() for batch in text_batches(batches, 20)]
+    assert sum(found, []) == sum(arriving, [])
+    assert all(len(texts) == 1 or len(b"".join(texts)) <= 20 for texts in found)
+    assert all(len(b"".join([*texts, after[0]])) > 20 for texts, after in pairwise(found))
+
+
+def test_empty_texts_do_not_pile_up_in_one_batch():
+    batches = 10 * [pa.record_batch({"text": 4000 * [b""]})]
+    assert list(map(len, text_batches(batches))) == 5 * [8000]
